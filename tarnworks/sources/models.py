@@ -1,0 +1,27 @@
+"""Spark ML models that are stored in a namespace beside its tables."""
+
+import uuid
+
+from pyspark.ml import PipelineModel
+
+from tarnworks.sources.namespace import Namespace
+from tarnworks.sources.storage import join_path
+
+SAVED_MODEL_SCHEMA = "folder string"
+
+
+def save_model(namespace: Namespace, name: str, model: PipelineModel) -> None:
+    """Write a new version of the model. It becomes the current one once it is whole."""
+    folder = f"{name}.model/{uuid.uuid4().hex}"
+    model.save(join_path(namespace.root, folder))
+    versions = namespace.journal("saved_models", SAVED_MODEL_SCHEMA)
+    versions.add(f"{name}/{len(versions.keys(f'{name}/*')) + 1:09}", [{"folder": folder}])
+
+
+def load_model(namespace: Namespace, name: str) -> PipelineModel:
+    """The current version of the model."""
+    versions = namespace.journal("saved_models", SAVED_MODEL_SCHEMA)
+    latest = versions.read(versions.keys(f"{name}/*")[-1:]).first()
+    if latest is None:
+        raise LookupError(f"namespace {namespace.name} has no model {name}")
+    return PipelineModel.load(join_path(namespace.root, latest.folder))
