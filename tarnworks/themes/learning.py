@@ -1,0 +1,182 @@
+"""Models that are learnt from overviews with Spark ML: themes without labels, and genres with."""
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import CountVectorizerModel, IndexToString, Normalizer, StringIndexer
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tarnworks.functions.lists import ordered_list, parse_id_list
+from tarnworks.functions.text import terms
+from tarnworks.operators.aggregates import grand_total
+from tarnworks.operators.constants import constant_table
+from tarnworks.operators.joins import lookup_join
+from tarnworks.operators.ranking import rank_within
+from tarnworks.session import checkpoint
+from tarnworks.sources.models import load_model, save_model
+from tarnworks.sources.namespace import Namespace
+from tarnworks.sources.tables import read_table
+from tarnworks.themes.documents import FILLER_ONE_IN
+
+THEME_MODEL = "theme_model"
+GENRE_MODEL = "genre_model"
+
+# The vocabulary bounds the size of a model, which every task holds.
+VOCABULARY_SIZE = 2**15
+RARE_ONE_IN = 2000
+
+THEMES = 12
+TERMS_PER_THEME = 5
+CLUSTERING_ITERATIONS = 10
+HELD_OUT_ONE_IN = 5
+SEED = 42
+
+
+def train_theme_model(films: DataFrame) -> PipelineModel:
+    """Cluster films by the cosine of their `terms`, and name each cluster by its telling terms."""
+    to_vector = [_vectorizer(films), Normalizer(inputCol="features", outputCol="direction")]
+    clustering = KMeans(
+        k=THEMES,
+        maxIter=CLUSTERING_ITERATIONS,
+        seed=SEED,
+        featuresCol="direction",
+        predictionCol="theme",
+    )
+    vectors = PipelineModel(to_vector).transform(films)
+    clusters = clustering.fit(vectors)
+    names = _name_themes(clusters.transform(vectors))
+    naming = IndexToString(inputCol="theme", outputCol="theme_name", labels=names)
+    return PipelineModel([*to_vector, clusters, naming])
+
+
+def assign_themes(films: DataFrame, namespace: Namespace) -> DataFrame:
+    """Give new films, as rows of id and overview, a theme from the stored model."""
+    return _themes(load_model(namespace, THEME_MODEL), _with_terms(films))
+
+
+def film_theme_clusters(
+    spark: SparkSession, data_dir: str, target: Namespace | None = None
+) -> DataFrame:
+    """Learn up to twelve themes from all overviews, store the model and give each film a theme."""
+    films = _with_terms(_one_overview_per_film(read_table(spark, data_dir, "films")))
+    films = checkpoint(films.drop("overview")).where(F.size("terms") > 0)
+    if films.isEmpty():
+        return constant_table(spark, [], "id bigint, theme int, theme_terms array<string>")
+    model = train_theme_model(films)
+    save_model(target or Namespace.scratch(spark, THEME_MODEL), THEME_MODEL, model)
+    return _themes(model, films)
+
+
+def train_genre_model(films: DataFrame) -> PipelineModel:
+    """Fit naive Bayes to films with `terms` and `genres`. A film teaches each of its genres."""
+    vectorizer = _vectorizer(films)
+    examples = vectorizer.transform(films).select("features", F.explode("genres").alias("genre"))
+    numbering = StringIndexer(inputCol="genre", outputCol="label").fit(examples)
+    bayes = NaiveBayes(probabilityCol="", rawPredictionCol="").fit(numbering.transform(examples))
+    naming = IndexToString(inputCol="prediction", outputCol="predicted_genre", labels=numbering.labels)
+    return PipelineModel([vectorizer, bayes, naming])
+
+
+def suggest_genres(films: DataFrame, namespace: Namespace) -> DataFrame:
+    """Add predicted_genre from the stored model to new films with an overview."""
+    predicted = load_model(namespace, GENRE_MODEL).transform(_with_terms(films))
+    return predicted.select(*films.columns, "predicted_genre")
+
+
+def predict_film_genre(
+    spark: SparkSession, data_dir: str, target: Namespace | None = None
+) -> DataFrame:
+    """Learn genres from four fifths of the labelled films, and predict one for every film.
+
+    The model is stored, and beside it the table genre_model_report: its hit rate on the held-out
+    fifth, and that of always guessing the commonest genre.
+    """
+    films = checkpoint(
+        _labelled_films(read_table(spark, data_dir, "films"), read_table(spark, data_dir, "genres"))
+    )
+    training = films.where(F.col("labelled") & ~F.col("held_out"))
+    if training.isEmpty():
+        predicted = films.withColumn("predicted_genre", F.lit(None).cast("string"))
+    else:
+        target = target or Namespace.scratch(spark, GENRE_MODEL)
+        model = train_genre_model(training)
+        save_model(target, GENRE_MODEL, model)
+        predicted = model.transform(films)
+        commonest = model.stages[-1].getLabels()[0]
+        target.replace("genre_model_report", _hit_rates(predicted.where("held_out"), commonest))
+    return predicted.select("id", "labelled", "held_out", "predicted_genre")
+
+
+def _one_overview_per_film(films: DataFrame) -> DataFrame:
+    described = films.where(F.isnotnull("id") & F.isnotnull("overview"))
+    return described.groupBy("id").agg(F.min("overview").alias("overview"))
+
+
+def _with_terms(films: DataFrame) -> DataFrame:
+    return films.withColumn("terms", F.array_distinct(terms(F.coalesce("overview", F.lit("")))))
+
+
+def _labelled_films(films: DataFrame, genres: DataFrame) -> DataFrame:
+    listed = films.select("id", F.explode(parse_id_list("genre_ids")).alias("genre_id")).dropna()
+    names = genres.select(F.col("id").alias("genre_id"), "name").dropna()
+    labels = (
+        lookup_join(listed, names, ["genre_id"])
+        .groupBy("id")
+        .agg(F.collect_set("name").alias("genres"))
+    )
+    labelled = F.isnotnull("genres")
+    held_out = labelled & (F.pmod(F.xxhash64("id"), F.lit(HELD_OUT_ONE_IN)) == 0)
+    return _with_terms(_one_overview_per_film(films).join(labels, "id", "left")).select(
+        "id", "terms", "genres", labelled.alias("labelled"), held_out.alias("held_out")
+    )
+
+
+def _vectorizer(films: DataFrame) -> CountVectorizerModel:
+    """Vectors over the terms that are neither filler nor rare, or over any if none is left."""
+    film_count, total = F.col("count"), grand_total(films, F.count("*"))
+    telling = total.between(film_count * FILLER_ONE_IN, film_count * RARE_ONE_IN) & (film_count > 1)
+    candidates = (
+        films.select(F.explode("terms").alias("term"))
+        .groupBy("term")
+        .count()
+        .withColumn("telling", telling)
+        .orderBy(F.desc("telling"), F.desc("count"), "term")
+        .take(VOCABULARY_SIZE)
+    )
+    chosen = [row for row in candidates if row.telling] or candidates
+    # Spark ML needs one dimension at least, and empty text is never a term.
+    vocabulary = [row.term for row in chosen] or [""]
+    return CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
+
+
+def _name_themes(themed: DataFrame) -> list[str]:
+    """Each theme's terms, joined by spaces: those that are frequent in it and rare outside."""
+    own_share = F.col("count") / F.sum("count").over(Window.partitionBy("term"))
+    scored = (
+        themed.select("theme", F.explode("terms").alias("term"))
+        .groupBy("theme", "term")
+        .count()
+        .withColumn("score", F.col("count") * own_share * own_share)
+    )
+    names = dict(
+        rank_within(scored, ["theme"], [F.desc("score"), "term"], "place", TERMS_PER_THEME)
+        .groupBy("theme")
+        .agg(F.array_join(ordered_list("term", ["place"]), " "))
+        .take(THEMES)
+    )
+    return [names.get(theme, "") for theme in range(THEMES)]
+
+
+def _themes(model: PipelineModel, films: DataFrame) -> DataFrame:
+    theme_terms = F.array_remove(F.split("theme_name", " "), "")
+    return model.transform(films).select("id", "theme", theme_terms.alias("theme_terms"))
+
+
+def _hit_rates(held_out: DataFrame, commonest: str) -> DataFrame:
+    return held_out.agg(
+        F.count("*").alias("held_out_films"),
+        F.avg(F.array_contains("genres", F.col("predicted_genre")).cast("int")).alias("hit_rate"),
+        F.lit(commonest).alias("commonest_genre"),
+        F.avg(F.array_contains("genres", commonest).cast("int")).alias("commonest_genre_hit_rate"),
+    )
