@@ -24,8 +24,7 @@ def header_line(body: ColumnOrName) -> Column:
 
 def record_lines(body: ColumnOrName) -> Column:
     """The non-empty lines after the first."""
-    rest = F.coalesce(F.get(F.split(body, "\n", 2), 1), F.lit(""))
-    return F.array_remove(F.split(rest, LINE_BREAK_PATTERN), "")
+    return F.filter(F.split(body, LINE_BREAK_PATTERN), lambda line, at: (at > 0) & (line != ""))
 
 
 def is_record(line: ColumnOrName, width: int | None = None) -> Column:

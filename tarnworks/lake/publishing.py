@@ -17,6 +17,7 @@ PUBLISHED_TABLE = "social_posts_published"
 HELD_TABLE = "social_posts_held"
 
 DELIVERY = ["feed", "landed_day"]
+DELIVERY_SLICE = ["feed_folder", "landed_day"]
 
 
 def quarantine_posts(posts: DataFrame, target: Namespace) -> None:
@@ -43,8 +44,11 @@ def publish_deliveries(posts: DataFrame, target: Namespace) -> DataFrame:
         .withColumn("published", F.col("failed_rows") == 0)
     )
     judged = lookup_join(posts, verdicts.select(*DELIVERY, "published"), DELIVERY)
-    for table, belongs in ((PUBLISHED_TABLE, F.col("published")), (HELD_TABLE, ~F.col("published"))):
-        target.replace_slices(table, judged.where(belongs).select(*posts.columns), DELIVERY)
+    # The feed itself stays in the files, as a folder name would turn empty text into null.
+    judged = judged.withColumn("feed_folder", F.concat(F.url_encode("feed"), F.lit(".feed")))
+    for table, published in ((PUBLISHED_TABLE, True), (HELD_TABLE, False)):
+        deliveries = judged.where(F.col("published") == published).drop("published")
+        target.replace_slices(table, deliveries, DELIVERY_SLICE)
 
     visible = target.table(PUBLISHED_TABLE).groupBy(*DELIVERY).agg(F.count("*").alias("published_rows"))
     return verdicts.join(visible, DELIVERY, "left").fillna({"published_rows": 0})

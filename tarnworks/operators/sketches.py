@@ -61,7 +61,8 @@ def frequent_items(
             F.count("*").alias("total"),
         )
     )
-    merged = lanes.agg(
+    # Without a grouping key, a task that has no sketch to merge fails in Spark 4.1.
+    merged = lanes.groupBy(F.lit("all lanes")).agg(
         F.call_function("approx_top_k_combine", "sketch", counters).alias("sketch"),
         F.sum("total").alias("total"),
     )
