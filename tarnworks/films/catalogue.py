@@ -42,9 +42,10 @@ def read_mapped_films(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_mentions(mapped: DataFrame) -> DataFrame:
     """decade, genre_name and original_title for each named genre of `with_genre_lists` rows."""
+    # A plain explode makes Spark test each list for emptiness first, which builds it twice more.
     return mapped.select(
         decade_of("release_date").alias("decade"),
-        F.explode("genre_name").alias("genre_name"),
+        F.explode_outer("genre_name").alias("genre_name"),
         "original_title",
     ).where(F.isnotnull("genre_name"))
 

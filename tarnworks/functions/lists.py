@@ -19,15 +19,19 @@ def parse_id_list(text: ColumnOrName) -> Column:
     return F.array_compact(F.transform(numbers, lambda digits: digits.try_cast("bigint")))
 
 
+def nulls_last_keys(order: Sequence[ColumnOrName]) -> list[Column]:
+    """Fields that make a struct sort ascending by the given columns, with nulls last."""
+    parts = [part for key in map(as_column, order) for part in (key.isNull(), key)]
+    return [part.alias(f"key{index}") for index, part in enumerate(parts)]
+
+
 def ordered_list(value: ColumnOrName, order: Sequence[ColumnOrName] = ()) -> Column:
     """Aggregate: a group's values, nulls included, ascending by `order` and then by value.
 
     Nulls sort last. The whole group ends up in one row, so cut large groups down first.
     """
-    keys = [as_column(key) for key in (*order, value)]
-    parts = [part for key in keys for part in (key.isNull(), key)]
-    entry = F.struct(*(part.alias(f"part{index}") for index, part in enumerate(parts)))
-    return F.sort_array(F.collect_list(entry)).getField(f"part{len(parts) - 1}")
+    *keys, last = nulls_last_keys([*order, value])
+    return F.sort_array(F.collect_list(F.struct(*keys, last.alias("value")))).getField("value")
 
 
 def with_value(value: Column, body: Callable[[Column], Column]) -> Column:

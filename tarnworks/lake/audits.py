@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from tarnworks.functions.names import snake_case_column
 from tarnworks.functions.numbers import sum_or_zero
 from tarnworks.lake.feeds import FEEDS, LOOKUPS, SALES_SOURCES, UPLOADS
+from tarnworks.operators.aggregates import grand_total
+from tarnworks.operators.joins import lookup_join
 from tarnworks.operators.schema import stack, union_conformed
+from tarnworks.session import checkpoint
 from tarnworks.sources.csv_files import header_fields
 from tarnworks.sources.tables import read_table
 
@@ -15,23 +18,27 @@ def reconcile_repeats(raw: DataFrame) -> DataFrame:
     """One row that splits a feed's raw rows into clean ones, exact copies and resent copies.
 
     A resent copy differs from its original only in landed_at. conflicting_ids counts the ids
-    that several clean rows share.
+    that several clean rows share. Most ids occur once, which makes their row clean, so only
+    the few other rows are compared in full.
     """
-    clean = raw.groupBy(*raw.drop("landed_at").columns).agg(
+    repeated_ids = checkpoint(raw.groupBy("id").count().where("count > 1").select("id"))
+    suspects = lookup_join(raw, repeated_ids, ["id"], "left_semi").unionByName(raw.where("id IS NULL"))
+    versions = suspects.groupBy(*raw.drop("landed_at").columns).agg(
         F.count("*").alias("copies"), F.count_distinct("landed_at").alias("landings")
     )
-    by_id = clean.groupBy("id").agg(
-        F.sum("copies").alias("copies"),
-        F.sum("landings").alias("landings"),
+    by_id = versions.groupBy("id").agg(
+        F.sum(F.col("copies") - F.col("landings")).alias("exact"),
+        F.sum(F.col("landings") - 1).alias("resent"),
         F.count("*").alias("versions"),
     )
-    return by_id.agg(
-        sum_or_zero("copies").alias("raw_rows"),
-        sum_or_zero("versions").alias("clean_rows"),
-        sum_or_zero(F.col("copies") - F.col("landings")).alias("exact_copies"),
-        sum_or_zero(F.col("landings") - F.col("versions")).alias("resent_copies"),
+    findings = by_id.agg(
+        sum_or_zero("exact").alias("exact_copies"),
+        sum_or_zero("resent").alias("resent_copies"),
         F.count_if(F.isnotnull("id") & (F.col("versions") > 1)).alias("conflicting_ids"),
     )
+    raw_rows = grand_total(raw, F.count("*"))
+    clean_rows = raw_rows - F.col("exact_copies") - F.col("resent_copies")
+    return findings.select(raw_rows.alias("raw_rows"), clean_rows.alias("clean_rows"), "*")
 
 
 def sales_repeat_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,16 +3,20 @@
 import json
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 
+def constant_array(rows: Iterable[Sequence[object]], schema: StructType | str) -> Column:
+    """The rows as one literal array of structs."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    document = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows], default=str)
+    return F.from_json(F.lit(document), ArrayType(schema), {"mode": "FAILFAST"})
+
+
 def constant_table(
     spark: SparkSession, rows: Iterable[Sequence[object]], schema: StructType | str
 ) -> DataFrame:
     """The rows as a literal in the plan. Unlike `createDataFrame` it needs no Python worker."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    document = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows], default=str)
-    literal = F.from_json(F.lit(document), ArrayType(schema), {"mode": "FAILFAST"})
-    return spark.range(1, numPartitions=1).select(F.inline(literal))
+    return spark.range(1, numPartitions=1).select(F.inline(constant_array(rows, schema)))

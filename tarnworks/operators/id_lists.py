@@ -7,16 +7,17 @@ one.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from tarnworks.functions.lists import ordered_list
-from tarnworks.operators.joins import find_hot_keys, is_small, lookup_join, salted_join
+from tarnworks.functions.lists import nulls_last_keys, ordered_list
+from tarnworks.operators.constants import constant_array
+from tarnworks.operators.joins import find_hot_keys, lookup_join, salted_join
 
 # Spark searches a map entry by entry, so beyond a few hundred entries a join is faster.
 INLINE_MAX_ROWS = 256
-INLINE_MAX_BYTES = 2**18
+INLINE_MAX_CHARACTERS = 2**16
 
 
 def map_ids(
@@ -28,19 +29,20 @@ def map_ids(
     names: str,
     inline_max_rows: int = INLINE_MAX_ROWS,
 ) -> DataFrame:
-    """Add the column `names`, which translates the list column `ids`.
+    """Add the column `names`, which translates the list column `ids` into text.
 
-    A lookup that measures small becomes one map that every task reads, and no row moves.
-    Otherwise each distinct list is translated once by a join and handed back to its rows.
+    A lookup that measures small becomes a literal map in the plan, and no row moves. Otherwise
+    each distinct list is translated once by a join and handed back to its rows.
     """
-    lookup = lookup.select(F.col(lookup_id).alias("id"), F.col(lookup_name).alias("name"))
-    lookup = lookup.where(F.col("id").isNotNull())
-    no_names = F.array().cast(ArrayType(lookup.schema["name"].dataType))
-    if is_small(lookup, inline_max_rows, INLINE_MAX_BYTES):
-        mapped = _map_inline(rows, ids, lookup, names)
+    lookup = lookup.select(lookup_id, F.col(lookup_name).cast("string")).toDF("id", "name")
+    lookup = lookup.where(F.isnotnull("id"))
+    entries = lookup.take(inline_max_rows + 1)
+    characters = sum(len(name or "") for _, name in entries)
+    if len(entries) <= inline_max_rows and characters <= INLINE_MAX_CHARACTERS:
+        mapped = rows.withColumn(names, _map_inline(ids, entries, lookup.schema["id"]))
     else:
         mapped = _map_by_join(rows, ids, lookup, names)
-    return mapped.select(*rows.columns, F.coalesce(names, no_names).alias(names))
+    return mapped.select(*rows.columns, F.coalesce(names, F.array()).alias(names))
 
 
 def gather_ids_and_names(
@@ -52,26 +54,20 @@ def gather_ids_and_names(
     lists ids and names, sorted by `order` and id; null ids are left out. Names are joined to
     the elements before they are gathered, which spares taking the lists apart again.
     """
-    runs = elements.groupBy(key, *order, "id").agg(F.count("*").cast("int").alias("copies"))
-    named = lookup_join(runs, lookup, ["id"], "left")
-    copies = F.when(F.col("id").isNotNull(), F.col("copies")).otherwise(0).alias("copies")
-    lists = named.groupBy(key).agg(ordered_list(F.struct("id", "name", copies), order).alias("runs"))
-
-    def unfold(field: str) -> Column:
-        return F.flatten(F.transform("runs", lambda run: F.array_repeat(run[field], run.copies)))
-
-    return lists.select(key, unfold("id").alias("ids"), unfold("name").alias("names"))
-
-
-def _map_inline(rows: DataFrame, ids: str, lookup: DataFrame, names: str) -> DataFrame:
-    entries = lookup.groupBy("id").agg(ordered_list("name").alias("names"))
-    names_by_id = entries.agg(F.map_from_entries(F.collect_list(F.struct("id", "names")))).scalar()
-
-    def names_of(one_id: Column) -> Column:
-        return F.coalesce(F.try_element_at(names, one_id), F.array(F.lit(None)))
-
-    with_map = rows.withColumn(names, names_by_id)
-    return with_map.withColumn(names, F.flatten(F.transform(ids, names_of)))
+    named = lookup_join(elements.select(key, *order, "id"), lookup, ["id"], "left")
+    entry = F.when(F.isnotnull("id"), F.struct(*nulls_last_keys(order), "id", "name"))
+    lists = named.groupBy(key).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    return lists.select(key, F.col("entries.id").alias("ids"), F.col("entries.name").alias("names"))
+
+
+def _map_inline(ids: str, entries: Sequence[Row], id_field: StructField) -> Column:
+    names_by_id: dict[object, list[str | None]] = {}
+    for entry in sorted(entries, key=lambda entry: (entry.name is None, entry.name or "")):
+        names_by_id.setdefault(entry.id, []).append(entry.name)
+    schema = StructType([id_field, StructField("names", ArrayType(StringType()))])
+    literal = F.map_from_entries(constant_array(names_by_id.items(), schema))
+    unknown = F.array(F.lit(None))
+    return F.flatten(F.transform(ids, lambda one: F.coalesce(F.try_element_at(literal, one), unknown)))
 
 
 def _map_by_join(rows: DataFrame, ids: str, lookup: DataFrame, names: str) -> DataFrame:

@@ -25,9 +25,8 @@ def is_small(
     rows: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
 ) -> bool:
     """Measure whether a table stays within both bounds. Reading stops past `max_rows`."""
-    sizes = rows.select(F.octet_length(F.to_json(F.struct("*"))).alias("size"))
-    count, total = sizes.limit(max_rows + 1).agg(F.count("size"), F.sum("size")).collect()[0]
-    return count <= max_rows and (total or 0) <= max_bytes
+    sizes = rows.select(F.octet_length(F.to_json(F.struct("*")))).take(max_rows + 1)
+    return len(sizes) <= max_rows and sum(size for (size,) in sizes) <= max_bytes
 
 
 def find_hot_keys(

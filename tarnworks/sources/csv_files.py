@@ -50,7 +50,7 @@ def parse_records(files: DataFrame, pattern: str, schema: StructType) -> DataFra
     return (
         files.where(matches_pattern("file_path", pattern))
         .select(*from_path, record_lines("body").alias("_lines"))
-        .withColumn("_line", F.explode("_lines"))
+        .withColumn("_line", F.explode_outer("_lines"))
         .where(is_record("_line", len(in_line)))
         .withColumn("_fields", record_fields("_line"))
         .withColumns(from_line)

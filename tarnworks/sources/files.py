@@ -3,7 +3,9 @@
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import urlsplit
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -80,10 +82,6 @@ class Source:
     def is_read_by_line(self) -> bool:
         return self.untidy and self.file_format == "csv"
 
-    @property
-    def depth(self) -> int:
-        return self.pattern.count("/") + 1
-
     @property
     def options(self) -> dict[str, str]:
         base = {"basePath": self.root} if pattern_keys(self.pattern) else {}
@@ -101,17 +99,40 @@ def format_of(path: str) -> str:
 
 def read_source(spark: SparkSession, source: Source, only: Sequence[str] = ()) -> DataFrame:
     """The rows of the source's files, or of those that the narrower patterns in `only` match."""
-    paths = _matching_globs(spark, source.root, only or [source.pattern])
+    if not storage.exists(spark, source.root):
+        raise FileNotFoundError(f"the root {source.root} of {source.table} does not exist")
     if source.is_read_by_line:
-        files = spark.read.text(paths, wholetext=True).select(
-            path_tail("_metadata.file_path", source.depth).alias("file_path"),
-            F.col("value").alias("body"),
-        )
+        files = read_text_files(spark, source.root, source.pattern)
         if source.schema is None:
             return project(parse_by_header(files, source.pattern), source.columns)
         return project(parse_records(files, source.pattern, source.schema), source.columns)
+
     reader = spark.read.format(source.file_format).schema(source.schema).options(**source.options)
-    return _select(reader.load(paths), source)
+    globs = [storage.pattern_below(source.root, pattern) for pattern in only or [source.pattern]]
+    try:
+        rows = reader.load(globs)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        rows = reader.load([glob for glob in globs if storage.has_match(spark, glob)])
+    return _select(rows, source)
+
+
+def read_text_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+    """One row per matching file: its file_path below the root, and its whole text as body.
+
+    Small files come in very many folders, which a glob would list one after the other. Here the
+    executors list them, and the filter on the path drops other files before they are opened.
+    """
+    *folders, name = pattern.split("/")
+    texts = spark.read.text(
+        storage.pattern_below(root, ""), wholetext=True, recursiveFileLookup=True, pathGlobFilter=name
+    )
+    whole_path = storage.join_path(urlsplit(storage.full_address(spark, root)).path, pattern)[1:]
+    address = F.col("_metadata.file_path")
+    return texts.where(matches_pattern(path_tail(address, whole_path.count("/") + 1), whole_path)).select(
+        path_tail(address, len(folders) + 1).alias("file_path"), F.col("value").alias("body")
+    )
 
 
 def read_by_suffix(
@@ -138,14 +159,6 @@ def stream_source(spark: SparkSession, source: Source, max_files: int | None = N
     return _select(reader.load(storage.pattern_below(source.root, source.pattern)), source)
 
 
-def _matching_globs(spark: SparkSession, root: str, patterns: Sequence[str]) -> list[str]:
-    """The patterns that match something, as Spark refuses one that does not."""
-    if not storage.exists(spark, root):
-        raise FileNotFoundError(f"the source root {root} does not exist")
-    globs = (storage.pattern_below(root, pattern) for pattern in patterns)
-    return [glob for glob in globs if storage.has_match(spark, glob)]
-
-
 def _select(rows: DataFrame, source: Source) -> DataFrame:
     if keys := pattern_keys(source.pattern):
         # A folder named like a file matches the glob too. What it holds lies too deep.

@@ -20,7 +20,7 @@ from tarnworks.plans.flow import Component, build_alone
 from tarnworks.session import checkpoint
 from tarnworks.sources.namespace import Namespace
 from tarnworks.sources.tables import read_table
-from tarnworks.themes.documents import FILLER_ONE_IN, as_documents, read_documents
+from tarnworks.themes.documents import as_documents, read_documents
 
 Summariser = Callable[[Column, Column], Column]
 
@@ -29,7 +29,9 @@ FILMS_PER_DECADE = 100
 MAX_DIGEST_LENGTH = 9000
 DEFAULT_SEED = 42
 
+# The built-in summariser avoids terms that are in more than one of so many sampled overviews.
 KEYWORDS_PER_SUMMARY = 8
+SAMPLE_FILLER_ONE_IN = 30
 MAX_FILLER_TERMS = 500
 
 # The instruction that goes before the text at each step.
@@ -161,7 +163,7 @@ def _filler_terms(sample: DataFrame) -> list[str]:
         sample.select(F.explode(F.array_distinct(terms("overview"))).alias("term"))
         .groupBy("term")
         .count()
-        .where(F.col("count") * FILLER_ONE_IN > grand_total(sample, F.count("*")))
+        .where(F.col("count") * SAMPLE_FILLER_ONE_IN > grand_total(sample, F.count("*")))
     )
     return [row.term for row in common.orderBy(F.desc("count"), "term").take(MAX_FILLER_TERMS)]
 
