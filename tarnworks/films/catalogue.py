@@ -14,7 +14,7 @@ from tarnworks.operators.aggregates import period_counts
 from tarnworks.operators.id_lists import map_ids
 from tarnworks.operators.joins import lookup_join
 from tarnworks.operators.ranking import rank_within, top_n
-from tarnworks.sources.tables import read_table
+from tarnworks.sources.tables import Tables, read_table
 
 # The first and last release year that count towards each century.
 CENTURIES = {"20th": (1900, 1999), "21st": (2000, 2025)}
@@ -34,9 +34,9 @@ def with_genre_lists(films: DataFrame, genres: DataFrame) -> DataFrame:
     return map_ids(parsed, "genre_ids", genres, "id", "name", "genre_name")
 
 
-def read_mapped_films(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_mapped_films(spark: SparkSession, tables: Tables) -> DataFrame:
     """`with_genre_lists` on the input tables, for jobs that run without the stored table."""
-    films, genres = read_table(spark, data_dir, "films"), read_table(spark, data_dir, "genres")
+    films, genres = read_table(spark, tables, "films"), read_table(spark, tables, "genres")
     return with_genre_lists(films, genres)
 
 

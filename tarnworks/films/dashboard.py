@@ -4,6 +4,8 @@ Each figure takes one pass over the films. What follows works on one row per per
 language, so its unpartitioned windows do not grow with the catalogue.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,13 +23,16 @@ from tarnworks.operators.aggregates import (
 )
 from tarnworks.operators.constants import constant_table
 from tarnworks.operators.ranking import rank_within, top_overall
-from tarnworks.sources.tables import read_table
+from tarnworks.plans.flow import Component, FlowRun, run_flow
+from tarnworks.sources.namespace import Namespace
+from tarnworks.sources.tables import Tables, read_table
 
 SERIES_YEARS = (1960, 2022)
 MATRIX_DECADES = range(1960, 2030, 10)
 MATRIX_GENRES = 5
 GROWTH_DECADES = (2000, 2010)
 CHARTED_LANGUAGES = 12
+LISTED_FILMS = 5
 
 # The historical phases, each with its first and last year.
 PHASES = (
@@ -39,11 +44,11 @@ PHASES = (
 )
 
 
-def dashboard_headline_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_headline_cards(spark: SparkSession, tables: Tables) -> DataFrame:
     """The headline figures in one row: dated films, peak year and month, growth and languages."""
-    films = read_table(spark, data_dir, "films")
+    films = read_table(spark, tables, "films")
     codes = films.select(F.col("original_language").alias("alpha2")).distinct()
-    spoken = read_table(spark, data_dir, "languages").join(codes, "alpha2", "left_semi")
+    spoken = read_table(spark, tables, "languages").join(codes, "alpha2", "left_semi")
 
     def count_of(part: str) -> Column:
         return F.when(F.col("type") == part, F.col("count"))
@@ -63,15 +68,15 @@ def dashboard_headline_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return cards.withColumn("language_count", grand_total(spoken, F.count_distinct("english")))
 
 
-def yearly_film_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_film_series(spark: SparkSession, tables: Tables) -> DataFrame:
     """Releases in every year from 1960 to 2022, with 0 for years that have none."""
-    return fill_periods(_releases_per(spark, data_dir, "year"), "year", "film_count", *SERIES_YEARS)
+    return fill_periods(_releases_per(spark, tables, "year"), "year", "film_count", *SERIES_YEARS)
 
 
-def decade_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def decade_growth(spark: SparkSession, tables: Tables) -> DataFrame:
     """Releases per decade, with chart labels and the growth over the decade directly before."""
     before = previous_period_value("film_count", "decade", lambda decade: decade - 10)
-    return _releases_per(spark, data_dir, "decade").select(
+    return _releases_per(spark, tables, "decade").select(
         "decade",
         decade_label("decade").alias("label"),
         "film_count",
@@ -80,25 +85,25 @@ def decade_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def historical_phases(spark: SparkSession, data_dir: str) -> DataFrame:
+def historical_phases(spark: SparkSession, tables: Tables) -> DataFrame:
     """Releases in each of the five historical phases."""
     phases = constant_table(spark, PHASES, "phase string, first_year int, last_year int")
-    years = _releases_per(spark, data_dir, "year")
+    years = _releases_per(spark, tables, "year")
     return sum_in_ranges(years, "year", "film_count", phases, "first_year", "last_year")
 
 
-def release_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+def release_seasonality(spark: SparkSession, tables: Tables) -> DataFrame:
     """The twelve months, ranked by their releases in all years together."""
-    months = fill_periods(_releases_per(spark, data_dir, "month"), "month", "film_count", 1, 12)
+    months = fill_periods(_releases_per(spark, tables, "month"), "month", "film_count", 1, 12)
     labelled = months.select("month", month_name("month", short=True).alias("label"), "film_count")
     return top_overall(labelled, [F.desc("film_count"), "month"], 12, "month_rank")
 
 
-def genre_all_time_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def genre_all_time_ranking(spark: SparkSession, tables: Tables) -> DataFrame:
     """Genres ranked by distinct titles over all years, each with the decade in which it peaked."""
     in_decade = F.when(F.isnotnull("decade"), F.col("film_count"))
     genres = (
-        _titles_per_decade_and_overall(spark, data_dir)
+        _titles_per_decade_and_overall(spark, tables)
         .groupBy("genre_name")
         .agg(
             _titles_in(None).alias("film_count"),
@@ -110,11 +115,11 @@ def genre_all_time_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("genre_name", "film_count", "genre_rank", "peak_decade", "peak_films")
 
 
-def genre_decade_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def genre_decade_matrix(spark: SparkSession, tables: Tables) -> DataFrame:
     """The five largest genres of all time against the decades from the 1960s to the 2020s."""
     cells = (_titles_in(decade).alias(f"films_{decade}s") for decade in MATRIX_DECADES)
     return (
-        _titles_per_decade_and_overall(spark, data_dir)
+        _titles_per_decade_and_overall(spark, tables)
         .groupBy("genre_name")
         .agg(_titles_in(None).alias("overall"), *cells)
         .orderBy(F.desc("overall"), "genre_name")
@@ -123,11 +128,11 @@ def genre_decade_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def genre_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def genre_growth(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each genre's distinct titles in the 2000s and the 2010s, and the growth between them."""
     earlier, later = GROWTH_DECADES
     return (
-        catalogue.titles_per_decade_and_genre(catalogue.read_mapped_films(spark, data_dir))
+        catalogue.titles_per_decade_and_genre(catalogue.read_mapped_films(spark, tables))
         .where(F.col("decade").isin(earlier, later))
         .groupBy("genre_name")
         .agg(*(_titles_in(decade).alias(f"films_{decade}s") for decade in GROWTH_DECADES))
@@ -135,10 +140,10 @@ def genre_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def language_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_shares(spark: SparkSession, tables: Tables) -> DataFrame:
     """The twelve largest languages, with their percentage of all films and of the twelve."""
-    films = read_table(spark, data_dir, "films")
-    named = read_table(spark, data_dir, "languages").where(F.isnotnull("english"))
+    films = read_table(spark, tables, "films")
+    named = read_table(spark, tables, "languages").where(F.isnotnull("english"))
     counts = catalogue.count_by_language(films, named)
     order = [F.desc("film_count"), "language"]
     return top_overall(counts, order, CHARTED_LANGUAGES, "language_rank").withColumns(
@@ -149,19 +154,51 @@ def language_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _releases_per(spark: SparkSession, data_dir: str, part: str) -> DataFrame:
-    films = with_release_date(read_table(spark, data_dir, "films"))
+def dashboard_popular_films(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The five most popular films of the 20th century beside those of the 21st, rank by rank."""
+    films = read_table(spark, tables, "films")
+    titles = (
+        F.max(F.when(F.col("century") == century, F.col("title"))).alias(f"title_{century}")
+        for century in catalogue.CENTURIES
+    )
+    return catalogue.most_popular_by_century(films, LISTED_FILMS).groupBy("film_rank").agg(*titles)
+
+
+FIGURES = (
+    dashboard_headline_cards,
+    yearly_film_series,
+    decade_growth,
+    historical_phases,
+    release_seasonality,
+    genre_all_time_ranking,
+    genre_decade_matrix,
+    genre_growth,
+    language_shares,
+    dashboard_popular_films,
+)
+
+
+def run_dashboard(tables: Tables, target: Namespace, run_id: str | None = None) -> FlowRun:
+    """Store every figure as a table of its name, for a front end to read."""
+    components = [
+        Component(figure.__name__, partial(figure, target.spark, tables)) for figure in FIGURES
+    ]
+    return run_flow(components, target, run_id=run_id)
+
+
+def _releases_per(spark: SparkSession, tables: Tables, part: str) -> DataFrame:
+    films = with_release_date(read_table(spark, tables, "films"))
     counts = period_counts(films, "release_date", [part])
     return counts.select(F.col("period").alias(part), F.col("count").alias("film_count"))
 
 
-def _titles_per_decade_and_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+def _titles_per_decade_and_overall(spark: SparkSession, tables: Tables) -> DataFrame:
     """Distinct titles per genre and decade, and over all years under a null decade.
 
     A title that returns in another decade counts once overall, so that is no sum of decades.
     """
     return (
-        catalogue.genre_mentions(catalogue.read_mapped_films(spark, data_dir))
+        catalogue.genre_mentions(catalogue.read_mapped_films(spark, tables))
         .groupingSets([["genre_name", "decade"], ["genre_name"]], "genre_name", "decade")
         .agg(F.count_distinct("original_title").alias("film_count"))
     )

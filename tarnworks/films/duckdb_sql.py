@@ -184,3 +184,9 @@ SELECT test, column_name, (SELECT count(*) FROM films) AS row_count, failed_rows
 FROM failures
 UNION ALL SELECT 'count_greater_than', '*', count(*), NULL, count(*) > 0 FROM films
 UNION ALL SELECT 'count_equal', '*', count(*), NULL, count(*) = 45 FROM films"""
+
+DASHBOARD_POPULAR_FILMS = f"""
+WITH best AS (SELECT * FROM ({TOP_POPULAR_FILMS}) WHERE film_rank <= 5)
+SELECT film_rank, older.title AS title_20th, newer.title AS title_21st
+FROM (FROM best WHERE century = '20th') AS older
+FULL JOIN (FROM best WHERE century = '21st') AS newer USING (film_rank)"""

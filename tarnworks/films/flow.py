@@ -6,15 +6,19 @@ Each job stores its table in `target`, or in a new namespace in the shared folde
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnworks.films import catalogue
+from tarnworks.films.dashboard import run_dashboard
+from tarnworks.films.load import loaded_catalogue, run_film_load
 from tarnworks.operators.expectations import (
     count_greater_than,
     less_than_or_equal,
     not_empty,
     not_null,
 )
+from tarnworks.plans.chain import run_chain
 from tarnworks.plans.flow import Component, FlowRun, as_load_namespace, build_alone, run_flow
+from tarnworks.runs.events import FILM_FLOW, LOAD_FLOW, METRICS_FLOW
 from tarnworks.sources.namespace import Namespace
-from tarnworks.sources.tables import read_table
+from tarnworks.sources.tables import Tables, read_table
 from tarnworks.themes.summaries import Summariser, theme_components
 
 HAS_ROWS = count_greater_than(0)
@@ -83,6 +87,18 @@ def run_film_transform(
     return run_flow(components, target, loaded, run_id, strict)
 
 
+def run_film_chain(
+    root: str, loaded: Namespace, target: Namespace, run_id: str | None = None, strict: bool = False
+) -> None:
+    """Load the CSV files. Success starts the transform, and its success the dashboard's metrics."""
+    flows = {
+        LOAD_FLOW: lambda run: run_film_load(root, loaded, run, strict),
+        FILM_FLOW: lambda run: run_film_transform(loaded, target, run, strict),
+        METRICS_FLOW: lambda run: run_dashboard(loaded_catalogue(loaded), target, run),
+    }
+    run_chain(flows, LOAD_FLOW, loaded, run_id)
+
+
 def film_transform_flow(
     spark: SparkSession, data_dir: str, target: Namespace | None = None
 ) -> DataFrame:
@@ -92,45 +108,45 @@ def film_transform_flow(
     return run.components().select("component", "row_count")
 
 
-def map_genres(spark: SparkSession, data_dir: str, target: Namespace | None = None) -> DataFrame:
+def map_genres(spark: SparkSession, tables: Tables, target: Namespace | None = None) -> DataFrame:
     """Store the dated, described films with their lists of genre ids and names."""
-    films, genres = read_table(spark, data_dir, "films"), read_table(spark, data_dir, "genres")
+    films, genres = read_table(spark, tables, "films"), read_table(spark, tables, "genres")
     return build_alone(MAP_GENRES, films, genres, target=target)
 
 
 def genres_by_decade(
-    spark: SparkSession, data_dir: str, target: Namespace | None = None
+    spark: SparkSession, tables: Tables, target: Namespace | None = None
 ) -> DataFrame:
     """Store each decade's genres, counted and ranked by distinct original titles."""
-    return build_alone(GENRES_BY_DECADE, catalogue.read_mapped_films(spark, data_dir), target=target)
+    return build_alone(GENRES_BY_DECADE, catalogue.read_mapped_films(spark, tables), target=target)
 
 
 def top_genre_by_decade(
-    spark: SparkSession, data_dir: str, target: Namespace | None = None
+    spark: SparkSession, tables: Tables, target: Namespace | None = None
 ) -> DataFrame:
     """Store the leading genre of each decade."""
-    ranked = catalogue.rank_genres_by_decade(catalogue.read_mapped_films(spark, data_dir))
+    ranked = catalogue.rank_genres_by_decade(catalogue.read_mapped_films(spark, tables))
     return build_alone(TOP_GENRE_BY_DECADE, ranked, target=target)
 
 
 def films_by_language(
-    spark: SparkSession, data_dir: str, target: Namespace | None = None
+    spark: SparkSession, tables: Tables, target: Namespace | None = None
 ) -> DataFrame:
     """Store the number of distinct films per language name."""
-    films = read_table(spark, data_dir, "films")
-    languages = read_table(spark, data_dir, "languages")
+    films = read_table(spark, tables, "films")
+    languages = read_table(spark, tables, "languages")
     return build_alone(FILMS_BY_LANGUAGE, films, languages, target=target)
 
 
 def release_trends(
-    spark: SparkSession, data_dir: str, target: Namespace | None = None
+    spark: SparkSession, tables: Tables, target: Namespace | None = None
 ) -> DataFrame:
     """Store the number of releases per year, per decade and per month of the year."""
-    return build_alone(RELEASE_TRENDS, read_table(spark, data_dir, "films"), target=target)
+    return build_alone(RELEASE_TRENDS, read_table(spark, tables, "films"), target=target)
 
 
 def top_popular_films(
-    spark: SparkSession, data_dir: str, target: Namespace | None = None
+    spark: SparkSession, tables: Tables, target: Namespace | None = None
 ) -> DataFrame:
     """Store the ten most popular films of each century."""
-    return build_alone(TOP_POPULAR_FILMS, read_table(spark, data_dir, "films"), target=target)
+    return build_alone(TOP_POPULAR_FILMS, read_table(spark, tables, "films"), target=target)

@@ -46,6 +46,11 @@ def run_film_load(
     return run_flow(components, target, run_id=run_id, strict=strict)
 
 
+def loaded_catalogue(loaded: Namespace) -> dict[str, DataFrame]:
+    """The load flow's tables under their input names, as any film or theme job takes them."""
+    return {name: loaded.table(f"read_{name}") for name in REQUIRED_COLUMNS}
+
+
 def _component(root: str, name: str, target: Namespace) -> Component:
     source = catalogue_source(root, name)
     return Component(

@@ -20,7 +20,7 @@ from tarnworks.operators.joins import lookup_join
 from tarnworks.operators.ranking import rank_within
 from tarnworks.operators.schema import conform, stack
 from tarnworks.operators.sketches import distinct_sketch, estimate_by_period
-from tarnworks.sources.tables import read_table
+from tarnworks.sources.tables import Tables, read_table
 
 FILMS_PER_LANGUAGE_AND_YEAR = 5
 
@@ -40,13 +40,13 @@ RAW_FILM_TESTS = (
 )
 
 
-def top_films_per_language_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_films_per_language_year(spark: SparkSession, tables: Tables) -> DataFrame:
     """The five most popular films of each language code and year, unrated films last.
 
     A film that is listed several times counts once, with its highest popularity.
     """
     films = (
-        with_release_date(read_table(spark, data_dir, "films"))
+        with_release_date(read_table(spark, tables, "films"))
         .where(F.isnotnull("id") & F.isnotnull("original_language") & F.isnotnull("release_date"))
         .groupBy("original_language", F.year("release_date").alias("year"), "id")
         .agg(F.max("popularity").alias("popularity"))
@@ -56,24 +56,24 @@ def top_films_per_language_year(spark: SparkSession, data_dir: str) -> DataFrame
     return ranked.select(*keys, "film_rank", "id", "popularity")
 
 
-def film_genre_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def film_genre_pairs(spark: SparkSession, tables: Tables) -> DataFrame:
     """The bridge from films to genres: a row per listed id, with its position. Unknown ids stay."""
-    listed = read_table(spark, data_dir, "films").select(
+    listed = read_table(spark, tables, "films").select(
         F.col("id").alias("film_id"),
         F.posexplode(parse_id_list("genre_ids")).alias("offset", "genre_id"),
     )
-    genres = read_table(spark, data_dir, "genres").toDF("genre_id", "genre_name")
+    genres = read_table(spark, tables, "genres").toDF("genre_id", "genre_name")
     return lookup_join(listed, genres, ["genre_id"], "left").select(
         "film_id", (F.col("offset") + 1).alias("position"), "genre_id", "genre_name"
     )
 
 
-def unmatched_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmatched_lookup_keys(spark: SparkSession, tables: Tables) -> DataFrame:
     """The genre ids and language codes that the lookups lack, with the film rows that hold them."""
-    films = read_table(spark, data_dir, "films")
+    films = read_table(spark, tables, "films")
 
     def unknown(used: DataFrame, lookup: str, column: str) -> DataFrame:
-        known = read_table(spark, data_dir, lookup).select(F.col(column).alias("key"))
+        known = read_table(spark, tables, lookup).select(F.col(column).alias("key"))
         counts = used.toDF("key").dropna().groupBy("key").agg(F.count("*").alias("film_rows"))
         missing = counts.join(known, "key", "left_anti")
         return missing.select(F.col("key").cast("string").alias("key_text"), "film_rows")
@@ -86,20 +86,20 @@ def unmatched_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(kinds, "kind")
 
 
-def conform_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def conform_to_schema(spark: SparkSession, tables: Tables) -> DataFrame:
     """The films in the columns that a listing expects, with typed defaults for those they lack."""
-    return conform(read_table(spark, data_dir, "films"), StructType.fromDDL(LISTING_SCHEMA))
+    return conform(read_table(spark, tables, "films"), StructType.fromDDL(LISTING_SCHEMA))
 
 
-def film_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+def film_test_suite(spark: SparkSession, tables: Tables) -> DataFrame:
     """The verdicts of all five kinds of data test on the raw films, from one scan."""
-    return run_expectations(read_table(spark, data_dir, "films"), RAW_FILM_TESTS)
+    return run_expectations(read_table(spark, tables, "films"), RAW_FILM_TESTS)
 
 
-def approx_genres_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_genres_by_decade(spark: SparkSession, tables: Tables) -> DataFrame:
     """Estimated distinct titles per genre, by decade and over all time. No title is shuffled."""
     sketches = (
-        genre_mentions(read_mapped_films(spark, data_dir))
+        genre_mentions(read_mapped_films(spark, tables))
         .groupBy("genre_name", "decade")
         .agg(distinct_sketch("original_title").alias("titles"))
     )

@@ -1,70 +1,72 @@
 """Audits of what reaches the lake: repeated rows, late rows and untidy column names."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarnworks.functions.names import snake_case_column
 from tarnworks.functions.numbers import sum_or_zero
 from tarnworks.lake.feeds import FEEDS, LOOKUPS, SALES_SOURCES, UPLOADS
-from tarnworks.operators.aggregates import grand_total
 from tarnworks.operators.joins import lookup_join
 from tarnworks.operators.schema import stack, union_conformed
 from tarnworks.session import checkpoint
 from tarnworks.sources.csv_files import header_fields
-from tarnworks.sources.tables import read_table
+from tarnworks.sources.tables import Tables, read_table
 
 
-def reconcile_repeats(raw: DataFrame) -> DataFrame:
-    """One row that splits a feed's raw rows into clean ones, exact copies and resent copies.
+def reconcile_repeats(feeds: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """One row per feed that splits its raw rows into clean ones, exact copies and resent copies.
 
     A resent copy differs from its original only in landed_at. conflicting_ids counts the ids
     that several clean rows share. Most ids occur once, which makes their row clean, so only
-    the few other rows are compared in full.
+    the other rows are compared in full.
     """
-    repeated_ids = checkpoint(raw.groupBy("id").count().where("count > 1").select("id"))
-    suspects = lookup_join(raw, repeated_ids, ["id"], "left_semi").unionByName(raw.where("id IS NULL"))
-    versions = suspects.groupBy(*raw.drop("landed_at").columns).agg(
-        F.count("*").alias("copies"), F.count_distinct("landed_at").alias("landings")
-    )
-    by_id = versions.groupBy("id").agg(
-        F.sum(F.col("copies") - F.col("landings")).alias("exact"),
-        F.sum(F.col("landings") - 1).alias("resent"),
-        F.count("*").alias("versions"),
+    raw, key = stack(feeds, label), [label, "id"]
+    repeated = checkpoint(raw.groupBy(*key).count().where(F.col("count") > 1).select(*key))
+    suspects = lookup_join(raw, repeated, key, "left_semi").unionByName(raw.where(F.isnull("id")))
+    by_id = (
+        suspects.groupBy(*raw.drop("landed_at").columns)
+        .agg(F.count("*").alias("copies"), F.count_distinct("landed_at").alias("landings"))
+        .groupBy(*key)
+        .agg(
+            F.sum(F.col("copies") - F.col("landings")).alias("exact_copies"),
+            F.sum(F.col("landings") - 1).alias("resent_copies"),
+            (F.count("id") > 1).cast("bigint").alias("conflicting_ids"),
+        )
     )
-    findings = by_id.agg(
-        sum_or_zero("exact").alias("exact_copies"),
-        sum_or_zero("resent").alias("resent_copies"),
-        F.count_if(F.isnotnull("id") & (F.col("versions") > 1)).alias("conflicting_ids"),
+    sizes = {name: rows.agg(F.count("*").alias("raw_rows")) for name, rows in feeds.items()}
+    findings = ("exact_copies", "resent_copies", "conflicting_ids")
+    totals = (
+        union_conformed([stack(sizes, label), by_id])
+        .groupBy(label)
+        .agg(*(sum_or_zero(name).alias(name) for name in ("raw_rows", *findings)))
     )
-    raw_rows = grand_total(raw, F.count("*"))
-    clean_rows = raw_rows - F.col("exact_copies") - F.col("resent_copies")
-    return findings.select(raw_rows.alias("raw_rows"), clean_rows.alias("clean_rows"), "*")
+    clean_rows = F.col("raw_rows") - F.col("exact_copies") - F.col("resent_copies")
+    return totals.select(label, "raw_rows", clean_rows.alias("clean_rows"), *findings)
 
 
-def sales_repeat_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_repeat_audit(spark: SparkSession, tables: Tables) -> DataFrame:
     """For each sales channel, what cleaning removes and how many ids still conflict."""
-    audits = {
-        source.removeprefix("sales_"): reconcile_repeats(read_table(spark, data_dir, source))
-        for source in SALES_SOURCES
-    }
-    return stack(audits, "channel")
+    feeds = {name.removeprefix("sales_"): read_table(spark, tables, name) for name in SALES_SOURCES}
+    return reconcile_repeats(feeds, "channel")
 
 
-def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_arrival_audit(spark: SparkSession, tables: Tables) -> DataFrame:
     """How many days after their event rows land, which is how far back day slices get rewritten."""
     days = [F.col("timestamp").cast("date").alias("event_day"), F.col("landed_at").cast("date")]
-    arrivals = stack({name: read_table(spark, data_dir, name).select(*days) for name in FEEDS}, "source")
+    arrivals = stack({name: read_table(spark, tables, name).select(*days) for name in FEEDS}, "source")
     return arrivals.groupBy("source", F.datediff("landed_at", "event_day").alias("days_late")).agg(
         F.count("*").alias("row_count"), F.count_distinct("event_day").alias("event_days")
     )
 
 
-def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_column_names(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every distinct CSV header's fields in snake_case and ALL_CAPS, with collisions flagged.
 
     `operators.schema.normalize_names` applies the same renaming to any table.
     """
-    files = union_conformed([read_table(spark, data_dir, name) for name in (LOOKUPS, UPLOADS)])
+    files = union_conformed([read_table(spark, tables, name) for name in (LOOKUPS, UPLOADS)])
     namesakes = F.count("*").over(Window.partitionBy("header", "snake_name"))
     return (
         header_fields(files.where(F.col("file_path").endswith(".csv")))

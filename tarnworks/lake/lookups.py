@@ -13,7 +13,7 @@ from tarnworks.plans.flow import Component, load_sources, run_flow
 from tarnworks.sources.csv_files import header_fields, parse_by_header, parse_records
 from tarnworks.sources.files import Source
 from tarnworks.sources.namespace import Namespace
-from tarnworks.sources.tables import read_table
+from tarnworks.sources.tables import Tables, read_table
 
 CLOSURE_SCHEMA = "route_id string, start_date date, end_date date, reason string"
 
@@ -34,11 +34,11 @@ def load_closure_file(
 
 
 def load_lookup_files(
-    spark: SparkSession, data_dir: str, target: Namespace | None = None
+    spark: SparkSession, tables: Tables, target: Namespace | None = None
 ) -> DataFrame:
     """Load each list into a table of text columns, and return control totals per header field."""
     target = target or Namespace.scratch(spark, "lookup_files")
-    files = read_table(spark, data_dir, LOOKUPS).where(F.col("file_path").isin(*LOOKUP_LISTS))
+    files = read_table(spark, tables, LOOKUPS).where(F.col("file_path").isin(*LOOKUP_LISTS))
     components = {
         name: Component(lookup_table(name), partial(parse_by_header, files, name))
         for name in LOOKUP_LISTS

@@ -9,7 +9,7 @@ from tarnworks.operators.joins import lookup_join
 from tarnworks.plans.flow import Component, run_flow
 from tarnworks.session import checkpoint
 from tarnworks.sources.namespace import Namespace
-from tarnworks.sources.tables import read_table
+from tarnworks.sources.tables import Tables, read_table
 
 GOOD_TABLE = "social_posts_good"
 QUARANTINE_TABLE = "social_posts_quarantine"
@@ -55,21 +55,21 @@ def publish_deliveries(posts: DataFrame, target: Namespace) -> DataFrame:
 
 
 def social_quarantine(
-    spark: SparkSession, data_dir: str, target: Namespace | None = None
+    spark: SparkSession, tables: Tables, target: Namespace | None = None
 ) -> DataFrame:
     """Split the social posts into good and quarantined ones, and return the quarantine."""
     target = target or Namespace.scratch(spark, "social_quarantine")
-    quarantine_posts(read_table(spark, data_dir, "social_posts"), target)
+    quarantine_posts(read_table(spark, tables, "social_posts"), target)
     return target.table(QUARANTINE_TABLE).select(
         "feed", "id", "timestamp", "climber_id", "message", "landed_at", "failed_columns"
     )
 
 
 def gated_daily_publish(
-    spark: SparkSession, data_dir: str, target: Namespace | None = None
+    spark: SparkSession, tables: Tables, target: Namespace | None = None
 ) -> DataFrame:
     """Pass all deliveries of social posts through `publish_deliveries`."""
-    posts = read_table(spark, data_dir, "social_posts")
+    posts = read_table(spark, tables, "social_posts")
     return publish_deliveries(posts, target or Namespace.scratch(spark, "social_publish"))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tarnworks.functions.dates import period_start
 from tarnworks.operators.ranking import rank_within
-from tarnworks.sources.tables import read_table
+from tarnworks.sources.tables import Tables, read_table
 
 TAGS_PER_WEEK = 5
 
@@ -13,11 +13,11 @@ TAGS_PER_WEEK = 5
 TRACKED_PEOPLE = {"telemetry_climbers": "climbers", "telemetry_guides": "guides"}
 
 
-def social_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+def social_top_tags(spark: SparkSession, tables: Tables) -> DataFrame:
     """The five tags on most distinct posts of each feed and week, ignoring case and padding."""
     keys = ["feed", "week_start"]
     tagged = (
-        read_table(spark, data_dir, "social_posts")
+        read_table(spark, tables, "social_posts")
         .where(F.isnotnull("id") & F.isnotnull("timestamp"))
         .withColumn("week_start", period_start("timestamp", "week"))
         .select(*keys, "id", F.explode("tags").alias("tag"))
@@ -29,7 +29,7 @@ def social_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select(*keys, "tag_rank", "tag", "posts")
 
 
-def route_day_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_day_conditions(spark: SparkSession, tables: Tables) -> DataFrame:
     """Who was on each route each day, and its extremes of altitude, pulse and weather.
 
     Readings are reduced per source first; two distinct counts in one step would triple the rows.
@@ -41,7 +41,7 @@ def route_day_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
         "max_wind_kmh": (F.max, _without_nan("weather.wind_kmh")),
     }
     per_source = (
-        read_table(spark, data_dir, "field_readings")
+        read_table(spark, tables, "field_readings")
         .where(F.isnotnull("route_id") & F.isnotnull("timestamp"))
         .groupBy("route_id", F.col("timestamp").cast("date").alias("reading_day"), "feed", "source_id")
         .agg(*(extreme(value).alias(name) for name, (extreme, value) in extremes.items()))

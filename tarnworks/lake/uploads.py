@@ -19,21 +19,21 @@ from tarnworks.operators.schema import union_conformed
 from tarnworks.plans.flow import Component, run_flow
 from tarnworks.sources.csv_files import parse_field, parse_records, rejected_lines
 from tarnworks.sources.namespace import Namespace
-from tarnworks.sources.tables import read_table
+from tarnworks.sources.tables import Tables, read_table
 
 REJECTS_TABLE = f"{UPLOADS_TABLE}_rejected"
 REVIEWS_TABLE = "reviews_all_channels"
 
 
 def load_store_feedback(
-    spark: SparkSession, data_dir: str, target: Namespace | None = None
+    spark: SparkSession, tables: Tables, target: Namespace | None = None
 ) -> DataFrame:
     """Load the uploads into a typed table, with store and date from each file's path.
 
     Malformed lines are kept aside, with their file, in the table read_feedback_stores_rejected.
     """
     target = target or Namespace.scratch(spark, "store_feedback")
-    files, schema = read_table(spark, data_dir, UPLOADS), StructType.fromDDL(UPLOAD_SCHEMA)
+    files, schema = read_table(spark, tables, UPLOADS), StructType.fromDDL(UPLOAD_SCHEMA)
     components = [
         Component(UPLOADS_TABLE, lambda: parse_records(files, UPLOAD_PATTERN, schema)),
         Component(REJECTS_TABLE, lambda: rejected_lines(files, UPLOAD_PATTERN, schema)),
@@ -42,7 +42,7 @@ def load_store_feedback(
     return target.table(UPLOADS_TABLE)
 
 
-def store_feedback_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_feedback_file_audit(spark: SparkSession, tables: Tables) -> DataFrame:
     """For each upload: whether it is read, what is wrong with its header, and its bad lines."""
     expected = StructType.fromDDL(UPLOAD_FIELDS).names
     status = (
@@ -52,7 +52,7 @@ def store_feedback_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # Files that are not read get a null body, which makes all their findings null.
     files = (
-        read_table(spark, data_dir, UPLOADS)
+        read_table(spark, tables, UPLOADS)
         .withColumn("status", status)
         .withColumn("body", F.when(F.col("status") == "read", F.col("body")))
     )
@@ -91,11 +91,11 @@ def unite_reviews(feedback: DataFrame, uploads: DataFrame) -> DataFrame:
 
 
 def feedback_all_channels(
-    spark: SparkSession, data_dir: str, target: Namespace | None = None
+    spark: SparkSession, tables: Tables, target: Namespace | None = None
 ) -> DataFrame:
     """Store the reviews of all channels as one table, and count each source's ratings."""
     target = target or Namespace.scratch(spark, "feedback")
-    feedback, uploads = read_table(spark, data_dir, "feedback"), read_table(spark, data_dir, UPLOADS)
+    feedback, uploads = read_table(spark, tables, "feedback"), read_table(spark, tables, UPLOADS)
     target.replace(REVIEWS_TABLE, unite_reviews(feedback, uploads))
     counts = target.table(REVIEWS_TABLE).groupBy("source", "rating").agg(F.count("*").alias("reviews"))
     return with_share(counts, "reviews", "share", ["source"])

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tarnworks.operators.expectations import Expectation, verdicts
 from tarnworks.sources.files import Source, read_source
 from tarnworks.sources.namespace import Edition, Namespace, gather_slices
-from tarnworks.sources.tables import table_path, table_schema
+from tarnworks.sources.tables import SCHEMAS, table_path
 
 log = logging.getLogger(__name__)
 
@@ -184,7 +184,7 @@ def as_load_namespace(spark: SparkSession, data_dir: str, tables: Iterable[str])
     """Offer Parquet tables, where they lie, as the read_* tables that a load flow would make."""
     namespace = Namespace.scratch(spark, "extract_load")
     for name in tables:
-        namespace.attach(Edition(f"read_{name}", table_path(data_dir, name), table_schema(name)))
+        namespace.attach(Edition(f"read_{name}", table_path(data_dir, name), SCHEMAS[name]))
     return namespace
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tarnworks.functions.json_text import json_texts
 
+# The event types, and the names of the flows, as events spell them.
 START = "FlowRunStart"
 SUCCESS = "FlowRunSuccess"
 ERROR = "FlowRunError"
@@ -15,6 +16,8 @@ ENDS = (SUCCESS, ERROR)
 LOAD_FLOW = "extract-load"
 FILM_FLOW = "transform"
 SALES_FLOW = "transform-demo"
+METRICS_FLOW = "metrics"
+LANGUAGE_MODEL_FLOW = "llm"
 
 # Event ids are not in time order, and only break ties.
 TIME_ORDER = ("timestamp", "event_id")

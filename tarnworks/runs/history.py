@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tarnworks.operators.batches import split_by_time
 from tarnworks.runs.events import ENDS, START, TIME_ORDER, parse_events, succeeded
 from tarnworks.sources.namespace import Namespace
-from tarnworks.sources.tables import read_table
+from tarnworks.sources.tables import Tables, read_table
 
 HISTORY_TABLE = "run_history"
 RUN_KEY = ["workspace_id", "run"]
@@ -40,11 +40,11 @@ def upsert_runs(events: DataFrame, target: Namespace) -> None:
 
 
 def run_history_upsert(
-    spark: SparkSession, data_dir: str, target: Namespace | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession, tables: Tables, target: Namespace | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Upsert all events into the history, in batches by the time they arrived, and return it."""
     target = target or Namespace.scratch(spark, "run_history")
-    for batch in split_by_time(read_table(spark, data_dir, "run_events"), "received_at", batches):
+    for batch in split_by_time(read_table(spark, tables, "run_events"), "received_at", batches):
         upsert_runs(batch, target)
     return target.table(HISTORY_TABLE).select(*RUN_KEY, "flow", "started_at", "ended_at", "status")
 

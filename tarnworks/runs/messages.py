@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tarnworks.runs.events import SALES_FLOW, succeeded
 from tarnworks.runs.status import finished_runs, with_transitions
 from tarnworks.sources.namespace import Namespace
-from tarnworks.sources.tables import read_table
+from tarnworks.sources.tables import Tables, read_table
 
 MESSAGES_TABLE = "run_messages"
 
@@ -96,9 +96,9 @@ def compose_messages(events: DataFrame, flow: str, base_url: str = "") -> DataFr
 
 
 def run_notification_messages(
-    spark: SparkSession, data_dir: str, target: Namespace | None = None, flow: str = SALES_FLOW
+    spark: SparkSession, tables: Tables, target: Namespace | None = None, flow: str = SALES_FLOW
 ) -> DataFrame:
     """Store the team message for each finished run of the flow."""
     target = target or Namespace.scratch(spark, "run_messages")
-    target.replace(MESSAGES_TABLE, compose_messages(read_table(spark, data_dir, "run_events"), flow))
+    target.replace(MESSAGES_TABLE, compose_messages(read_table(spark, tables, "run_events"), flow))
     return target.table(MESSAGES_TABLE)

@@ -10,7 +10,7 @@ from tarnworks.operators.ordered import with_max_before, with_min_before
 from tarnworks.runs.events import ENDS, SALES_FLOW, TIME_ORDER, parse_events, succeeded, transition
 from tarnworks.runs.triggers import match_events
 from tarnworks.sources.namespace import Namespace
-from tarnworks.sources.tables import read_table
+from tarnworks.sources.tables import Tables, read_table
 
 NOTIFICATIONS_TABLE = "run_notifications"
 
@@ -31,24 +31,24 @@ def with_transitions(ends: DataFrame) -> DataFrame:
 
 
 def run_status_notifications(
-    spark: SparkSession, data_dir: str, target: Namespace | None = None, flow: str = SALES_FLOW
+    spark: SparkSession, tables: Tables, target: Namespace | None = None, flow: str = SALES_FLOW
 ) -> DataFrame:
     """Store for each finished run whether it was smooth, broke, is still failing or was fixed."""
     target = target or Namespace.scratch(spark, "run_notifications")
-    classed = with_transitions(finished_runs(read_table(spark, data_dir, "run_events"), flow))
+    classed = with_transitions(finished_runs(read_table(spark, tables, "run_events"), flow))
     columns = ("event_id", "workspace_id", "timestamp", "run", "transition", "link")
     target.replace(NOTIFICATIONS_TABLE, classed.select(*columns))
     return target.table(NOTIFICATIONS_TABLE)
 
 
-def flow_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def flow_incidents(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each stretch of failed runs of a flow, with who broke it and who fixed it.
 
     The errors of one stretch are those that share the next success, or have none.
     """
     keys = ["workspace_id", "flow"]
     ends = (
-        parse_events(read_table(spark, data_dir, "run_events"), ENDS, "flow", "author")
+        parse_events(read_table(spark, tables, "run_events"), ENDS, "flow", "author")
         .where(F.isnotnull("flow"))
         .select(*keys, *TIME_ORDER, "author", succeeded().alias("ok"))
         .distinct()

@@ -11,7 +11,9 @@ from tarnworks.operators.graph import trace_roots
 from tarnworks.operators.joins import find_hot_keys, salted_join
 from tarnworks.runs.events import (
     FILM_FLOW,
+    LANGUAGE_MODEL_FLOW,
     LOAD_FLOW,
+    METRICS_FLOW,
     SALES_FLOW,
     START,
     SUCCESS,
@@ -20,7 +22,7 @@ from tarnworks.runs.events import (
 )
 from tarnworks.session import checkpoint
 from tarnworks.sources.namespace import Namespace
-from tarnworks.sources.tables import read_table
+from tarnworks.sources.tables import Tables, read_table
 
 REQUESTS_TABLE = "flow_requests"
 
@@ -37,7 +39,7 @@ class Rule:
 
 RULES = (
     Rule((SUCCESS,), "data.flow", LOAD_FLOW, (FILM_FLOW, SALES_FLOW)),
-    Rule((SUCCESS,), "data.flow", FILM_FLOW, ("metrics", "llm")),
+    Rule((SUCCESS,), "data.flow", FILM_FLOW, (METRICS_FLOW, LANGUAGE_MODEL_FLOW)),
 )
 
 
@@ -75,20 +77,20 @@ def requested_runs(events: DataFrame, rules: Sequence[Rule] = RULES) -> DataFram
 
 
 def downstream_triggers(
-    spark: SparkSession, data_dir: str, target: Namespace | None = None, rules: Sequence[Rule] = RULES
+    spark: SparkSession, tables: Tables, target: Namespace | None = None, rules: Sequence[Rule] = RULES
 ) -> DataFrame:
     """Store the flow runs that the events request under the rules. Copies count once."""
     target = target or Namespace.scratch(spark, "downstream_triggers")
-    requests = requested_runs(read_table(spark, data_dir, "run_events"), rules)
+    requests = requested_runs(read_table(spark, tables, "run_events"), rules)
     target.replace(REQUESTS_TABLE, requests.drop("run").distinct())
     return target.table(REQUESTS_TABLE)
 
 
 def unanswered_triggers(
-    spark: SparkSession, data_dir: str, rules: Sequence[Rule] = RULES
+    spark: SparkSession, tables: Tables, rules: Sequence[Rule] = RULES
 ) -> DataFrame:
     """The requests whose flow never started in that workspace with the run as its trigger."""
-    events = read_table(spark, data_dir, "run_events")
+    events = read_table(spark, tables, "run_events")
     keys = ["workspace_id", "run", "target_flow"]
     requests = requested_runs(events, rules).drop("source_flow").distinct()
     starts = parse_events(events, [START], "flow", "triggered_by")
@@ -98,9 +100,9 @@ def unanswered_triggers(
     return unanswered.select("event_id", "workspace_id", "timestamp", "run", "target_flow")
 
 
-def run_trigger_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_trigger_chains(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each started run with the run that set off its chain of triggers and retries."""
-    starts = parse_events(read_table(spark, data_dir, "run_events"), [START], "flow", "run", "triggered_by")
+    starts = parse_events(read_table(spark, tables, "run_events"), [START], "flow", "run", "triggered_by")
     runs = (
         starts.where(F.isnotnull("run"))
         .groupBy("workspace_id", "run")
@@ -111,12 +113,12 @@ def run_trigger_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return traced.withColumnRenamed("root", "root_run").withColumn("depth", traced.depth.cast("int"))
 
 
-def missed_hourly_runs(spark: SparkSession, data_dir: str, flow: str = LOAD_FLOW) -> DataFrame:
+def missed_hourly_runs(spark: SparkSession, tables: Tables, flow: str = LOAD_FLOW) -> DataFrame:
     """The stretches of hours in which an hourly flow did not start, between two in which it did.
 
     Starts are reduced to their hours first, so a workspace's window has one row per hour at most.
     """
-    starts = match_events(read_table(spark, data_dir, "run_events"), [START], "data.flow", flow)
+    starts = match_events(read_table(spark, tables, "run_events"), [START], "data.flow", flow)
     served = starts.select("workspace_id", hour_number("timestamp").alias("hour")).distinct()
     next_served = F.lead("hour").over(Window.partitionBy("workspace_id").orderBy("hour"))
     return served.select(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tarnworks.functions.numbers import sum_or_zero
 from tarnworks.operators.schema import normalize_names, stack, union_conformed
 from tarnworks.sources.dated_folders import FOLDER_KEYS
-from tarnworks.sources.tables import read_table
+from tarnworks.sources.tables import Tables, read_table
 
 CHANNELS = ("stores", "website", "vendors")
 
@@ -45,10 +45,10 @@ def unite(stores: DataFrame, website: DataFrame, vendors: DataFrame) -> DataFram
 
 
 def read_raw_sales(
-    spark: SparkSession, data_dir: str, channels: Sequence[str] = CHANNELS
+    spark: SparkSession, tables: Tables, channels: Sequence[str] = CHANNELS
 ) -> DataFrame:
     """The raw rows of several channels with a channel column, so that one shuffle cleans all."""
-    return stack({name: read_table(spark, data_dir, f"sales_{name}") for name in channels}, "channel")
+    return stack({name: read_table(spark, tables, f"sales_{name}") for name in channels}, "channel")
 
 
 def sale_totals() -> tuple[Column, Column]:

@@ -19,9 +19,10 @@ from tarnworks.plans.flow import (
     load_sources,
     run_flow,
 )
+from tarnworks.runs.events import LOAD_FLOW, SALES_FLOW
 from tarnworks.sales.channels import CHANNELS, clean, unite, with_sale_day
 from tarnworks.sources.namespace import Namespace
-from tarnworks.sources.tables import read_table
+from tarnworks.sources.tables import Tables, read_table
 
 DEFAULT_EXPECTED_SALES = 45
 
@@ -68,10 +69,10 @@ def run_sales_chain(
 ) -> None:
     """Load the three sales feeds from the lake. The load's success starts the transform."""
     flows = {
-        "extract-load": lambda run: load_sources(sales_sources(lake_root), loaded, run, strict),
-        "transform-demo": lambda run: run_sales_transform(loaded, target, run, strict, expected_sales),
+        LOAD_FLOW: lambda run: load_sources(sales_sources(lake_root), loaded, run, strict),
+        SALES_FLOW: lambda run: run_sales_transform(loaded, target, run, strict, expected_sales),
     }
-    run_chain(flows, "extract-load", loaded, run_id)
+    run_chain(flows, LOAD_FLOW, loaded, run_id)
 
 
 def control_totals(run: FlowRun) -> DataFrame:
@@ -93,33 +94,33 @@ def sales_transform_flow(
 
 
 def clean_sales_stores(
-    spark: SparkSession, data_dir: str, target: Namespace | None = None
+    spark: SparkSession, tables: Tables, target: Namespace | None = None
 ) -> DataFrame:
     """Store the cleaned sales of the stores as a tested table."""
-    return build_alone(SALES_STORES, read_table(spark, data_dir, "sales_stores"), target=target)
+    return build_alone(SALES_STORES, read_table(spark, tables, "sales_stores"), target=target)
 
 
 def clean_sales_website(
-    spark: SparkSession, data_dir: str, target: Namespace | None = None
+    spark: SparkSession, tables: Tables, target: Namespace | None = None
 ) -> DataFrame:
     """Store the cleaned sales of the website as a tested table with one slice per sale_day."""
-    return build_alone(SALES_WEBSITE, read_table(spark, data_dir, "sales_website"), target=target)
+    return build_alone(SALES_WEBSITE, read_table(spark, tables, "sales_website"), target=target)
 
 
 def clean_sales_vendors(
-    spark: SparkSession, data_dir: str, view: str = "clean_sales_vendors"
+    spark: SparkSession, tables: Tables, view: str = "clean_sales_vendors"
 ) -> DataFrame:
     """Offer the cleaned sales of the vendors to later steps as a view. Nothing is stored."""
-    clean(read_table(spark, data_dir, "sales_vendors")).createOrReplaceTempView(view)
+    clean(read_table(spark, tables, "sales_vendors")).createOrReplaceTempView(view)
     return spark.table(view)
 
 
 def sales_all_channels(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     target: Namespace | None = None,
     expected_sales: int = DEFAULT_EXPECTED_SALES,
 ) -> DataFrame:
     """Store the cleaned sales of all three channels as one tested table."""
-    channels = (clean(read_table(spark, data_dir, name)) for name in CHANNEL_TABLES)
+    channels = (clean(read_table(spark, tables, name)) for name in CHANNEL_TABLES)
     return build_alone(united_component(expected_sales), *channels, target=target)

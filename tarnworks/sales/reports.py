@@ -16,7 +16,7 @@ from tarnworks.operators.sketches import distinct_sketch, estimate_by_period
 from tarnworks.sales.channels import NO_STORE, clean, read_raw_sales, sale_totals, with_sale_day
 from tarnworks.sources.csv_files import parse_records
 from tarnworks.sources.namespace import Namespace
-from tarnworks.sources.tables import read_table
+from tarnworks.sources.tables import Tables, read_table
 
 REPORT_GRAINS = ("day", "week", "month")
 ROUTES_PER_STORE = 3
@@ -26,9 +26,9 @@ STORE_LIST_SCHEMA = "store_id string, store_name string, sales_area string, open
 DAILY_REACH_TABLE = "daily_climber_sketches"
 
 
-def sales_period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_period_totals(spark: SparkSession, tables: Tables) -> DataFrame:
     """Sales, amount and distinct climbers per channel and day, week and month, with growth."""
-    sales = clean(read_raw_sales(spark, data_dir).where(F.isnotnull("timestamp")))
+    sales = clean(read_raw_sales(spark, tables).where(F.isnotnull("timestamp")))
     periods = [
         F.struct(F.lit(grain).alias("grain"), period_start("timestamp", grain).alias("period_start"))
         for grain in REPORT_GRAINS
@@ -49,13 +49,13 @@ def sales_period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.withColumn("growth", F.col("sale_count") / before)
 
 
-def store_sales_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_sales_ranking(spark: SparkSession, tables: Tables) -> DataFrame:
     """Stores ranked by amount sold, with their listed name and their share of the total."""
-    sales = clean(read_table(spark, data_dir, "sales_stores").where(F.isnotnull("store_id")))
+    sales = clean(read_table(spark, tables, "sales_stores").where(F.isnotnull("store_id")))
     totals = sales.groupBy("store_id").agg(*sale_totals())
     ranked = with_row_number(totals, [], [F.desc("amount_cents"), "store_id"], "store_rank")
 
-    lookup_files = read_table(spark, data_dir, "lookup_files")
+    lookup_files = read_table(spark, tables, "lookup_files")
     names = (
         parse_records(lookup_files, "stores.csv", StructType.fromDDL(STORE_LIST_SCHEMA))
         .groupBy("store_id")
@@ -69,10 +69,10 @@ def store_sales_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_routes_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_routes_by_store(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each store's three routes with the most distinct buyers in every month."""
     buyers = (
-        read_table(spark, data_dir, "sales_stores")
+        read_table(spark, tables, "sales_stores")
         .dropna(subset=["store_id", "route_id", "climber_id", "timestamp"])
         .groupBy("store_id", period_start("timestamp", "month").alias("sale_month"), "route_id")
         .agg(F.count_distinct("climber_id").alias("climbers"))
@@ -82,14 +82,14 @@ def top_routes_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select(*keys, "route_rank", "route_id", "climbers")
 
 
-def sales_during_closures(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_during_closures(spark: SparkSession, tables: Tables) -> DataFrame:
     """Sales and amount per channel and route on the days when the route was closed.
 
     Sales are totalled per day first, so the range join compares days, not sales, with a
     route's closures, and a semi-join counts a day once however many closures overlap.
     """
-    closures = parse_route_closures(read_table(spark, data_dir, "lookup_files"))
-    raw = read_raw_sales(spark, data_dir).dropna(subset=["route_id", "timestamp"])
+    closures = parse_route_closures(read_table(spark, tables, "lookup_files"))
+    raw = read_raw_sales(spark, tables).dropna(subset=["route_id", "timestamp"])
     days = with_sale_day(clean(raw)).groupBy("channel", "route_id", "sale_day").agg(*sale_totals())
     closed = (days.route_id == closures.route_id) & days.sale_day.between(
         closures.start_date, closures.end_date
@@ -101,13 +101,13 @@ def sales_during_closures(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def climber_route_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def climber_route_history(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each customer's totals and ten latest routes across stores and website.
 
     The latest sales are picked per partition before they are gathered, so the shared 'guest'
     account costs no more than any other customer.
     """
-    raw = read_raw_sales(spark, data_dir, ("stores", "website"))
+    raw = read_raw_sales(spark, tables, ("stores", "website"))
     sales = clean(raw.where(F.isnotnull("climber_id") & F.isnotnull("timestamp")))
     totals = sales.groupBy("climber_id").agg(*sale_totals(), F.max("timestamp").alias("last_sale_at"))
     newest_first = [F.desc("timestamp"), F.asc_nulls_last("route_id")]
@@ -136,19 +136,19 @@ def reach_from_sketches(daily: DataFrame) -> DataFrame:
 
 
 def approx_climber_reach(
-    spark: SparkSession, data_dir: str, target: Namespace | None = None
+    spark: SparkSession, tables: Tables, target: Namespace | None = None
 ) -> DataFrame:
     """Store daily sketches of each store's customers, and estimate longer periods from them."""
     target = target or Namespace.scratch(spark, "climber_reach")
-    stores = read_table(spark, data_dir, "sales_stores")
-    website = read_table(spark, data_dir, "sales_website")
+    stores = read_table(spark, tables, "sales_stores")
+    website = read_table(spark, tables, "sales_website")
     target.replace(DAILY_REACH_TABLE, sketch_daily_climbers(stores, website))
     return reach_from_sketches(target.table(DAILY_REACH_TABLE))
 
 
-def map_ids_large_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def map_ids_large_lookup(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each order's part ids and part names in line order, from a part list of any size."""
-    lines = read_table(spark, data_dir, "lineitem").withColumnRenamed("l_partkey", "id")
-    parts = read_table(spark, data_dir, "part").toDF("id", "name")
+    lines = read_table(spark, tables, "lineitem").withColumnRenamed("l_partkey", "id")
+    parts = read_table(spark, tables, "part").toDF("id", "name")
     lists = gather_ids_and_names(lines, "l_orderkey", ["l_linenumber"], parts)
     return lists.toDF("order_key", "part_ids", "part_names")

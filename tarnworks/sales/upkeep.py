@@ -15,7 +15,7 @@ from tarnworks.sales.flow import SALES_WEBSITE
 from tarnworks.session import checkpoint
 from tarnworks.sources.incremental import append_unseen, rewrite_touched_slices
 from tarnworks.sources.namespace import Namespace
-from tarnworks.sources.tables import read_table
+from tarnworks.sources.tables import Tables, read_table
 
 MERGED_STORE_SALES = "sales_stores_merged"
 MERGE_REPORT_SCHEMA = "batch_month date, batch_rows bigint, inserted_rows bigint, table_rows bigint"
@@ -35,7 +35,7 @@ def merge_store_sales(batch: DataFrame, target: Namespace) -> int:
 
 def website_day_refresh(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     target: Namespace | None = None,
     refresh_from: date = DEFAULT_REFRESH_DAY,
 ) -> DataFrame:
@@ -44,7 +44,7 @@ def website_day_refresh(
     Reports each slice's size before and after, and whether it was rewritten.
     """
     target = target or Namespace.scratch(spark, "website_day_refresh")
-    raw = read_table(spark, data_dir, "sales_website")
+    raw = read_table(spark, tables, "sales_website")
     is_arrival = F.col("landed_at") >= F.lit(refresh_from).cast("timestamp_ntz")
 
     def sizes(sales: DataFrame) -> DataFrame:
@@ -70,11 +70,11 @@ def website_day_refresh(
 
 
 def sales_incremental_merge(
-    spark: SparkSession, data_dir: str, target: Namespace | None = None
+    spark: SparkSession, tables: Tables, target: Namespace | None = None
 ) -> DataFrame:
     """Merge the store sales month by month as they landed, and report what each batch added."""
     target = target or Namespace.scratch(spark, "sales_incremental_merge")
-    raw = read_table(spark, data_dir, "sales_stores")
+    raw = read_table(spark, tables, "sales_stores")
     batch_sizes = raw.groupBy(period_start("landed_at", "month")).count().collect()
     table_rows = target.table(MERGED_STORE_SALES).count() if target.has_table(MERGED_STORE_SALES) else 0
     report = []

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tarnworks.functions.paths import path_tail, pattern_keys
+from tarnworks.functions.paths import matches_pattern, path_tail, pattern_keys
 from tarnworks.operators.expectations import Expectation
 from tarnworks.operators.schema import ColumnSpec, project, union_conformed
 from tarnworks.sources import storage
@@ -99,8 +99,7 @@ def format_of(path: str) -> str:
 
 def read_source(spark: SparkSession, source: Source, only: Sequence[str] = ()) -> DataFrame:
     """The rows of the source's files, or of those that the narrower patterns in `only` match."""
-    if not storage.exists(spark, source.root):
-        raise FileNotFoundError(f"the root {source.root} of {source.table} does not exist")
+    _require_root(spark, source)
     if source.is_read_by_line:
         files = read_text_files(spark, source.root, source.pattern)
         if source.schema is None:
@@ -152,6 +151,7 @@ def stream_source(spark: SparkSession, source: Source, max_files: int | None = N
     """The source as a stream that delivers each file once, at most `max_files` per batch."""
     if source.is_read_by_line:
         raise ValueError(f"{source.table} is untidy CSV, which is only read in batches")
+    _require_root(spark, source)
     reader = spark.readStream.format(source.file_format).schema(source.schema)
     reader = reader.options(**source.options, maxFileAge=ANY_FILE_AGE)
     if max_files:
@@ -159,6 +159,11 @@ def stream_source(spark: SparkSession, source: Source, max_files: int | None = N
     return _select(reader.load(storage.pattern_below(source.root, source.pattern)), source)
 
 
+def _require_root(spark: SparkSession, source: Source) -> None:
+    if not storage.exists(spark, source.root):
+        raise FileNotFoundError(f"the root {source.root} of {source.table} does not exist")
+
+
 def _select(rows: DataFrame, source: Source) -> DataFrame:
     if keys := pattern_keys(source.pattern):
         # A folder named like a file matches the glob too. What it holds lies too deep.

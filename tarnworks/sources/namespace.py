@@ -3,7 +3,7 @@
 import json
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,11 +18,11 @@ PUBLISHED_MARKER = "_PUBLISHED"
 
 @dataclass(frozen=True)
 class Edition:
-    """One complete set of a table's files."""
+    """One complete set of a table's files, with their columns as DDL text."""
 
     table: str
     folder: str
-    schema: StructType
+    columns: str
     slice_by: tuple[str, ...] = ()
 
 
@@ -63,13 +63,10 @@ class Namespace:
         """Whether the table is published, in this session or an earlier one."""
         if self.spark.catalog.tableExists(self.qualified(table)):
             return True
-        folders = self._published_folders(table)
-        if folders:
-            marker = storage.join_path(folders[-1], PUBLISHED_MARKER)
-            layout = json.loads(storage.read_text(self.spark, marker))
-            schema = StructType.fromJson(layout["schema"])
-            self.attach(Edition(table, folders[-1], schema, tuple(layout["slice_by"])))
-        return bool(folders)
+        edition = self._current_edition(table)
+        if edition:
+            self.attach(edition)
+        return edition is not None
 
     def table(self, table: str) -> DataFrame:
         """The table as it stands now."""
@@ -84,14 +81,19 @@ class Namespace:
         number = max((int(folder.removeprefix("edition-")) for folder in taken), default=0) + 1
         folder = storage.join_path(self._folder(table), f"edition-{number:09}")
         rows.write.partitionBy(*slice_by).parquet(folder)
-        return Edition(table, folder, rows.schema, tuple(slice_by))
+        return Edition(table, folder, rows.schema.toNullable().toDDL(), tuple(slice_by))
 
     def publish(self, edition: Edition) -> None:
         """Make a staged edition the table."""
-        layout = {"schema": edition.schema.jsonValue(), "slice_by": edition.slice_by}
+        name, earlier = self.qualified(edition.table), self._current_edition(edition.table)
+        layout = {"columns": edition.columns, "slice_by": edition.slice_by}
         marker = storage.join_path(edition.folder, PUBLISHED_MARKER)
         storage.create_text(self.spark, marker, json.dumps(layout))
-        self.attach(edition)
+        same_layout = earlier and replace(earlier, folder=edition.folder) == edition
+        if same_layout and not edition.slice_by and self.spark.catalog.tableExists(name):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(edition.folder)}")
+        else:
+            self.attach(edition)
 
     def attach(self, edition: Edition) -> None:
         """Enter existing Parquet files in the catalog, without copying them."""
@@ -102,7 +104,7 @@ class Namespace:
             self.spark.sql(f"DROP TABLE {name}")
         slices = f"PARTITIONED BY ({', '.join(edition.slice_by)})" if edition.slice_by else ""
         self.spark.sql(
-            f"CREATE TABLE {name} ({edition.schema.toNullable().toDDL()}) USING parquet "
+            f"CREATE TABLE {name} ({edition.columns}) USING parquet "
             f"OPTIONS (partitionOverwriteMode 'dynamic') {slices} "
             f"LOCATION {_literal(storage.full_address(self.spark, edition.folder))}"
         )
@@ -117,7 +119,7 @@ class Namespace:
         """Create the table, empty, unless it exists."""
         if not self.has_table(table):
             folder = storage.join_path(self._folder(table), f"edition-{0:09}")
-            self.publish(Edition(table, folder, schema, tuple(slice_by)))
+            self.publish(Edition(table, folder, schema.toNullable().toDDL(), tuple(slice_by)))
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to an existing table. Pass those of a sliced one through `gather_slices`."""
@@ -126,10 +128,9 @@ class Namespace:
     def replace_slices(self, table: str, rows: DataFrame, slice_by: Sequence[str]) -> None:
         """Replace the slices into which the rows fall, and leave the files of the others alone."""
         self.ensure_table(table, rows.schema, slice_by)
-        columns = self.spark.catalog.listColumns(self.qualified(table))
-        stored_by = [column.name for column in columns if column.isPartition]
-        if not slice_by or stored_by != list(slice_by):
-            raise ValueError(f"{table} is sliced by {stored_by}, not by {list(slice_by)}")
+        stored = self._current_edition(table)
+        if not (slice_by and stored and stored.slice_by == tuple(slice_by)):
+            raise ValueError(f"{table} was not stored in slices by {', '.join(slice_by)}")
         self._insert(table, gather_slices(rows, slice_by), overwrite=True)
 
     def superseded_folders(self, table: str) -> list[str]:
@@ -145,6 +146,14 @@ class Namespace:
     def _folder(self, table: str) -> str:
         return storage.join_path(self.root, _identifier(table))
 
+    def _current_edition(self, table: str) -> Edition | None:
+        folders = self._published_folders(table)
+        if not folders:
+            return None
+        marker = storage.join_path(folders[-1], PUBLISHED_MARKER)
+        layout = json.loads(storage.read_text(self.spark, marker))
+        return Edition(table, folders[-1], layout["columns"], tuple(layout["slice_by"]))
+
     def _published_folders(self, table: str) -> list[str]:
         markers = storage.find(self.spark, self._folder(table), f"edition-*/{PUBLISHED_MARKER}")
         return [storage.join_path(self._folder(table), path.split("/")[0]) for path in markers]

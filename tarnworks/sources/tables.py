@@ -1,5 +1,6 @@
-"""The declared schemas of the input tables, and a reader for a folder that holds them."""
+"""The declared schemas of the input tables, and how a job is handed those tables."""
 
+from collections.abc import Mapping
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,9 @@ from pyspark.sql.types import StructType
 
 from tarnworks.sources.storage import join_path
 
+# A folder that holds NAME.parquet for each input table, or the tables themselves by name.
+Tables = str | Mapping[str, DataFrame]
+
 _EVENT = "id bigint, timestamp timestamp_ntz"
 _SALE = "route_id string, quantity int, amount_cents bigint"
 _LANDED = "landed_at timestamp_ntz"
@@ -55,6 +59,8 @@ def table_path(data_dir: str, name: str) -> str:
     return join_path(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table. The declared schema spares Spark a job to infer one."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
+    """The declared columns of an input table. Declaring them spares Spark a job to infer them."""
+    if isinstance(tables, Mapping):
+        return tables[name].select(table_schema(name).names)
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(str(tables), name))

@@ -10,7 +10,7 @@ from tarnworks.operators.mixture import Mixture, fit_mixture
 from tarnworks.operators.ranking import rank_within
 from tarnworks.session import checkpoint
 from tarnworks.sources.namespace import Namespace
-from tarnworks.sources.tables import read_table
+from tarnworks.sources.tables import Tables, read_table
 from tarnworks.themes.features import choose_vocabulary, one_overview_per_film, with_terms
 
 # One row per theme: its number, terms, log_prior, and log_weights along the vocabulary.
@@ -23,11 +23,11 @@ SEED = 42
 
 
 def film_theme_clusters(
-    spark: SparkSession, data_dir: str, target: Namespace | None = None
+    spark: SparkSession, tables: Tables, target: Namespace | None = None
 ) -> DataFrame:
     """Learn up to twelve themes from all overviews, store the model and give each film a theme."""
     target = target or Namespace.scratch(spark, "film_themes")
-    films = with_terms(one_overview_per_film(read_table(spark, data_dir, "films")))
+    films = with_terms(one_overview_per_film(read_table(spark, tables, "films")))
     films = checkpoint(films.drop("overview")).where(F.size("terms") > 0)
     mixture = fit_mixture(films, "terms", choose_vocabulary(films), THEMES, TRAINING_PASSES, SEED)
     themed = checkpoint(films.withColumn("theme", mixture.cluster_of("terms")))

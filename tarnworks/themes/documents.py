@@ -11,7 +11,7 @@ from tarnworks.films.catalogue import described_films
 from tarnworks.functions.dates import decade_of
 from tarnworks.functions.text import terms
 from tarnworks.operators.aggregates import grand_total
-from tarnworks.sources.tables import read_table
+from tarnworks.sources.tables import Tables, read_table
 
 # A term in more than one of this many documents is filler, and says nothing about a theme.
 FILLER_ONE_IN = 10
@@ -28,9 +28,9 @@ def as_documents(films: DataFrame) -> DataFrame:
     )
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_documents(spark: SparkSession, tables: Tables) -> DataFrame:
     """The documents of the input table."""
-    return as_documents(read_table(spark, data_dir, "films"))
+    return as_documents(read_table(spark, tables, "films"))
 
 
 def count_terms(documents: DataFrame) -> DataFrame:

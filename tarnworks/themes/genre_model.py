@@ -11,7 +11,7 @@ from tarnworks.operators.joins import lookup_join
 from tarnworks.session import checkpoint
 from tarnworks.sources.models import load_model, save_model
 from tarnworks.sources.namespace import Namespace
-from tarnworks.sources.tables import read_table
+from tarnworks.sources.tables import Tables, read_table
 from tarnworks.themes.features import choose_vocabulary, one_overview_per_film, with_terms
 
 MODEL_NAME = "genre_model"
@@ -41,15 +41,15 @@ def suggest_genres(films: DataFrame, namespace: Namespace) -> DataFrame:
 
 
 def predict_film_genre(
-    spark: SparkSession, data_dir: str, target: Namespace | None = None
+    spark: SparkSession, tables: Tables, target: Namespace | None = None
 ) -> DataFrame:
     """Learn genres from four fifths of the labelled films, and predict one for every film.
 
     The model is stored, and beside it the table genre_model_report: its hit rate on the held-out
     fifth, and that of always guessing the commonest genre.
     """
-    films = read_table(spark, data_dir, "films")
-    films = checkpoint(_with_labels(films, read_table(spark, data_dir, "genres")))
+    films = read_table(spark, tables, "films")
+    films = checkpoint(_with_labels(films, read_table(spark, tables, "genres")))
     training = films.where(F.col("labelled") & ~F.col("held_out"))
     if training.isEmpty():
         predicted = films.withColumn("predicted_genre", F.lit(None).cast("string"))

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from tarnworks.operators.joins import find_hot_keys, salted_join
 from tarnworks.session import checkpoint
 from tarnworks.sources.namespace import Namespace
+from tarnworks.sources.tables import Tables
 from tarnworks.themes.documents import read_documents
 from tarnworks.themes.summaries import FILM_INSTRUCTION
 
@@ -95,7 +96,7 @@ def answer_prompts(
 
 def film_theme_summaries(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     target: Namespace | None = None,
     model: LanguageModel = stand_in_model,
     policy: CallPolicy = CallPolicy(),
@@ -105,11 +106,11 @@ def film_theme_summaries(
     Run it again on the same target to finish after a stop or to retry failed prompts.
     """
     target = target or Namespace.scratch(spark, "film_theme_summaries")
-    prompts = read_documents(spark, data_dir).select(
+    prompts = read_documents(spark, tables).select(
         "id", "title", "decade", F.concat(F.lit(FILM_INSTRUCTION), "overview").alias("prompt")
     )
-    answered = answer_prompts(prompts.distinct(), model, target, "film_theme_answers", policy)
-    return answered.withColumnRenamed("answer", "film_themes")
+    answered = answer_prompts(prompts, model, target, "film_theme_answers", policy)
+    return answered.withColumnRenamed("answer", "film_themes").distinct()
 
 
 def _answer_partition(

@@ -19,7 +19,7 @@ from tarnworks.operators.ranking import sample_per_group, top_n
 from tarnworks.plans.flow import Component, build_alone
 from tarnworks.session import checkpoint
 from tarnworks.sources.namespace import Namespace
-from tarnworks.sources.tables import read_table
+from tarnworks.sources.tables import Tables, read_table
 from tarnworks.themes.documents import as_documents, read_documents
 
 Summariser = Callable[[Column, Column], Column]
@@ -113,40 +113,40 @@ def theme_components(summariser: Summariser | None = None) -> tuple[Component, C
 
 def themes_by_decade(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     target: Namespace | None = None,
     summariser: Summariser | None = None,
 ) -> DataFrame:
     """Store a summary of each decade's themes."""
     by_decade, _ = theme_components(summariser)
-    return build_alone(by_decade, read_table(spark, data_dir, "films"), target=target)
+    return build_alone(by_decade, read_table(spark, tables, "films"), target=target)
 
 
 def theme_evolution_summary(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     target: Namespace | None = None,
     summariser: Summariser | None = None,
 ) -> DataFrame:
     """Store one account of how film themes changed over the decades."""
     by_decade, evolution = theme_components(summariser)
-    decades = by_decade.build(read_table(spark, data_dir, "films"))
+    decades = by_decade.build(read_table(spark, tables, "films"))
     return build_alone(evolution, decades, target=target)
 
 
 def sample_films_per_decade(
-    spark: SparkSession, data_dir: str, size: int = FILMS_PER_DECADE, seed: int = DEFAULT_SEED
+    spark: SparkSession, tables: Tables, size: int = FILMS_PER_DECADE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """A uniform sample of each decade's documents that depends on nothing but them and the seed."""
-    candidates = read_documents(spark, data_dir).select("decade", "id", "title")
+    candidates = read_documents(spark, tables).select("decade", "id", "title")
     sample = sample_per_group(candidates, ["decade"], size, seed, "sample_rank")
     return sample.select("decade", "sample_rank", "id", "title")
 
 
-def decade_theme_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+def decade_theme_prompts(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each decade's prompt for a summariser, from a sample that any SQL engine can repeat."""
     film_id = F.coalesce(F.col("id").cast("string"), F.lit(""))
-    drawn = read_documents(spark, data_dir).select(
+    drawn = read_documents(spark, tables).select(
         "decade", "title", "overview", F.md5(F.concat(film_id, F.lit(":"), "overview")).alias("draw")
     )
     sample = top_n(drawn, ["decade"], ["draw", F.asc_nulls_last("title")], FILMS_PER_DECADE, "place")

@@ -11,7 +11,7 @@ from tarnworks.operators.joins import lookup_join
 from tarnworks.operators.ranking import rank_within
 from tarnworks.operators.sketches import frequent_items
 from tarnworks.session import checkpoint
-from tarnworks.sources.tables import read_table
+from tarnworks.sources.tables import Tables, read_table
 from tarnworks.themes.documents import count_terms, count_theme_terms, read_documents
 
 TOP_TERMS = 10
@@ -25,17 +25,17 @@ FREQUENT_TERM_SHARE = 0.005
 FREQUENT_TERM_TOLERANCE = 0.001
 
 
-def decade_top_terms(spark: SparkSession, data_dir: str, n: int = TOP_TERMS) -> DataFrame:
+def decade_top_terms(spark: SparkSession, tables: Tables, n: int = TOP_TERMS) -> DataFrame:
     """The `n` theme terms that most of each decade's documents contain."""
-    counts = count_theme_terms(read_documents(spark, data_dir))
+    counts = count_theme_terms(read_documents(spark, tables))
     ranked = rank_within(counts, ["decade"], [F.desc("film_count"), "term"], "term_rank", n)
     return ranked.select("decade", "term_rank", "term", "film_count")
 
 
-def theme_evolution_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+def theme_evolution_digest(spark: SparkSession, tables: Tables) -> DataFrame:
     """One row: a timeline of each decade's five themes, and the themes that recur."""
     themes = (
-        decade_top_terms(spark, data_dir, DIGEST_TERMS)
+        decade_top_terms(spark, tables, DIGEST_TERMS)
         .groupBy("decade")
         .agg(ordered_list("term", ["term_rank"]).alias("themes"))
     )
@@ -48,12 +48,12 @@ def theme_evolution_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def decade_theme_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+def decade_theme_shifts(spark: SparkSession, tables: Tables) -> DataFrame:
     """The terms whose share of documents rose and fell most against the decade before.
 
     Changes are compared as whole numbers over their common denominator, so ties are exact.
     """
-    documents = read_documents(spark, data_dir)
+    documents = read_documents(spark, tables)
     sizes = documents.groupBy("decade").agg(F.count("*").alias("size"))
     sizes = _beside_decade_before(sizes, [], "size").where("size > 0 AND size_before > 0")
     counts = _beside_decade_before(count_terms(documents), ["term"], "film_count")
@@ -74,14 +74,14 @@ def decade_theme_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select(*keys, "shift_rank", "term", change.alias("change"))
 
 
-def overview_key_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+def overview_key_sentences(spark: SparkSession, tables: Tables) -> DataFrame:
     """For each document, the sentence that best carries its decade's themes, with its score.
 
     A theme term weighs as many documents of the decade as contain it, and a sentence scores the
     weights of its distinct terms. Only numbers and terms take part in the scoring; the text
     joins in again for the winning sentence.
     """
-    split = read_documents(spark, data_dir).select(
+    split = read_documents(spark, tables).select(
         "id", "decade", sentences("overview").alias("sentences")
     )
     # Generated numbers hold only once they are stored.
@@ -115,22 +115,22 @@ def overview_key_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def theme_keyword_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def theme_keyword_rank(spark: SparkSession, tables: Tables) -> DataFrame:
     """How central each term is in its decade's graph of neighbouring terms (TextRank)."""
     steps = F.greatest(F.size("terms") - 1, F.lit(0))
     neighbours = F.arrays_zip(
         F.slice("terms", 1, steps).alias("term"), F.slice("terms", 2, steps).alias("next_term")
     )
-    pairs = read_documents(spark, data_dir).select("decade", F.inline(neighbours))
+    pairs = read_documents(spark, tables).select("decade", F.inline(neighbours))
     scores = centrality(
         pairs, ["decade"], "term", "next_term", KEYWORD_RANK_ITERATIONS, KEYWORD_RANK_DAMPING
     )
     return scores.withColumnRenamed("node", "term")
 
 
-def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_terms(spark: SparkSession, tables: Tables) -> DataFrame:
     """The terms that make up half a percent of all words or more, in bounded memory."""
-    words = read_table(spark, data_dir, "films").select(F.explode(terms("overview")).alias("term"))
+    words = read_table(spark, tables, "films").select(F.explode(terms("overview")).alias("term"))
     return frequent_items(
         words, "term", FREQUENT_TERM_SHARE, FREQUENT_TERM_TOLERANCE, "count_estimate"
     )
