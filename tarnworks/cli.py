@@ -45,7 +45,7 @@ OPTIONS = {
     "--source": {"required": True, "choices": list(FEEDS), "help": "the lake source to load"},
     "--feed": {"default": SINGLE_FEED, "help": "the feed, if the source has several"},
     "--run-number": {"required": True, "type": int, "help": "the number to mark loaded rows with"},
-    "--interval": {"help": "keep running with this trigger, such as '1 minute' (default: catch up)"},
+    "--interval": {"help": "keep running, for example every '1 minute' (default: catch up)"},
     "--tables": {"required": True, "help": "the folder that holds NAME.parquet for each input"},
     "job": {"help": "the job below the package, such as sales.reports.store_sales_ranking"},
 }

@@ -71,7 +71,7 @@ def leading_genres(ranked: DataFrame) -> DataFrame:
 
 
 def count_by_language(films: DataFrame, languages: DataFrame) -> DataFrame:
-    """Distinct films per language name. Codes that share a name are pooled; unknown ones drop out."""
+    """Distinct films per language name. Codes of one name are pooled; unknown ones drop out."""
     names = languages.select(
         F.col("alpha2").alias("original_language"), F.col("english").alias("language")
     )

@@ -110,7 +110,8 @@ LEFT JOIN dated ON year BETWEEN first_year AND last_year GROUP BY ALL"""
 
 RELEASE_SEASONALITY = f"""{DATED}
 SELECT m::INT AS month, strftime(make_date(2001, m, 1), '%b') AS label,
-    count(released) AS film_count, row_number() OVER (ORDER BY film_count DESC, m)::INT AS month_rank
+    count(released) AS film_count,
+    row_number() OVER (ORDER BY film_count DESC, m)::INT AS month_rank
 FROM range(1, 13) AS months(m) LEFT JOIN dated ON month = m GROUP BY m"""
 
 GENRE_ALL_TIME_RANKING = f"""{_GENRES}

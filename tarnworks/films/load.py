@@ -53,6 +53,8 @@ def loaded_catalogue(loaded: Namespace) -> dict[str, DataFrame]:
 
 def _component(root: str, name: str, target: Namespace) -> Component:
     source = catalogue_source(root, name)
-    return Component(
-        source.table, lambda: with_release_date(read_source(target.spark, source)), tests=source.tests
-    )
+
+    def read() -> DataFrame:
+        return with_release_date(read_source(target.spark, source))
+
+    return Component(source.table, read, tests=source.tests)

@@ -46,6 +46,6 @@ def repeated_elements(values: ColumnOrName) -> Column:
     """The elements that an array holds more than once, sorted."""
 
     def repeats(ordered: Column) -> Column:
-        return F.array_distinct(F.filter(ordered, lambda value, at: value == F.get(ordered, at + 1)))
+        return F.filter(ordered, lambda value, at: value == F.get(ordered, at + 1))
 
-    return with_value(F.sort_array(values), repeats)
+    return F.array_distinct(with_value(F.sort_array(values), repeats))

@@ -55,9 +55,11 @@ def sales_repeat_audit(spark: SparkSession, tables: Tables) -> DataFrame:
 def late_arrival_audit(spark: SparkSession, tables: Tables) -> DataFrame:
     """How many days after their event rows land, which is how far back day slices get rewritten."""
     days = [F.col("timestamp").cast("date").alias("event_day"), F.col("landed_at").cast("date")]
-    arrivals = stack({name: read_table(spark, tables, name).select(*days) for name in FEEDS}, "source")
-    return arrivals.groupBy("source", F.datediff("landed_at", "event_day").alias("days_late")).agg(
-        F.count("*").alias("row_count"), F.count_distinct("event_day").alias("event_days")
+    feeds = {name: read_table(spark, tables, name).select(*days) for name in FEEDS}
+    return (
+        stack(feeds, "source")
+        .groupBy("source", F.datediff("landed_at", "event_day").alias("days_late"))
+        .agg(F.count("*").alias("row_count"), F.count_distinct("event_day").alias("event_days"))
     )
 
 

@@ -44,7 +44,8 @@ SELECT file_path,
 FROM store_feedback_files LEFT JOIN findings USING (file_path)"""
 
 FEEDBACK_ALL_CHANNELS = f"""
-SELECT source, rating, count(*) AS reviews, reviews / sum(reviews) OVER (PARTITION BY source) AS share
+SELECT source, rating, count(*) AS reviews,
+    reviews / sum(reviews) OVER (PARTITION BY source) AS share
 FROM (
     SELECT feed AS source, rating FROM (SELECT DISTINCT * EXCLUDE (landed_at) FROM feedback)
     UNION ALL

@@ -22,7 +22,12 @@ FEEDS = {
     **{source: (SINGLE_FEED,) for source in SALES_SOURCES},
     "feedback": ("climbers", "website"),
     "social_posts": ("careers", "friends", "photos", "microblog"),
-    "field_readings": ("telemetry_climbers", "telemetry_guides", "weather_routes", "weather_sensors"),
+    "field_readings": (
+        "telemetry_climbers",
+        "telemetry_guides",
+        "weather_routes",
+        "weather_sensors",
+    ),
 }
 FEEDS_WITH_LINEAGE = {("feedback", "climbers")}
 
@@ -59,6 +64,11 @@ def feed_source(lake_root: str, source: str, feed: str = SINGLE_FEED) -> Source:
     )
 
 
+def feed_sources(lake_root: str, source: str) -> dict[str, Source]:
+    """All feeds of a source, by name."""
+    return {feed: feed_source(lake_root, source, feed) for feed in FEEDS[source]}
+
+
 def sales_sources(lake_root: str) -> list[Source]:
     """The feeds of the three sales channels."""
     return [feed_source(lake_root, source) for source in SALES_SOURCES]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnworks.functions.numbers import sum_or_zero
-from tarnworks.lake.feeds import FEEDS, SINGLE_FEED, feed_source, lake_sources
+from tarnworks.lake.feeds import SINGLE_FEED, feed_source, feed_sources, lake_sources
 from tarnworks.operators.constants import constant_table
 from tarnworks.operators.schema import stack
 from tarnworks.plans.flow import load_sources
@@ -38,7 +38,7 @@ def load_feed(lake_root: str, target: Namespace, source: str, feed: str = SINGLE
 
 def load_social_posts(lake_root: str, target: Namespace) -> DataFrame:
     """Load each social feed, and report its rows, its nulls and its verdict if it is tested."""
-    feeds = {feed: feed_source(lake_root, "social_posts", feed) for feed in FEEDS["social_posts"]}
+    feeds = feed_sources(lake_root, "social_posts")
     run = load_sources(feeds.values(), target)
     verdicts = run.test_results().groupBy("component").agg(F.bool_and("passed").alias("passed"))
     counts = {
@@ -58,7 +58,7 @@ def load_readings(lake_root: str, target: Namespace) -> DataFrame:
 
     The totals reach into the nested columns, so they show whether those survived the load.
     """
-    feeds = {feed: feed_source(lake_root, "field_readings", feed) for feed in FEEDS["field_readings"]}
+    feeds = feed_sources(lake_root, "field_readings")
     load_sources(feeds.values(), target)
     readings = stack({feed: target.table(source.table) for feed, source in feeds.items()}, "feed")
     return with_landed_day(readings).groupBy("feed", "landed_day").agg(

@@ -67,5 +67,6 @@ def load_lookup_files(
 
 
 def _cells(table: DataFrame) -> DataFrame:
-    cells = table.select(F.posexplode(F.array(*map(quoted, table.columns))).alias("offset", "value"))
+    values = F.array(*map(quoted, table.columns))
+    cells = table.select(F.posexplode(values).alias("offset", "value"))
     return cells.select((F.col("offset") + 1).alias("position"), "value")

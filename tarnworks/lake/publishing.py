@@ -50,8 +50,9 @@ def publish_deliveries(posts: DataFrame, target: Namespace) -> DataFrame:
         deliveries = judged.where(F.col("published") == published).drop("published")
         target.replace_slices(table, deliveries, DELIVERY_SLICE)
 
-    visible = target.table(PUBLISHED_TABLE).groupBy(*DELIVERY).agg(F.count("*").alias("published_rows"))
-    return verdicts.join(visible, DELIVERY, "left").fillna({"published_rows": 0})
+    visible = target.table(PUBLISHED_TABLE).groupBy(*DELIVERY).count()
+    published_rows = F.zeroifnull("count").alias("published_rows")
+    return verdicts.join(visible, DELIVERY, "left").select(*verdicts.columns, published_rows)
 
 
 def social_quarantine(

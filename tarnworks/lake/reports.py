@@ -43,7 +43,8 @@ def route_day_conditions(spark: SparkSession, tables: Tables) -> DataFrame:
     per_source = (
         read_table(spark, tables, "field_readings")
         .where(F.isnotnull("route_id") & F.isnotnull("timestamp"))
-        .groupBy("route_id", F.col("timestamp").cast("date").alias("reading_day"), "feed", "source_id")
+        .withColumn("reading_day", period_start("timestamp", "day"))
+        .groupBy("route_id", "reading_day", "feed", "source_id")
         .agg(*(extreme(value).alias(name) for name, (extreme, value) in extremes.items()))
     )
     people = (

@@ -57,12 +57,9 @@ def store_feedback_file_audit(spark: SparkSession, tables: Tables) -> DataFrame:
         .withColumn("body", F.when(F.col("status") == "read", F.col("body")))
     )
     header = F.when(F.isnotnull("body"), record_fields(header_line("body")))
-    checked = files.select(
-        "file_path",
-        "status",
-        F.transform(header, lambda name: F.translate(F.lower(F.trim(name)), " ", "_")).alias("names"),
-        F.transform(record_lines("body"), lambda line: is_record(line, len(expected))).alias("good"),
-    )
+    names = F.transform(header, lambda name: F.translate(F.lower(F.trim(name)), " ", "_"))
+    good = F.transform(record_lines("body"), lambda line: is_record(line, len(expected)))
+    checked = files.select("file_path", "status", names.alias("names"), good.alias("good"))
     return checked.select(
         "file_path",
         "status",
@@ -80,10 +77,11 @@ def unite_reviews(feedback: DataFrame, uploads: DataFrame) -> DataFrame:
     """
     fields = StructType.fromDDL(UPLOAD_FIELDS)
     as_text = StructType([StructField(name, StringType()) for name in (*fields.names, "store_id")])
+    typed = {field.name: parse_field(F.col(field.name), field.dataType) for field in fields}
     from_stores = (
         parse_records(uploads, UPLOAD_PATTERN, as_text)
         .distinct()
-        .withColumns({field.name: parse_field(F.col(field.name), field.dataType) for field in fields})
+        .withColumns(typed)
         .withColumn("source", F.lit("stores"))
     )
     from_feeds = feedback.drop("landed_at").distinct().withColumnRenamed("feed", "source")
@@ -97,5 +95,5 @@ def feedback_all_channels(
     target = target or Namespace.scratch(spark, "feedback")
     feedback, uploads = read_table(spark, tables, "feedback"), read_table(spark, tables, UPLOADS)
     target.replace(REVIEWS_TABLE, unite_reviews(feedback, uploads))
-    counts = target.table(REVIEWS_TABLE).groupBy("source", "rating").agg(F.count("*").alias("reviews"))
-    return with_share(counts, "reviews", "share", ["source"])
+    counts = target.table(REVIEWS_TABLE).groupBy("source", "rating").count()
+    return with_share(counts.withColumnRenamed("count", "reviews"), "reviews", "share", ["source"])

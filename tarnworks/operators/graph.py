@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tarnworks.operators.joins import find_hot_keys, salted_join
+from tarnworks.operators.joins import HOT_KEY_MIN_ROWS, find_hot_keys, salted_join
 from tarnworks.session import checkpoint
 
 ITERATIONS_PER_CHECKPOINT = 10
@@ -21,42 +21,47 @@ def trace_roots(nodes: DataFrame, scope: Sequence[str], node: str, parent: str)
     """
     kept = [column for column in nodes.columns if column != parent]
     keys = [*scope, "root"]
-    nodes = checkpoint(nodes.withColumnRenamed(parent, "root"))
+
+    def look_ahead(pending: DataFrame, size: int, targets: DataFrame, how: str) -> DataFrame:
+        hot_keys = find_hot_keys(pending, keys) if size >= HOT_KEY_MIN_ROWS else []
+        return salted_join(pending, targets, keys, hot_keys, how)
+
+    nodes, _, unsettled = _store(nodes.withColumnRenamed(parent, "root"), F.lit(False))
     known = nodes.select(*scope, F.col(node).alias("root"), F.lit(1).cast("bigint").alias("depth"))
-    linked = salted_join(nodes, known, keys, find_hot_keys(nodes, keys), "left")
-    is_root = F.col("depth").isNull()
-    latest = checkpoint(
-        linked.select(
-            *kept,
-            F.when(is_root, F.col(node)).otherwise(F.col("root")).alias("root"),
-            F.zeroifnull("depth").alias("depth"),
-            is_root.alias("settled"),
-        )
+    is_root = F.isnull("depth")
+    linked = look_ahead(nodes, unsettled, known, "left").select(
+        *kept,
+        F.when(is_root, F.col(node)).otherwise(F.col("root")).alias("root"),
+        F.zeroifnull("depth").alias("depth"),
+        is_root.alias("settled"),
     )
+    latest, settled, unsettled = _store(linked, F.col("settled"))
 
     earlier: list[DataFrame] = []
-    while _still_settling(latest):
-        pending = latest.where(~F.col("settled"))
+    # Once a pass settles no node, only cycles are left.
+    while settled and unsettled:
         ahead = reduce(DataFrame.unionByName, earlier, latest).select(
             *scope, F.col(node).alias("root"), F.struct("root", "depth", "settled").alias("ahead")
         )
-        jumped = salted_join(pending, ahead, keys, find_hot_keys(pending, keys)).select(
+        jumped = look_ahead(latest.where(~F.col("settled")), unsettled, ahead, "inner").select(
             *kept,
             "ahead.root",
             (F.col("depth") + F.col("ahead.depth")).alias("depth"),
             "ahead.settled",
         )
         earlier.append(latest.where("settled"))
-        latest = checkpoint(jumped)
+        latest, settled, unsettled = _store(jumped, F.col("settled"))
 
     found = (F.when(F.col("settled"), F.col(name)).alias(name) for name in ("root", "depth"))
     return reduce(DataFrame.unionByName, earlier, latest).select(*kept, *found)
 
 
-def _still_settling(nodes: DataFrame) -> bool:
-    """Whether some nodes are pending. If a pass settled none, only cycles are left."""
-    settled, total = nodes.agg(F.count_if("settled"), F.count("*")).collect()[0]
-    return 0 < settled < total
+def _store(nodes: DataFrame, is_settled: Column) -> tuple[DataFrame, int, int]:
+    """Checkpoint the nodes, and count the settled and the unsettled ones on the way."""
+    counts = Observation()
+    metrics = (F.count_if(is_settled).alias("settled"), F.count_if(~is_settled).alias("unsettled"))
+    stored = checkpoint(nodes.observe(counts, *metrics))
+    return stored, counts.get["settled"], counts.get["unsettled"]
 
 
 def centrality(
@@ -67,10 +72,9 @@ def centrality(
     Returns the scope, node, degree and score. Scores start at 1, so a scope's scores add up to
     its number of nodes. Repeated pairs count once, and a node is not linked with itself.
     """
-    ends = F.array(F.least(left, right), F.greatest(left, right))
     links = (
         pairs.where(F.col(left) != F.col(right))
-        .select(*scope, ends[0].alias("low"), ends[1].alias("high"))
+        .select(*scope, F.least(left, right).alias("low"), F.greatest(left, right).alias("high"))
         .distinct()
     )
     both_ways = F.array(
@@ -87,8 +91,9 @@ def centrality(
         if iteration and iteration % ITERATIONS_PER_CHECKPOINT == 0:
             scores = checkpoint(scores)
         votes = scores.select(*keys, (F.col("score") / F.col("degree")).alias("vote"))
+        # The edges are shuffled once for all iterations, and a hash join spares sorting them.
         scores = (
-            salted_join(edges, votes, keys, hubs)
+            salted_join(edges, votes.hint("shuffle_hash"), keys, hubs)
             .groupBy(*scope, F.col("neighbour").alias("node"))
             .agg(degree, (1 - damping + damping * F.sum("vote")).alias("score"))
         )

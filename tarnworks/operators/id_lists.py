@@ -66,8 +66,11 @@ def _map_inline(ids: str, entries: Sequence[Row], id_field: StructField) -> Colu
         names_by_id.setdefault(entry.id, []).append(entry.name)
     schema = StructType([id_field, StructField("names", ArrayType(StringType()))])
     literal = F.map_from_entries(constant_array(names_by_id.items(), schema))
-    unknown = F.array(F.lit(None))
-    return F.flatten(F.transform(ids, lambda one: F.coalesce(F.try_element_at(literal, one), unknown)))
+
+    def names_of(one_id: Column) -> Column:
+        return F.coalesce(F.try_element_at(literal, one_id), F.array(F.lit(None)))
+
+    return F.flatten(F.transform(ids, names_of))
 
 
 def _map_by_join(rows: DataFrame, ids: str, lookup: DataFrame, names: str) -> DataFrame:

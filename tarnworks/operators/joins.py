@@ -51,8 +51,8 @@ def salted_join(
 ) -> DataFrame:
     """Join on equal keys, spreading the facts of each hot key over all shuffle partitions.
 
-    Only the lookup rows of hot keys are copied. A fact's salt is a hash of the whole row, so a
-    retried task sends it to the same place; count exact copies down to one row beforehand.
+    Only the lookup rows of hot keys are copied. A fact's salt is the partition it comes from,
+    which spreads exact copies too and, unlike a random number, stays the same in a retried task.
     """
     if how not in LOOKUP_JOIN_TYPES:
         raise ValueError(f"cannot salt a {how} join; use one of {', '.join(LOOKUP_JOIN_TYPES)}")
@@ -60,11 +60,11 @@ def salted_join(
         return facts.join(lookup, list(keys), how)
     salts = shuffle_partitions(facts.sparkSession)
     is_hot = _key_hash(keys).isin(list(hot_keys))
-    row_salt = F.pmod(F.hash(*map(quoted, facts.columns)), F.lit(salts))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
+    own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return (
-        facts.withColumn(_SALT, F.when(is_hot, row_salt).otherwise(0))
-        .join(lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt))), [*keys, _SALT], how)
+        facts.withColumn(_SALT, own_salt)
+        .join(lookup.withColumn(_SALT, every_salt), [*keys, _SALT], how)
         .drop(_SALT)
     )
 

@@ -69,8 +69,8 @@ def fit_mixture(
     columns = [f"cluster{number}" for number in range(clusters)]
     schema = ", ".join(["term bigint", *(f"{column} double" for column in columns)])
     for _ in range(passes):
-        partial_sums = encoded.mapInArrow(partial(_expected_counts, weights, priors, columns), schema)
-        sums = np.array(sorted(partial_sums.groupBy("term").sum(*columns).collect()))[:, 1:]
+        per_task = encoded.mapInArrow(partial(_expected_counts, weights, priors, columns), schema)
+        sums = np.array(sorted(per_task.groupBy("term").sum(*columns).collect()))[:, 1:]
         weights, priors = _estimate(sums[:-1], sums[-1], background)
     return Mixture(vocabulary, weights, priors)
 

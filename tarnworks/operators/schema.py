@@ -105,15 +105,16 @@ def union_conformed(
     if respelt := duplicate_names(types):
         raise ValueError(f"column names differ only in case: {', '.join(respelt)}")
 
+    fillers = {name: F.lit(fill.get(name)).cast(data_type) for name, data_type in types.items()}
+
     def widen(table: DataFrame) -> DataFrame:
-        missing = missing_columns(table, types)
-        return table.withColumns({name: F.lit(fill.get(name)).cast(types[name]) for name in missing})
+        return table.withColumns({name: fillers[name] for name in missing_columns(table, types)})
 
     return reduce(DataFrame.unionByName, map(widen, tables))
 
 
-def stack(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """Stack named tables like `union_conformed`, with each row's table name in `label`."""
+def stack(tables: Mapping[str | bool, DataFrame], label: str) -> DataFrame:
+    """Stack tables like `union_conformed`, with the key of each row's table in `label`."""
     return union_conformed(
         [table.select(F.lit(name).alias(label), "*") for name, table in tables.items()]
     )

@@ -97,7 +97,7 @@ class FlowRun:
             job.result()
 
     def build(self, component: Component, *inputs: DataFrame) -> None:
-        """Write one component from the given inputs, test it, publish it and note that it is done."""
+        """Write a component from the given inputs, test it, publish it and note it as done."""
         audit = Observation()
         metrics = [F.count("*").alias("row_count")]
         if component.tests:
@@ -113,8 +113,9 @@ class FlowRun:
             self._test_results.add(key, [step | result for result in results])
             self._report_failures(component.name, results)
         self.target.publish(edition)
-        self._finished.add(key, [step | {"row_count": measured["row_count"], "finished_at": _now()}])
-        log.info("%s: %d rows", self.target.qualified(component.name), measured["row_count"])
+        row_count = measured["row_count"]
+        self._finished.add(key, [step | {"row_count": row_count, "finished_at": _now()}])
+        log.info("%s: %d rows", self.target.qualified(component.name), row_count)
 
     def components(self) -> DataFrame:
         """The stored record of the run's finished components: component, attempt and row_count."""
@@ -131,7 +132,7 @@ class FlowRun:
         return self._finished.keys(f"{self.run_id}/*")
 
     def _report_failures(self, component: str, results: list[dict]) -> None:
-        failed = [f"{each['test']}({each['column_name']})" for each in results if not each["passed"]]
+        failed = ["{test}({column_name})".format(**one) for one in results if not one["passed"]]
         if failed and self.strict:
             raise DataTestFailure(f"{component} failed {', '.join(failed)}")
         if failed:
@@ -167,7 +168,9 @@ def load_sources(
     return run_flow(components, target, run_id=run_id, strict=strict)
 
 
-def build_alone(component: Component, *inputs: DataFrame, target: Namespace | None = None) -> DataFrame:
+def build_alone(
+    component: Component, *inputs: DataFrame, target: Namespace | None = None
+) -> DataFrame:
     """Build, test and store one component outside its flow, and return the stored table."""
     target = target or Namespace.scratch(inputs[0].sparkSession, component.name)
     FlowRun(target).build(component, *inputs)

@@ -40,7 +40,10 @@ def upsert_runs(events: DataFrame, target: Namespace) -> None:
 
 
 def run_history_upsert(
-    spark: SparkSession, tables: Tables, target: Namespace | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    tables: Tables,
+    target: Namespace | None = None,
+    batches: int = REPLAY_BATCHES,
 ) -> DataFrame:
     """Upsert all events into the history, in batches by the time they arrived, and return it."""
     target = target or Namespace.scratch(spark, "run_history")

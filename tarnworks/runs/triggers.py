@@ -77,7 +77,10 @@ def requested_runs(events: DataFrame, rules: Sequence[Rule] = RULES) -> DataFram
 
 
 def downstream_triggers(
-    spark: SparkSession, tables: Tables, target: Namespace | None = None, rules: Sequence[Rule] = RULES
+    spark: SparkSession,
+    tables: Tables,
+    target: Namespace | None = None,
+    rules: Sequence[Rule] = RULES,
 ) -> DataFrame:
     """Store the flow runs that the events request under the rules. Copies count once."""
     target = target or Namespace.scratch(spark, "downstream_triggers")
@@ -102,15 +105,18 @@ def unanswered_triggers(
 
 def run_trigger_chains(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each started run with the run that set off its chain of triggers and retries."""
-    starts = parse_events(read_table(spark, tables, "run_events"), [START], "flow", "run", "triggered_by")
+    events = read_table(spark, tables, "run_events")
     runs = (
-        starts.where(F.isnotnull("run"))
+        parse_events(events, [START], "flow", "run", "triggered_by")
+        .where(F.isnotnull("run"))
         .groupBy("workspace_id", "run")
         .agg(F.min(F.struct(*TIME_ORDER, "flow", "triggered_by")).alias("first"))
         .select("workspace_id", "run", "first.flow", "first.triggered_by")
     )
     traced = trace_roots(runs, ["workspace_id"], "run", "triggered_by")
-    return traced.withColumnRenamed("root", "root_run").withColumn("depth", traced.depth.cast("int"))
+    return traced.select(
+        "workspace_id", "run", "flow", F.col("root").alias("root_run"), F.col("depth").cast("int")
+    )
 
 
 def missed_hourly_runs(spark: SparkSession, tables: Tables, flow: str = LOAD_FLOW) -> DataFrame:

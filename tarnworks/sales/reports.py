@@ -29,9 +29,10 @@ DAILY_REACH_TABLE = "daily_climber_sketches"
 def sales_period_totals(spark: SparkSession, tables: Tables) -> DataFrame:
     """Sales, amount and distinct climbers per channel and day, week and month, with growth."""
     sales = clean(read_raw_sales(spark, tables).where(F.isnotnull("timestamp")))
+    starts = {grain: period_start("timestamp", grain) for grain in REPORT_GRAINS}
     periods = [
-        F.struct(F.lit(grain).alias("grain"), period_start("timestamp", grain).alias("period_start"))
-        for grain in REPORT_GRAINS
+        F.struct(F.lit(grain).alias("grain"), start.alias("period_start"))
+        for grain, start in starts.items()
     ]
     totals = (
         sales.select("channel", "climber_id", "amount_cents", F.inline(F.array(*periods)))
@@ -109,7 +110,8 @@ def climber_route_history(spark: SparkSession, tables: Tables) -> DataFrame:
     """
     raw = read_raw_sales(spark, tables, ("stores", "website"))
     sales = clean(raw.where(F.isnotnull("climber_id") & F.isnotnull("timestamp")))
-    totals = sales.groupBy("climber_id").agg(*sale_totals(), F.max("timestamp").alias("last_sale_at"))
+    last_sale_at = F.max("timestamp").alias("last_sale_at")
+    totals = sales.groupBy("climber_id").agg(*sale_totals(), last_sale_at)
     newest_first = [F.desc("timestamp"), F.asc_nulls_last("route_id")]
     latest = (
         rank_within(sales, ["climber_id"], newest_first, "place", LATEST_ROUTES)

@@ -76,8 +76,9 @@ def sales_incremental_merge(
     target = target or Namespace.scratch(spark, "sales_incremental_merge")
     raw = read_table(spark, tables, "sales_stores")
     batch_sizes = raw.groupBy(period_start("landed_at", "month")).count().collect()
-    table_rows = target.table(MERGED_STORE_SALES).count() if target.has_table(MERGED_STORE_SALES) else 0
-    report = []
+    report, table_rows = [], 0
+    if target.has_table(MERGED_STORE_SALES):
+        table_rows = target.table(MERGED_STORE_SALES).count()
     for month, batch_rows in sorted(batch_sizes):
         start, end = (F.add_months(F.lit(month), ahead).cast("timestamp_ntz") for ahead in (0, 1))
         batch = raw.where((F.col("landed_at") >= start) & (F.col("landed_at") < end))

@@ -47,11 +47,17 @@ def parse_records(files: DataFrame, pattern: str, schema: StructType) -> DataFra
         field.name: parse_field(F.nullif(F.get("_fields", position), F.lit("")), field.dataType)
         for position, field in enumerate(in_line)
     }
-    return (
+    lines = (
         files.where(matches_pattern("file_path", pattern))
-        .select(*from_path, record_lines("body").alias("_lines"))
-        .withColumn("_line", F.explode_outer("_lines"))
-        .where(is_record("_line", len(in_line)))
+        .select(*from_path, "body")
+        .withColumn("_line", F.explode(record_lines("body")))
+        .drop("body")
+    )
+    if "*" in pattern:
+        # Evens out files of very different sizes, for the parsing and for the files written.
+        lines = lines.hint("rebalance")
+    return (
+        lines.where(is_record("_line", len(in_line)))
         .withColumn("_fields", record_fields("_line"))
         .withColumns(from_line)
         .to(schema)

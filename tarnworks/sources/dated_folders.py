@@ -43,8 +43,8 @@ def read_days(spark: SparkSession, feed: Source, first: date, last: date) -> Dat
         raise ValueError(f"the first day {first} lies after the last day {last}")
     days = (first + timedelta(offset) for offset in range((last - first).days + 1))
     patterns = [
-        f"year={year}/month={_any_of([month])}/day={_any_of([day.day for day in in_month])}/*.parquet"
-        for (year, month), in_month in groupby(days, lambda day: (day.year, day.month))
+        f"year={year}/month={_any_of([month])}/day={_any_of([day.day for day in group])}/*.parquet"
+        for (year, month), group in groupby(days, lambda day: (day.year, day.month))
     ]
     return with_landed_day(read_source(spark, feed, patterns))
 

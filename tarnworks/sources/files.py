@@ -124,13 +124,14 @@ def read_text_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
     executors list them, and the filter on the path drops other files before they are opened.
     """
     *folders, name = pattern.split("/")
-    texts = spark.read.text(
-        storage.pattern_below(root, ""), wholetext=True, recursiveFileLookup=True, pathGlobFilter=name
-    )
-    whole_path = storage.join_path(urlsplit(storage.full_address(spark, root)).path, pattern)[1:]
+    reader = spark.read.options(wholetext=True, recursiveFileLookup=True, pathGlobFilter=name)
+    wanted = storage.join_path(urlsplit(storage.full_address(spark, root)).path, pattern)[1:]
     address = F.col("_metadata.file_path")
-    return texts.where(matches_pattern(path_tail(address, whole_path.count("/") + 1), whole_path)).select(
-        path_tail(address, len(folders) + 1).alias("file_path"), F.col("value").alias("body")
+    return (
+        reader.load(storage.pattern_below(root, ""), "text")
+        .where(matches_pattern(path_tail(address, wanted.count("/") + 1), wanted))
+        .select(path_tail(address, len(folders) + 1), "value")
+        .toDF("file_path", "body")
     )
 
 

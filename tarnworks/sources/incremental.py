@@ -38,7 +38,11 @@ def unseen_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def append_unseen(
-    target: Namespace, table: str, batch: DataFrame, slice_column: str, touched: Column | None = None
+    target: Namespace,
+    table: str,
+    batch: DataFrame,
+    slice_column: str,
+    touched: Column | None = None,
 ) -> int:
     """Insert the batch's rows that the table lacks, each once, and return their number.
 

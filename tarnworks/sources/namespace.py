@@ -39,6 +39,7 @@ class Namespace:
         self.spark = spark
         self.name = _identifier(name)
         self.root = storage.full_address(spark, root)
+        self._ensured: set[str] = set()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_literal(self.root)}")
 
     @classmethod
@@ -116,10 +117,19 @@ class Namespace:
         self.publish(self.stage(table, gather_slices(rows, slice_by), slice_by))
 
     def ensure_table(self, table: str, schema: StructType, slice_by: Sequence[str] = ()) -> None:
-        """Create the table, empty, unless it exists."""
+        """Make the table ready for writes in place: create it, empty, unless it exists.
+
+        A writer that was stopped may have left slices that the catalog does not know of. They
+        are entered now, or their rows would be taken for missing and written again.
+        """
+        if table in self._ensured:
+            return
         if not self.has_table(table):
             folder = storage.join_path(self._folder(table), f"edition-{0:09}")
             self.publish(Edition(table, folder, schema.toNullable().toDDL(), tuple(slice_by)))
+        elif (stored := self._current_edition(table)) and stored.slice_by:
+            self.spark.catalog.recoverPartitions(self.qualified(table))
+        self._ensured.add(table)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to an existing table. Pass those of a sliced one through `gather_slices`."""

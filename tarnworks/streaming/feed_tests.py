@@ -29,7 +29,8 @@ def start_feed_tests(
         )
         for test in SOCIAL_TESTS
     ]
-    totals = posts.where(is_tested_social_feed()).groupBy("feed").agg(F.array(*findings).alias("findings"))
+    tested = posts.where(is_tested_social_feed())
+    totals = tested.groupBy("feed").agg(F.array(*findings).alias("findings"))
 
     def as_report(rows: DataFrame) -> DataFrame:
         return rows.select("feed", F.inline("findings"))

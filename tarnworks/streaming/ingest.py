@@ -40,7 +40,7 @@ def start_scheduled_load(
 
 
 def rows_per_run(raw: DataFrame) -> DataFrame:
-    """What each scheduled run loaded per landed day, and how much of it happened on earlier days."""
+    """The rows that each run loaded per landed day, and how many happened on earlier days."""
     is_late = F.col("timestamp").cast("date") < F.col("landed_day")
     return raw.groupBy("run_number", "landed_day").agg(
         F.count("*").alias("row_count"), F.count_if(is_late).alias("late_rows")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarnworks.operators.ordered import with_max_before
+from tarnworks.operators.schema import stack
 from tarnworks.runs.events import ENDS, parse_events, succeeded, transition
 from tarnworks.sources.incremental import touched_slices, unseen_rows
 from tarnworks.sources.namespace import Namespace
@@ -54,7 +55,7 @@ def _track_batch(batch: DataFrame, number: int, target: Namespace) -> None:
     status = target.table(STATUS_TABLE).where(F.col("slot") != number % 2).drop("slot")
 
     # A flow's status goes before its new events, as if it had just arrived itself.
-    history = fresh.withColumn("is_new", F.lit(True)).unionByName(status.withColumn("is_new", F.lit(False)))
+    history = stack({False: status, True: fresh}, "is_new")
     outcome = F.struct("timestamp", "is_new", *ARRIVAL_ORDER, "ok")
     compared = with_max_before(history, FLOW_KEY, ["is_new", *ARRIVAL_ORDER], outcome, "before")
 

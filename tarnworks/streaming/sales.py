@@ -33,7 +33,8 @@ def start_sales_stream(
         touched = touched_slices(batch, "sale_day")
         append_unseen(target, SALES_TABLE, batch, "sale_day", touched)
         recounted = _daily_totals(target.table(SALES_TABLE).where(touched))
-        target.replace(TOTALS_TABLE, recounted.unionByName(target.table(TOTALS_TABLE).where(~touched)))
+        unchanged = target.table(TOTALS_TABLE).where(~touched)
+        target.replace(TOTALS_TABLE, recounted.unionByName(unchanged).hint("rebalance"))
 
     return for_each_batch(sales, store, target, SALES_TABLE, interval)
 

@@ -36,5 +36,6 @@ def for_each_batch(
 def _writer(
     stream: DataFrame, target: Namespace, table: str, interval: str | None
 ) -> DataStreamWriter:
-    writer = stream.writeStream.option("checkpointLocation", target.progress_folder(table))
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    progress = target.progress_folder(table)
+    return stream.writeStream.option("checkpointLocation", progress).trigger(**trigger)

@@ -31,7 +31,8 @@ def film_theme_clusters(
     films = checkpoint(films.drop("overview")).where(F.size("terms") > 0)
     mixture = fit_mixture(films, "terms", choose_vocabulary(films), THEMES, TRAINING_PASSES, SEED)
     themed = checkpoint(films.withColumn("theme", mixture.cluster_of("terms")))
-    target.replace(MODEL_TABLE, _as_rows(spark, mixture).join(_theme_terms(themed), "theme", "left"))
+    model = _as_rows(spark, mixture).join(_theme_terms(themed), "theme", "left")
+    target.replace(MODEL_TABLE, model)
     return _with_theme_terms(themed, target)
 
 

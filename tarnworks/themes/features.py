@@ -32,12 +32,12 @@ def choose_vocabulary(films: DataFrame) -> dict[str, int]:
     A handful of films has no such terms, and then all of its terms are taken.
     """
     count, total = F.col("count"), grand_total(films, F.count("*"))
-    telling = total.between(count * FILLER_ONE_IN, count * RARE_ONE_IN) & (count >= MIN_FILMS)
     candidates = (
         films.select(F.explode("terms").alias("term"))
         .groupBy("term")
         .count()
-        .withColumn("telling", telling)
+        .where(count * RARE_ONE_IN >= total)
+        .withColumn("telling", (count >= MIN_FILMS) & (count * FILLER_ONE_IN <= total))
         .orderBy(F.desc("telling"), F.desc("count"), "term")
         .take(VOCABULARY_SIZE)
     )

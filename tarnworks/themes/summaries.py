@@ -146,10 +146,10 @@ def sample_films_per_decade(
 def decade_theme_prompts(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each decade's prompt for a summariser, from a sample that any SQL engine can repeat."""
     film_id = F.coalesce(F.col("id").cast("string"), F.lit(""))
-    drawn = read_documents(spark, tables).select(
-        "decade", "title", "overview", F.md5(F.concat(film_id, F.lit(":"), "overview")).alias("draw")
-    )
-    sample = top_n(drawn, ["decade"], ["draw", F.asc_nulls_last("title")], FILMS_PER_DECADE, "place")
+    draw = F.md5(F.concat(film_id, F.lit(":"), "overview")).alias("draw")
+    drawn = read_documents(spark, tables).select("decade", "title", "overview", draw)
+    order = ["draw", F.asc_nulls_last("title")]
+    sample = top_n(drawn, ["decade"], order, FILMS_PER_DECADE, "place")
     prompt = F.concat(_decade_instruction(), "digest")
     return decade_digests(sample, "overview").select("decade", "num_films", prompt.alias("prompt"))
 

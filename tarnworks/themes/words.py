@@ -61,10 +61,11 @@ def decade_theme_shifts(spark: SparkSession, tables: Tables) -> DataFrame:
     def product(left: str, right: str) -> Column:
         return F.col(left).cast("decimal(18, 0)") * F.col(right).cast("decimal(18, 0)")
 
-    # Four-digit years make 900 decades at most.
+    gain = product("film_count", "size_before") - product("film_count_before", "size")
+    # Four-digit years make 900 decades at most, which bounds the broadcast.
     changes = (
         counts.join(F.broadcast(sizes), "decade")
-        .withColumn("gain", product("film_count", "size_before") - product("film_count_before", "size"))
+        .withColumn("gain", gain)
         .where(F.col("gain") != 0)
         .withColumn("direction", F.when(F.col("gain") > 0, "rising").otherwise("falling"))
     )

@@ -14,7 +14,8 @@ def ask_duckdb(sql: str, data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
     return connection.execute(sql)
 
 
@@ -40,5 +41,5 @@ def _sort_key(row: tuple) -> tuple[str, str]:
 
 def _same(found, wanted) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
-        return math.isclose(found, wanted, rel_tol=1e-9) or (math.isnan(found) and math.isnan(wanted))
+        return math.isclose(found, wanted) or (math.isnan(found) and math.isnan(wanted))
     return found == wanted

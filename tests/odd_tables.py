@@ -20,7 +20,7 @@ NAN = float("nan")
 TEXTS = [
     *("", " ", " padded ", "a,b", 'say "hi"', '"', '""', "back\\", '\\"', "\\N", "null", "#1"),
     *("tab\t", "two\nlines", "two\r\nlines", "lone\rreturn", "\n", "nul\0", f"{BOM}marked"),
-    *("café", "café", "CAFÉ", "～", "\U0001f3d4", "Zebra", "apple"),
+    *("café", "cafe\u0301", "CAFÉ", "～", "\U0001f3d4", "Zebra", "apple"),
 ]
 DATES = [
     *("1000-1-1", "1582-10-10", "1881-12-31", "1882-01-01", "1899-12-31", "1900-1-1", "1960-06-15"),
@@ -38,15 +38,16 @@ GENRES = [
 ]
 LANGUAGES = [
     *(("en", "English"), ("en", "English"), ("gb", "English"), ("fr", "French"), ("fr", "Gallic")),
-    *(("xx", None), (None, "Nowhere"), ("", "Blank"), *((f"l{n}", f"Tongue {n}") for n in range(12))),
+    *(("xx", None), (None, "Nowhere"), ("", "Blank"), (None, None), ("#", " "), ("\0", "Nul")),
+    *((f"l{number}", f"Tongue {number}") for number in range(12)),
 ]
 WORDS = [
     *(left + right for left in ("stor", "cra", "gla", "rid") for right in "abcdefghijkl"),
-    *("The", "with", "WITH", "it's", "abc1defg", "Étés", "cafés", "山" * 4),
+    *("The", "with", "WITH", "it's", "abc1defg", "Étés", "cafe\u0301s", "山" * 4),
     "\U00020000" * 3,
     "\U00020000" * 4,
 ]
-JOINERS = [" ", " ", " ", ". ", "! ", "?  ", ".", "\n", "\r\n", ", ", ".\t", " ", "-"]
+JOINERS = [" ", " ", " ", ". ", "! ", "?  ", ".", "\n", "\r\n", ", ", ".\t", "\u00a0", "-"]
 ROUTES = ["A-1", "B-2", "C-3", "a-1", "A-1 ", "", "～", "\U0001f3d4"]
 CLIMBERS = ["guest", "guest", "guest", "Guest", "", *(f"c{n}" for n in range(8))]
 DAYS = [
@@ -72,7 +73,7 @@ UPLOAD_FIELDS = [
     ["fine", "", '"a ""b"", c"', "back\\", '"end\\"', 'stray " quote', '"open', '"shut"x', "a,b"],
 ]
 UPLOAD_PATHS = [
-    *(f"store_id={store}/year=2026/month=01/day=05/{{}}.csv" for store in ("007", "7", "a b+%41", "")),
+    *(f"store_id={key}/year=2026/month=1/day=05/{{}}.csv" for key in ("007", "7", "a b+%41", "")),
     "store_id=007/year=x/month=1/day=1234567890/{}.csv",
     "store_id=007/year=2026/month=01/day=06/_{}.csv",
     "store_id=007/year=2026/month=01/day=05/{}.CSV",
@@ -84,7 +85,7 @@ LOOKUP_FILES = {
     "route_closures.csv": (
         "Route ID,Start date,End date,Reason\r\nA-1,2025-12-29,2026-1-4,Ice\r\n\r\n"
         'A-1,2026-01-01,2026-01-15,"Rock, loose"\nA-1,2026-01-01,2026-01-15,"Rock, loose"\n'
-        'B-2,2026-01-20,2026-01-01,Reversed\nB-2,2026-2-30,2026-03-09,""\n,2025-01-01,2027-01-01,x\n'
+        'B-2,2026-01-20,2026-01-01,Swap\nB-2,2026-2-30,2026-03-09,""\n,2025-01-01,2027-01-01,x\n'
         'C-3,1000-1-1,9999-12-31,\nB-2,2026-01-05,2026-01-05\nB-2,2026-01-05,2026-01-05,a"b\n'
         'B-2, 2026-01-19,2026-01-19,Padded\n"B-2","2026-03-08",2026-3-8,One day'
     ),
@@ -92,7 +93,7 @@ LOOKUP_FILES = {
         f"{BOM}Store ID,Store Name,salesArea,Opened-On\n007,Peak,West,2020-1-1\n007,Base,West,\n"
         '007,,West,\n7,"",East,\n0,"Web, ""main""",,\n,Nameless,,\n001,Short\n \n'
     ),
-    "guides.csv": 'GuideID,guide id,,"a.b`c",GPSTrack2Url\n007,7,,x,y\n7,7,"",x,y\n7,7,"",x,y\n1,2\n',
+    "guides.csv": 'GuideID,guide id,,"a.b`c",GPSTrack2Url\n007,7,,x,y\n7,7,"",x,y\n7,7,,x,y\n1,2\n',
     "routes.csv": "ROUTE_ID,Length (km)",
     "notes.txt": "Not, a, table\n",
 }
@@ -148,7 +149,8 @@ class _Maker:
             for _ in range(400)
         ]
         long_text = 'A "long" saga, told twice. ' * 600
-        return self.with_copies([*rows, (1, "", "Long", "en", long_text, "1975-1-1", "[1]", 1.0)])
+        rows += [(1, "", "Long", "en", long_text, "1975-1-1", "[1]", 1.0), (None,) * 8]
+        return self.with_copies(rows)
 
     def genres(self):
         return GENRES
@@ -158,8 +160,9 @@ class _Maker:
 
     def feed(self, count, middle):
         odd_times = [datetime(1970, 1, 1), datetime(1969, 12, 31, 23, 59, 59, 999999)]
+        ids = [*range(60), 2**63 - 1]
         rows = [
-            (self.pick([*range(60), 2**63 - 1]), self.pick([self.time()] * 15 + odd_times), *middle())
+            (self.pick(ids), self.pick([self.time()] * 15 + odd_times), *middle())
             for _ in range(count)
         ]
         resent = rows + self.chance.choices(rows, k=count // 4)
@@ -181,7 +184,7 @@ class _Maker:
     def feedback(self):
         def review():
             feed = self.chance.choice(["climbers", "climbers", "website", "Climbers", "stores"])
-            return feed, self.pick(CLIMBERS), self.pick(ROUTES), self.pick([1, 5, 10]), self.pick(TEXTS)
+            return feed, *map(self.pick, (CLIMBERS, ROUTES, [1, 5, 10], TEXTS))
 
         return self.feed(100, review)
 
@@ -195,8 +198,10 @@ class _Maker:
         return self.feed(120, post)
 
     def field_readings(self):
+        feeds = ["telemetry_climbers", "telemetry_guides", "weather_routes", "other"]
+
         def reading():
-            feed = self.chance.choice(["telemetry_climbers", "telemetry_guides", "weather_routes", "x"])
+            feed = self.chance.choice(feeds)
             gps = {"lat": self.pick([1.5]), "lon": None, "altitude_m": self.pick([-5, 900, None])}
             pulse = [self.pick([60, 180]) for _ in range(self.chance.randrange(3))]
             weather = {key: self.pick([-4.5, 30.0, NAN, NAN]) for key in ("temp_c", "wind_kmh")}
@@ -222,7 +227,7 @@ class _Maker:
         return list(LOOKUP_FILES.items())
 
     def event_body(self):
-        flows = ["extract-load"] * 3 + ["transform-demo"] * 4 + ["transform", "llm", "Transform", ""]
+        flows = ["extract-load", "transform-demo"] * 4 + ["transform", "llm", "Transform", ""]
         runs = [f"r{n}" for n in range(25)]
         data = {
             "flow": self.pick(flows),

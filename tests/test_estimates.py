@@ -15,7 +15,10 @@ pytestmark = pytest.mark.parametrize("data_dir", ["sf0.1", "odd_rows", "no_rows"
 
 @pytest.mark.parametrize(
     ("job", "sql"),
-    [(approx_genres_by_decade, EXACT_TITLES_BY_PERIOD), (approx_climber_reach, EXACT_CLIMBER_REACH)],
+    [
+        (approx_genres_by_decade, EXACT_TITLES_BY_PERIOD),
+        (approx_climber_reach, EXACT_CLIMBER_REACH),
+    ],
     ids=["titles", "climbers"],
 )
 def test_distinct_counts_are_within_five_percent(spark, data_dir, job, sql):

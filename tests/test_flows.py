@@ -30,7 +30,10 @@ def numbers_flow(spark, size):
 
 def test_a_failed_test_is_stored_and_stops_nothing(spark, target):
     run = run_flow(numbers_flow(spark, 4), target)
-    expected = [("numbers", "not_null", "id", 4, 0, True), ("numbers", "count_equal", "*", 4, None, False)]
+    expected = [
+        ("numbers", "not_null", "id", 4, 0, True),
+        ("numbers", "count_equal", "*", 4, None, False),
+    ]
     assert_same_rows(run.test_results().collect(), expected)
     assert_same_rows(run.components().collect(), [("numbers", 1, 4), ("doubled", 1, 8)])
 
@@ -91,7 +94,8 @@ def test_a_failed_load_starts_no_transform_until_it_is_resumed(tmp_path, open_na
     def land(table, **values):
         path = tmp_path / f"lake/{table}/year=2026/month=1/day=5/a.parquet"
         sale = {"id": 1, "amount_cents": 500, **values}
-        write_rows(path, table, [sale | {"landed_at": datetime(2026, 1, 5, hour)} for hour in (1, 2)])
+        sent_twice = [sale | {"landed_at": datetime(2026, 1, 5, hour)} for hour in (1, 2)]
+        write_rows(path, table, sent_twice)
 
     loaded, target = open_namespace("loaded"), open_namespace("transformed")
     land("sales_stores", store_id="0", climber_id="c1")

@@ -23,9 +23,9 @@ def check(spark):
 
 
 def test_only_exact_real_dates_are_dates(check):
-    unreadable = ["2014", "2014-02-30", "0999-01-01", " 2014-1-1", "2014-1-1\n", "2014-1-1T0", "", None]
+    unreadable = ["2014", "2014-02-30", "0999-01-01", " 2014-1-1", "2014-1-1\n", "2014-1-1T0", ""]
     readable = {"2026-2-20": date(2026, 2, 20), "2000-02-29": date(2000, 2, 29)}
-    check(dates.strict_date, readable | dict.fromkeys(unreadable))
+    check(dates.strict_date, readable | dict.fromkeys([*unreadable, None]))
 
 
 def test_a_time_in_a_daylight_saving_gap_is_kept(check):
@@ -66,7 +66,8 @@ def test_id_lists_tell_null_from_empty(check):
 
 
 def test_ordered_lists_keep_nulls_and_sort_them_last(spark):
-    rows = constant_table(spark, [(2, "b"), (None, "a"), (1, None), (1, "c")], "at int, value string")
+    entries = [(2, "b"), (None, "a"), (1, None), (1, "c")]
+    rows = constant_table(spark, entries, "at int, value string")
     assert rows.agg(lists.ordered_list("value", ["at"])).first()[0] == ["c", None, "b", "a"]
 
 
@@ -104,8 +105,8 @@ def test_the_first_line_is_the_header_even_if_empty(check):
 def test_json_values_come_only_from_valid_documents(check):
     valid = '{"data": {"flow": "a\\u002db"}, "flow": "x"}'
     # Made-up documents, broken on purpose.
-    invalid = [valid[:-1], valid + "}", valid + "]", f"[{valid}]", valid.replace('"', "'"), "", None]
-    cases = {valid: "a-b", '{"data": {"flow": null}}': None} | dict.fromkeys(invalid)
+    invalid = [valid[:-1], valid + "}", valid + "]", f"[{valid}]", valid.replace('"', "'"), ""]
+    cases = {valid: "a-b", '{"data": {"flow": null}}': None} | dict.fromkeys([*invalid, None])
     check(lambda value: json_texts(value, {"flow": "data.flow"}).flow, cases)
 
 

@@ -42,7 +42,8 @@ def test_a_stopped_lake_load_goes_on_with_the_unfinished_sources(lake, open_name
     loaded_first = first.table("read_feedback_climbers").collect()
 
     second = open_namespace()
-    counts = {(row.source, row.feed): row[2] for row in load.load_lake(lake, second, "night").collect()}
+    report = load.load_lake(lake, second, "night").collect()
+    counts = {(row.source, row.feed): row.row_count for row in report}
     assert len(counts) == 19
     assert {origin: count for origin, count in counts.items() if count} == {
         ("feedback", "climbers"): 2,
@@ -95,13 +96,14 @@ def test_good_and_quarantined_posts_are_exactly_the_input(spark, odd_dir, target
     posts = read_table(spark, odd_dir, "social_posts")
     publishing.quarantine_posts(posts, target)
     quarantined = target.table(publishing.QUARANTINE_TABLE).drop("failed_columns")
-    assert_same_rows(quarantined.union(target.table(publishing.GOOD_TABLE)).collect(), posts.collect())
+    good = target.table(publishing.GOOD_TABLE)
+    assert_same_rows(good.union(quarantined).collect(), posts.collect())
 
 
 def test_a_failed_day_is_held_until_it_is_delivered_whole(spark, target):
     def deliver(second_id):
         one, two = datetime(2026, 1, 1), datetime(2026, 1, 2)
-        rows = [(1, one, "careers", one), (2, two, "careers", two), (second_id, two, "careers", two)]
+        rows = [(post, day, "careers", day) for post, day in ((1, one), (2, two), (second_id, two))]
         schema = "id long, timestamp timestamp_ntz, feed string, landed_at timestamp_ntz"
         publishing.publish_deliveries(constant_table(spark, rows, schema), target)
         return sorted(row.id for row in target.table(publishing.PUBLISHED_TABLE).collect())

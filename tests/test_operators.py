@@ -78,7 +78,8 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed_table, how):
 def test_a_large_lookup_is_not_broadcast_and_its_hot_key_is_spread(spark, settings):
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     key = F.when(F.col("id") % 3 > 0, 7).otherwise(F.col("id") % 1000).cast("int")
-    facts, lookup = spark.range(600_000).withColumn("key", key), spark.range(1000).toDF("key")
+    facts = spark.range(600_000, numPartitions=16).withColumn("key", key)
+    lookup = spark.range(1000).toDF("key")
     joined = joins.lookup_join(facts, lookup, ["key"], broadcast_max_rows=999)
     per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 600_000
@@ -134,7 +135,8 @@ def test_top_rows_do_not_depend_on_the_lanes(skewed, skewed_table):
 
 def test_a_sample_depends_on_the_seed_but_not_on_the_layout(skewed_table):
     def sample(rows, seed):
-        return Counter(ranking.sample_per_group(rows.drop("step"), ["key"], 20, seed, "n").collect())
+        drawn = ranking.sample_per_group(rows.drop("step"), ["key"], 20, seed, "place")
+        return Counter(drawn.collect())
 
     assert sample(skewed_table, 1) == sample(skewed_table.orderBy("value").repartition(2), 1)
     assert sample(skewed_table, 1) != sample(skewed_table, 2)
@@ -183,8 +185,8 @@ def test_centrality_of_a_star(spark):
 
 
 def test_frequent_items_hold_their_bounds_among_far_more_values_than_counters(spark):
-    position = F.col("id") % 1000
-    item = F.when(position < 100, "tenth").when(position < 105, "just").when(position < 108, "below")
+    slot = F.col("id") % 1000
+    item = F.when(slot < 100, "tenth").when(slot < 105, "just").when(slot < 108, "below")
     rows = spark.range(400_000).select(item.otherwise(F.col("id").cast("string")).alias("item"))
     found = dict(frequent_items(rows, "item", 0.005, 0.001, "estimate").collect())
     assert found == pytest.approx({"tenth": 40_000, "just": 2000}, abs=400)

@@ -15,6 +15,7 @@ from tarnworks.sources.csv_files import parse_by_header
 from tarnworks.sources.dated_folders import read_days
 from tarnworks.sources.files import Source, read_by_suffix, read_source
 from tarnworks.sources.incremental import append_unseen
+from tarnworks.sources.namespace import Namespace
 from tests.compare import assert_same_rows
 from tests.files import write_rows, write_text
 
@@ -124,6 +125,16 @@ def test_a_namespace_touches_only_its_own_tables(spark, target):
         target.replace_slices("whole", target.table("whole"), ["day"])
 
 
+def test_a_slice_that_a_stopped_writer_left_is_not_doubled(spark, target):
+    batch = constant_table(spark, [("a", date(2026, 1, 1))], "note string, day date")
+    empty = target.stage("notes", batch.limit(0), ["day"])
+    target.publish(empty)
+    batch.write.mode("append").partitionBy("day").parquet(empty.folder)
+    restarted = Namespace(spark, target.name, target.root)
+    assert append_unseen(restarted, "notes", batch, "day") == 0
+    assert restarted.table("notes").count() == 1
+
+
 def test_unseen_rows_are_appended_once(spark, target, open_namespace):
     def batch(*rows):
         return constant_table(spark, rows, "note string, day date")

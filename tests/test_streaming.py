@@ -1,4 +1,4 @@
-"""Streams give the batch answer, although a batch is repeated after a crash and copies come late."""
+"""Streams give the batch answer, though a crash repeats a batch and copies come late."""
 
 import json
 import os
@@ -109,7 +109,8 @@ def test_streamed_sales_equal_the_cleaned_ones(replay, odd_dir):
     target = replay({f"sales_{c}": read_rows(odd_dir, f"sales_{c}") for c in CHANNELS}, start)
     united = target.table(sales.SALES_TABLE).drop("channel", "sale_day")
     assert_matches_sql(united, SALES_ALL_CHANNELS, odd_dir)
-    totals = f"{SALES} SELECT channel, timestamp::DATE AS sale_day, {TOTALS} FROM sales GROUP BY ALL"
+    totals = f"""{SALES}
+        SELECT channel, timestamp::DATE AS sale_day, {TOTALS} FROM sales GROUP BY ALL"""
     assert_matches_sql(target.table(sales.TOTALS_TABLE), totals, odd_dir)
 
 
@@ -117,7 +118,8 @@ def test_running_test_results_count_every_row_once(replay, odd_dir):
     posts = read_rows(odd_dir, "social_posts")
     target = replay({"social_posts": posts}, feed_tests.start_feed_tests)
     expected = []
-    for feed, count in Counter(p["feed"] for p in posts if p["feed"] in TESTED_SOCIAL_FEEDS).items():
+    sizes = Counter(post["feed"] for post in posts if post["feed"] in TESTED_SOCIAL_FEEDS)
+    for feed, count in sizes.items():
         for column in ("id", "timestamp"):
             failed = [p["landed_at"] for p in posts if p["feed"] == feed and p[column] is None]
             span = min(failed, default=None), max(failed, default=None)
@@ -133,7 +135,8 @@ def test_a_scheduled_load_takes_each_file_once_also_in_old_folders(tmp_path, ope
             write_rows(path, "sales_stores", [{"timestamp": datetime(2026, 1, 5)}] * 2)
         target = open_namespace(kind=AfterCrash if run_number > 2 else Namespace)
         ingest.start_scheduled_load(feed, target, run_number).awaitTermination()
-    expected = [(1, date(2026, 1, 5), 2, 0), (2, date(2026, 1, 6), 2, 2), (3, date(2026, 1, 5), 2, 0)]
+    fifth, sixth = date(2026, 1, 5), date(2026, 1, 6)
+    expected = [(1, fifth, 2, 0), (2, sixth, 2, 2), (3, fifth, 2, 0)]
     assert_same_rows(ingest.rows_per_run(target.table(feed.table)).collect(), expected)
 
 

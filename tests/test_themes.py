@@ -19,6 +19,13 @@ from tests.files import Stopped
 
 FIRST_OVERVIEWS = """
 SELECT id, min(overview) FROM films WHERE id IS NOT NULL AND overview IS NOT NULL GROUP BY id"""
+GENRE_NAMES = f"""
+SELECT film_id, list(genre_name) FROM ({FILM_GENRE_PAIRS}) WHERE genre_name IS NOT NULL
+GROUP BY film_id"""
+
+
+def by_film(sql, data_dir):
+    return dict(ask_duckdb(sql, data_dir).fetchall())
 
 
 def words(text):
@@ -110,6 +117,9 @@ def test_failed_calls_are_retried_and_answers_are_never_bought_twice(spark, open
             raise TimeoutError("no answer")
         return ["first"] * len(batch)
 
+    def mended(batch):
+        return ["second"] * len(batch)
+
     class StopsAfterOneWave(Namespace):
         def append(self, table, rows):
             super().append(table, rows)
@@ -122,13 +132,14 @@ def test_failed_calls_are_retried_and_answers_are_never_bought_twice(spark, open
 
     resumed = answer_prompts(prompts, flaky, target, "answers", policy).collect()
     assert_same_rows(resumed, [*((text, "first") for text in "abcdefgha"), ("!", None)])
-    assert target.table("answers").where("answer IS NULL").first().error == "TimeoutError: no answer"
-    retried = answer_prompts(prompts, lambda batch: ["second"] * len(batch), target, "answers", policy)
+    [failure] = target.table("answers").where("answer IS NULL").collect()
+    assert failure.error == "TimeoutError: no answer"
+    retried = answer_prompts(prompts, mended, target, "answers", policy)
     assert Counter(row.answer for row in retried.collect()) == {"first": 9, "second": 1}
 
 
 def test_themes_are_described_by_terms_of_their_films(spark, data_dir):
-    overviews = dict(ask_duckdb(FIRST_OVERVIEWS, data_dir).fetchall())
+    overviews = by_film(FIRST_OVERVIEWS, data_dir)
     rows = clusters.film_theme_clusters(spark, data_dir).collect()
     assert sorted(row.id for row in rows) == sorted(f for f in overviews if words(overviews[f]))
     for theme in {row.theme for row in rows}:
@@ -141,7 +152,7 @@ def test_themes_are_described_by_terms_of_their_films(spark, data_dir):
 def test_learnt_themes_follow_genres_and_the_stored_model_repeats_them(spark, data_dirs, target):
     data_dir = data_dirs["sf0.01"]
     rows = clusters.film_theme_clusters(spark, data_dir, target).collect()
-    genres = dict(ask_duckdb("SELECT id, min(genre_ids) FROM films GROUP BY id", data_dir).fetchall())
+    genres = by_film("SELECT id, min(genre_ids) FROM films GROUP BY id", data_dir)
     alike = pairs_alike((row.theme, genres[row.id]) for row in rows)
     within_themes = alike / pairs_alike(row.theme for row in rows)
     at_random = pairs_alike(genres[row.id] for row in rows) / (len(rows) * (len(rows) - 1))
@@ -154,15 +165,10 @@ def test_learnt_themes_follow_genres_and_the_stored_model_repeats_them(spark, da
     assert all(again[row.id] == row for row in rows)
 
 
-def genres_by_film(data_dir):
-    named = f"FROM ({FILM_GENRE_PAIRS}) WHERE genre_name IS NOT NULL"
-    return dict(ask_duckdb(f"SELECT film_id, list(genre_name) {named} GROUP BY 1", data_dir).fetchall())
-
-
 def test_predicted_genres_are_those_of_training_films(spark, data_dir):
-    genres = genres_by_film(data_dir)
+    genres = by_film(GENRE_NAMES, data_dir)
     rows = genre_model.predict_film_genre(spark, data_dir).collect()
-    assert sorted(row.id for row in rows) == sorted(dict(ask_duckdb(FIRST_OVERVIEWS, data_dir).fetchall()))
+    assert sorted(row.id for row in rows) == sorted(by_film(FIRST_OVERVIEWS, data_dir))
     taught = {name for row in rows if not row.held_out for name in genres.get(row.id, [])}
     for row in rows:
         assert row.labelled == (row.id in genres) and (row.labelled or not row.held_out)
@@ -180,7 +186,7 @@ def test_without_labels_nothing_is_predicted(spark, data_dirs):
 
 def test_predictions_beat_the_commonest_genre_on_held_out_films(spark, data_dirs, target):
     data_dir = data_dirs["sf0.01"]
-    genres = genres_by_film(data_dir)
+    genres = by_film(GENRE_NAMES, data_dir)
     rows = genre_model.predict_film_genre(spark, data_dir, target).collect()
     hits = [row.predicted_genre in genres[row.id] for row in rows if row.held_out]
     report = target.table(genre_model.REPORT_TABLE).first()

@@ -18,7 +18,8 @@ from tests.files import Stopped, stops_before_publishing
 def test_a_refresh_rewrites_only_the_touched_days(spark, target):
     def refresh(*sales):
         rows = [(sale, day and datetime(2026, 1, day)) for sale, day in sales]
-        upkeep.refresh_website_days(constant_table(spark, rows, "ID long, timestamp timestamp_ntz"), target)
+        arrivals = constant_table(spark, rows, "ID long, timestamp timestamp_ntz")
+        upkeep.refresh_website_days(arrivals, target)
         stored = target.table("sales_website").select("id", "_metadata.file_path").collect()
         assert len(stored) == len(dict(stored))
         return dict(stored)
@@ -50,8 +51,9 @@ def test_the_run_history_survives_stops_replays_and_any_order(spark, odd_dir, op
     early, late = split_by_time(read_table(spark, odd_dir, "run_events"), "received_at", 2)
     history.upsert_runs(late, open_namespace())
     before = open_namespace().table(history.HISTORY_TABLE).collect()
+    stopping = open_namespace(kind=stops_before_publishing(history.HISTORY_TABLE))
     with pytest.raises(Stopped):
-        history.upsert_runs(early, open_namespace(kind=stops_before_publishing(history.HISTORY_TABLE)))
+        history.upsert_runs(early, stopping)
 
     target = open_namespace()
     assert_same_rows(target.table(history.HISTORY_TABLE).collect(), before)
