@@ -4,6 +4,8 @@ They accept films with release_date as raw text or as a date. A film is dated if
 exactly a real date. Titles and names compare exactly, and every ranking breaks its ties.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,14 +94,14 @@ def most_popular_by_century(films: DataFrame, n: int = FILMS_PER_CENTURY) -> Dat
 
     Films without a popularity come first, as they do in a descending sort of warehouse SQL.
     """
+    years = [year for span in CENTURIES.values() for year in span]
     century = F.coalesce(
-        *(F.when(F.col("year").between(*years), name) for name, years in CENTURIES.items())
+        *(F.when(F.year("release_date").between(*span), name) for name, span in CENTURIES.items())
     )
     candidates = (
         with_release_date(films)
-        .withColumn("year", F.year("release_date"))
+        .where(F.col("release_date").between(date(min(years), 1, 1), date(max(years), 12, 31)))
         .withColumn("century", century)
-        .where(F.isnotnull("century"))
     )
     order = [F.desc_nulls_first("popularity"), *map(F.asc_nulls_last, ("id", "title", "overview"))]
     ranked = top_n(candidates, ["century"], order, n, "film_rank")

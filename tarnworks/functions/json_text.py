@@ -1,12 +1,14 @@
 """Values inside JSON text."""
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from tarnworks.functions.columns import ColumnOrName
+from tarnworks.functions.columns import ColumnOrName, as_column
 from tarnworks.functions.lists import with_value
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -28,6 +30,15 @@ def json_texts(document: ColumnOrName, paths: Mapping[str, str]) -> Column:
     return with_value(wrapped, pick)
 
 
+def may_hold_string(document: ColumnOrName, strings: Iterable[str]) -> Column:
+    """False only if the JSON surely holds none of the strings, which is far cheaper than a parse.
+
+    Without an escape in the document, a string can only be spelt as itself.
+    """
+    document = as_column(document)
+    return reduce(or_, (document.contains(piece) for piece in (*strings, "\\")))
+
+
 def _descend(node: Column, path: str) -> Column:
     for key in path.split("."):
         node = node.getField(key)

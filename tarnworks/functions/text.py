@@ -34,24 +34,30 @@ def keywords(text: ColumnOrName, count: int, filler: Collection[str] = ()) -> Co
 
     Ties go to the longer term, which tends to be the more telling one.
     """
+    filler_terms = F.split(F.lit(" ".join(filler)), " ")
+
+    def filler_last(ranked: Column) -> Column:
+        return F.array_union(F.array_except(ranked, filler_terms), ranked)
+
+    by_frequency = with_value(F.sort_array(terms(text)), _by_frequency)
+    return F.slice(with_value(by_frequency, filler_last), 1, count)
 
-    def rank(words: Column) -> Column:
-        # The words are sorted, so a term's frequency is the length of its run.
-        run_ends = F.array_compact(
-            F.transform(words, lambda word, at: F.when(~word.eqNullSafe(F.get(words, at + 1)), at))
-        )
 
-        def entries(ends: Column) -> Column:
-            return F.transform(
-                ends,
-                lambda end, run: F.struct(
-                    words[end].isin(sorted(filler)).alias("is_filler"),
-                    (F.coalesce(F.get(ends, run - 1), F.lit(-1)) - end).alias("rarity"),
-                    (-F.length(words[end])).alias("shortness"),
-                    words[end].alias("term"),
-                ),
-            )
+def _by_frequency(words: Column) -> Column:
+    """The distinct words of a sorted array, those with the longest runs first."""
+
+    def as_entries(ends: Column) -> Column:
+        return F.transform(
+            ends,
+            lambda end, run: F.struct(
+                (F.coalesce(F.get(ends, run - 1), F.lit(-1)) - end).alias("rarity"),
+                (-F.length(words[end])).alias("shortness"),
+                words[end].alias("word"),
+            ),
+        )
 
-        return F.sort_array(with_value(run_ends, entries)).getField("term")
+    def if_run_ends(word: Column, at: Column) -> Column:
+        return F.when(~word.eqNullSafe(F.get(words, at + 1)), at)
 
-    return F.slice(with_value(F.sort_array(terms(text)), rank), 1, count)
+    run_ends = F.array_compact(F.transform(words, if_run_ends))
+    return F.sort_array(with_value(run_ends, as_entries)).getField("word")

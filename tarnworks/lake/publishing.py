@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnworks.lake.feeds import SOCIAL_TESTS, is_tested_social_feed
-from tarnworks.operators.expectations import failed_columns
+from tarnworks.operators.expectations import breaks_any, failed_columns
 from tarnworks.operators.joins import lookup_join
 from tarnworks.plans.flow import Component, run_flow
 from tarnworks.session import checkpoint
@@ -22,11 +22,10 @@ DELIVERY_SLICE = ["feed_folder", "landed_day"]
 
 def quarantine_posts(posts: DataFrame, target: Namespace) -> None:
     """Store each post in exactly one table: the good one, or the quarantine with its reasons."""
-    judged = posts.withColumn("failed_columns", _failed_columns())
-    passed = F.isnull("failed_columns")
+    failing = posts.where(_fails()).withColumn("failed_columns", failed_columns(SOCIAL_TESTS))
     components = [
-        Component(GOOD_TABLE, lambda: judged.where(passed).drop("failed_columns")),
-        Component(QUARANTINE_TABLE, lambda: judged.where(~passed)),
+        Component(GOOD_TABLE, lambda: posts.where(~_fails())),
+        Component(QUARANTINE_TABLE, lambda: failing),
     ]
     run_flow(components, target)
 
@@ -40,7 +39,7 @@ def publish_deliveries(posts: DataFrame, target: Namespace) -> DataFrame:
     posts = posts.withColumn("landed_day", F.col("landed_at").cast("date"))
     verdicts = checkpoint(
         posts.groupBy(*DELIVERY)
-        .agg(F.count("*").alias("row_count"), F.count(_failed_columns()).alias("failed_rows"))
+        .agg(F.count("*").alias("row_count"), F.count_if(_fails()).alias("failed_rows"))
         .withColumn("published", F.col("failed_rows") == 0)
     )
     judged = lookup_join(posts, verdicts.select(*DELIVERY, "published"), DELIVERY)
@@ -74,5 +73,5 @@ def gated_daily_publish(
     return publish_deliveries(posts, target or Namespace.scratch(spark, "social_publish"))
 
 
-def _failed_columns() -> Column:
-    return F.when(is_tested_social_feed(), failed_columns(SOCIAL_TESTS))
+def _fails() -> Column:
+    return is_tested_social_feed() & breaks_any(SOCIAL_TESTS)

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -109,7 +111,11 @@ def run_expectations(rows: DataFrame, tests: Sequence[Expectation]) -> DataFrame
     return rows.agg(verdicts(tests).alias("verdicts")).select(F.inline("verdicts"))
 
 
+def breaks_any(tests: Sequence[Expectation]) -> Column:
+    """Whether a row breaks one of the tests at least."""
+    return reduce(or_, (test.violation() for test in tests), F.lit(False))
+
+
 def failed_columns(tests: Sequence[Expectation]) -> Column:
-    """The columns whose tests a row breaks, joined by commas; null for a row that passes."""
-    names = F.concat_ws(",", *(F.when(test.violation(), test.column) for test in tests))
-    return F.nullif(names, F.lit(""))
+    """The columns whose tests a row breaks, joined by commas."""
+    return F.concat_ws(",", *(F.when(test.violation(), test.column) for test in tests))

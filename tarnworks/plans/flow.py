@@ -74,9 +74,10 @@ class FlowRun:
     def build_all(self, components: Sequence[Component], upstream: Namespace | None = None) -> None:
         """Build the unfinished components, each as soon as those it reads are done.
 
-        Inputs that are no component are read from `upstream`. If a component fails, those that
-        do not depend on it still finish before the error is raised.
+        Inputs that are no component are read from `upstream`, by default the target. If a
+        component fails, those that do not depend on it still finish before the error is raised.
         """
+        upstream = upstream or self.target
         own = _names_in_dependency_order(components)
         finished = {key.split("/")[1].split(".")[0] for key in self._finished_keys()}
         jobs: dict[str, Future] = {}

@@ -1,6 +1,6 @@
 """The events of flow runs, and the details in their JSON body."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,14 +23,16 @@ LANGUAGE_MODEL_FLOW = "llm"
 TIME_ORDER = ("timestamp", "event_id")
 
 
-def parse_events(events: DataFrame, types: Sequence[str], *details: str, **paths: str) -> DataFrame:
+def parse_events(
+    events: DataFrame, types: Sequence[str], *details: str, paths: Mapping[str, str] | None = None
+) -> DataFrame:
     """The events of the given types, with details of their JSON body in place of the body.
 
-    A detail is a key of the object data, such as 'flow'; keyword arguments name any other
-    dotted path. A value is null if it is absent or the body is no valid JSON. Copies stay.
+    A detail is a key of the object data, such as 'flow'; `paths` adds columns for any other
+    dotted paths. A value is null if it is absent or the body is no valid JSON. Copies stay.
     This works on streams too.
     """
-    values = json_texts("event", {name: f"data.{name}" for name in details} | paths)
+    values = json_texts("event", {name: f"data.{name}" for name in details} | dict(paths or {}))
     # As a generator the body is parsed once; a projection would be copied into every filter on it.
     parsed = events.where(F.col("type").isin(*types)).select("*", F.inline(F.array(values)))
     return parsed.drop("event")

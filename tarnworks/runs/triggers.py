@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarnworks.functions.dates import hour_number, hour_start
+from tarnworks.functions.json_text import may_hold_string
 from tarnworks.operators.graph import trace_roots
 from tarnworks.operators.joins import find_hot_keys, salted_join
 from tarnworks.runs.events import (
@@ -29,7 +30,7 @@ REQUESTS_TABLE = "flow_requests"
 
 @dataclass(frozen=True)
 class Rule:
-    """An event of one of `types` whose JSON has the text `equals` at `path` requests `targets`."""
+    """An event of one of `types` with the JSON string `equals` at `path` requests `targets`."""
 
     types: tuple[str, ...]
     path: str
@@ -46,8 +47,9 @@ RULES = (
 def match_events(
     events: DataFrame, types: Sequence[str], path: str, equals: str, *details: str
 ) -> DataFrame:
-    """The events of the given types whose JSON has exactly the text `equals` at `path`."""
-    parsed = parse_events(events, types, *details, _condition=path)
+    """The events of the given types whose JSON has exactly the string `equals` at `path`."""
+    candidates = events.where(may_hold_string("event", [equals]))
+    parsed = parse_events(candidates, types, *details, paths={"_condition": path})
     return parsed.where(F.col("_condition") == equals).drop("_condition")
 
 
@@ -58,7 +60,9 @@ def requested_runs(events: DataFrame, rules: Sequence[Rule] = RULES) -> DataFram
     """
     columns = {path: f"_path{n}" for n, path in enumerate(sorted({rule.path for rule in rules}))}
     types = sorted({event_type for rule in rules for event_type in rule.types})
-    parsed = parse_events(events, types, "flow", "run", **{c: path for path, c in columns.items()})
+    candidates = events.where(may_hold_string("event", [rule.equals for rule in rules]))
+    paths = {column: path for path, column in columns.items()}
+    parsed = parse_events(candidates, types, "flow", "run", paths=paths)
     per_rule = [
         F.when(
             F.col("type").isin(*rule.types) & (F.col(columns[rule.path]) == rule.equals),

@@ -3,7 +3,6 @@
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import urlsplit
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -125,7 +124,7 @@ def read_text_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
     """
     *folders, name = pattern.split("/")
     reader = spark.read.options(wholetext=True, recursiveFileLookup=True, pathGlobFilter=name)
-    wanted = storage.join_path(urlsplit(storage.full_address(spark, root)).path, pattern)[1:]
+    wanted = storage.join_path(storage.absolute_path(spark, root), pattern).lstrip("/")
     address = F.col("_metadata.file_path")
     return (
         reader.load(storage.pattern_below(root, ""), "text")

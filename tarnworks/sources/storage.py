@@ -23,6 +23,12 @@ def full_address(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """The absolute path within its file system, without scheme and host."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().getPath()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, location = _locate(spark, path)

@@ -10,7 +10,7 @@ from tarnworks.runs.events import ENDS, SALES_FLOW
 from tarnworks.runs.triggers import RULES, Rule, match_events, requested_runs
 from tarnworks.sources.incremental import append_unseen
 from tarnworks.sources.namespace import Namespace
-from tarnworks.streaming.sinks import append_to_table, for_each_batch
+from tarnworks.streaming.sinks import append_to_table, cached, for_each_batch
 
 MATCHES_TABLE = "matched_events"
 REQUESTS_TABLE = "streamed_flow_requests"
@@ -24,7 +24,7 @@ def start_event_filter(
     equals: str = SALES_FLOW,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Pass on every delivery of an event with one of the types and that text at the JSON path."""
+    """Pass on every delivery of an event with one of the types and that JSON string at the path."""
     matches = match_events(events, types, path, equals, "run")
     columns = ("event_id", "workspace_id", "timestamp", "type", "run")
     return append_to_table(matches.select(*columns), target, MATCHES_TABLE, interval)
@@ -48,6 +48,7 @@ def start_downstream_triggers(
     target.ensure_table(REQUESTS_TABLE, requests.schema, ["event_day"])
 
     def store(batch: DataFrame, _number: int) -> None:
-        append_unseen(target, REQUESTS_TABLE, batch, "event_day")
+        with cached(batch):
+            append_unseen(target, REQUESTS_TABLE, batch, "event_day")
 
     return for_each_batch(requests, store, target, REQUESTS_TABLE, interval)

@@ -6,7 +6,7 @@ maximum, which is spread over tasks even for a hot flow; a grouped state functio
 all of a flow's events to a single one.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,7 +15,7 @@ from tarnworks.operators.schema import stack
 from tarnworks.runs.events import ENDS, parse_events, succeeded, transition
 from tarnworks.sources.incremental import touched_slices, unseen_rows
 from tarnworks.sources.namespace import Namespace
-from tarnworks.streaming.sinks import for_each_batch
+from tarnworks.streaming.sinks import cached, for_each_batch
 
 TRANSITIONS_TABLE = "run_transitions"
 STATUS_TABLE = "flow_status"
@@ -39,34 +39,37 @@ def start_run_status(
     target.ensure_table(TRANSITIONS_TABLE, no_transitions.schema, TRANSITION_SLICES)
 
     def track(batch: DataFrame, number: int) -> None:
-        _track_batch(batch, number, target)
+        # A batch reads only what earlier ones wrote, so a repeat after a stop writes the same.
+        # To that end the status alternates between two slots: one is read, the other filled.
+        status = target.table(STATUS_TABLE).where(F.col("slot") != number % 2).drop("slot")
+        classed_before = target.table(TRANSITIONS_TABLE).where(F.col("batch_number") < number)
+        with cached(batch):
+            days = touched_slices(_as_transitions(batch, number), "received_day")
+            fresh = unseen_rows(batch, classed_before.where(days).select(*batch.columns))
+            transitions = _as_transitions(_class_arrivals(fresh, status), number)
+            target.replace_slices(TRANSITIONS_TABLE, transitions, TRANSITION_SLICES)
+            next_status = _latest_per_flow(batch.unionByName(status))
+            target.replace_slices(STATUS_TABLE, _as_status(next_status, number), ["slot"])
 
     return for_each_batch(ends, track, target, TRANSITIONS_TABLE, interval)
 
 
-def _track_batch(batch: DataFrame, number: int, target: Namespace) -> None:
-    """Class one batch. It reads only what earlier batches wrote, so a repeat writes the same.
-
-    To that end the status alternates between two slots: a batch reads one and fills the other.
-    """
-    days = touched_slices(_as_transitions(batch, number), "received_day")
-    classed_before = target.table(TRANSITIONS_TABLE).where(days & (F.col("batch_number") < number))
-    fresh = unseen_rows(batch, classed_before.select(*batch.columns))
-    status = target.table(STATUS_TABLE).where(F.col("slot") != number % 2).drop("slot")
-
+def _class_arrivals(fresh: DataFrame, status: DataFrame) -> DataFrame:
     # A flow's status goes before its new events, as if it had just arrived itself.
     history = stack({False: status, True: fresh}, "is_new")
-    outcome = F.struct("timestamp", "is_new", *ARRIVAL_ORDER, "ok")
-    compared = with_max_before(history, FLOW_KEY, ["is_new", *ARRIVAL_ORDER], outcome, "before")
-
+    compared = with_max_before(history, FLOW_KEY, ["is_new", *ARRIVAL_ORDER], _outcome(), "before")
     is_late = F.col("before.timestamp") > F.col("timestamp")
     label = F.when(is_late, "late").otherwise(transition(F.col("ok"), F.col("before.ok")))
-    classed = compared.where("is_new").select(*batch.columns, label.alias("transition"))
-    target.replace_slices(TRANSITIONS_TABLE, _as_transitions(classed, number), TRANSITION_SLICES)
+    return compared.where("is_new").select(*fresh.columns, label.alias("transition"))
+
+
+def _latest_per_flow(events: DataFrame) -> DataFrame:
+    latest = events.groupBy(*FLOW_KEY).agg(F.max(_outcome()).alias("latest"))
+    return latest.select(*FLOW_KEY, "latest.*")
+
 
-    latest = compared.groupBy(*FLOW_KEY).agg(F.max(outcome).alias("latest"))
-    next_status = latest.select(*FLOW_KEY, "latest.*").drop("is_new")
-    target.replace_slices(STATUS_TABLE, _as_status(next_status, number), ["slot"])
+def _outcome() -> Column:
+    return F.struct("timestamp", *ARRIVAL_ORDER, "ok")
 
 
 def _as_transitions(events: DataFrame, number: int) -> DataFrame:

@@ -4,7 +4,8 @@ Without an interval a stream takes what has arrived and stops, which suits a sch
 interval such as '1 minute' it keeps running.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -33,6 +34,16 @@ def for_each_batch(
     return _writer(stream, target, table, interval).outputMode(mode).foreachBatch(handle).start()
 
 
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[None]:
+    """Keep a batch that is costly to parse while it is used several times."""
+    batch.persist()
+    try:
+        yield
+    finally:
+        batch.unpersist()
+
+
 def _writer(
     stream: DataFrame, target: Namespace, table: str, interval: str | None
 ) -> DataStreamWriter:
