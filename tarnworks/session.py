@@ -10,11 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 DEFAULT_SETTINGS = {
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Streams checkpoint in every batch, so Spark should drop the checkpoints it no longer needs.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A small batch may still fall into many slices, which one task would write one by one.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Flows and streams build many small plans, and the same ones again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

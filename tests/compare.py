@@ -1,12 +1,14 @@
 """Compare a DataFrame with the answer of DuckDB on the same tables."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tarnworks.sources.tables import SCHEMAS
+from tests.odd_tables import SMALL_SETS
 
 
 def ask_duckdb(sql: str, data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -26,6 +28,19 @@ def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(rows.collect(), answer.fetchall())
 
 
+def assert_job_matches_sql(spark: SparkSession, job, sql: str, data_dirs: dict[str, str]) -> None:
+    """Compare a job with its SQL on each of the small sets of tables, side by side."""
+
+    def check(name: str) -> None:
+        try:
+            assert_matches_sql(job(spark, data_dirs[name]), sql, data_dirs[name])
+        except AssertionError as error:
+            raise AssertionError(f"on {name}: {error}") from error
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, SMALL_SETS))
+
+
 def assert_same_rows(actual, expected) -> None:
     """Rows are equal in any order, with NaN equal to itself and doubles equal but for rounding."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))

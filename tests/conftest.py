@@ -7,13 +7,14 @@ import pytest
 
 from tarnworks.session import build_session
 from tarnworks.sources.namespace import Namespace
-from tests.odd_tables import write_odd_tables, write_tables
+from tests.odd_tables import SMALL_SETS, write_odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving time shows up any result that depends on the session's zone.
@@ -35,7 +36,7 @@ def data_dirs(spark, tmp_path_factory):
     return {**samples, "odd_rows": str(odd), "no_rows": str(empty)}
 
 
-@pytest.fixture(params=["sf0.001", "odd_rows", "no_rows"])
+@pytest.fixture(params=SMALL_SETS)
 def data_dir(request, data_dirs):
     return data_dirs[request.param]
 

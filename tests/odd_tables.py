@@ -14,6 +14,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tarnworks.sources.tables import SCHEMAS, table_schema
 
+# The sets of input tables that every job is tested on.
+SMALL_SETS = ("sf0.001", "odd_rows", "no_rows")
+
 BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
 NAN = float("nan")
 

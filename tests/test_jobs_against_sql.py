@@ -17,7 +17,7 @@ from tarnworks.sales import reports as sales_reports
 from tarnworks.sales import upkeep
 from tarnworks.themes import duckdb_sql as theme_sql
 from tarnworks.themes import summaries, words
-from tests.compare import assert_matches_sql
+from tests.compare import assert_job_matches_sql
 
 JOBS = {
     film_flow.map_genres: film_sql.MAP_GENRES,
@@ -84,5 +84,5 @@ JOBS = {
 
 @pytest.mark.filterwarnings("ignore::tarnworks.operators.schema.SchemaWarning")
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_job_gives_the_rows_of_its_sql(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), JOBS[job], data_dir)
+def test_job_gives_the_rows_of_its_sql(spark, data_dirs, job):
+    assert_job_matches_sql(spark, job, JOBS[job], data_dirs)
