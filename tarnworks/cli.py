@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tarnworks.films.dashboard import run_dashboard
 from tarnworks.films.flow import run_film_chain, run_film_transform
 from tarnworks.films.load import loaded_catalogue, run_film_load
-from tarnworks.lake.feeds import FEEDS, SINGLE_FEED, TESTED_SOCIAL_FEEDS, feed_source
+from tarnworks.lake.feeds import FEEDS, SINGLE_FEED, TESTED_SOCIAL_FEEDS, feed_source, lake_sources
 from tarnworks.lake.load import load_lake
 from tarnworks.operators.schema import stack
 from tarnworks.plans.chain import logged_events
@@ -35,6 +35,7 @@ SHOWN_ROWS = 40
 
 OPTIONS = {
     "--source-root": {"required": True, "help": "the folder or URI that holds the input files"},
+    "--lookup-root": {"help": "where the hand-kept lists are, if not in the lake"},
     "--run-id": {"help": "the id of a stopped run to resume (default: a new run)"},
     "--strict": {"action": "store_true", "help": "fail the run if a data test fails"},
     "--expected-sales": {
@@ -71,6 +72,13 @@ class Call:
         log.info("after a stop, resume with --run-id %s", run_id)
         return run_id
 
+    def chosen_feed(self) -> Source:
+        """The feed that --source and --feed name."""
+        source, feed = self.arguments.source, self.arguments.feed
+        if feed not in FEEDS[source]:
+            raise LookupError(f"--feed must be one of {', '.join(FEEDS[source])} for {source}")
+        return feed_source(self.arguments.source_root, source, feed)
+
     def feed_stream(self, source: str, feed: str = SINGLE_FEED) -> DataFrame:
         """A feed of the lake at the source root."""
         return stream_source(self.spark, feed_source(self.arguments.source_root, source, feed))
@@ -125,10 +133,11 @@ def film_chain(call: Call, args: argparse.Namespace) -> DataFrame:
     return logged_events(loaded).select("timestamp", "type", "event").orderBy(F.desc("timestamp"))
 
 
-@command("--source-root", *FLOW)
+@command("--source-root", "--lookup-root", *FLOW)
 def lake_load(call: Call, args: argparse.Namespace) -> DataFrame:
     """Load every feed, upload and lookup file of the lake."""
-    return load_lake(args.source_root, call.namespace("lake_load"), call.run_id(), args.strict)
+    sources = lake_sources(args.source_root, args.lookup_root)
+    return load_lake(sources, call.namespace("lake_load"), call.run_id(), args.strict)
 
 
 @command(*FLOW, "--expected-sales")
@@ -151,15 +160,13 @@ def sales_chain(call: Call, args: argparse.Namespace) -> DataFrame:
 @command("--source-root", "--source", "--feed", "--run-number")
 def hourly_load(call: Call, args: argparse.Namespace) -> StreamingQuery:
     """Append the files of a feed that no earlier run loaded."""
-    feed = feed_source(args.source_root, args.source, args.feed)
-    return start_scheduled_load(feed, call.namespace("hourly_load"), args.run_number)
+    return start_scheduled_load(call.chosen_feed(), call.namespace("hourly_load"), args.run_number)
 
 
 @command(*STREAM, "--source", "--feed")
 def stream_ingest(call: Call, args: argparse.Namespace) -> StreamingQuery:
     """Ingest a feed with lineage as its files appear."""
-    feed = feed_source(args.source_root, args.source, args.feed)
-    return start_lake_ingest(feed, call.namespace("streams"), interval=args.interval)
+    return start_lake_ingest(call.chosen_feed(), call.namespace("streams"), interval=args.interval)
 
 
 @command(*STREAM)

@@ -79,8 +79,9 @@ def lookup_table(file_path: str) -> str:
     return "read_" + file_path.rsplit(".", 1)[0]
 
 
-def lake_sources(lake_root: str) -> dict[tuple[str, str], Source]:
-    """Everything that the lake's load flow reads, by source and feed."""
+def lake_sources(lake_root: str, lookup_root: str | None = None) -> dict[tuple[str, str], Source]:
+    """Everything that the load flow reads, by source and feed. The lists may be kept elsewhere."""
+    lookup_root = lookup_root or join_path(lake_root, LOOKUPS)
     sources = {
         (source, feed): feed_source(lake_root, source, feed)
         for source, feeds in FEEDS.items()
@@ -94,6 +95,5 @@ def lake_sources(lake_root: str) -> dict[tuple[str, str], Source]:
         untidy=True,
     )
     for name in (*LOOKUP_LISTS, ROUTE_CLOSURES_FILE):
-        root = join_path(lake_root, LOOKUPS)
-        sources[LOOKUPS, name] = Source(lookup_table(name), root, name, untidy=True)
+        sources[LOOKUPS, name] = Source(lookup_table(name), lookup_root, name, untidy=True)
     return sources

@@ -1,25 +1,30 @@
 """Load the lake's feeds into raw tables. Every row is kept, whatever its tests say."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnworks.functions.numbers import sum_or_zero
-from tarnworks.lake.feeds import SINGLE_FEED, feed_source, feed_sources, lake_sources
+from tarnworks.lake.feeds import SINGLE_FEED, feed_source, feed_sources
 from tarnworks.operators.constants import constant_table
 from tarnworks.operators.schema import stack
 from tarnworks.plans.flow import load_sources
 from tarnworks.sources.dated_folders import with_landed_day
+from tarnworks.sources.files import Source
 from tarnworks.sources.namespace import Namespace
 
 
 def load_lake(
-    lake_root: str, target: Namespace, run_id: str | None = None, strict: bool = False
+    sources: Mapping[tuple[str, str], Source],
+    target: Namespace,
+    run_id: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """Load every feed, the uploads and each lookup file into its own table; report their rows.
+    """Load sources such as `feeds.lake_sources` into a table each; report rows by source and feed.
 
     After a stop, the same run id goes on with the unfinished sources.
     """
-    sources = lake_sources(lake_root)
     run = load_sources(sources.values(), target, run_id, strict)
     origins = constant_table(
         target.spark,

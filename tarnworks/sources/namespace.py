@@ -2,6 +2,7 @@
 
 import json
 import re
+import threading
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -39,6 +40,7 @@ class Namespace:
         self.spark = spark
         self.name = _identifier(name)
         self.root = storage.full_address(spark, root)
+        self._attaching = threading.Lock()
         self._ensured: set[str] = set()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_literal(self.root)}")
 
@@ -62,12 +64,13 @@ class Namespace:
 
     def has_table(self, table: str) -> bool:
         """Whether the table is published, in this session or an earlier one."""
-        if self.spark.catalog.tableExists(self.qualified(table)):
-            return True
-        edition = self._current_edition(table)
-        if edition:
-            self.attach(edition)
-        return edition is not None
+        with self._attaching:
+            if self.spark.catalog.tableExists(self.qualified(table)):
+                return True
+            edition = self._current_edition(table)
+            if edition:
+                self.attach(edition)
+            return edition is not None
 
     def table(self, table: str) -> DataFrame:
         """The table as it stands now."""

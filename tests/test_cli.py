@@ -5,7 +5,7 @@ import uuid
 import pytest
 
 from tarnworks.cli import main
-from tests.files import write_text
+from tests.files import write_rows, write_text
 
 # A made-up catalogue. The second film lacks the original title that a test asks for.
 CATALOGUE = {
@@ -50,3 +50,13 @@ def test_a_report_is_stored_under_the_name_of_its_job(spark, run, odd_dir, prefi
     assert spark.table(f"{prefix}_reports.release_seasonality").count() == 12
     with pytest.raises(SystemExit, match="there is no job films.nothing"):
         run("report", "films.nothing", "--tables", odd_dir)
+
+
+def test_the_hourly_load_needs_a_feed_of_its_source(spark, run, tmp_path, prefix):
+    folder = tmp_path / "social_posts/feed=photos/year=2026/month=1/day=5"
+    write_rows(folder / "a.parquet", "social_posts", [{"id": 1}])
+    load = ("hourly-load", "--source-root", tmp_path, "--source", "social_posts", "--run-number", 7)
+    with pytest.raises(SystemExit, match="--feed must be one of careers, friends"):
+        run(*load)
+    run(*load, "--feed", "photos")
+    assert spark.table(f"{prefix}_hourly_load.read_social_posts_photos").first().run_number == 7

@@ -54,6 +54,13 @@ def test_a_strict_run_publishes_nothing_that_fails(spark, target):
     assert [row.passed for row in resumed.test_results().collect()] == [True, True]
 
 
+def test_many_components_may_open_one_table_in_a_fresh_session(spark, open_namespace):
+    open_namespace("loaded").replace("numbers", spark.range(3))
+    copies = [Component(f"copy{number}", lambda rows: rows, ("numbers",)) for number in range(12)]
+    run = run_flow(copies, open_namespace("copies"), upstream=open_namespace("loaded"))
+    assert [row.row_count for row in run.components().collect()] == [3] * 12
+
+
 def test_components_must_follow_their_inputs(spark, target):
     with pytest.raises(ValueError, match="doubled must be listed after numbers"):
         run_flow(numbers_flow(spark, 3)[::-1], target)

@@ -38,11 +38,11 @@ def lake(spark, tmp_path):
 def test_a_stopped_lake_load_goes_on_with_the_unfinished_sources(lake, open_namespace):
     first = open_namespace(kind=stops_before_publishing("read_feedback_stores"))
     with pytest.raises(Stopped):
-        load.load_lake(lake, first, "night")
+        load.load_lake(lake_sources(lake), first, "night")
     loaded_first = first.table("read_feedback_climbers").collect()
 
     second = open_namespace()
-    report = load.load_lake(lake, second, "night").collect()
+    report = load.load_lake(lake_sources(lake), second, "night").collect()
     counts = {(row.source, row.feed): row.row_count for row in report}
     assert len(counts) == 19
     assert {origin: count for origin, count in counts.items() if count} == {
