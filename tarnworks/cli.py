@@ -221,7 +221,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tarnworks").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session()
+    settings = {"spark.sql.warehouse.dir": arguments.warehouse}
+    spark = SparkSession.getActiveSession() or build_session(settings=settings)
     try:
         outcome = arguments.command(Call(spark, arguments), arguments)
     except (DataTestFailure, FileNotFoundError, LookupError) as error:

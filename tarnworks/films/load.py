@@ -23,7 +23,8 @@ def catalogue_source(root: str, name: str) -> Source:
     folder of that name with many files.
     """
     tests = (count_greater_than(0), *map(not_null, REQUIRED_COLUMNS[name]))
-    return Source(f"read_{name}", root, f"{name}.csv", table_schema(name), "csv", tests=tests)
+    schema = table_schema(name)
+    return Source(f"read_{name}", root, f"{name}.csv", schema, "csv", required=True, tests=tests)
 
 
 def with_release_date(films: DataFrame) -> DataFrame:

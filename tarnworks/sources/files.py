@@ -47,13 +47,14 @@ class Source:
 
     Attributes:
         table: The name of the loaded table.
-        root: A folder or URI. It must exist, while a pattern that matches nothing gives no rows.
+        root: A folder or URI, which must exist.
         pattern: The path below the root. '*' stays within one folder or file name, and the
             keys of key=value folders fill the schema's columns of the same name.
         schema: The columns. Only an untidy CSV file may go without, and is then read as text.
         format: 'csv', 'json', 'parquet', or 'auto' to go by the pattern's suffix.
         untidy: Whether CSV lines are checked one by one and skipped if malformed. Each such
             file is read whole. Otherwise a malformed record fails the load.
+        required: Whether it is an error if no file matches. Otherwise that gives no rows.
         columns: The column list to apply, for example `WITH_LINEAGE`.
         tests: The data tests to run on the loaded table.
     """
@@ -64,6 +65,7 @@ class Source:
     schema: StructType | None = None
     format: str = "auto"
     untidy: bool = False
+    required: bool = False
     columns: tuple[ColumnSpec | str, ...] = ("*",)
     tests: tuple[Expectation, ...] = ()
 
@@ -98,7 +100,7 @@ def format_of(path: str) -> str:
 
 def read_source(spark: SparkSession, source: Source, only: Sequence[str] = ()) -> DataFrame:
     """The rows of the source's files, or of those that the narrower patterns in `only` match."""
-    _require_root(spark, source)
+    _require_files(spark, source)
     if source.is_read_by_line:
         files = read_text_files(spark, source.root, source.pattern)
         if source.schema is None:
@@ -151,7 +153,7 @@ def stream_source(spark: SparkSession, source: Source, max_files: int | None = N
     """The source as a stream that delivers each file once, at most `max_files` per batch."""
     if source.is_read_by_line:
         raise ValueError(f"{source.table} is untidy CSV, which is only read in batches")
-    _require_root(spark, source)
+    _require_files(spark, source)
     reader = spark.readStream.format(source.file_format).schema(source.schema)
     reader = reader.options(**source.options, maxFileAge=ANY_FILE_AGE)
     if max_files:
@@ -159,9 +161,12 @@ def stream_source(spark: SparkSession, source: Source, max_files: int | None = N
     return _select(reader.load(storage.pattern_below(source.root, source.pattern)), source)
 
 
-def _require_root(spark: SparkSession, source: Source) -> None:
+def _require_files(spark: SparkSession, source: Source) -> None:
     if not storage.exists(spark, source.root):
         raise FileNotFoundError(f"the root {source.root} of {source.table} does not exist")
+    glob = storage.pattern_below(source.root, source.pattern)
+    if source.required and not storage.has_match(spark, glob):
+        raise FileNotFoundError(f"there is no {source.pattern} below {source.root}")
 
 
 def _select(rows: DataFrame, source: Source) -> DataFrame:

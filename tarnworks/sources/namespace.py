@@ -5,6 +5,8 @@ import re
 import threading
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import count
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -41,8 +43,12 @@ class Namespace:
         self.name = _identifier(name)
         self.root = storage.full_address(spark, root)
         self._attaching = threading.Lock()
+        self._published: dict[str, Edition] = {}
         self._ensured: set[str] = set()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_literal(self.root)}")
+        location = spark.catalog.getDatabase(name).locationUri
+        if self.root not in (location, unquote(location)):
+            raise ValueError(f"the database {name} already exists at {location}, not at {root}")
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> "Namespace":
@@ -81,9 +87,10 @@ class Namespace:
 
     def stage(self, table: str, rows: DataFrame, slice_by: Sequence[str] = ()) -> Edition:
         """Write a new edition of the table where no reader sees it yet."""
-        taken = storage.find(self.spark, self._folder(table), "edition-*")
-        number = max((int(folder.removeprefix("edition-")) for folder in taken), default=0) + 1
-        folder = storage.join_path(self._folder(table), f"edition-{number:09}")
+        current = self._current_edition(table)
+        first_free = int(current.folder.rsplit("-", 1)[1]) + 1 if current else 1
+        folders = (self._edition_folder(table, number) for number in count(first_free))
+        folder = next(folder for folder in folders if not storage.exists(self.spark, folder))
         rows.write.partitionBy(*slice_by).parquet(folder)
         return Edition(table, folder, rows.schema.toNullable().toDDL(), tuple(slice_by))
 
@@ -93,6 +100,7 @@ class Namespace:
         layout = {"columns": edition.columns, "slice_by": edition.slice_by}
         marker = storage.join_path(edition.folder, PUBLISHED_MARKER)
         storage.create_text(self.spark, marker, json.dumps(layout))
+        self._published[edition.table] = edition
         same_layout = earlier and replace(earlier, folder=edition.folder) == edition
         if same_layout and not edition.slice_by and self.spark.catalog.tableExists(name):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(edition.folder)}")
@@ -128,7 +136,7 @@ class Namespace:
         if table in self._ensured:
             return
         if not self.has_table(table):
-            folder = storage.join_path(self._folder(table), f"edition-{0:09}")
+            folder = self._edition_folder(table, 0)
             self.publish(Edition(table, folder, schema.toNullable().toDDL(), tuple(slice_by)))
         elif (stored := self._current_edition(table)) and stored.slice_by:
             self.spark.catalog.recoverPartitions(self.qualified(table))
@@ -159,7 +167,13 @@ class Namespace:
     def _folder(self, table: str) -> str:
         return storage.join_path(self.root, _identifier(table))
 
+    def _edition_folder(self, table: str, number: int) -> str:
+        return storage.join_path(self._folder(table), f"edition-{number:09}")
+
     def _current_edition(self, table: str) -> Edition | None:
+        # A stream publishes in every batch, and should not list all earlier editions each time.
+        if table in self._published:
+            return self._published[table]
         folders = self._published_folders(table)
         if not folders:
             return None

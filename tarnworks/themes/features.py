@@ -26,18 +26,20 @@ def with_terms(films: DataFrame) -> DataFrame:
     return films.withColumn("terms", F.array_distinct(terms(F.coalesce("overview", F.lit("")))))
 
 
-def choose_vocabulary(films: DataFrame) -> dict[str, int]:
-    """The terms that are neither filler nor rare, with their numbers of films.
+def choose_vocabulary(films: DataFrame, keep_filler: bool = False) -> dict[str, int]:
+    """The terms that are neither rare nor filler, with their numbers of films.
 
-    A handful of films has no such terms, and then all of its terms are taken.
+    Filler misleads a clustering, while a model with labels learns what it is worth. A handful
+    of films has no telling terms, and then all of its terms are taken.
     """
     count, total = F.col("count"), grand_total(films, F.count("*"))
+    telling = (count >= MIN_FILMS) & (F.lit(keep_filler) | (count * FILLER_ONE_IN <= total))
     candidates = (
         films.select(F.explode("terms").alias("term"))
         .groupBy("term")
         .count()
         .where(count * RARE_ONE_IN >= total)
-        .withColumn("telling", (count >= MIN_FILMS) & (count * FILLER_ONE_IN <= total))
+        .withColumn("telling", telling)
         .orderBy(F.desc("telling"), F.desc("count"), "term")
         .take(VOCABULARY_SIZE)
     )

@@ -23,7 +23,7 @@ HELD_OUT_ONE_IN = 5
 def train_genre_model(films: DataFrame) -> PipelineModel:
     """Fit naive Bayes to films with terms and genres. A film teaches each of its genres."""
     # Spark ML needs one dimension at least, and empty text is never a term.
-    vocabulary = list(choose_vocabulary(films)) or [""]
+    vocabulary = list(choose_vocabulary(films, keep_filler=True)) or [""]
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
     examples = vectorizer.transform(films).select("features", F.explode("genres").alias("genre"))
     numbering = StringIndexer(inputCol="genre", outputCol="label").fit(examples)

@@ -50,7 +50,7 @@ def odd_dir(data_dirs):
 def open_namespace(spark, tmp_path):
     """Opens a folder under a new catalog name, as a fresh process without a metastore would."""
 
-    def open_folder(folder="tables", kind=Namespace):
+    def open_folder(folder="my tables", kind=Namespace):
         return kind(spark, f"test_{uuid.uuid4().hex}", str(tmp_path / folder))
 
     return open_folder

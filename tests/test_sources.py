@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tarnworks.films.load import catalogue_source
 from tarnworks.lake.feeds import feed_source
 from tarnworks.operators.constants import constant_table
 from tarnworks.session import shared_folder
@@ -56,7 +57,9 @@ def test_the_suffix_decides_the_format(spark, tmp_path, note_schema):
         read_by_suffix(spark, str(root), ["a.xml"], note_schema)
 
 
-def test_a_missing_root_is_an_error(spark, tmp_path):
+def test_a_missing_root_or_required_file_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no films.csv"):
+        read_source(spark, catalogue_source(str(tmp_path), "films"))
     with pytest.raises(FileNotFoundError, match="read_sales_stores"):
         read_source(spark, feed_source(str(tmp_path), "sales_stores"))
 
@@ -118,6 +121,8 @@ def test_a_namespace_touches_only_its_own_tables(spark, target):
     with pytest.raises(ValueError, match="left alone"):
         target.replace("managed", spark.range(9))
     assert spark.table(target.qualified("managed")).count() == 2
+    with pytest.raises(ValueError, match="already exists at"):
+        Namespace(spark, target.name, f"{target.root}_elsewhere")
     with pytest.raises(ValueError, match="no valid name"):
         target.replace("../outside", spark.range(1))
     target.replace("whole", spark.range(2).withColumn("day", F.lit(1)))

@@ -2,6 +2,7 @@
 
 import json
 import os
+import time
 from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
@@ -145,13 +146,14 @@ def test_a_running_ingest_picks_up_files_however_old(tmp_path, target):
     Path(feed.root).mkdir(parents=True)
     query = ingest.start_lake_ingest(feed, target, interval="100 milliseconds")
     try:
-        for day, tags in ((5, None), (6, [])):
+        for day, tags, changed_at in ((1, None, time.time()), (2, [], 0)):
             draft = Path(feed.root, f"year=2026/month=1/day={day}/a.draft")
             write_rows(draft, "social_posts", [{"tags": tags}])
-            if tags is not None:
-                os.utime(draft, (0, 0))
+            os.utime(draft, (changed_at, changed_at))
             draft.rename(draft.with_suffix(".parquet"))
-            query.processAllAvailable()
+            deadline = time.monotonic() + 120
+            while target.table(feed.table).count() < day and time.monotonic() < deadline:
+                query.processAllAvailable()
     finally:
         query.stop()
     rows = target.table(feed.table).orderBy("landed_day").collect()
