@@ -17,11 +17,15 @@ def touched_slices(batch: DataFrame, column: str) -> Column:
 
     A batch that touches too many slices to list gets a filter that keeps them all.
     """
-    values = [row[0] for row in batch.select(column).distinct().take(MAX_LISTED_SLICES + 1)]
+    # The values travel as text, because Python cannot hand dates such as 0001-01-01 back to Spark.
+    distinct = batch.select(column).distinct().select(F.col(column).cast("string"))
+    values = [value for (value,) in distinct.take(MAX_LISTED_SLICES + 1)]
     if len(values) > MAX_LISTED_SLICES:
         return F.lit(True)
-    listed = F.col(column).isin([value for value in values if value is not None])
-    return listed | F.col(column).isNull() if None in values else listed & F.isnotnull(column)
+    data_type = batch.schema[column].dataType
+    known = [F.lit(value).cast(data_type) for value in values if value is not None]
+    listed = F.col(column).isin(known)
+    return listed | F.isnull(column) if None in values else listed & F.isnotnull(column)
 
 
 def unseen_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:

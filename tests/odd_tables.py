@@ -162,7 +162,7 @@ class _Maker:
         return LANGUAGES
 
     def feed(self, count, middle):
-        odd_times = [datetime(1970, 1, 1), datetime(1969, 12, 31, 23, 59, 59, 999999)]
+        odd_times = [datetime.min, datetime(1970, 1, 1), datetime(1969, 12, 31, 23, 59, 59, 999999)]
         ids = [*range(60), 2**63 - 1]
         rows = [
             (self.pick(ids), self.pick([self.time()] * 15 + odd_times), *middle())
