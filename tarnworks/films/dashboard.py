@@ -186,6 +186,14 @@ def run_dashboard(tables: Tables, target: Namespace, run_id: str | None = None)
     return run_flow(components, target, run_id=run_id)
 
 
+def film_dashboard_flow(
+    spark: SparkSession, tables: Tables, target: Namespace | None = None
+) -> DataFrame:
+    """Store all figures of the dashboard and report the rows of each."""
+    run = run_dashboard(tables, target or Namespace.scratch(spark, "film_dashboard"))
+    return run.components().select("component", "row_count")
+
+
 def _releases_per(spark: SparkSession, tables: Tables, part: str) -> DataFrame:
     films = with_release_date(read_table(spark, tables, "films"))
     counts = period_counts(films, "release_date", [part])

@@ -191,3 +191,15 @@ WITH best AS (SELECT * FROM ({TOP_POPULAR_FILMS}) WHERE film_rank <= 5)
 SELECT film_rank, older.title AS title_20th, newer.title AS title_21st
 FROM (FROM best WHERE century = '20th') AS older
 FULL JOIN (FROM best WHERE century = '21st') AS newer USING (film_rank)"""
+
+FILM_DASHBOARD_FLOW = f"""
+SELECT 'dashboard_headline_cards' AS component, 1::BIGINT AS row_count
+UNION ALL SELECT 'yearly_film_series', 63
+UNION ALL SELECT 'decade_growth', count(*) FROM ({DECADE_GROWTH})
+UNION ALL SELECT 'historical_phases', 5
+UNION ALL SELECT 'release_seasonality', 12
+UNION ALL SELECT 'genre_all_time_ranking', count(*) FROM ({GENRE_ALL_TIME_RANKING})
+UNION ALL SELECT 'genre_decade_matrix', count(*) FROM ({GENRE_DECADE_MATRIX})
+UNION ALL SELECT 'genre_growth', count(*) FROM ({GENRE_GROWTH})
+UNION ALL SELECT 'language_shares', count(*) FROM ({LANGUAGE_SHARES})
+UNION ALL SELECT 'dashboard_popular_films', count(*) FROM ({DASHBOARD_POPULAR_FILMS})"""

@@ -1,6 +1,6 @@
 """Data tests: declared as plain values, and measured together in one pass over a table."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tarnworks.functions.columns import quoted
 from tarnworks.functions.text import is_empty
 
+Count = int | Column
+
 WHOLE_TABLE = "*"
 
 # When a row breaks each test on a column. NaN is above every number; a null comparison passes.
@@ -56,22 +58,19 @@ class Expectation:
             raise ValueError(f"{self.test} judges a whole table, not its rows")
         return ROW_TESTS[self.test](quoted(self.column), self.value)
 
-    def verdict(self) -> Column:
-        """Aggregate: a struct of test, column_name, row_count, failed_rows and passed."""
-        row_count = F.count(F.lit(1))
+    def verdict(self, row_count: Count, failed_rows: Count | None) -> dict[str, object]:
+        """The fields of the test's result. The counts may be numbers or aggregate columns."""
         if self.judges_rows:
-            failed_rows = F.count_if(self.violation())
             passed = failed_rows == 0
         else:
-            failed_rows = F.lit(None).cast("bigint")
             passed = COUNT_TESTS[self.test](row_count, self.value)
-        return F.struct(
-            F.lit(self.test).alias("test"),
-            F.lit(self.column).alias("column_name"),
-            row_count.alias("row_count"),
-            failed_rows.alias("failed_rows"),
-            passed.alias("passed"),
-        )
+        return {
+            "test": self.test,
+            "column_name": self.column,
+            "row_count": row_count,
+            "failed_rows": failed_rows,
+            "passed": passed,
+        }
 
 
 def not_null(column: str) -> Expectation:
@@ -99,16 +98,36 @@ def count_equal(number: int) -> Expectation:
     return Expectation("count_equal", value=number)
 
 
-def verdicts(tests: Sequence[Expectation]) -> Column:
-    """Aggregate: an array with the verdict of every test."""
-    return F.array(*(test.verdict() for test in tests))
+def measures(tests: Sequence[Expectation]) -> list[Column]:
+    """The aggregates that the tests need: row_count, and the failed rows of each test on rows."""
+    failures = (
+        F.count_if(test.violation()).alias(f"failed{index}")
+        for index, test in enumerate(tests)
+        if test.judges_rows
+    )
+    return [F.count("*").alias("row_count"), *failures]
+
+
+def verdicts(tests: Sequence[Expectation], measured: Mapping[str, Count]) -> list[dict]:
+    """The verdict of every test, from the values of its `measures`."""
+    return [
+        test.verdict(measured["row_count"], measured.get(f"failed{index}"))
+        for index, test in enumerate(tests)
+    ]
 
 
 def run_expectations(rows: DataFrame, tests: Sequence[Expectation]) -> DataFrame:
     """One row per test with its verdict. All tests run, whichever of them fail."""
     if not tests:
         raise ValueError("there are no tests to run")
-    return rows.agg(verdicts(tests).alias("verdicts")).select(F.inline("verdicts"))
+    measured = rows.agg(*measures(tests))
+    results = (
+        F.struct(*(F.lit(value).alias(field) for field, value in verdict.items()))
+        for verdict in verdicts(tests, {name: F.col(name) for name in measured.columns})
+    )
+    return measured.select(F.inline(F.array(*results))).withColumn(
+        "failed_rows", F.col("failed_rows").cast("bigint")
+    )
 
 
 def breaks_any(tests: Sequence[Expectation]) -> Column:

@@ -4,7 +4,6 @@ Each table is written, audited and only then published. Its tests ride on the wr
 metrics, so they cost no second pass over the data.
 """
 
-import json
 import logging
 import re
 import uuid
@@ -16,9 +15,8 @@ from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
-from tarnworks.operators.expectations import Expectation, verdicts
+from tarnworks.operators.expectations import Expectation, measures, verdicts
 from tarnworks.sources.files import Source, read_source
 from tarnworks.sources.namespace import Edition, Namespace, gather_slices
 from tarnworks.sources.tables import SCHEMAS, table_path
@@ -100,17 +98,15 @@ class FlowRun:
     def build(self, component: Component, *inputs: DataFrame) -> None:
         """Write a component from the given inputs, test it, publish it and note it as done."""
         audit = Observation()
-        metrics = [F.count("*").alias("row_count")]
-        if component.tests:
-            metrics.append(F.to_json(verdicts(component.tests)).alias("verdicts"))
-        rows = gather_slices(component.build(*inputs), component.slice_by).observe(audit, *metrics)
+        # Observed in the stage that writes, where Spark counts a retried task only once.
+        rows = gather_slices(component.build(*inputs), component.slice_by)
+        rows = rows.observe(audit, *measures(component.tests))
         edition = self.target.stage(component.name, rows, component.slice_by)
 
         key = f"{self.run_id}/{component.name}.{self.attempt}"
         step = {"run_id": self.run_id, "component": component.name, "attempt": self.attempt}
         measured = audit.get
-        if component.tests:
-            results = json.loads(measured["verdicts"])
+        if results := verdicts(component.tests, measured):
             self._test_results.add(key, [step | result for result in results])
             self._report_failures(component.name, results)
         self.target.publish(edition)

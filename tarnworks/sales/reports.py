@@ -86,10 +86,15 @@ def top_routes_by_store(spark: SparkSession, tables: Tables) -> DataFrame:
 def sales_during_closures(spark: SparkSession, tables: Tables) -> DataFrame:
     """Sales and amount per channel and route on the days when the route was closed.
 
-    Sales are totalled per day first, so the range join compares days, not sales, with a
-    route's closures, and a semi-join counts a day once however many closures overlap.
+    A semi-join counts a sale once however many closures overlap. Spark moves it ahead of the
+    cleaning while the closures are few. Otherwise it compares daily totals with one closure
+    per route and first day, so the calendar bounds both sides of a hot route.
     """
-    closures = parse_route_closures(read_table(spark, tables, "lookup_files"))
+    closures = (
+        parse_route_closures(read_table(spark, tables, "lookup_files"))
+        .groupBy("route_id", "start_date")
+        .agg(F.max("end_date").alias("end_date"))
+    )
     raw = read_raw_sales(spark, tables).dropna(subset=["route_id", "timestamp"])
     days = with_sale_day(clean(raw)).groupBy("channel", "route_id", "sale_day").agg(*sale_totals())
     closed = (days.route_id == closures.route_id) & days.sale_day.between(
@@ -118,7 +123,8 @@ def climber_route_history(spark: SparkSession, tables: Tables) -> DataFrame:
         .groupBy("climber_id")
         .agg(ordered_list("route_id", ["place"]).alias("latest_routes"))
     )
-    return totals.join(latest, "climber_id")
+    # Both sides grow with the climbers and are already partitioned by them.
+    return totals.join(latest.hint("merge"), "climber_id")
 
 
 def sketch_daily_climbers(stores: DataFrame, website: DataFrame) -> DataFrame:

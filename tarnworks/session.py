@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A small batch may still fall into many slices, which one task would write one by one.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Nothing here reads the catalog's sizes of slices, and gathering them takes a job per table.
+    "spark.sql.hive.gatherFastStats": "false",
     # Flows and streams build many small plans, and the same ones again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -37,6 +37,7 @@ JOBS = {
     dashboard.genre_decade_matrix: film_sql.GENRE_DECADE_MATRIX,
     dashboard.genre_growth: film_sql.GENRE_GROWTH,
     dashboard.language_shares: film_sql.LANGUAGE_SHARES,
+    dashboard.film_dashboard_flow: film_sql.FILM_DASHBOARD_FLOW,
     film_reports.top_films_per_language_year: film_sql.TOP_FILMS_PER_LANGUAGE_YEAR,
     film_reports.film_genre_pairs: film_sql.FILM_GENRE_PAIRS,
     film_reports.unmatched_lookup_keys: film_sql.UNMATCHED_LOOKUP_KEYS,
