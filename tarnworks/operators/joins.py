@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tarnworks.functions.columns import quoted
 from tarnworks.session import shuffle_partitions
 
-BROADCAST_MAX_ROWS = 100_000
-BROADCAST_MAX_BYTES = 16 * 2**20
+BROADCAST_MAX_BYTES = 64 * 2**20
+
+# About what a row takes in a hash table besides its values.
+ROW_OVERHEAD_BYTES = 64
 
 HOT_KEY_MIN_ROWS = 200_000
 HOT_KEY_SAMPLE_HITS = 50
@@ -21,12 +23,10 @@ LOOKUP_JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 _SALT = "_salt"
 
 
-def is_small(
-    rows: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
-) -> bool:
-    """Measure whether a table stays within both bounds. Reading stops past `max_rows`."""
-    sizes = rows.select(F.octet_length(F.to_json(F.struct("*")))).take(max_rows + 1)
-    return len(sizes) <= max_rows and sum(size for (size,) in sizes) <= max_bytes
+def measure_bytes(rows: DataFrame) -> int:
+    """What the rows would take in memory, from their values rather than from compressed files."""
+    as_text = F.concat_ws("", *(quoted(name).cast("string") for name in rows.columns))
+    return rows.agg(F.sum(F.octet_length(as_text) + ROW_OVERHEAD_BYTES)).first()[0] or 0
 
 
 def find_hot_keys(
@@ -74,15 +74,16 @@ def lookup_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+    broadcast_max_bytes: int = BROADCAST_MAX_BYTES,
 ) -> DataFrame:
     """Join on equal keys: by broadcast if the lookup measures small, else by a salted shuffle.
 
     The lookup is read once to measure it, so checkpoint one that is costly to compute.
     """
-    if is_small(lookup, broadcast_max_rows):
+    if measure_bytes(lookup) <= broadcast_max_bytes:
         return facts.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(facts, lookup, keys, find_hot_keys(facts, keys), how)
+    # The hint keeps Spark from broadcasting either side on the strength of an estimate.
+    return salted_join(facts, lookup.hint("merge"), keys, find_hot_keys(facts, keys), how)
 
 
 def _key_hash(keys: Sequence[str]) -> Column:

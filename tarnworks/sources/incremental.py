@@ -66,8 +66,15 @@ def rewrite_touched_slices(
 ) -> None:
     """Replace each slice into which the batch falls by the distinct rows of both.
 
-    This writes more than `append_unseen`, but leaves each slice in few, large files.
+    This writes more than `append_unseen`, but leaves each slice in few, large files. Spark drops
+    an old slice just before it moves the new one in. So until that is done the new slices are
+    also held in the table `<table>_redo`, and after a stop they join the next batch.
     """
     target.ensure_table(table, batch.schema, [slice_column])
+    redo = f"{table}_redo"
+    if target.has_table(redo):
+        batch = batch.unionByName(target.table(redo))
     stored = target.table(table).where(touched_slices(batch, slice_column))
-    target.replace_slices(table, stored.unionByName(batch).distinct(), [slice_column])
+    target.replace(redo, batch.unionByName(stored).distinct())
+    target.replace_slices(table, target.table(redo), [slice_column])
+    target.replace(redo, batch.limit(0))

@@ -75,22 +75,20 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed_table, how):
     assert_same_rows(salted.collect(), skewed_table.join(lookup, "key", how).collect())
 
 
-def test_a_large_lookup_is_not_broadcast_and_its_hot_key_is_spread(spark, settings):
-    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_a_large_lookup_is_not_broadcast_and_its_hot_key_is_spread(spark):
     key = F.when(F.col("id") % 3 > 0, 7).otherwise(F.col("id") % 1000).cast("int")
     facts = spark.range(600_000, numPartitions=16).withColumn("key", key)
     lookup = spark.range(1000).toDF("key")
-    joined = joins.lookup_join(facts, lookup, ["key"], broadcast_max_rows=999)
+    joined = joins.lookup_join(facts, lookup, ["key"], broadcast_max_bytes=1000)
     per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(per_task) == 600_000
+    assert len(per_task) == 8 and sum(per_task) == 600_000
     assert max(per_task) < 250_000
 
 
-def test_size_is_measured_in_rows_and_in_bytes(spark):
-    table = spark.range(10).withColumn("text", F.repeat(F.lit("x"), 100))
-    assert joins.is_small(table, max_rows=10)
-    assert not joins.is_small(table, max_rows=9)
-    assert not joins.is_small(table, max_bytes=1000)
+def test_size_grows_with_rows_and_with_their_values(spark):
+    table = spark.range(10).withColumn("text", F.repeat(F.lit("é"), 100))
+    assert joins.measure_bytes(table) == 10 * (1 + 200 + joins.ROW_OVERHEAD_BYTES)
+    assert joins.measure_bytes(table.limit(0)) == 0
 
 
 @pytest.mark.parametrize("inline_max_rows", [256, 0], ids=["inline", "joined"])
@@ -184,6 +182,17 @@ def test_centrality_of_a_star(spark):
     assert_same_rows(scores.collect(), [("hub", 3, hub), *((name, 1, leaf) for name in "abc")])
 
 
+def test_a_hub_is_salted_without_changing_the_graph(spark):
+    leaves = 2 * joins.HOT_KEY_MIN_ROWS
+    hub = F.when(F.col("id") > 0, F.lit(0).cast("long"))
+    star = spark.range(leaves + 1).withColumn("parent", hub)
+    assert len(joins.find_hot_keys(star, ["parent"])) == 1
+    roots = trace_roots(star, [], "id", "parent").groupBy("root", "depth").count()
+    assert_same_rows(roots.collect(), [(0, 0, 1), (0, 1, leaves)])
+    scores = centrality(star, [], "id", "parent", 1, 0.85).groupBy("degree").agg(F.avg("score"))
+    assert_same_rows(scores.collect(), [(1, 0.15 + 0.85 / leaves), (leaves, 0.15 + 0.85 * leaves)])
+
+
 def test_frequent_items_hold_their_bounds_among_far_more_values_than_counters(spark):
     slot = F.col("id") % 1000
     item = F.when(slot < 100, "tenth").when(slot < 105, "just").when(slot < 108, "below")

@@ -10,6 +10,7 @@ from tarnworks.operators.constants import constant_table
 from tarnworks.runs import history
 from tarnworks.runs.duckdb_sql import RUN_HISTORY_UPSERT
 from tarnworks.sales import duckdb_sql, upkeep
+from tarnworks.sources.namespace import Namespace
 from tarnworks.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.files import Stopped, stops_before_publishing
@@ -31,6 +32,24 @@ def test_a_refresh_rewrites_only_the_touched_days(spark, target):
     assert sorted(refresh((2, 2), (4, None), (5, 3))) == sorted(after)
 
 
+def test_a_repeated_refresh_restores_a_slice_that_a_stop_has_lost(spark, open_namespace):
+    class StopsWithinTheCommit(Namespace):
+        def replace_slices(self, table, rows, slice_by):
+            super().replace_slices(table, rows.where("id = 2"), slice_by)
+            raise Stopped
+
+    def refresh(sale, target):
+        arrival = [(sale, datetime(2026, 1, 1))]
+        schema = "id long, timestamp timestamp_ntz"
+        upkeep.refresh_website_days(constant_table(spark, arrival, schema), target)
+        return sorted(row.id for row in target.table("sales_website").collect())
+
+    assert refresh(1, open_namespace()) == [1]
+    with pytest.raises(Stopped):
+        refresh(2, open_namespace(kind=StopsWithinTheCommit))
+    assert refresh(2, open_namespace()) == [1, 2]
+
+
 def test_a_refreshed_table_equals_a_rebuilt_one(spark, odd_dir, target):
     upkeep.website_day_refresh(spark, odd_dir, target)
     assert_matches_sql(target.table("sales_website"), duckdb_sql.CLEAN_SALES_WEBSITE, odd_dir)
