@@ -31,6 +31,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LanguageModel = Callable[[list[str]], Sequence[str]]
 
+THEMES_TABLE = "film_theme_summaries"
+ANSWERS_TABLE = "film_theme_answers"
 ANSWER_SCHEMA = "prompt_key string, answer string, error string"
 STAND_IN_KEYWORDS = 5
 
@@ -101,7 +103,7 @@ def film_theme_summaries(
     model: LanguageModel = stand_in_model,
     policy: CallPolicy = CallPolicy(),
 ) -> DataFrame:
-    """The main themes of each dated film, in a model's words. Repeated rows are one film.
+    """Store the main themes of each dated film, in a model's words. Repeated rows are one film.
 
     Run it again on the same target to finish after a stop or to retry failed prompts.
     """
@@ -109,8 +111,9 @@ def film_theme_summaries(
     prompts = read_documents(spark, tables).select(
         "id", "title", "decade", F.concat(F.lit(FILM_INSTRUCTION), "overview").alias("prompt")
     )
-    answered = answer_prompts(prompts, model, target, "film_theme_answers", policy)
-    return answered.withColumnRenamed("answer", "film_themes").distinct()
+    answered = answer_prompts(prompts, model, target, ANSWERS_TABLE, policy)
+    target.replace(THEMES_TABLE, answered.withColumnRenamed("answer", "film_themes").distinct())
+    return target.table(THEMES_TABLE)
 
 
 def _answer_partition(
