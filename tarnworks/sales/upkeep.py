@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tarnworks.functions.dates import period_start
 from tarnworks.functions.numbers import sum_or_zero
-from tarnworks.operators.constants import constant_table
 from tarnworks.operators.schema import stack
-from tarnworks.plans.flow import build_alone
+from tarnworks.plans.flow import build_alone, new_run_id
 from tarnworks.sales.channels import sale_columns, with_sale_day
 from tarnworks.sales.flow import SALES_WEBSITE
 from tarnworks.session import checkpoint
@@ -18,7 +17,7 @@ from tarnworks.sources.namespace import Namespace
 from tarnworks.sources.tables import Tables, read_table
 
 MERGED_STORE_SALES = "sales_stores_merged"
-MERGE_REPORT_SCHEMA = "batch_month date, batch_rows bigint, inserted_rows bigint, table_rows bigint"
+MERGE_LOG_SCHEMA = "batch_month date, batch_rows bigint, inserted_rows bigint, table_rows bigint"
 DEFAULT_REFRESH_DAY = date(2026, 1, 20)
 
 
@@ -72,17 +71,23 @@ def website_day_refresh(
 def sales_incremental_merge(
     spark: SparkSession, tables: Tables, target: Namespace | None = None
 ) -> DataFrame:
-    """Merge the store sales month by month as they landed, and report what each batch added."""
+    """Merge the store sales month by month as they landed, and log what each batch added."""
     target = target or Namespace.scratch(spark, "sales_incremental_merge")
+    log, run_id = target.journal("sales_merges", MERGE_LOG_SCHEMA), new_run_id()
     raw = read_table(spark, tables, "sales_stores")
-    batch_sizes = raw.groupBy(period_start("landed_at", "month")).count().collect()
-    report, table_rows = [], 0
-    if target.has_table(MERGED_STORE_SALES):
-        table_rows = target.table(MERGED_STORE_SALES).count()
-    for month, batch_rows in sorted(batch_sizes):
-        start, end = (F.add_months(F.lit(month), ahead).cast("timestamp_ntz") for ahead in (0, 1))
+    rows_per_month = raw.groupBy(period_start("landed_at", "month")).count().collect()
+    is_new = not target.has_table(MERGED_STORE_SALES)
+    table_rows = 0 if is_new else target.table(MERGED_STORE_SALES).count()
+    for month, batch_rows in sorted(rows_per_month):
+        start, end = (F.add_months(F.lit(str(month)), n).cast("timestamp_ntz") for n in (0, 1))
         batch = raw.where((F.col("landed_at") >= start) & (F.col("landed_at") < end))
         inserted_rows = merge_store_sales(batch, target)
         table_rows += inserted_rows
-        report.append((month, batch_rows, inserted_rows, table_rows))
-    return constant_table(spark, report, MERGE_REPORT_SCHEMA)
+        record = {
+            "batch_month": month,
+            "batch_rows": batch_rows,
+            "inserted_rows": inserted_rows,
+            "table_rows": table_rows,
+        }
+        log.add(f"{run_id}/{month}", [record])
+    return log.read(log.keys(f"{run_id}/*"))
