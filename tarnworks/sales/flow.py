@@ -111,8 +111,9 @@ def clean_sales_vendors(
     spark: SparkSession, tables: Tables, view: str = "clean_sales_vendors"
 ) -> DataFrame:
     """Offer the cleaned sales of the vendors to later steps as a view. Nothing is stored."""
-    clean(read_table(spark, tables, "sales_vendors")).createOrReplaceTempView(view)
-    return spark.table(view)
+    sales = clean(read_table(spark, tables, "sales_vendors"))
+    sales.createOrReplaceTempView(view)
+    return sales
 
 
 def sales_all_channels(

@@ -86,6 +86,11 @@ def test_a_stopped_sales_flow_keeps_its_finished_tables(spark, odd_dir, open_nam
     assert_matches_sql(second.table(flow.UNITED_TABLE), duckdb_sql.SALES_ALL_CHANNELS, odd_dir)
 
 
+def test_vendor_sales_are_readable_by_name(spark, odd_dir):
+    flow.clean_sales_vendors(spark, odd_dir, view="resold")
+    assert_matches_sql(spark.sql("SELECT * FROM resold"), duckdb_sql.CLEAN_SALES_VENDORS, odd_dir)
+
+
 def test_a_success_starts_the_next_flow_once(spark, target):
     started = []
     flows = dict.fromkeys([LOAD_FLOW, SALES_FLOW, "unrequested"], started.append)
