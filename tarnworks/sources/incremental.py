@@ -4,6 +4,8 @@ A row's slice is a function of the row, such as the day of its timestamp. So its
 only be in that slice, and no other slice is read.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -11,29 +13,45 @@ from tarnworks.sources.namespace import Namespace, gather_slices
 
 MAX_LISTED_SLICES = 10_000
 
+# Up to this many rows, one 8-byte digest for each is broadcast.
+SMALL_BATCH_ROWS = 1_000_000
 
-def touched_slices(batch: DataFrame, column: str) -> Column:
-    """A filter that prunes a table to the slices into which the batch falls.
 
-    A batch that touches too many slices to list gets a filter that keeps them all.
-    """
+@dataclass(frozen=True)
+class Footprint:
+    """Where a batch falls: a filter that prunes a table to its slices, and whether it is small."""
+
+    slices: Column
+    is_small: bool
+
+
+def footprint_of(batch: DataFrame, column: str) -> Footprint:
+    """Count the batch per slice. One that touches too many slices to list prunes nothing."""
     # The values travel as text, because Python cannot hand dates such as 0001-01-01 back to Spark.
-    distinct = batch.select(column).distinct().select(F.col(column).cast("string"))
-    values = [value for (value,) in distinct.take(MAX_LISTED_SLICES + 1)]
-    if len(values) > MAX_LISTED_SLICES:
-        return F.lit(True)
+    counts = batch.groupBy(column).count().select(F.col(column).cast("string"), "count")
+    sizes = dict(counts.take(MAX_LISTED_SLICES + 1))
+    if len(sizes) > MAX_LISTED_SLICES:
+        return Footprint(F.lit(True), is_small=False)
     data_type = batch.schema[column].dataType
-    known = [F.lit(value).cast(data_type) for value in values if value is not None]
+    known = [F.lit(value).cast(data_type) for value in sizes if value is not None]
     listed = F.col(column).isin(known)
-    return listed | F.isnull(column) if None in values else listed & F.isnotnull(column)
+    slices = listed | F.isnull(column) if None in sizes else listed & F.isnotnull(column)
+    return Footprint(slices, is_small=sum(sizes.values()) <= SMALL_BATCH_ROWS)
 
 
-def unseen_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
+def unseen_rows(batch: DataFrame, stored: DataFrame, footprint: Footprint) -> DataFrame:
     """The batch's distinct rows that are not stored yet, with nulls equal.
 
     One aggregation does what would take a distinct and an anti-join, and it folds any number
-    of copies of a row before the shuffle.
+    of copies of a row before the shuffle. A few late rows touch whole days, so for a small batch
+    only the stored rows that share a digest with one of its own take part.
     """
+    columns = [F.col(field.name).cast(field.dataType) for field in batch.schema.toNullable()]
+    stored = stored.where(footprint.slices).select(*columns)
+    if footprint.is_small:
+        digest = F.xxhash64(*batch.columns)
+        wanted = F.broadcast(batch.select(digest.alias("_digest")))
+        stored = stored.join(wanted, digest == F.col("_digest"), "left_semi")
     tagged = batch.withColumn("_stored", F.lit(False)).unionByName(
         stored.withColumn("_stored", F.lit(True))
     )
@@ -46,16 +64,16 @@ def append_unseen(
     table: str,
     batch: DataFrame,
     slice_column: str,
-    touched: Column | None = None,
+    footprint: Footprint | None = None,
 ) -> int:
     """Insert the batch's rows that the table lacks, each once, and return their number.
 
     Stored files are never changed, so a stop leaves the table readable and a repeat of the
-    batch adds just what is still missing. Pass `touched` if the batch's slices are known.
+    batch adds just what is still missing. Pass its `footprint` if that is known.
     """
     target.ensure_table(table, batch.schema, [slice_column])
-    touched = touched_slices(batch, slice_column) if touched is None else touched
-    fresh = gather_slices(unseen_rows(batch, target.table(table).where(touched)), [slice_column])
+    footprint = footprint or footprint_of(batch, slice_column)
+    fresh = gather_slices(unseen_rows(batch, target.table(table), footprint), [slice_column])
     written = Observation()
     target.append(table, fresh.observe(written, F.count("*").alias("rows")))
     return written.get["rows"]
@@ -74,7 +92,7 @@ def rewrite_touched_slices(
     redo = f"{table}_redo"
     if target.has_table(redo):
         batch = batch.unionByName(target.table(redo))
-    stored = target.table(table).where(touched_slices(batch, slice_column))
+    stored = target.table(table).where(footprint_of(batch, slice_column).slices)
     target.replace(redo, batch.unionByName(stored).distinct())
     target.replace_slices(table, target.table(redo), [slice_column])
     target.replace(redo, batch.limit(0))

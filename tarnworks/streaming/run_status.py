@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tarnworks.operators.ordered import with_max_before
 from tarnworks.operators.schema import stack
 from tarnworks.runs.events import ENDS, parse_events, succeeded, transition
-from tarnworks.sources.incremental import touched_slices, unseen_rows
+from tarnworks.sources.incremental import footprint_of, unseen_rows
 from tarnworks.sources.namespace import Namespace
 from tarnworks.streaming.sinks import cached, for_each_batch
 
@@ -44,8 +44,8 @@ def start_run_status(
         status = target.table(STATUS_TABLE).where(F.col("slot") != number % 2).drop("slot")
         classed_before = target.table(TRANSITIONS_TABLE).where(F.col("batch_number") < number)
         with cached(batch):
-            days = touched_slices(_as_transitions(batch, number), "received_day")
-            fresh = unseen_rows(batch, classed_before.where(days).select(*batch.columns))
+            footprint = footprint_of(_as_transitions(batch, number), "received_day")
+            fresh = unseen_rows(batch, classed_before, footprint)
             transitions = _as_transitions(_class_arrivals(fresh, status), number)
             target.replace_slices(TRANSITIONS_TABLE, transitions, TRANSITION_SLICES)
             next_status = _latest_per_flow(batch.unionByName(status))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarnworks.sales.channels import CHANNELS, sale_columns, sale_totals, unite, with_sale_day
-from tarnworks.sources.incremental import append_unseen, touched_slices
+from tarnworks.sources.incremental import append_unseen, footprint_of
 from tarnworks.sources.namespace import Namespace
 from tarnworks.streaming.sinks import for_each_batch
 
@@ -30,10 +30,10 @@ def start_sales_stream(
     target.ensure_table(TOTALS_TABLE, _daily_totals(sales).schema)
 
     def store(batch: DataFrame, _number: int) -> None:
-        touched = touched_slices(batch, "sale_day")
-        append_unseen(target, SALES_TABLE, batch, "sale_day", touched)
-        recounted = _daily_totals(target.table(SALES_TABLE).where(touched))
-        unchanged = target.table(TOTALS_TABLE).where(~touched)
+        footprint = footprint_of(batch, "sale_day")
+        append_unseen(target, SALES_TABLE, batch, "sale_day", footprint)
+        recounted = _daily_totals(target.table(SALES_TABLE).where(footprint.slices))
+        unchanged = target.table(TOTALS_TABLE).where(~footprint.slices)
         target.replace(TOTALS_TABLE, recounted.unionByName(unchanged).hint("rebalance"))
 
     return for_each_batch(sales, store, target, SALES_TABLE, interval)

@@ -11,7 +11,7 @@ from tarnworks.operators.batches import split_by_time
 from tarnworks.operators.constants import constant_table
 from tarnworks.runs import status, triggers
 from tarnworks.sales import reports as sales_reports
-from tarnworks.sources.incremental import touched_slices
+from tarnworks.sources.incremental import footprint_of
 from tarnworks.sources.tables import read_table
 from tarnworks.themes import summaries, words
 
@@ -93,5 +93,5 @@ def test_events_are_filtered_in_the_scan_and_parsed_once(spark, odd_dir, plan_of
 def test_a_batch_prunes_the_table_to_its_slices(spark, target, plan_of):
     rows = constant_table(spark, [(1, "2026-01-01"), (2, "2026-01-02")], "id int, day date")
     target.replace("days", rows, ["day"])
-    plan = plan_of(target.table("days").where(touched_slices(rows.where("id = 2"), "day")))
+    plan = plan_of(target.table("days").where(footprint_of(rows.where("id = 2"), "day").slices))
     assert re.search(r"PartitionFilters: \[[^\]]*= 2026-01-02", plan)

@@ -140,7 +140,11 @@ def test_a_slice_that_a_stopped_writer_left_is_not_doubled(spark, target):
     assert restarted.table("notes").count() == 1
 
 
-def test_unseen_rows_are_appended_once(spark, target, open_namespace):
+@pytest.mark.parametrize("limits", [{}, {"SMALL_BATCH_ROWS": 0}, {"MAX_LISTED_SLICES": 1}], ids=str)
+def test_unseen_rows_are_appended_once(spark, target, open_namespace, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(f"tarnworks.sources.incremental.{name}", value)
+
     def batch(*rows):
         return constant_table(spark, rows, "note string, day date")
 
