@@ -70,7 +70,9 @@ def fit_mixture(
     schema = ", ".join(["term bigint", *(f"{column} double" for column in columns)])
     for _ in range(passes):
         per_task = encoded.mapInArrow(partial(_expected_counts, weights, priors, columns), schema)
-        sums = np.array(sorted(per_task.groupBy("term").sum(*columns).collect()))[:, 1:]
+        sums = np.zeros((len(vocabulary) + 1, clusters))
+        for term, *counts in per_task.groupBy("term").sum(*columns).collect():
+            sums[term] = counts
         weights, priors = _estimate(sums[:-1], sums[-1], background)
     return Mixture(vocabulary, weights, priors)
 
