@@ -9,12 +9,15 @@ from tarnworks.session import build_session
 from tarnworks.sources.namespace import Namespace
 from tests.odd_tables import SMALL_SETS, write_odd_tables, write_tables
 
+# Test jobs end before the optimising compiler would pay for itself.
+SHORT_RUN_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": SHORT_RUN_JVM_OPTIONS,
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving time shows up any result that depends on the session's zone.

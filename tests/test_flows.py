@@ -1,8 +1,10 @@
 """Flows and chains: tests, strict runs, stops, restarts and reruns."""
 
+from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tarnworks.operators.expectations import count_equal, not_null
 from tarnworks.plans.chain import logged_events, run_chain
@@ -61,6 +63,15 @@ def test_many_components_may_open_one_table_in_a_fresh_session(spark, open_names
     assert [row.row_count for row in run.components().collect()] == [3] * 12
 
 
+def test_a_hot_slice_is_written_by_several_tasks_and_a_small_one_by_one(spark, target, settings):
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
+    day = F.when(F.col("id") % 100 == 0, 2).otherwise(1)
+    rows = spark.range(400_000, numPartitions=8).withColumn("day", day)
+    run_flow([Component("days", lambda: rows, slice_by=("day",))], target)
+    files = Counter(path.split("/")[-2] for path in target.table("days").inputFiles())
+    assert files["day=1"] >= 4 and files["day=2"] == 1
+
+
 def test_components_must_follow_their_inputs(spark, target):
     with pytest.raises(ValueError, match="doubled must be listed after numbers"):
         run_flow(numbers_flow(spark, 3)[::-1], target)
