@@ -15,7 +15,6 @@ ROW_OVERHEAD_BYTES = 64
 
 HOT_KEY_MIN_ROWS = 200_000
 HOT_KEY_SAMPLE_HITS = 50
-MAX_HOT_KEYS = 256
 
 # Lookup rows are copied when keys are salted, so the lookup cannot be an outer side.
 LOOKUP_JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
@@ -32,14 +31,19 @@ def measure_bytes(rows: DataFrame) -> int:
 def find_hot_keys(
     rows: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_MIN_ROWS
 ) -> list[int]:
-    """Hashes of the heaviest keys with about `min_rows` rows or more, judged from a sample.
+    """Hashes of the keys that hold more rows than an even share of one shuffle partition.
 
-    The answer only steers how rows are spread over tasks. It never changes a result.
+    There cannot be more such keys than partitions. Keys below `min_rows` are no burden for a task
+    and are left out. The answer comes from a sample, only steers how rows are spread over tasks,
+    and never changes a result.
     """
     fraction = min(1.0, HOT_KEY_SAMPLE_HITS / min_rows)
     counts = rows.sample(fraction, seed=0).groupBy(_key_hash(keys).alias("key")).count()
-    heavy = counts.where(F.col("count") >= min_rows * fraction)
-    return [row.key for row in heavy.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
+    total, largest = counts.agg(F.sum("count"), F.max("count")).first()
+    hot = max(min_rows * fraction, (total or 0) / shuffle_partitions(rows.sparkSession))
+    if not total or largest < hot:
+        return []
+    return [row.key for row in counts.where(F.col("count") >= hot).collect()]
 
 
 def salted_join(

@@ -57,15 +57,25 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
+    return read_bytes(spark, path).decode()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file, as `create_bytes` does."""
+    create_bytes(spark, path, text.encode())
+
+
+def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. An existing file is never replaced."""
     system, location = _locate(spark, path)
     if system.exists(location):
@@ -73,7 +83,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     _, draft = _locate(spark, join_path(path.rsplit("/", 1)[0], f".{uuid.uuid4().hex}.draft"))
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if not system.rename(draft, location):
