@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -92,6 +92,23 @@ def map_groups(
     return map_partitions(rows.repartition(*keys).sortWithinPartitions(*keys, *order), run, schema)
 
 
+def map_cogroups(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    work: Callable[[int, pa.Table, pa.Table], Columns],
+    schema: str,
+) -> DataFrame:
+    """Run `work` on each key with its rows from both sides. The caller bounds their size."""
+    _supply_library(left.sparkSession)
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(keys: tuple[pa.Scalar, ...], from_left: pa.Table, from_right: pa.Table) -> pa.Table:
+        return pa.Table.from_pydict(work(keys[0].as_py(), from_left, from_right), arrow_schema)
+
+    return left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(run, schema)
+
+
 def slices(batches: Batches, sized_by: str = "text", slice_bytes: int = SLICE_BYTES) -> Batches:
     """Cut batches by the size of a column of strings or lists. A row is never cut."""
     for batch in batches:
@@ -123,6 +140,12 @@ def bundled(docs: DataFrame) -> DataFrame:
     )
 
 
+def unbundled(names: Sequence[str]) -> list[Column]:
+    """The columns of these names, taken back out of a bundle."""
+    text, others = F.col("text"), F.col("others")
+    return [(text if name.lower() == "text" else others[name]).alias(name) for name in names]
+
+
 def map_documents(
     docs: DataFrame, bundle: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:
@@ -137,11 +160,9 @@ def map_documents(
     def run(batch: pa.RecordBatch) -> Columns:
         return {**work(batch), **{name: batch[name] for name in carried.names}}
 
-    kept = docs.drop(*(name for name in computed.names if name != "text")).columns
-    return map_slices(bundle, run, StructType([*carried, *computed])).select(
-        *("text" if name.lower() == "text" else F.col("others")[name].alias(name) for name in kept),
-        *(name for name in computed.names if name != "text"),
-    )
+    added = [name for name in computed.names if name != "text"]
+    mapped = map_slices(bundle, run, StructType([*carried, *computed]))
+    return mapped.select(*unbundled(docs.drop(*added).columns), *added)
 
 
 def attach(docs: DataFrame, findings: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
