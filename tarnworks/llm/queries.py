@@ -6,15 +6,40 @@ The jobs return digests where the operators return texts or ids, so that runs ca
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnworks.llm.embeddings import near_duplicate_vectors
+from tarnworks.llm.expressions import words_of
+from tarnworks.llm.jaccard import Similarity, jaccard_join
+from tarnworks.llm.lines import dedup_lines
 from tarnworks.llm.packing import pack_documents
+from tarnworks.llm.quality import assess_quality
+from tarnworks.llm.substrings import dedup_substrings
 from tarnworks.llm.tables import read_corpus_table
 from tarnworks.llm.token_store import write_token_store
 from tarnworks.llm.tokens import tokenizer_file
+from tarnworks.llm.urls import ALLOW, BLOCK, UrlRule, judge_urls
 from tarnworks.session import scratch_folder
 from tarnworks.sources.tables import Tables
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
+URL_RULES = (
+    UrlRule(BLOCK, "net", "/"),
+    UrlRule(ALLOW, "example.net", "/en/"),
+    UrlRule(BLOCK, "example.com", "/de/"),
+    UrlRule(ALLOW, "org", "/fr/"),
+)
+
+
+def near_duplicate_documents(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The groups of documents that are linked by sharing 90% of their three-word shingles."""
+    docs = read_corpus_table(spark, tables, "documents")
+    return jaccard_join(docs, Similarity(shingle_words=3, threshold=0.9))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The groups of equally labelled vectors that are linked by a cosine of 0.98 or more."""
+    return near_duplicate_vectors(read_corpus_table(spark, tables, "embeddings"), threshold=0.98)
+
 
 def packed_sequences(
     spark: SparkSession, tables: Tables, tokenizer_dir: str | None = None
@@ -39,3 +64,29 @@ def stored_token_ids(
         end_id=1,
     )
     return store.read().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def url_verdicts(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Allow or block each page by `URL_RULES`, or else by the reputation of its host."""
+    return judge_urls(read_corpus_table(spark, tables, "pages"), URL_RULES)
+
+
+def quality_verdicts(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Each document's base counts, whether it is kept, and how likely it is to be good."""
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    assessed = assess_quality(read_corpus_table(spark, tables, "documents"))
+    return assessed.select("doc_id", *counts, "base_failed", "kept", "quality_probability")
+
+
+def line_dedup_digests(spark: SparkSession, tables: Tables) -> DataFrame:
+    """What is left of each document without the lines of 40 characters that five documents share."""
+    kept = dedup_lines(read_corpus_table(spark, tables, "documents").select("doc_id", "text"))
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
+    return kept.select("doc_id", "n_lines", "n_dropped", digest)
+
+
+def substring_dedup_digests(spark: SparkSession, tables: Tables) -> DataFrame:
+    """What is left of each document without the passages of 50 words that an earlier one holds."""
+    kept = dedup_substrings(read_corpus_table(spark, tables, "documents").select("doc_id", "text"))
+    digest = F.sha2(F.array_join(words_of(F.col("text")), " "), 256).alias("kept_sha256")
+    return kept.select("doc_id", "n_words", "n_removed", digest)
