@@ -11,16 +11,21 @@ from tarnworks.llm.expressions import words_of
 from tarnworks.llm.jaccard import Similarity, jaccard_join
 from tarnworks.llm.lines import dedup_lines
 from tarnworks.llm.packing import pack_documents
+from tarnworks.llm.pieces import PieceCodec
 from tarnworks.llm.quality import assess_quality
 from tarnworks.llm.substrings import dedup_substrings
 from tarnworks.llm.tables import read_corpus_table
 from tarnworks.llm.token_store import write_token_store
 from tarnworks.llm.tokens import tokenizer_file
+from tarnworks.llm.toxicity import ToxicityModel, fit_toxicity_model, is_held_out
 from tarnworks.llm.urls import ALLOW, BLOCK, UrlRule, judge_urls
 from tarnworks.session import scratch_folder
 from tarnworks.sources.tables import Tables
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+PACKING_END_ID = 2
+STORE_END_ID = 1
 
 URL_RULES = (
     UrlRule(BLOCK, "net", "/"),
@@ -46,7 +51,7 @@ def packed_sequences(
 ) -> DataFrame:
     """Where each piece of each document lies in sequences of 4096 tokens; id 2 ends a document."""
     docs = read_corpus_table(spark, tables, "documents")
-    pieces = pack_documents(docs, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), end_id=2)
+    pieces = pack_documents(docs, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), PACKING_END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
@@ -61,7 +66,7 @@ def stored_token_ids(
         read_corpus_table(spark, tables, "documents"),
         folder or scratch_folder(spark, "token_store"),
         tokenizer_file(WORD_TOKENIZER, tokenizer_dir),
-        end_id=1,
+        STORE_END_ID,
     )
     return store.read().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
@@ -78,6 +83,22 @@ def quality_verdicts(spark: SparkSession, tables: Tables) -> DataFrame:
     return assessed.select("doc_id", *counts, "base_failed", "kept", "quality_probability")
 
 
+def sampled_pieces(
+    spark: SparkSession, tables: Tables, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """A sampled segmentation of each document, and whether decoding it returns the text."""
+    codec = PieceCodec(spark, tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    encoded = codec.encode(read_corpus_table(spark, tables, "documents").select("doc_id", "text"))
+    digest = F.sha2("text", 256)
+    return codec.decode(encoded.select("doc_id", "piece_ids", digest.alias("original"))).select(
+        "doc_id",
+        "piece_ids",
+        F.array_size("piece_ids").cast("bigint").alias("n_pieces"),
+        digest.alias("decoded_sha256"),
+        digest.eqNullSafe(F.col("original")).alias("lossless"),
+    )
+
+
 def line_dedup_digests(spark: SparkSession, tables: Tables) -> DataFrame:
     """What is left of each document without the lines of 40 characters that five documents share."""
     kept = dedup_lines(read_corpus_table(spark, tables, "documents").select("doc_id", "text"))
@@ -90,3 +111,17 @@ def substring_dedup_digests(spark: SparkSession, tables: Tables) -> DataFrame:
     kept = dedup_substrings(read_corpus_table(spark, tables, "documents").select("doc_id", "text"))
     digest = F.sha2(F.array_join(words_of(F.col("text")), " "), 256).alias("kept_sha256")
     return kept.select("doc_id", "n_words", "n_removed", digest)
+
+
+def toxicity_scores(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out of the training."""
+    docs = read_corpus_table(spark, tables, "documents").select("doc_id", "text")
+    scored = toxicity_model(spark, docs, tables).score(docs)
+    held_out = is_held_out(F.col("doc_id")).alias("held_out")
+    return scored.select("doc_id", held_out, "score", "predicted")
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, tables: Tables) -> ToxicityModel:
+    """A model of these documents, learnt from the labels that are not held out."""
+    labels = read_corpus_table(spark, tables, "labels")
+    return fit_toxicity_model(docs, labels.where(~is_held_out(F.col("doc_id"))))
