@@ -55,8 +55,16 @@ class PieceCodec:
         model, rows = self._model, rows.drop(quoted(name))
 
         def restore(batch: pa.RecordBatch) -> Columns:
-            columns = dict(zip(batch.schema.names, batch.columns))
-            return {**columns, name: model.value.decode(batch["piece_ids"])}
+            texts = model.value.decode(batch["piece_ids"])
+            return {"piece_ids": batch["piece_ids"], "others": batch["others"], "text": texts}
 
-        schema = StructType([*rows.schema, StructField(name, StringType())])
-        return map_slices(rows, restore, schema, sized_by="piece_ids")
+        # The ids stand beside the struct of all other columns, so that they are sent only once.
+        others = rows.drop("piece_ids").columns
+        never_empty = F.struct(F.lit(0).alias(name), *map(quoted, others))
+        bundle = rows.select("piece_ids", never_empty.alias("others"))
+        schema = StructType([*bundle.schema, StructField("text", StringType())])
+        return map_slices(bundle, restore, schema, sized_by="piece_ids").select(
+            *(F.col("others")[other].alias(other) for other in others),
+            "piece_ids",
+            F.col("text").alias(name),
+        )
