@@ -1,6 +1,5 @@
 """Column expressions for words, shared by the operators that stay inside the JVM."""
 
-from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -20,14 +19,6 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `body` on a value that is computed once.
-
-    Spark would otherwise compute a value that a lambda uses again for each element of the list.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def record(**fields: Column) -> Column:
     """A struct of named fields. Unlike aliases, these names survive inside a lambda."""
     return F.named_struct(*(part for name in fields for part in (F.lit(name), fields[name])))

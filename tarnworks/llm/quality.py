@@ -10,7 +10,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnworks.llm.expressions import WORD_CHARACTER, let, record, words_of
+from tarnworks.functions.lists import with_value
+from tarnworks.llm.expressions import WORD_CHARACTER, record, words_of
 from tarnworks.llm.label_model import ABSTAIN, BAD, GOOD, fit_label_model
 from tarnworks.session import checkpoint
 
@@ -99,8 +100,8 @@ def text_signals(docs: DataFrame) -> DataFrame:
     # Inlining a struct computes it once, where selecting its fields would compute it for each.
     signals = docs.select(
         "doc_id",
-        F.inline(F.array(let(words_of(text), _word_signals))),
-        F.inline(F.array(let(lines, _line_signals))),
+        F.inline(F.array(with_value(words_of(text), _word_signals))),
+        F.inline(F.array(with_value(lines, _line_signals))),
         F.length(F.regexp_replace(text, r"\P{L}+", "")).alias("n_letters"),
         matches(r"\p{Lu}").alias("n_capitals"),
         matches("!").alias("n_exclamations"),
@@ -122,7 +123,7 @@ def _word_signals(words: Column) -> Column:
             n_repeat_words=_repeat_words(words, hashes),
         )
 
-    return let(F.transform(words, lambda word: F.xxhash64(word)), given)
+    return with_value(F.transform(words, lambda word: F.xxhash64(word)), given)
 
 
 def _line_signals(lines: Column) -> Column:
@@ -154,8 +155,9 @@ def _repeat_words(words: Column, hashes: Column) -> Column:
         )
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
+    ordered_windows = F.sort_array(F.transform(starts, window))
     return (
         F.when(n_windows < 2, 0)
         .when(F.size(F.array_distinct(window_hashes)) == n_windows, 0)
-        .otherwise(let(let(F.sort_array(F.transform(starts, window)), repeated_starts), covered))
+        .otherwise(with_value(with_value(ordered_windows, repeated_starts), covered))
     )
