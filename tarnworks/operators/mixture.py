@@ -2,11 +2,12 @@
 
 K-means on so few words splits texts by whichever single word is frequent. A mixture finds the
 words that occur together. In each pass every task sums the expected term counts of its own
-texts, and only those sums, one row per term, are shuffled and collected.
+texts, and only those sums are shuffled and collected. Every term counts, at any size: terms are
+hashed into a fixed number of buckets, which bounds the model that each task holds.
 """
 
 import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,16 +23,24 @@ from tarnworks.session import checkpoint
 # This module's functions travel with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+TERM_BUCKETS = 2**19
+
 # Clusters start this close to the corpus as a whole, and are always blended with this much of it.
-START_SPREAD = 0.1
+START_SPREAD = 0.03
 BACKGROUND_SHARE = 0.3
 
+# Added to every count, so that a text's rare terms do not tie it to the cluster it began in.
+SMOOTHING = 0.2
+
+# A term loses weight as it nears this share of the texts, since such filler misleads a clustering.
+FILLER_SHARE = 0.1
+
 
 @dataclass(frozen=True)
 class Mixture:
-    """Log probabilities: of each term (row) in each cluster (column), and of the clusters."""
+    """Log weights of each occupied bucket (row) in each cluster (column), and of the clusters."""
 
-    vocabulary: list[str]
+    buckets: np.ndarray
     log_weights: np.ndarray
     log_priors: np.ndarray
 
@@ -40,46 +49,51 @@ class Mixture:
 
         @F.arrow_udf("int")
         def most_probable(texts: pa.Array) -> pa.Array:
-            scores = _scores(_encode(texts, self.vocabulary), self.log_weights, self.log_priors)
+            scores = _scores(_encode(texts, self.buckets), self.log_weights, self.log_priors)
             return pa.array(scores.argmax(axis=1), pa.int32())
 
-        return most_probable(terms)
+        return most_probable(_buckets_of(terms))
 
 
-def fit_mixture(
-    texts: DataFrame,
-    terms: str,
-    frequencies: Mapping[str, int],
-    clusters: int,
-    passes: int,
-    seed: int,
-) -> Mixture:
-    """Fit to the array column `terms` of all texts, over the terms that `frequencies` counts."""
-    vocabulary = list(frequencies)
+def fit_mixture(texts: DataFrame, terms: str, clusters: int, passes: int, seed: int) -> Mixture:
+    """Fit to the array column `terms` of all texts."""
+    counted = texts.select(F.explode(_buckets_of(terms)).alias("bucket")).groupBy("bucket").count()
+    buckets, frequencies = (column.to_numpy() for column in counted.toArrow().sort_by("bucket"))
 
     @F.arrow_udf("array<int>")
     def numbered(batch: pa.Array) -> pa.Array:
-        return _encode(batch, vocabulary)
+        return _encode(batch, buckets)
+
+    encoded = checkpoint(texts.select(numbered(_buckets_of(terms))))
+    background = frequencies.reshape(-1, 1) / clusters
+    say = 1 / (1 + (frequencies.reshape(-1, 1) / (FILLER_SHARE * encoded.count() + 1)) ** 4)
 
-    encoded = checkpoint(texts.select(numbered(terms)))
-    background = np.array(list(frequencies.values()), float).reshape(-1, 1) / clusters
-    noise = np.random.default_rng(seed).normal(0, START_SPREAD, (len(vocabulary), clusters))
-    weights, priors = _estimate(background * np.exp(noise), np.zeros(clusters), background)
+    def estimate(term_counts: np.ndarray, text_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        blended, sizes = term_counts + BACKGROUND_SHARE * background, text_counts + 1
+        totals = blended.sum(axis=0) + 1
+        blended = blended + SMOOTHING * totals / totals.mean()
+        return say * np.log(blended / ((say * blended).sum(axis=0) + 1)), np.log(sizes / sizes.sum())
 
+    noise = np.random.default_rng(seed).normal(0, START_SPREAD, (len(buckets), clusters))
+    weights, priors = estimate(background * np.exp(noise), np.zeros(clusters))
     columns = [f"cluster{number}" for number in range(clusters)]
-    schema = ", ".join(["term bigint", *(f"{column} double" for column in columns)])
+    schema = ", ".join(["place bigint", *(f"{column} double" for column in columns)])
     for _ in range(passes):
         per_task = encoded.mapInArrow(partial(_expected_counts, weights, priors, columns), schema)
-        sums = np.zeros((len(vocabulary) + 1, clusters))
-        for term, *counts in per_task.groupBy("term").sum(*columns).collect():
-            sums[term] = counts
-        weights, priors = _estimate(sums[:-1], sums[-1], background)
-    return Mixture(vocabulary, weights, priors)
+        places, *counts = per_task.groupBy("place").sum(*columns).toArrow().columns
+        sums = np.zeros((len(buckets) + 1, clusters))
+        sums[places.to_numpy()] = np.column_stack([column.to_numpy() for column in counts])
+        weights, priors = estimate(sums[:-1], sums[-1])
+    return Mixture(buckets, weights, priors)
 
 
-def _encode(texts: pa.Array, vocabulary: list[str]) -> pa.Array:
-    """Lists of terms as lists of their places in the vocabulary, without the unknown ones."""
-    places = pc.index_in(pc.list_flatten(texts), pa.array(vocabulary, pa.string()))
+def _buckets_of(terms: str) -> Column:
+    return F.transform(terms, lambda term: F.pmod(F.hash(term), F.lit(TERM_BUCKETS)))
+
+
+def _encode(texts: pa.Array, buckets: np.ndarray) -> pa.Array:
+    """Lists of buckets as lists of their places among the known ones, without the others."""
+    places = pc.index_in(pc.list_flatten(texts), pa.array(buckets, pa.int32()))
     owners = pc.list_parent_indices(texts).filter(places.is_valid()).to_numpy()
     offsets = np.concatenate([[0], np.bincount(owners, minlength=len(texts)).cumsum()])
     return pa.ListArray.from_arrays(offsets, places.drop_null())
@@ -93,7 +107,7 @@ def _scores(texts: pa.Array, weights: np.ndarray, priors: np.ndarray) -> np.ndar
 def _expected_counts(
     weights: np.ndarray, priors: np.ndarray, columns: list[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """A partition's expected count of each term per cluster, and in a last row that of texts."""
+    """A partition's expected count of each bucket per cluster, and in a last row that of texts."""
     sums = np.zeros((len(weights) + 1, len(priors)))
     for batch in batches:
         texts = batch.column(0)
@@ -102,16 +116,10 @@ def _expected_counts(
         shares /= shares.sum(axis=1, keepdims=True)
         owners, places = pc.list_parent_indices(texts).to_numpy(), pc.list_flatten(texts).to_numpy()
         sums += np.vstack([_sum_rows(shares, owners, places, len(weights)), shares.sum(axis=0)])
-    yield pa.record_batch([np.arange(len(sums)), *sums.T], names=["term", *columns])
+    seen = np.flatnonzero(sums.any(axis=1))
+    yield pa.record_batch([seen, *sums[seen].T], names=["place", *columns])
 
 
 def _sum_rows(matrix: np.ndarray, rows: np.ndarray, groups: np.ndarray, size: int) -> np.ndarray:
     """For each group below `size`, the sum of the matrix rows that are listed beside it."""
     return np.stack([np.bincount(groups, column[rows], size) for column in matrix.T], axis=1)
-
-
-def _estimate(
-    term_counts: np.ndarray, text_counts: np.ndarray, background: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    blended, sizes = term_counts + BACKGROUND_SHARE * background, text_counts + 1
-    return np.log(blended / blended.sum(axis=0)), np.log(sizes / sizes.sum())

@@ -11,14 +11,14 @@ from tarnworks.operators.ranking import rank_within
 from tarnworks.session import checkpoint
 from tarnworks.sources.namespace import Namespace
 from tarnworks.sources.tables import Tables, read_table
-from tarnworks.themes.features import choose_vocabulary, one_overview_per_film, with_terms
+from tarnworks.themes.features import one_overview_per_film, with_terms
 
-# One row per theme: its number, terms, log_prior, and log_weights along the vocabulary.
+# One row per theme: its number, terms, log_prior, and log_weights along the buckets of terms.
 MODEL_TABLE = "theme_model"
 
 THEMES = 12
 TERMS_PER_THEME = 5
-TRAINING_PASSES = 8
+TRAINING_PASSES = 10
 SEED = 42
 
 
@@ -29,7 +29,7 @@ def film_theme_clusters(
     target = target or Namespace.scratch(spark, "film_themes")
     films = with_terms(one_overview_per_film(read_table(spark, tables, "films")))
     films = checkpoint(films.drop("overview")).where(F.size("terms") > 0)
-    mixture = fit_mixture(films, "terms", choose_vocabulary(films), THEMES, TRAINING_PASSES, SEED)
+    mixture = fit_mixture(films, "terms", THEMES, TRAINING_PASSES, SEED)
     themed = checkpoint(films.withColumn("theme", mixture.cluster_of("terms")))
     model = _as_rows(spark, mixture).join(_theme_terms(themed), "theme", "left")
     target.replace(MODEL_TABLE, model)
@@ -40,7 +40,7 @@ def assign_themes(films: DataFrame, namespace: Namespace) -> DataFrame:
     """Give new films, as rows of id and overview, a theme from the stored model."""
     themes = namespace.table(MODEL_TABLE).orderBy("theme").take(THEMES)
     mixture = Mixture(
-        themes[0].vocabulary,
+        np.array(themes[0].buckets),
         np.array([theme.log_weights for theme in themes]).T,
         np.array([theme.log_prior for theme in themes]),
     )
@@ -52,8 +52,8 @@ def _as_rows(spark: SparkSession, mixture: Mixture) -> DataFrame:
     columns = {
         "theme": pa.array(range(THEMES), pa.int32()),
         "log_prior": mixture.log_priors,
-        "vocabulary": pa.array([mixture.vocabulary] * THEMES, pa.list_(pa.string())),
-        "log_weights": pa.array(mixture.log_weights.T.tolist(), pa.list_(pa.float64())),
+        "buckets": pa.array([mixture.buckets] * THEMES, pa.list_(pa.int32())),
+        "log_weights": pa.array(list(mixture.log_weights.T), pa.list_(pa.float64())),
     }
     return spark.createDataFrame(pa.table(columns))
 

@@ -1,18 +1,9 @@
-"""What the learnt models see of a film: the distinct terms of one overview."""
+"""What the learnt models see of a film: all distinct terms of one overview."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnworks.functions.text import terms
-from tarnworks.operators.aggregates import grand_total
-from tarnworks.themes.documents import FILLER_ONE_IN
-
-# The vocabulary bounds the size of a model, which every task holds.
-VOCABULARY_SIZE = 2**15
-
-# A term in fewer films than this, or in less than one of so many, is too rare to learn from.
-MIN_FILMS = 5
-RARE_ONE_IN = 2000
 
 
 def one_overview_per_film(films: DataFrame) -> DataFrame:
@@ -24,24 +15,3 @@ def one_overview_per_film(films: DataFrame) -> DataFrame:
 def with_terms(films: DataFrame) -> DataFrame:
     """Add the distinct terms of the whole overview."""
     return films.withColumn("terms", F.array_distinct(terms(F.coalesce("overview", F.lit("")))))
-
-
-def choose_vocabulary(films: DataFrame, keep_filler: bool = False) -> dict[str, int]:
-    """The terms that are neither rare nor filler, with their numbers of films.
-
-    Filler misleads a clustering, while a model with labels learns what it is worth. A handful
-    of films has no telling terms, and then all of its terms are taken.
-    """
-    count, total = F.col("count"), grand_total(films, F.count("*"))
-    telling = (count >= MIN_FILMS) & (F.lit(keep_filler) | (count * FILLER_ONE_IN <= total))
-    candidates = (
-        films.select(F.explode("terms").alias("term"))
-        .groupBy("term")
-        .count()
-        .where(count * RARE_ONE_IN >= total)
-        .withColumn("telling", telling)
-        .orderBy(F.desc("telling"), F.desc("count"), "term")
-        .take(VOCABULARY_SIZE)
-    )
-    chosen = [row for row in candidates if row.telling] or candidates
-    return {row.term: row["count"] for row in chosen}

@@ -1,43 +1,51 @@
-"""Learn genres from overviews, to suggest one for films whose list is empty or unknown."""
+"""Learn genres from overviews, to suggest one for films whose list is empty or unknown.
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
-from pyspark.sql import DataFrame, SparkSession
+The model is naive Bayes over all terms, however rare. It is held in two tables, not in memory: one
+row per genre, and one per term with its evidence for each genre in which it occurs.
+"""
+
+from math import log
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tarnworks.functions.lists import parse_id_list
+from tarnworks.operators.aggregates import grand_total
 from tarnworks.operators.joins import lookup_join
 from tarnworks.session import checkpoint
-from tarnworks.sources.models import load_model, save_model
 from tarnworks.sources.namespace import Namespace
 from tarnworks.sources.tables import Tables, read_table
-from tarnworks.themes.features import choose_vocabulary, one_overview_per_film, with_terms
+from tarnworks.themes.features import one_overview_per_film, with_terms
 
-MODEL_NAME = "genre_model"
+GENRES_TABLE = "genre_model_genres"
+TERMS_TABLE = "genre_model_terms"
 REPORT_TABLE = "genre_model_report"
 
 HELD_OUT_ONE_IN = 5
 
+# Each term counts as seen so many times more, shared out among the genres by their size.
+SMOOTHING = 10.0
+
 
-def train_genre_model(films: DataFrame) -> PipelineModel:
-    """Fit naive Bayes to films with terms and genres. A film teaches each of its genres."""
-    # Spark ML needs one dimension at least, and empty text is never a term.
-    vocabulary = list(choose_vocabulary(films, keep_filler=True)) or [""]
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    examples = vectorizer.transform(films).select("features", F.explode("genres").alias("genre"))
-    numbering = StringIndexer(inputCol="genre", outputCol="label").fit(examples)
-    bayes = NaiveBayes(probabilityCol="", rawPredictionCol="").fit(numbering.transform(examples))
-    naming = IndexToString(
-        inputCol="prediction", outputCol="predicted_genre", labels=numbering.labels
+def train_genre_model(films: DataFrame, target: Namespace) -> None:
+    """Store a model of films with terms and genres. A film teaches each of its genres."""
+    examples = films.select("terms", F.explode("genres").alias("genre"))
+    sizes = F.count("*").alias("film_count"), F.sum(F.size("terms")).alias("term_count")
+    genres = checkpoint(examples.groupBy("genre").agg(*sizes))
+    counts = examples.select("genre", F.explode("terms").alias("term")).groupBy("term", "genre")
+    # With this smoothing a term is equally likely in all genres that lack it, so those need no row.
+    expected = SMOOTHING * F.col("term_count") / grand_total(genres, F.sum("term_count"))
+    weighed = lookup_join(counts.count(), genres, ["genre"]).select(
+        "term", F.struct("genre", F.log1p(F.col("count") / expected)).alias("entry")
     )
-    return PipelineModel([vectorizer, bayes, naming])
+    evidence = F.map_from_entries(F.collect_list("entry")).alias("evidence")
+    target.replace(TERMS_TABLE, weighed.groupBy("term").agg(evidence))
+    target.replace(GENRES_TABLE, genres)
 
 
 def suggest_genres(films: DataFrame, namespace: Namespace) -> DataFrame:
-    """Add predicted_genre from the stored model to new films with an overview."""
-    predicted = load_model(namespace, MODEL_NAME).transform(with_terms(films))
-    return predicted.select(*films.columns, "predicted_genre")
+    """Add predicted_genre from the stored model to new films with a unique id and an overview."""
+    return films.join(_predictions(with_terms(films), namespace), "id", "left")
 
 
 def predict_film_genre(
@@ -54,16 +62,36 @@ def predict_film_genre(
     if training.isEmpty():
         predicted = films.withColumn("predicted_genre", F.lit(None).cast("string"))
     else:
-        target = target or Namespace.scratch(spark, MODEL_NAME)
-        model = train_genre_model(training)
-        save_model(target, MODEL_NAME, model)
-        predicted = model.transform(films)
-        # Labels are numbered from the most frequent down.
-        commonest = model.stages[-1].getLabels()[0]
+        target = target or Namespace.scratch(spark, "genre_model")
+        train_genre_model(training, target)
+        predicted = checkpoint(films.drop("terms").join(_predictions(films, target), "id"))
+        commonest = _genres(target)[0].genre
         target.replace(REPORT_TABLE, _hit_rates(predicted.where("held_out"), commonest))
     return predicted.select("id", "labelled", "held_out", "predicted_genre")
 
 
+def _genres(namespace: Namespace) -> list[Row]:
+    """The model's genres, commonest first. They come from the short, fixed list of genres."""
+    return namespace.table(GENRES_TABLE).orderBy(F.desc("film_count"), "genre").collect()
+
+
+def _predictions(films: DataFrame, namespace: Namespace) -> DataFrame:
+    """The most probable genre for each id and its terms; of equals, the last in code point order."""
+    scores = (
+        F.struct(
+            (log(film_count) + F.zeroifnull(F.sum(F.col("evidence")[genre]))).alias("score"),
+            F.lit(genre).alias("genre"),
+        )
+        for genre, film_count, _ in _genres(namespace)
+    )
+    terms = films.select("id", F.explode_outer("terms").alias("term"))
+    return (
+        lookup_join(terms, namespace.table(TERMS_TABLE), ["term"], "left")
+        .groupBy("id")
+        .agg(F.array_max(F.array(*scores)).genre.alias("predicted_genre"))
+    )
+
+
 def _with_labels(films: DataFrame, genres: DataFrame) -> DataFrame:
     listed = films.select("id", F.explode(parse_id_list("genre_ids")).alias("genre_id")).dropna()
     names = genres.select(F.col("id").alias("genre_id"), "name").dropna()
