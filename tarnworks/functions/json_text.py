@@ -1,5 +1,6 @@
 """Values inside JSON text."""
 
+import uuid
 from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import or_
@@ -13,18 +14,22 @@ from tarnworks.functions.lists import with_value
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A key that no document holds.
+_END_KEY = uuid.uuid4().hex
+
 
 def json_texts(document: ColumnOrName, paths: Mapping[str, str]) -> Column:
     """A struct of the texts at dotted paths, such as {'flow': 'data.flow'}, from one parse.
 
     A field is null if its path is absent, and all are null unless the whole document is valid.
     """
-    schema = ArrayType(_schema_of(path.split(".") for path in paths.values()))
-    # Spark stops reading after the first value. Inside an array, trailing junk is an error too.
-    wrapped = F.from_json(F.concat(F.lit("["), document, F.lit(",null]")), schema, STRICT_JSON)
+    schema = ArrayType(_schema_of(path.split(".") for path in (*paths.values(), _END_KEY)))
+    # Spark stops reading after the first value, so only reaching an end mark proves validity.
+    ending = F.lit(f',{{"{_END_KEY}":""}}]')
+    wrapped = F.from_json(F.concat(F.lit("["), document, ending), schema, STRICT_JSON)
 
     def pick(parsed: Column) -> Column:
-        root = F.when(F.size(parsed) == 2, F.get(parsed, 0))
+        root = F.when(F.get(parsed, 1)[_END_KEY].isNotNull(), F.get(parsed, 0))
         return F.struct(*(_descend(root, path).alias(name) for name, path in paths.items()))
 
     return with_value(wrapped, pick)

@@ -1,7 +1,5 @@
 """Words and sentences of free text."""
 
-from collections.abc import Collection
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,12 +27,12 @@ def sentences(text: ColumnOrName) -> Column:
     return F.array_remove(F.transform(pieces, lambda piece: F.trim(piece)), "")
 
 
-def keywords(text: ColumnOrName, count: int, filler: Collection[str] = ()) -> Column:
-    """The text's `count` most frequent terms; filler terms only make up the number.
+def keywords(text: ColumnOrName, count: int, filler: Column | None = None) -> Column:
+    """The text's `count` most frequent terms; those in the array `filler` only make up the number.
 
     Ties go to the longer term, which tends to be the more telling one.
     """
-    filler_terms = F.split(F.lit(" ".join(filler)), " ")
+    filler_terms = F.array() if filler is None else filler
 
     def filler_last(ranked: Column) -> Column:
         return F.array_union(F.array_except(ranked, filler_terms), ranked)

@@ -4,6 +4,8 @@ A model is a function from a list of prompts to as many answers. It is called on
 where it may talk to a service or run local weights.
 """
 
+import hashlib
+import inspect
 import math
 import re
 import sys
@@ -15,12 +17,12 @@ from functools import partial
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarnworks.operators.joins import find_hot_keys, salted_join
-from tarnworks.session import checkpoint
+from tarnworks.session import checkpoint, scratch_folder
 from tarnworks.sources.namespace import Namespace
 from tarnworks.sources.tables import Tables
 from tarnworks.themes.documents import read_documents
@@ -36,6 +38,14 @@ ANSWERS_TABLE = "film_theme_answers"
 ANSWER_SCHEMA = "prompt_key string, answer string, error string"
 STAND_IN_KEYWORDS = 5
 
+# A model that fails a batch, and then even this prompt, is taken to be down.
+PROBE_PROMPT = f"{FILM_INSTRUCTION}Two friends climb a mountain."
+OUTAGE = "the model is unavailable"
+
+
+class ModelUnavailableError(Exception):
+    """The model answers nothing. What it answered before is stored, and a later run goes on."""
+
 
 @dataclass(frozen=True)
 class CallPolicy:
@@ -46,7 +56,6 @@ class CallPolicy:
         attempts: Tries per call, with a pause between them that doubles each time.
         first_pause: Seconds before the second try.
         wave_size: Prompts whose answers are stored together. A stop loses one wave at most.
-        max_waves: Beyond this many waves they grow instead, as each one scans the open prompts.
         parallel_calls: Tasks that call the model; by default one per core of the cluster.
     """
 
@@ -54,7 +63,6 @@ class CallPolicy:
     attempts: int = 3
     first_pause: float = 1.0
     wave_size: int = 1_000_000
-    max_waves: int = 100
     parallel_calls: int | None = None
 
 
@@ -68,32 +76,46 @@ def stand_in_model(prompts: list[str]) -> list[str]:
     return answers
 
 
+def identify_model(model: LanguageModel) -> str:
+    """A module's function by its name, and any other model by a digest of its code and state."""
+    if inspect.isfunction(model) and "<" not in model.__qualname__:
+        return f"{model.__module__}.{model.__qualname__}"
+    return hashlib.sha256(cloudpickle.dumps(model)).hexdigest()
+
+
 def answer_prompts(
-    rows: DataFrame, model: LanguageModel, target: Namespace, table: str, policy: CallPolicy
+    rows: DataFrame,
+    model: LanguageModel,
+    target: Namespace,
+    table: str,
+    policy: CallPolicy,
+    model_id: str | None = None,
 ) -> DataFrame:
-    """Replace the column prompt by the model's answer, null where every call failed.
+    """Replace the column prompt by the model's answer, or by its error where every call failed.
 
-    Answers and errors are kept in `table` under a digest of the prompt. Equal prompts are asked
-    once, and a later run asks only those that have no answer yet.
+    Outcomes are kept in `table` under a digest of the model's id and the prompt. Equal prompts are
+    asked once, and a later run with that model asks only those that have no answer yet. Raises
+    `ModelUnavailableError` after the first wave in which the model is down.
     """
     target.ensure_table(table, StructType.fromDDL(ANSWER_SCHEMA))
-    keyed = rows.withColumn("prompt_key", F.sha2("prompt", 256))
-
-    def answers() -> DataFrame:
-        return target.table(table).where(F.isnotnull("answer")).select("prompt_key", "answer")
-
+    model_line = F.lit(f"{model_id or identify_model(model)}\n")
+    keyed = rows.withColumn("prompt_key", F.sha2(F.concat(model_line, "prompt"), 256))
     prompts = keyed.select("prompt_key", "prompt").dropna().distinct()
-    unanswered = checkpoint(prompts.join(answers(), "prompt_key", "left_anti"))
-    waves = min(math.ceil(unanswered.count() / policy.wave_size), policy.max_waves)
+    answered = target.table(table).where(F.isnotnull("answer"))
     tasks = policy.parallel_calls or target.spark.sparkContext.defaultParallelism
-    for wave in range(waves):
-        due = unanswered.where(F.pmod(F.xxhash64("prompt_key"), F.lit(waves)) == wave)
-        ask = partial(_answer_partition, model, policy)
-        target.append(table, due.repartition(tasks, "prompt_key").mapInPandas(ask, ANSWER_SCHEMA))
-
+    ask = partial(_answer_partition, model, policy)
+    for wave in _waves(prompts.join(answered, "prompt_key", "left_anti"), policy.wave_size):
+        outcomes = wave.repartition(tasks, "prompt_key").mapInPandas(ask, ANSWER_SCHEMA)
+        seen, outage = Observation(), F.when(F.col("error").startswith(OUTAGE), F.col("error"))
+        target.append(table, outcomes.observe(seen, F.max(outage).alias("outage")))
+        if seen.get["outage"]:
+            raise ModelUnavailableError(seen.get["outage"])
+
+    error = F.when(F.count("answer") == 0, F.max("error")).alias("error")
+    outcomes = target.table(table).groupBy("prompt_key").agg(F.max("answer").alias("answer"), error)
     keyed = keyed.drop("prompt")
     hot = find_hot_keys(keyed, ["prompt_key"])
-    return salted_join(keyed, answers(), ["prompt_key"], hot, "left").drop("prompt_key")
+    return salted_join(keyed, outcomes, ["prompt_key"], hot, "left").drop("prompt_key")
 
 
 def film_theme_summaries(
@@ -102,44 +124,64 @@ def film_theme_summaries(
     target: Namespace | None = None,
     model: LanguageModel = stand_in_model,
     policy: CallPolicy = CallPolicy(),
+    model_id: str | None = None,
 ) -> DataFrame:
     """Store the main themes of each dated film, in a model's words. Repeated rows are one film.
 
-    Run it again on the same target to finish after a stop or to retry failed prompts.
+    A prompt that the model refuses shows its `error`. If the model is down, the job fails and the
+    earlier table stays. Run it again on the same target to finish, or to retry failed prompts.
     """
     target = target or Namespace.scratch(spark, "film_theme_summaries")
     prompts = read_documents(spark, tables).select(
         "id", "title", "decade", F.concat(F.lit(FILM_INSTRUCTION), "overview").alias("prompt")
     )
-    answered = answer_prompts(prompts, model, target, ANSWERS_TABLE, policy)
+    answered = answer_prompts(prompts, model, target, ANSWERS_TABLE, policy, model_id)
     target.replace(THEMES_TABLE, answered.withColumnRenamed("answer", "film_themes").distinct())
     return target.table(THEMES_TABLE)
 
 
+def _waves(prompts: DataFrame, size: int) -> list[DataFrame]:
+    """The prompts in parts of about this size, each of which can be read without the others."""
+    prompts = checkpoint(prompts)
+    n_waves = math.ceil(prompts.count() / size)
+    if n_waves < 2:
+        return [prompts] * n_waves
+    spark, wave = prompts.sparkSession, F.pmod(F.xxhash64("prompt_key"), F.lit(n_waves))
+    folder, numbered = scratch_folder(spark, "waves"), prompts.withColumn("wave", wave)
+    numbered.hint("rebalance", "wave").write.partitionBy("wave").parquet(folder)
+    stored = spark.read.schema(numbered.schema).parquet(folder)
+    return [stored.where(F.col("wave") == number).drop("wave") for number in range(n_waves)]
+
+
 def _answer_partition(
     model: LanguageModel, policy: CallPolicy, frames: Iterator[pd.DataFrame]
 ) -> Iterator[pd.DataFrame]:
+    """A batch that keeps failing is asked prompt by prompt, unless the model is down."""
+    is_down = False
     for frame in frames:
-        prompts = frame["prompt"].tolist()
-        outcomes = []
-        for start in range(0, len(prompts), policy.batch_size):
-            batch = prompts[start : start + policy.batch_size]
-            outcomes += _ask(model, batch, policy.attempts, policy.first_pause)
-        answered = pd.DataFrame(outcomes, columns=["answer", "error"], index=frame.index)
-        yield frame[["prompt_key"]].join(answered)
+        for start in range(0, len(frame), policy.batch_size):
+            if is_down:
+                break
+            batch = frame.iloc[start : start + policy.batch_size]
+            prompts = batch["prompt"].tolist()
+            outcomes = _ask(model, prompts, policy.attempts, policy.first_pause)
+            if problem := outcomes[0][1]:
+                if is_down := bool(_ask(model, [PROBE_PROMPT])[0][1]):
+                    outcomes = [(None, f"{OUTAGE}: {problem}")] * len(prompts)
+                else:
+                    outcomes = [_ask(model, [prompt])[0] for prompt in prompts]
+            answered = pd.DataFrame(outcomes, columns=["answer", "error"], index=batch.index)
+            yield batch[["prompt_key"]].join(answered)
 
 
 def _ask(
-    model: LanguageModel, prompts: list[str], attempts: int, pause: float
+    model: LanguageModel, prompts: list[str], attempts: int = 1, pause: float = 0.0
 ) -> list[tuple[str | None, str | None]]:
-    """An answer or an error per prompt. A batch that keeps failing is asked prompt by prompt."""
+    """An answer for each prompt, or the same error for all."""
     try:
         return [(answer, None) for _, answer in zip(prompts, model(prompts), strict=True)]
     except Exception as error:
-        problem = f"{type(error).__name__}: {error}"
-    if attempts > 1:
-        time.sleep(pause)
-        return _ask(model, prompts, attempts - 1, pause * 2)
-    if len(prompts) == 1:
-        return [(None, problem)]
-    return [_ask(model, [prompt], 1, pause)[0] for prompt in prompts]
+        if attempts <= 1:
+            return [(None, f"{type(error).__name__}: {error}")] * len(prompts)
+    time.sleep(pause)
+    return _ask(model, prompts, attempts - 1, pause * 2)

@@ -4,7 +4,7 @@ A summariser is any function from an instruction and a text column to a text col
 Pandas UDF that asks a language model. The built-in one picks keywords and calls no service.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -32,7 +32,6 @@ DEFAULT_SEED = 42
 # The built-in summariser avoids terms that are in more than one of so many sampled overviews.
 KEYWORDS_PER_SUMMARY = 8
 SAMPLE_FILLER_ONE_IN = 30
-MAX_FILLER_TERMS = 500
 
 # The instruction that goes before the text at each step.
 FILM_INSTRUCTION = "State the main themes of the film with this overview: "
@@ -45,8 +44,8 @@ EVOLUTION_INSTRUCTION = (
 )
 
 
-def keyword_summariser(filler: Collection[str] = ()) -> Summariser:
-    """A summariser that answers with the text's most frequent terms, avoiding the filler."""
+def keyword_summariser(filler: Column | None = None) -> Summariser:
+    """A summariser that answers with the text's most frequent terms, avoiding an array of filler."""
 
     def summarise(_instruction: Column, text: Column) -> Column:
         listed = F.array_join(keywords(text, KEYWORDS_PER_SUMMARY, filler), ", ")
@@ -69,14 +68,16 @@ def summarise_decades(
 ) -> DataFrame:
     """Summarise each decade from the summaries of a random sample of its films.
 
-    The sample is drawn first, so the summariser's work does not grow with the catalogue.
+    The sample is drawn first, so the summariser's work does not grow with the catalogue. It
+    depends on the films and the seed alone, not on their order or partitioning.
     """
-    drawn = as_documents(films).drop("terms").withColumn("draw", F.rand(seed))
-    sample = checkpoint(top_n(drawn, ["decade"], ["draw"], FILMS_PER_DECADE, "place"))
-    summarise = summariser or keyword_summariser(_filler_terms(sample))
-    by_film = sample.withColumn("themes", summarise(F.lit(FILM_INSTRUCTION), F.col("overview")))
+    sample = checkpoint(_sample_documents(as_documents(films).drop("terms"), seed))
+    summarise = summariser or keyword_summariser(F.col("filler"))
+    filler = grand_total(_filler_terms(sample), F.collect_list("term"))
+    themes = summarise(F.lit(FILM_INSTRUCTION), F.col("overview"))
+    by_film = sample.withColumn("filler", filler).withColumn("themes", themes)
     summary = summarise(_decade_instruction(), F.col("digest"))
-    return decade_digests(by_film, "themes").select(
+    return decade_digests(by_film, "themes").withColumn("filler", filler).select(
         "decade",
         F.left(summary, F.lit(MAX_DIGEST_LENGTH)).alias("decade_themes_summary"),
         "num_films",
@@ -158,14 +159,23 @@ def _decade_instruction() -> Column:
     return F.format_string(DECADE_INSTRUCTION, decade_label("decade"))
 
 
-def _filler_terms(sample: DataFrame) -> list[str]:
-    common = (
+def _sample_documents(documents: DataFrame, seed: int) -> DataFrame:
+    """Digests are drawn in place of the documents, so that no overview outside the sample moves."""
+    keyed = documents.withColumn("digest", F.xxhash64(*documents.columns))
+    digests = keyed.select("decade", "digest")
+    drawn = checkpoint(sample_per_group(digests, ["decade"], FILMS_PER_DECADE, seed, "place"))
+    # Years have four digits, so 90,000 rows at most are drawn.
+    found = keyed.join(F.broadcast(drawn), ["decade", "digest"])
+    return found.dropDuplicates(["decade", "place"]).drop("digest")
+
+
+def _filler_terms(sample: DataFrame) -> DataFrame:
+    return (
         sample.select(F.explode(F.array_distinct(terms("overview"))).alias("term"))
         .groupBy("term")
         .count()
         .where(F.col("count") * SAMPLE_FILLER_ONE_IN > grand_total(sample, F.count("*")))
     )
-    return [row.term for row in common.orderBy(F.desc("count"), "term").take(MAX_FILLER_TERMS)]
 
 
 def _narrate(decades: DataFrame) -> DataFrame:

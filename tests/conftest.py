@@ -34,7 +34,8 @@ def data_dirs(spark, tmp_path_factory):
     odd, empty = tmp_path_factory.mktemp("odd_rows"), tmp_path_factory.mktemp("no_rows")
     write_odd_tables(odd)
     write_tables(empty, {})
-    root = os.environ["TEST_DATA_DIR"]
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
     samples = {scale: os.path.join(root, scale) for scale in ("sf0.001", "sf0.01", "sf0.1")}
     return {**samples, "odd_rows": str(odd), "no_rows": str(empty)}
 

@@ -82,7 +82,7 @@ def test_keywords_prefer_frequent_terms_and_fall_back_on_filler(check):
         "with crag": ["crag", "with"],
         "a b": [],
     }
-    check(lambda value: text.keywords(value, 2, {"with"}), cases)
+    check(lambda value: text.keywords(value, 2, F.lit(["with"])), cases)
 
 
 def test_csv_fields_follow_the_quoting_rules(check):
@@ -106,6 +106,7 @@ def test_json_values_come_only_from_valid_documents(check):
     valid = '{"data": {"flow": "a\\u002db"}, "flow": "x"}'
     # Made-up documents, broken on purpose.
     invalid = [valid[:-1], valid + "}", valid + "]", f"[{valid}]", valid.replace('"', "'"), ""]
+    invalid += [valid + ",null]", valid + ",{}]"]
     cases = {valid: "a-b", '{"data": {"flow": null}}': None} | dict.fromkeys([*invalid, None])
     check(lambda value: json_texts(value, {"flow": "data.flow"}).flow, cases)
 

@@ -75,6 +75,15 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed_table, how):
     assert_same_rows(salted.collect(), skewed_table.join(lookup, "key", how).collect())
 
 
+def test_every_key_beyond_a_partitions_share_is_hot(spark, settings):
+    settings("spark.sql.shuffle.partitions", "1000")
+    key = F.when(F.col("id") < 18_000, F.col("id") % 300).otherwise(F.col("id"))
+    rows = spark.range(30_000).withColumn("key", key)
+    assert len(joins.find_hot_keys(rows, ["key"], min_rows=10)) == 300
+    settings("spark.sql.shuffle.partitions", "8")
+    assert joins.find_hot_keys(rows, ["key"], min_rows=10) == []
+
+
 def test_a_large_lookup_is_not_broadcast_and_its_hot_key_is_spread(spark):
     key = F.when(F.col("id") % 3 > 0, 7).otherwise(F.col("id") % 1000).cast("int")
     facts = spark.range(600_000, numPartitions=16).withColumn("key", key)

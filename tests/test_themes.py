@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,11 +10,17 @@ from pyspark.sql import functions as F
 from tarnworks.films.duckdb_sql import FILM_GENRE_PAIRS
 from tarnworks.operators.constants import constant_table
 from tarnworks.sources.namespace import Namespace
-from tarnworks.sources.tables import SCHEMAS, read_table
+from tarnworks.sources.tables import SCHEMAS, read_table, table_schema
 from tarnworks.themes import clusters, genre_model, summaries
 from tarnworks.themes.duckdb_sql import DOCUMENTS
 from tarnworks.themes.features import one_overview_per_film
-from tarnworks.themes.model_calls import CallPolicy, answer_prompts, film_theme_summaries
+from tarnworks.themes.model_calls import (
+    THEMES_TABLE,
+    CallPolicy,
+    ModelUnavailableError,
+    answer_prompts,
+    film_theme_summaries,
+)
 from tests.compare import ask_duckdb, assert_same_rows
 from tests.files import Stopped
 
@@ -64,6 +71,23 @@ def test_a_decade_is_summarised_in_its_own_words(spark, data_dir):
         assert set(words(summary)) <= known and bool(summary) == bool(known)
 
 
+def test_summaries_do_not_depend_on_the_partitioning(spark, data_dirs):
+    films = read_table(spark, data_dirs["sf0.01"], "films")
+    one, other = (summaries.summarise_decades(rows) for rows in (films, films.repartition(7)))
+    assert_same_rows(one.collect(), other.collect())
+
+
+def test_any_number_of_filler_terms_is_avoided(spark):
+    names = ["".join(letters) for letters in product("abcdefghij", repeat=3)]
+    filler = " ".join(f"filler{name}" for name in names[:600])
+    films = [
+        (number, name, name, "en", f"{filler} own{name}", "1994-1-1", "[]", 1.0)
+        for number, name in enumerate(names[:40])
+    ]
+    summary = summaries.summarise_decades(constant_table(spark, films, SCHEMAS["films"])).first()[1]
+    assert [word[:3] for word in words(summary)] == ["own"] * summaries.KEYWORDS_PER_SUMMARY
+
+
 def test_a_summariser_is_given_texts_in_title_order_and_cut_to_length(spark):
     films = [
         (number, title, title, "en", overview, "1994-1-1", "[]", 1.0)
@@ -125,17 +149,52 @@ def test_failed_calls_are_retried_and_answers_are_never_bought_twice(spark, open
             super().append(table, rows)
             raise Stopped
 
+    def ask(model, target):
+        return answer_prompts(prompts, model, target, "answers", policy, model_id="one service")
+
     with pytest.raises(Stopped):
-        answer_prompts(prompts, flaky, open_namespace(kind=StopsAfterOneWave), "answers", policy)
+        ask(flaky, open_namespace(kind=StopsAfterOneWave))
     target = open_namespace()
     assert 0 < target.table("answers").count() < 9
 
-    resumed = answer_prompts(prompts, flaky, target, "answers", policy).collect()
-    assert_same_rows(resumed, [*((text, "first") for text in "abcdefgha"), ("!", None)])
-    [failure] = target.table("answers").where("answer IS NULL").collect()
-    assert failure.error == "TimeoutError: no answer"
-    retried = answer_prompts(prompts, mended, target, "answers", policy)
-    assert Counter(row.answer for row in retried.collect()) == {"first": 9, "second": 1}
+    answers = [(text, "first", None) for text in "abcdefgha"]
+    refusal = ("!", None, "TimeoutError: no answer")
+    assert_same_rows(ask(flaky, target).collect(), [*answers, refusal])
+    assert_same_rows(ask(mended, target).collect(), [*answers, ("!", "second", None)])
+
+
+def test_another_model_is_asked_anew_and_a_dead_one_publishes_nothing(spark, odd_dir, target):
+    calls = spark.sparkContext.accumulator(0)
+
+    def dead(_batch):
+        calls.add(1)
+        raise ConnectionError("refused")
+
+    film_theme_summaries(spark, odd_dir, target)
+    film_theme_summaries(spark, odd_dir, target, lambda batch: ["new"] * len(batch))
+    policy = CallPolicy(batch_size=2, first_pause=0, parallel_calls=1)
+    with pytest.raises(ModelUnavailableError, match="refused"):
+        film_theme_summaries(spark, odd_dir, target, dead, policy)
+    assert calls.value == policy.attempts + 1
+    assert {row.film_themes for row in target.table(THEMES_TABLE).collect()} == {"new"}
+
+
+def test_both_models_learn_from_a_large_catalogue_of_rare_words(spark, target):
+    # Made-up overviews: eight genres with 8,000 words each, so a word is in about twelve films.
+    words_of_film = """transform(sequence(1, 12), place -> translate(
+        format_string('w%d%04d', id % 8, pmod(xxhash64(id, place), 8000)), '0123456789', 'abcdefghij'
+    ))"""
+    films = spark.range(64_000).selectExpr(
+        "id", f"array_join({words_of_film}, ' ') AS overview", "string(id % 8) AS genre_ids"
+    )
+    genres = spark.range(8).selectExpr("id", "concat('genre ', id) AS name")
+    tables = {"films": films.to(table_schema("films")), "genres": genres}
+    genre_model.predict_film_genre(spark, tables, target)
+    assert target.table(genre_model.REPORT_TABLE).first().hit_rate > 0.99
+
+    rows = clusters.film_theme_clusters(spark, tables).select("theme", F.col("id") % 8).collect()
+    assert len({theme for theme, _ in rows}) >= 4
+    assert pairs_alike(rows) / pairs_alike(theme for theme, _ in rows) > 4 / 8
 
 
 def test_themes_are_described_by_terms_of_their_films(spark, data_dir):
