@@ -29,6 +29,8 @@ def record_lines(body: ColumnOrName) -> Column:
 
 def is_record(line: ColumnOrName, width: int | None = None) -> Column:
     """Whether the line is properly quoted and, if a width is given, has that many fields."""
+    if width == 0:
+        return F.lit(False)
     repeats = "*+" if width is None else f"{{{width - 1}}}+"
     return as_column(line).rlike(rf"\A{FIELD_PATTERN}(?:,{FIELD_PATTERN}){repeats}\z")
 

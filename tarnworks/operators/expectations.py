@@ -110,8 +110,9 @@ def measures(tests: Sequence[Expectation]) -> list[Column]:
 
 def verdicts(tests: Sequence[Expectation], measured: Mapping[str, Count]) -> list[dict]:
     """The verdict of every test, from the values of its `measures`."""
+    row_count = measured["row_count"]
     return [
-        test.verdict(measured["row_count"], measured.get(f"failed{index}"))
+        test.verdict(row_count, measured[f"failed{index}"] if test.judges_rows else None)
         for index, test in enumerate(tests)
     ]
 

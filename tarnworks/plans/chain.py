@@ -51,7 +51,12 @@ def run_chain(
         success = journal.read(journal.keys(f"{run_id}/*-{SUCCESS}"))
         requested = {row.target_flow for row in requested_runs(success, rules).collect()}
         for name in sorted(requested.intersection(others)):
-            run_chain(others, name, log, f"{run_id}.{name}", rules, triggered_by=run_id)
+            run_chain(others, name, log, requested_run_id(run_id, name), rules, triggered_by=run_id)
+
+
+def requested_run_id(run_id: str, flow: str) -> str:
+    """The id of the run of a flow that another run's success requests."""
+    return f"{run_id}.{flow}"
 
 
 def logged_events(log: Namespace) -> DataFrame:

@@ -7,7 +7,7 @@ metrics, so they cost no second pass over the data.
 import logging
 import re
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -16,8 +16,10 @@ from functools import partial
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 
+from tarnworks.functions.paths import pattern_keys
 from tarnworks.operators.expectations import Expectation, measures, verdicts
-from tarnworks.sources.files import Source, read_source
+from tarnworks.sources.dated_folders import FOLDER_KEYS
+from tarnworks.sources.files import Source, read_rejected_lines, read_source
 from tarnworks.sources.namespace import Edition, Namespace, gather_slices
 from tarnworks.sources.tables import SCHEMAS, table_path
 
@@ -40,13 +42,27 @@ class DataTestFailure(Exception):
 
 @dataclass(frozen=True)
 class Component:
-    """One table of a flow: `build` makes its rows from the tables named in `inputs`."""
+    """One table of a flow: `build` makes its rows from the tables named in `inputs`.
+
+    Rows are brought together by slice before they are written, unless they `come_sliced`.
+    """
 
     name: str
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...] = ()
     tests: tuple[Expectation, ...] = ()
     slice_by: tuple[str, ...] = ()
+    come_sliced: bool = False
+
+
+@dataclass(frozen=True)
+class Increment:
+    """A table of a flow that grows in place. `extend` returns the `measures` of the whole table."""
+
+    name: str
+    extend: Callable[[], Mapping[str, int]]
+    tests: tuple[Expectation, ...] = ()
+    inputs = ()
 
 
 class FlowRun:
@@ -69,7 +85,9 @@ class FlowRun:
         record = {"run_id": self.run_id, "attempt": self.attempt, "started_at": _now()}
         attempts.add(f"{self.run_id}/{self.attempt}", [record])
 
-    def build_all(self, components: Sequence[Component], upstream: Namespace | None = None) -> None:
+    def build_all(
+        self, components: Sequence[Component | Increment], upstream: Namespace | None = None
+    ) -> None:
         """Build the unfinished components, each as soon as those it reads are done.
 
         Inputs that are no component are read from `upstream`, by default the target. If a
@@ -80,7 +98,9 @@ class FlowRun:
         finished = {key.split("/")[1].split(".")[0] for key in self._finished_keys()}
         jobs: dict[str, Future] = {}
 
-        def build_when_ready(component: Component, needed: list[Future]) -> None:
+        def build_when_ready(component: Component | Increment, needed: list[Future]) -> None:
+            if isinstance(component, Increment):
+                return self._conclude(component, component.extend())
             for job in needed:
                 job.result()
             homes = {name: self.target if name in own else upstream for name in component.inputs}
@@ -99,17 +119,25 @@ class FlowRun:
         """Write a component from the given inputs, test it, publish it and note it as done."""
         audit = Observation()
         # Observed in the stage that writes, where Spark counts a retried task only once.
-        rows = gather_slices(component.build(*inputs), component.slice_by)
+        gather_by = () if component.come_sliced else component.slice_by
+        rows = gather_slices(component.build(*inputs), gather_by)
         rows = rows.observe(audit, *measures(component.tests))
         edition = self.target.stage(component.name, rows, component.slice_by)
-
+        self._conclude(component, audit.get, edition)
+
+    def _conclude(
+        self,
+        component: Component | Increment,
+        measured: Mapping[str, int],
+        edition: Edition | None = None,
+    ) -> None:
         key = f"{self.run_id}/{component.name}.{self.attempt}"
         step = {"run_id": self.run_id, "component": component.name, "attempt": self.attempt}
-        measured = audit.get
         if results := verdicts(component.tests, measured):
             self._test_results.add(key, [step | result for result in results])
             self._report_failures(component.name, results)
-        self.target.publish(edition)
+        if edition:
+            self.target.publish(edition)
         row_count = measured["row_count"]
         self._finished.add(key, [step | {"row_count": row_count, "finished_at": _now()}])
         log.info("%s: %d rows", self.target.qualified(component.name), row_count)
@@ -142,7 +170,7 @@ def new_run_id() -> str:
 
 
 def run_flow(
-    components: Sequence[Component],
+    components: Sequence[Component | Increment],
     target: Namespace,
     upstream: Namespace | None = None,
     run_id: str | None = None,
@@ -158,13 +186,19 @@ def load_sources(
     sources: Iterable[Source], target: Namespace, run_id: str | None = None, strict: bool = False
 ) -> FlowRun:
     """Run the flow that loads each source into its own tested table."""
-    components = [
-        Component(source.table, partial(read_source, target.spark, source), tests=source.tests)
-        for source in sources
-    ]
+    components = [one for source in sources for one in load_components(target.spark, source)]
     return run_flow(components, target, run_id=run_id, strict=strict)
 
 
+def load_components(spark: SparkSession, source: Source) -> list[Component]:
+    """The source's table, sliced like its dated folders, and that of its malformed lines if any."""
+    slices = tuple(key for key in FOLDER_KEYS if key in pattern_keys(source.pattern))
+    read, is_untidy = partial(read_source, spark, source), source.is_read_by_line
+    table = Component(source.table, read, (), source.tests, slices, come_sliced=not is_untidy)
+    rejects = Component(f"{source.table}_rejects", partial(read_rejected_lines, spark, source))
+    return [table, rejects] if is_untidy else [table]
+
+
 def build_alone(
     component: Component, *inputs: DataFrame, target: Namespace | None = None
 ) -> DataFrame:
@@ -174,6 +208,13 @@ def build_alone(
     return target.table(component.name)
 
 
+def finished_rows(namespace: Namespace, run_id: str) -> dict[str, int]:
+    """The rows that each table had when a run finished it."""
+    journal = namespace.journal("finished_components", FINISHED_SCHEMA)
+    records = map(journal.first_record, journal.keys(f"{run_id}/*"))
+    return {record["component"]: record["row_count"] for record in records}
+
+
 def all_test_results(namespace: Namespace) -> DataFrame:
     """The verdicts of every run and attempt in a namespace, also those that stopped a run."""
     journal = namespace.journal("test_results", TEST_RESULT_SCHEMA)
@@ -188,7 +229,7 @@ def as_load_namespace(spark: SparkSession, data_dir: str, tables: Iterable[str])
     return namespace
 
 
-def _names_in_dependency_order(components: Sequence[Component]) -> list[str]:
+def _names_in_dependency_order(components: Sequence[Component | Increment]) -> list[str]:
     names = [component.name for component in components]
     for position, component in enumerate(components):
         if component.name in names[:position]:

@@ -93,11 +93,17 @@ def parse_by_header(files: DataFrame, file_path: str) -> DataFrame:
 
     Without a usable header the table has a single column and no rows.
     """
+    schema = header_schema(files, file_path)
+    if not schema.fields:
+        return files.select(F.col("body").alias("column_1")).where(F.lit(False))
+    return parse_records(files, file_path, schema)
+
+
+def header_schema(files: DataFrame, file_path: str) -> StructType:
+    """One text column for each field of a file's header, and none if that is unusable."""
     fields = header_fields(files.where(F.col("file_path") == file_path))
     header = [name for _, name in sorted(fields.select("position", "raw_name").collect())]
-    schema = StructType([StructField(name, StringType()) for name in _column_names(header or [""])])
-    records = parse_records(files, file_path, schema)
-    return records if header else records.where(F.lit(False))
+    return StructType([StructField(name, StringType()) for name in _column_names(header)])
 
 
 def _column_names(header: list[str]) -> list[str]:

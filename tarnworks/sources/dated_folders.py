@@ -29,8 +29,9 @@ def dated_feed(
 
 
 def with_landed_day(rows: DataFrame) -> DataFrame:
-    """Replace the folder keys by the date that they name."""
-    return rows.withColumn("landed_day", F.make_date(*FOLDER_KEYS)).drop(*FOLDER_KEYS)
+    """Replace the folder keys by the date that they name, null if there is no such date."""
+    midnight = F.try_make_timestamp_ntz(*FOLDER_KEYS, F.lit(0), F.lit(0), F.lit(0))
+    return rows.withColumn("landed_day", midnight.cast("date")).drop(*FOLDER_KEYS)
 
 
 def read_days(spark: SparkSession, feed: Source, first: date, last: date) -> DataFrame:
@@ -43,7 +44,7 @@ def read_days(spark: SparkSession, feed: Source, first: date, last: date) -> Dat
         raise ValueError(f"the first day {first} lies after the last day {last}")
     days = (first + timedelta(offset) for offset in range((last - first).days + 1))
     patterns = [
-        f"year={year}/month={_any_of([month])}/day={_any_of([day.day for day in group])}/*.parquet"
+        f"year={year}/month={_any_of([month])}/day={_any_of([day.day for day in group])}"
         for (year, month), group in groupby(days, lambda day: (day.year, day.month))
     ]
     return with_landed_day(read_source(spark, feed, patterns))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,7 +13,7 @@ from tarnworks.functions.paths import matches_pattern, path_tail, pattern_keys
 from tarnworks.operators.expectations import Expectation
 from tarnworks.operators.schema import ColumnSpec, project, union_conformed
 from tarnworks.sources import storage
-from tarnworks.sources.csv_files import parse_by_header, parse_records
+from tarnworks.sources.csv_files import header_schema, parse_by_header, parse_records, rejected_lines
 
 FORMATS_BY_SUFFIX = {".csv": "csv", ".json": "json", ".jsonl": "json", ".parquet": "parquet"}
 
@@ -83,11 +83,6 @@ class Source:
     def is_read_by_line(self) -> bool:
         return self.untidy and self.file_format == "csv"
 
-    @property
-    def options(self) -> dict[str, str]:
-        base = {"basePath": self.root} if pattern_keys(self.pattern) else {}
-        return {**READ_OPTIONS[self.file_format], **base}
-
 
 def format_of(path: str) -> str:
     """The format that a path's suffix stands for."""
@@ -99,16 +94,19 @@ def format_of(path: str) -> str:
 
 
 def read_source(spark: SparkSession, source: Source, only: Sequence[str] = ()) -> DataFrame:
-    """The rows of the source's files, or of those that the narrower patterns in `only` match."""
-    _require_files(spark, source)
-    if source.is_read_by_line:
-        files = read_text_files(spark, source.root, source.pattern)
-        if source.schema is None:
-            return project(parse_by_header(files, source.pattern), source.columns)
-        return project(parse_records(files, source.pattern, source.schema), source.columns)
+    """The rows of the source's files, or of those in the folders that the globs in `only` match.
 
-    reader = spark.read.format(source.file_format).schema(source.schema).options(**source.options)
-    globs = [storage.pattern_below(source.root, pattern) for pattern in only or [source.pattern]]
+    Spark is handed the folders, not the files, so that the executors list what is in them.
+    """
+    require_files(spark, source)
+    if source.is_read_by_line:
+        return _parse_lines(read_text_files(spark, source.root, source.pattern), source)
+    reader, (folders, _, name) = _reader(spark, source), source.pattern.rpartition("/")
+    patterns = [source.pattern]
+    if pattern_keys(source.pattern):
+        reader = reader.options(recursiveFileLookup=True, pathGlobFilter=name)
+        patterns = only or [folders]
+    globs = [storage.pattern_below(source.root, pattern) for pattern in patterns]
     try:
         rows = reader.load(globs)
     except AnalysisException as error:
@@ -118,6 +116,23 @@ def read_source(spark: SparkSession, source: Source, only: Sequence[str] = ()) -
     return _select(rows, source)
 
 
+def read_listed(spark: SparkSession, source: Source, paths: Sequence[str]) -> DataFrame:
+    """The rows of just these files of the source, given by their paths below its root."""
+    files = [storage.pattern_below(f"{source.root}/{path}", "").rstrip("/") for path in paths]
+    if not source.is_read_by_line:
+        return _select(_reader(spark, source).load(files), source)
+    path = path_tail("_metadata.file_path", source.pattern.count("/") + 1)
+    texts = spark.read.text(files, wholetext=True).select(path, "value")
+    return _parse_lines(texts.toDF("file_path", "body"), source)
+
+
+def read_rejected_lines(spark: SparkSession, source: Source) -> DataFrame:
+    """The malformed lines that reading an untidy source skips, with their file and the reason."""
+    files = read_text_files(spark, source.root, source.pattern)
+    schema = source.schema or header_schema(files, source.pattern)
+    return rejected_lines(files, source.pattern, schema)
+
+
 def read_text_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
     """One row per matching file: its file_path below the root, and its whole text as body.
 
@@ -153,15 +168,18 @@ def stream_source(spark: SparkSession, source: Source, max_files: int | None = N
     """The source as a stream that delivers each file once, at most `max_files` per batch."""
     if source.is_read_by_line:
         raise ValueError(f"{source.table} is untidy CSV, which is only read in batches")
-    _require_files(spark, source)
+    require_files(spark, source)
     reader = spark.readStream.format(source.file_format).schema(source.schema)
-    reader = reader.options(**source.options, maxFileAge=ANY_FILE_AGE)
+    reader = reader.options(**READ_OPTIONS[source.file_format], maxFileAge=ANY_FILE_AGE)
+    if pattern_keys(source.pattern):
+        reader = reader.option("recursiveFileLookup", True)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return _select(reader.load(storage.pattern_below(source.root, source.pattern)), source)
 
 
-def _require_files(spark: SparkSession, source: Source) -> None:
+def require_files(spark: SparkSession, source: Source) -> None:
+    """Raise FileNotFoundError if the root is missing, or a required source has no file."""
     if not storage.exists(spark, source.root):
         raise FileNotFoundError(f"the root {source.root} of {source.table} does not exist")
     glob = storage.pattern_below(source.root, source.pattern)
@@ -169,12 +187,28 @@ def _require_files(spark: SparkSession, source: Source) -> None:
         raise FileNotFoundError(f"there is no {source.pattern} below {source.root}")
 
 
+def _reader(spark: SparkSession, source: Source) -> DataFrameReader:
+    reader = spark.read.format(source.file_format).schema(source.schema)
+    return reader.options(**READ_OPTIONS[source.file_format])
+
+
+def _parse_lines(files: DataFrame, source: Source) -> DataFrame:
+    if source.schema is None:
+        return project(parse_by_header(files, source.pattern), source.columns)
+    return project(parse_records(files, source.pattern, source.schema), source.columns)
+
+
 def _select(rows: DataFrame, source: Source) -> DataFrame:
     if keys := pattern_keys(source.pattern):
-        # A folder named like a file matches the glob too. What it holds lies too deep.
+        # Files in further folders below the pattern's are found too, and lie too deep.
         levels = source.pattern.split(f"{keys[0]}=", 1)[1].count("/") + 1
         tail = F.substring_index("_metadata.file_path", "/", -levels)
         rows = rows.where(tail.startswith(f"{keys[0]}="))
+        for key in set(keys).intersection(source.schema.names):
+            after = F.substring_index(F.concat(F.lit("/"), tail), f"/{key}=", -1)
+            value = F.substring_index(after, "/", 1)
+            value = F.when(value.contains("%"), path_tail(value, 1)).otherwise(value)
+            rows = rows.withColumn(key, value.try_cast(source.schema[key].dataType))
     own = [f"`{name}`" for name in source.schema.names]
     columns = [column for spec in source.columns for column in (own if spec == "*" else [spec])]
     return project(rows.withColumn(LOAD_TIME, F.current_timestamp()), columns)

@@ -24,7 +24,13 @@ class Journal:
     def add(self, key: str, records: Iterable[Mapping[str, object]]) -> None:
         """Store a new entry."""
         lines = "".join(json.dumps(record, default=str) + "\n" for record in records)
-        storage.create_text(self.spark, storage.join_path(self.folder, f"{key}.json"), lines)
+        storage.create_text(self.spark, self._path(key), lines)
+
+    def first_record(self, key: str) -> dict | None:
+        """The first record of an entry, if there is such an entry. It takes no Spark job."""
+        if not storage.exists(self.spark, self._path(key)):
+            return None
+        return json.loads(storage.read_text(self.spark, self._path(key)).partition("\n")[0])
 
     def keys(self, pattern: str) -> list[str]:
         """The stored keys that match a glob pattern."""
@@ -35,3 +41,12 @@ class Journal:
         """The records of the given entries."""
         paths = [storage.pattern_below(self.folder, f"{key}.json") for key in keys]
         return self.spark.read.schema(self.schema).json(paths, mode="FAILFAST")
+
+    def read_all(self) -> DataFrame:
+        """The records of all entries."""
+        storage.make_folder(self.spark, self.folder)
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.json(storage.pattern_below(self.folder, ""), mode="FAILFAST")
+
+    def _path(self, key: str) -> str:
+        return storage.join_path(self.folder, f"{key}.json")

@@ -28,22 +28,27 @@ class Edition:
     columns: str
     slice_by: tuple[str, ...] = ()
 
+    @property
+    def number(self) -> int:
+        return int(self.folder.rsplit("-", 1)[1])
+
 
 class Namespace:
     """The tables of one flow, readable in Spark SQL as `name.table`. It is created if missing.
 
     A table is replaced by writing a new folder and then pointing the catalog at it, so a reader
-    finds the old table or the new one and never half of one. A marker in that folder lets a
-    later session find the table without a lasting metastore. Earlier folders are left to the
-    retention policy. A table has one writer at a time.
+    finds the old table or the new one and never half of one. A sliced edition is entered under a
+    name of its own, and `name.table` is a view that one statement switches to it. A marker in the
+    folder lets any other session find the table without a lasting metastore. Earlier folders are
+    left to the retention policy. A table has one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, name: str, root: str) -> None:
         self.spark = spark
         self.name = _identifier(name)
         self.root = storage.full_address(spark, root)
-        self._attaching = threading.Lock()
-        self._published: dict[str, Edition] = {}
+        self._attaching = threading.RLock()
+        self._attached: dict[str, Edition] = {}
         self._ensured: set[str] = set()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_literal(self.root)}")
         location = spark.catalog.getDatabase(name).locationUri
@@ -69,59 +74,61 @@ class Namespace:
         return storage.join_path(self.root, f"{_identifier(table)}.progress")
 
     def has_table(self, table: str) -> bool:
-        """Whether the table is published, in this session or an earlier one."""
-        with self._attaching:
-            if self.spark.catalog.tableExists(self.qualified(table)):
-                return True
-            edition = self._current_edition(table)
-            if edition:
-                self.attach(edition)
-            return edition is not None
+        """Whether the table or view is published, by this session or any other."""
+        return self._resolve(table) is not None
 
     def table(self, table: str) -> DataFrame:
-        """The table as it stands now."""
-        if not self.has_table(table):
+        """The table or view as it stands now, whichever session wrote it last."""
+        if not (name := self._resolve(table)):
             raise LookupError(f"namespace {self.name} has no table {table}")
-        self.spark.catalog.refreshTable(self.qualified(table))
-        return self.spark.table(self.qualified(table))
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name)
+
+    def define_view(self, view: str, table: str, query: str) -> None:
+        """Offer a query over one table, which it calls {table}. The first definition stays."""
+        if not storage.exists(self.spark, self._view_file(view)):
+            storage.create_text(self.spark, self._view_file(view), json.dumps([table, query]))
+        self._resolve(view)
 
     def stage(self, table: str, rows: DataFrame, slice_by: Sequence[str] = ()) -> Edition:
         """Write a new edition of the table where no reader sees it yet."""
-        current = self._current_edition(table)
-        first_free = int(current.folder.rsplit("-", 1)[1]) + 1 if current else 1
-        folders = (self._edition_folder(table, number) for number in count(first_free))
+        current = self.current_edition(table)
+        numbers = count(current.number + 1 if current else 1)
+        folders = (self._edition_folder(table, number) for number in numbers)
         folder = next(folder for folder in folders if not storage.exists(self.spark, folder))
         rows.write.partitionBy(*slice_by).parquet(folder)
         return Edition(table, folder, rows.schema.toNullable().toDDL(), tuple(slice_by))
 
     def publish(self, edition: Edition) -> None:
         """Make a staged edition the table."""
-        name, earlier = self.qualified(edition.table), self._current_edition(edition.table)
         layout = {"columns": edition.columns, "slice_by": edition.slice_by}
         marker = storage.join_path(edition.folder, PUBLISHED_MARKER)
-        storage.create_text(self.spark, marker, json.dumps(layout))
-        self._published[edition.table] = edition
-        same_layout = earlier and replace(earlier, folder=edition.folder) == edition
-        if same_layout and not edition.slice_by and self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(edition.folder)}")
-        else:
+        with self._attaching:
             self.attach(edition)
+            storage.create_text(self.spark, marker, json.dumps(layout))
+        self._ensured.add(edition.table)
 
     def attach(self, edition: Edition) -> None:
         """Enter existing Parquet files in the catalog, without copying them."""
         name, catalog = self.qualified(edition.table), self.spark.catalog
-        if catalog.tableExists(name):
-            if catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} exists and was not stored by a flow; it is left alone")
-            self.spark.sql(f"DROP TABLE {name}")
-        slices = f"PARTITIONED BY ({', '.join(edition.slice_by)})" if edition.slice_by else ""
-        self.spark.sql(
-            f"CREATE TABLE {name} ({edition.columns}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') {slices} "
-            f"LOCATION {_literal(storage.full_address(self.spark, edition.folder))}"
-        )
+        earlier = self._attached.get(edition.table)
+        kind = catalog.getTable(name).tableType if catalog.tableExists(name) else None
+        if kind == "MANAGED":
+            raise ValueError(f"{name} exists and was not stored by a flow; it is left alone")
         if edition.slice_by:
-            catalog.recoverPartitions(name)
+            self._enter(edition)
+            catalog.recoverPartitions(self._catalog_name(edition))
+            if kind == "EXTERNAL":
+                self.spark.sql(f"DROP TABLE {name}")
+            verb = "ALTER" if kind == "VIEW" else "CREATE"
+            self.spark.sql(f"{verb} VIEW {name} AS SELECT * FROM {self._catalog_name(edition)}")
+        elif kind and earlier and replace(earlier, folder=edition.folder) == edition:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(edition.folder)}")
+        else:
+            if kind:
+                self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
+            self._enter(edition)
+        self._attached[edition.table] = edition
 
     def replace(self, table: str, rows: DataFrame, slice_by: Sequence[str] = ()) -> None:
         """Store the rows as the table, with one folder per value of the `slice_by` columns."""
@@ -133,36 +140,96 @@ class Namespace:
         A writer that was stopped may have left slices that the catalog does not know of. They
         are entered now, or their rows would be taken for missing and written again.
         """
-        if table in self._ensured:
-            return
-        if not self.has_table(table):
+        if table not in self._ensured and not self.has_table(table):
             folder = self._edition_folder(table, 0)
+            storage.make_folder(self.spark, folder)
             self.publish(Edition(table, folder, schema.toNullable().toDDL(), tuple(slice_by)))
-        elif (stored := self._current_edition(table)) and stored.slice_by:
-            self.spark.catalog.recoverPartitions(self.qualified(table))
         self._ensured.add(table)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to an existing table. Pass those of a sliced one through `gather_slices`."""
         self._insert(table, rows, overwrite=False)
 
-    def replace_slices(self, table: str, rows: DataFrame, slice_by: Sequence[str]) -> None:
-        """Replace the slices into which the rows fall, and leave the files of the others alone."""
+    def adopt_files(self, table: str, folder: str) -> None:
+        """Move the Parquet files of a folder, sliced like the table, into it. It may be repeated."""
+        edition = self.current_edition(table)
+        pattern = "".join(f"{column}=*/" for column in edition.slice_by) + "*.parquet"
+        paths = storage.find(self.spark, folder, pattern)
+        for path in paths:
+            storage.move(self.spark, f"{folder}/{path}", f"{edition.folder}/{path}")
+        if paths and edition.slice_by:
+            self.spark.catalog.recoverPartitions(self._resolve(table))
+
+    def replace_slices(
+        self, table: str, rows: DataFrame, slice_by: Sequence[str], gather: bool = True
+    ) -> None:
+        """Replace the slices into which the rows fall, and leave the files of the others alone.
+
+        Without `gather`, each partition of the rows becomes one file of each slice that it holds.
+        """
         self.ensure_table(table, rows.schema, slice_by)
-        stored = self._current_edition(table)
+        stored = self.current_edition(table)
         if not (slice_by and stored and stored.slice_by == tuple(slice_by)):
             raise ValueError(f"{table} was not stored in slices by {', '.join(slice_by)}")
-        self._insert(table, gather_slices(rows, slice_by), overwrite=True)
+        self._insert(table, gather_slices(rows, slice_by) if gather else rows, overwrite=True)
 
     def superseded_folders(self, table: str) -> list[str]:
         """The table's earlier editions, which a retention job may remove."""
         return self._published_folders(table)[:-1]
 
+    def current_edition(self, table: str) -> Edition | None:
+        """The latest published edition. Folders are listed only if the known one may be outdated."""
+        known = self._attached.get(table)
+        if known and known.folder.startswith(f"{self._folder(table)}/"):
+            successor = self._edition_folder(table, known.number + 1)
+            if storage.exists(self.spark, known.folder) and not storage.exists(self.spark, successor):
+                return known
+        folders = self._published_folders(table)
+        if not folders:
+            return None
+        marker = storage.join_path(folders[-1], PUBLISHED_MARKER)
+        layout = json.loads(storage.read_text(self.spark, marker))
+        return Edition(table, folders[-1], layout["columns"], tuple(layout["slice_by"]))
+
+    def _resolve(self, table: str) -> str | None:
+        """Bring the catalog up to date with the folder, and return the name to read by."""
+        name, catalog = self.qualified(table), self.spark.catalog
+        with self._attaching:
+            if edition := self.current_edition(table):
+                if edition != self._attached.get(table):
+                    self.attach(edition)
+                elif edition.slice_by and table not in self._ensured:
+                    catalog.recoverPartitions(self._catalog_name(edition))
+                return self._catalog_name(edition)
+            if storage.exists(self.spark, self._view_file(table)):
+                source, query = json.loads(storage.read_text(self.spark, self._view_file(table)))
+                catalog.refreshTable(self._resolve(source))
+                if not catalog.tableExists(name):
+                    body = query.format(table=self.qualified(source))
+                    self.spark.sql(f"CREATE VIEW {name} AS {body}")
+            return name if catalog.tableExists(name) else None
+
+    def _enter(self, edition: Edition) -> None:
+        slices = f"PARTITIONED BY ({', '.join(edition.slice_by)})" if edition.slice_by else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self._catalog_name(edition)} ({edition.columns}) "
+            f"USING parquet OPTIONS (partitionOverwriteMode 'dynamic') {slices} "
+            f"LOCATION {_literal(storage.full_address(self.spark, edition.folder))}"
+        )
+
+    def _catalog_name(self, edition: Edition) -> str:
+        name = self.qualified(edition.table)
+        return f"{name}__{edition.number}" if edition.slice_by else name
+
     def _insert(self, table: str, rows: DataFrame, overwrite: bool) -> None:
         in_table_order = rows.select(*map(quoted, self.table(table).columns))
+        name = self._resolve(table)
         # The rows of a micro-batch belong to the stream's own session, which caches tables too.
-        rows.sparkSession.catalog.refreshTable(self.qualified(table))
-        in_table_order.write.insertInto(self.qualified(table), overwrite)
+        rows.sparkSession.catalog.refreshTable(name)
+        in_table_order.write.insertInto(name, overwrite)
+
+    def _view_file(self, view: str) -> str:
+        return f"{self._folder(view)}.view"
 
     def _folder(self, table: str) -> str:
         return storage.join_path(self.root, _identifier(table))
@@ -170,17 +237,6 @@ class Namespace:
     def _edition_folder(self, table: str, number: int) -> str:
         return storage.join_path(self._folder(table), f"edition-{number:09}")
 
-    def _current_edition(self, table: str) -> Edition | None:
-        # A stream publishes in every batch, and should not list all earlier editions each time.
-        if table in self._published:
-            return self._published[table]
-        folders = self._published_folders(table)
-        if not folders:
-            return None
-        marker = storage.join_path(folders[-1], PUBLISHED_MARKER)
-        layout = json.loads(storage.read_text(self.spark, marker))
-        return Edition(table, folders[-1], layout["columns"], tuple(layout["slice_by"]))
-
     def _published_folders(self, table: str) -> list[str]:
         markers = storage.find(self.spark, self._folder(table), f"edition-*/{PUBLISHED_MARKER}")
         return [storage.join_path(self._folder(table), path.split("/")[0]) for path in markers]

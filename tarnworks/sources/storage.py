@@ -55,6 +55,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file another path on its file system. An existing file is never replaced."""
+    (system, location), (_, destination) = _locate(spark, path), _locate(spark, new_path)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(location, destination):
+        raise OSError(f"could not move {path} to {new_path}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     return read_bytes(spark, path).decode()

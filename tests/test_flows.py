@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from tarnworks.films.flow import run_film_transform
 from tarnworks.operators.expectations import count_equal, not_null
 from tarnworks.plans.chain import logged_events, run_chain
 from tarnworks.plans.flow import (
@@ -97,6 +98,36 @@ def test_a_stopped_sales_flow_keeps_its_finished_tables(spark, odd_dir, open_nam
     assert_matches_sql(second.table(flow.UNITED_TABLE), duckdb_sql.SALES_ALL_CHANNELS, odd_dir)
 
 
+def test_the_film_flow_resumes_and_stores_every_declared_verdict(spark, odd_dir, open_namespace):
+    loaded = as_load_namespace(spark, odd_dir, ("films", "genres", "languages"))
+    with pytest.raises(DataTestFailure, match=r"map_genres failed not_empty\(original_title\)"):
+        run_film_transform(loaded, open_namespace(), "night", strict=True)
+    assert not open_namespace().has_table("genres_by_decade")
+    with pytest.raises(Stopped):
+        stopping = open_namespace(kind=stops_before_publishing("genres_by_decade"))
+        run_film_transform(loaded, stopping, "night")
+
+    run = run_film_transform(loaded, open_namespace(), "night")
+    attempts = {row.component: row.attempt for row in run.components().collect()}
+    assert attempts.items() >= {("release_trends", 1), ("map_genres", 2), ("genres_by_decade", 3)}
+    has_rows = "count_greater_than:*"
+    declared = {
+        "map_genres": f"not_null:overview not_null:release_date not_empty:original_title {has_rows}",
+        "genres_by_decade": f"not_null:decade not_null:genre_name {has_rows}",
+        "top_genre_by_decade": (
+            f"not_null:decade not_null:genre_rank less_than_or_equal:genre_rank {has_rows}"
+        ),
+        "release_trends": has_rows,
+        "top_popular_films": f"not_null:title less_than_or_equal:film_rank {has_rows}",
+        "themes_by_decade": "not_null:decade not_null:decade_themes_summary",
+        "theme_evolution_summary": "not_null:overall_theme_evolution_summary",
+    }
+    assert_same_rows(
+        run.test_results().select("component", "test", "column_name").collect(),
+        [(name, *test.split(":")) for name, tests in declared.items() for test in tests.split()],
+    )
+
+
 def test_vendor_sales_are_readable_by_name(spark, odd_dir):
     flow.clean_sales_vendors(spark, odd_dir, view="resold")
     assert_matches_sql(spark.sql("SELECT * FROM resold"), duckdb_sql.CLEAN_SALES_VENDORS, odd_dir)

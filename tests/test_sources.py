@@ -116,6 +116,31 @@ def test_a_replaced_table_is_found_by_sql_and_by_a_later_session(spark, target,
     assert target.table("numbers").columns == ["renamed"]
 
 
+@pytest.mark.parametrize("slice_by", [[], ["day"]], ids=str)
+def test_a_reader_with_its_own_catalog_sees_each_new_edition(spark, open_namespace, slice_by):
+    writer, reader = open_namespace(), open_namespace()
+    for size in (3, 9):
+        writer.replace("numbers", spark.range(size).withColumn("day", F.col("id") % 2), slice_by)
+        assert reader.table("numbers").count() == size
+    writer.append("numbers", spark.range(1).withColumn("day", F.lit(7)))
+    assert reader.table("numbers").count() == 10
+
+
+def test_a_sliced_table_is_whole_at_every_step_of_its_publishing(spark, target, monkeypatch):
+    def days(size):
+        return spark.range(size).withColumn("day", F.col("id") % 2)
+
+    def look_after(statement, run=spark.sql):
+        run(statement)
+        seen.append(spark.table(target.qualified("days")).count())
+
+    seen = []
+    target.replace("days", days(10), ["day"])
+    monkeypatch.setattr(spark, "sql", look_after)
+    target.replace("days", days(4), ["day"])
+    assert seen == [10, 4]
+
+
 def test_a_namespace_touches_only_its_own_tables(spark, target):
     spark.range(2).write.saveAsTable(target.qualified("managed"))
     with pytest.raises(ValueError, match="left alone"):
