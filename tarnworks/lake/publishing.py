@@ -13,6 +13,9 @@ from tarnworks.sources.tables import Tables, read_table
 
 GOOD_TABLE = "social_posts_good"
 QUARANTINE_TABLE = "social_posts_quarantine"
+DELIVERIES_TABLE = "social_posts_deliveries"
+
+# Views of the deliveries that passed and of those that failed.
 PUBLISHED_TABLE = "social_posts_published"
 HELD_TABLE = "social_posts_held"
 
@@ -33,8 +36,8 @@ def quarantine_posts(posts: DataFrame, target: Namespace) -> None:
 def publish_deliveries(posts: DataFrame, target: Namespace) -> DataFrame:
     """Publish each feed's day only if all its rows pass, hold back the others, and report on both.
 
-    The verdicts are settled before anything is written. A delivery is one slice of its table,
-    so delivering it again replaces it.
+    The verdicts are settled before anything is written. A delivery is one slice of one table,
+    and carries its verdict. So delivering it again replaces it, and it is never on both sides.
     """
     posts = posts.withColumn("landed_day", F.col("landed_at").cast("date"))
     verdicts = checkpoint(
@@ -45,9 +48,10 @@ def publish_deliveries(posts: DataFrame, target: Namespace) -> DataFrame:
     judged = lookup_join(posts, verdicts.select(*DELIVERY, "published"), DELIVERY)
     # The feed itself stays in the files, as a folder name would turn empty text into null.
     judged = judged.withColumn("feed_folder", F.concat(F.url_encode("feed"), F.lit(".feed")))
-    for table, published in ((PUBLISHED_TABLE, True), (HELD_TABLE, False)):
-        deliveries = judged.where(F.col("published") == published).drop("published")
-        target.replace_slices(table, deliveries, DELIVERY_SLICE)
+    target.replace_slices(DELIVERIES_TABLE, judged, DELIVERY_SLICE)
+    for view, condition in ((PUBLISHED_TABLE, "published"), (HELD_TABLE, "NOT published")):
+        query = f"SELECT * EXCEPT (published) FROM {{table}} WHERE {condition}"
+        target.define_view(view, DELIVERIES_TABLE, query)
 
     visible = target.table(PUBLISHED_TABLE).groupBy(*DELIVERY).count()
     published_rows = F.zeroifnull("count").alias("published_rows")

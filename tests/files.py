@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tarnworks.lake.feeds import lake_sources
 from tarnworks.sources.namespace import Namespace
 from tarnworks.sources.tables import table_schema
 
@@ -25,6 +26,11 @@ def write_rows(path: Path, table: str, rows: list[dict]) -> None:
     pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(table_schema(table))), path)
 
 
+def make_empty_lake(root: Path) -> None:
+    for source in lake_sources(str(root)).values():
+        Path(source.root).mkdir(parents=True, exist_ok=True)
+
+
 def read_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 

@@ -1,5 +1,6 @@
 """Loading a lake from files, and keeping bad posts from readers."""
 
+import re
 from datetime import date, datetime
 
 import pytest
@@ -10,7 +11,7 @@ from tarnworks.lake.lookups import load_closure_file
 from tarnworks.operators.constants import constant_table
 from tarnworks.sources.tables import SCHEMAS, read_table
 from tests.compare import assert_same_rows
-from tests.files import Stopped, stops_before_publishing, write_rows, write_text
+from tests.files import Stopped, make_empty_lake, stops_before_publishing, write_rows, write_text
 
 DAY = "year=2026/month=01/day=05"
 
@@ -19,8 +20,7 @@ DAY = "year=2026/month=01/day=05"
 def lake(spark, tmp_path):
     """A lake with a few made-up rows in some feeds, and the other feeds empty."""
     root = tmp_path / "lake"
-    for source in lake_sources(str(root)).values():
-        (root / source.root).mkdir(parents=True, exist_ok=True)
+    make_empty_lake(root)
     feeds = {
         ("feedback", "climbers"): [{"id": 1}, {"id": 1}],
         ("social_posts", "careers"): [{"id": 1}, {}],
@@ -54,6 +54,7 @@ def test_a_stopped_lake_load_goes_on_with_the_unfinished_sources(lake, open_name
         ("lookup_files", "route_closures.csv"): 1,
     }
     assert second.table("read_feedback_climbers").collect() == loaded_first
+    assert [row.line for row in second.table("read_feedback_stores_rejects").collect()] == ["1,2"]
 
 
 def test_climber_feedback_carries_its_lineage(lake, target):
@@ -62,6 +63,12 @@ def test_climber_feedback_carries_its_lineage(lake, target):
     assert one.ingested_at is not None and one.ingested_at == other.ingested_at
 
 
+def test_one_day_of_a_raw_table_is_read_without_the_others(spark, lake, target, capsys):
+    load.load_feed(lake, target, "feedback", "climbers")
+    spark.sql(f"SELECT * FROM {target.name}.read_feedback_climbers WHERE day = 5").explain()
+    assert re.search(r"PartitionFilters: \[[^\]]*= 5", capsys.readouterr().out)
+
+
 def test_only_tested_social_feeds_get_a_verdict(lake, target):
     expected = [
         ("careers", 2, 1, 2, False),
@@ -100,14 +107,14 @@ def test_good_and_quarantined_posts_are_exactly_the_input(spark, odd_dir, target
     assert_same_rows(good.union(quarantined).collect(), posts.collect())
 
 
-def test_a_failed_day_is_held_until_it_is_delivered_whole(spark, target):
+def test_a_day_is_either_published_or_held_however_its_verdict_changes(spark, target):
     def deliver(second_id):
         one, two = datetime(2026, 1, 1), datetime(2026, 1, 2)
         rows = [(post, day, "careers", day) for post, day in ((1, one), (2, two), (second_id, two))]
         schema = "id long, timestamp timestamp_ntz, feed string, landed_at timestamp_ntz"
-        publishing.publish_deliveries(constant_table(spark, rows, schema), target)
-        return sorted(row.id for row in target.table(publishing.PUBLISHED_TABLE).collect())
+        report = publishing.publish_deliveries(constant_table(spark, rows, schema), target)
+        assert all(row.published_rows == row.published * row.row_count for row in report.collect())
+        sides = (publishing.PUBLISHED_TABLE, publishing.HELD_TABLE)
+        return [spark.sql(f"SELECT * FROM {target.qualified(side)}").count() for side in sides]
 
-    assert deliver(None) == deliver(None) == [1]
-    assert target.table(publishing.HELD_TABLE).count() == 2
-    assert deliver(3) == [1, 2, 3]
+    assert list(map(deliver, (3, None, None, 3))) == [[3, 0], [1, 2], [1, 2], [3, 0]]
