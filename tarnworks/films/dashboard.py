@@ -1,11 +1,9 @@
 """The cards, series and shares that the film dashboard shows.
 
-Each figure takes one pass over the films. What follows works on one row per period, genre or
-language, so its unpartitioned windows do not grow with the catalogue.
+Figures are drawn from a few counts of the catalogue, which the dashboard flow makes once for all.
+They have one row per period, genre or language, so unpartitioned windows do not grow with the films.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,119 +47,55 @@ def dashboard_headline_cards(spark: SparkSession, tables: Tables) -> DataFrame:
     films = read_table(spark, tables, "films")
     codes = films.select(F.col("original_language").alias("alpha2")).distinct()
     spoken = read_table(spark, tables, "languages").join(codes, "alpha2", "left_semi")
-
-    def count_of(part: str) -> Column:
-        return F.when(F.col("type") == part, F.col("count"))
-
-    earlier, later = (
-        sum_or_zero(F.when(F.col("period") == decade, count_of("decade")))
-        for decade in GROWTH_DECADES
-    )
-    cards = catalogue.count_releases(films).agg(
-        sum_or_zero(count_of("year")).alias("dated_films"),
-        peak("period", count_of("year")).alias("peak_year"),
-        F.max(count_of("year")).alias("peak_year_films"),
-        month_name(peak("period", count_of("month"))).alias("peak_month"),
-        F.max(count_of("month")).alias("peak_month_films"),
-        rounded_ratio(later, earlier).alias("growth"),
-    )
-    return cards.withColumn("language_count", grand_total(spoken, F.count_distinct("english")))
+    return _cards(catalogue.count_releases(films), spoken.withColumnRenamed("english", "language"))
 
 
 def yearly_film_series(spark: SparkSession, tables: Tables) -> DataFrame:
     """Releases in every year from 1960 to 2022, with 0 for years that have none."""
-    return fill_periods(_releases_per(spark, tables, "year"), "year", "film_count", *SERIES_YEARS)
+    return _series(_releases(spark, tables, "year"))
 
 
 def decade_growth(spark: SparkSession, tables: Tables) -> DataFrame:
     """Releases per decade, with chart labels and the growth over the decade directly before."""
-    before = previous_period_value("film_count", "decade", lambda decade: decade - 10)
-    return _releases_per(spark, tables, "decade").select(
-        "decade",
-        decade_label("decade").alias("label"),
-        "film_count",
-        F.format_number("film_count", 0).alias("count_label"),
-        rounded_ratio("film_count", before).alias("growth"),
-    )
+    return _decade_growth(_releases(spark, tables, "decade"))
 
 
 def historical_phases(spark: SparkSession, tables: Tables) -> DataFrame:
     """Releases in each of the five historical phases."""
-    phases = constant_table(spark, PHASES, "phase string, first_year int, last_year int")
-    years = _releases_per(spark, tables, "year")
-    return sum_in_ranges(years, "year", "film_count", phases, "first_year", "last_year")
+    return _phases(_releases(spark, tables, "year"))
 
 
 def release_seasonality(spark: SparkSession, tables: Tables) -> DataFrame:
     """The twelve months, ranked by their releases in all years together."""
-    months = fill_periods(_releases_per(spark, tables, "month"), "month", "film_count", 1, 12)
-    labelled = months.select("month", month_name("month", short=True).alias("label"), "film_count")
-    return top_overall(labelled, [F.desc("film_count"), "month"], 12, "month_rank")
+    return _seasonality(_releases(spark, tables, "month"))
 
 
 def genre_all_time_ranking(spark: SparkSession, tables: Tables) -> DataFrame:
     """Genres ranked by distinct titles over all years, each with the decade in which it peaked."""
-    in_decade = F.when(F.isnotnull("decade"), F.col("film_count"))
-    genres = (
-        _titles_per_decade_and_overall(spark, tables)
-        .groupBy("genre_name")
-        .agg(
-            _titles_in(None).alias("film_count"),
-            peak("decade", in_decade).alias("peak_decade"),
-            F.max(in_decade).alias("peak_films"),
-        )
-    )
-    ranked = rank_within(genres, [], [F.desc("film_count"), "genre_name"], "genre_rank")
-    return ranked.select("genre_name", "film_count", "genre_rank", "peak_decade", "peak_films")
+    return _genre_ranking(_count_genre_titles(catalogue.read_mapped_films(spark, tables)))
 
 
 def genre_decade_matrix(spark: SparkSession, tables: Tables) -> DataFrame:
     """The five largest genres of all time against the decades from the 1960s to the 2020s."""
-    cells = (_titles_in(decade).alias(f"films_{decade}s") for decade in MATRIX_DECADES)
-    return (
-        _titles_per_decade_and_overall(spark, tables)
-        .groupBy("genre_name")
-        .agg(_titles_in(None).alias("overall"), *cells)
-        .orderBy(F.desc("overall"), "genre_name")
-        .limit(MATRIX_GENRES)
-        .drop("overall")
-    )
+    return _genre_matrix(_count_genre_titles(catalogue.read_mapped_films(spark, tables)))
 
 
 def genre_growth(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each genre's distinct titles in the 2000s and the 2010s, and the growth between them."""
-    earlier, later = GROWTH_DECADES
-    return (
-        catalogue.titles_per_decade_and_genre(catalogue.read_mapped_films(spark, tables))
-        .where(F.col("decade").isin(earlier, later))
-        .groupBy("genre_name")
-        .agg(*(_titles_in(decade).alias(f"films_{decade}s") for decade in GROWTH_DECADES))
-        .withColumn("growth", rounded_ratio(f"films_{later}s", f"films_{earlier}s"))
-    )
+    mapped = catalogue.read_mapped_films(spark, tables)
+    return _genre_growth(catalogue.titles_per_decade_and_genre(mapped))
 
 
 def language_shares(spark: SparkSession, tables: Tables) -> DataFrame:
     """The twelve largest languages, with their percentage of all films and of the twelve."""
-    films = read_table(spark, tables, "films")
-    named = read_table(spark, tables, "languages").where(F.isnotnull("english"))
-    counts = catalogue.count_by_language(films, named)
-    order = [F.desc("film_count"), "language"]
-    return top_overall(counts, order, CHARTED_LANGUAGES, "language_rank").withColumns(
-        {
-            "pct_of_all": percentage("film_count", grand_total(films, F.count_distinct("id"))),
-            "pct_of_top": percentage("film_count", F.sum("film_count").over(Window.partitionBy())),
-        }
-    )
+    films, languages = read_table(spark, tables, "films"), read_table(spark, tables, "languages")
+    return _language_shares(catalogue.count_by_language(films, languages), _count_films(films))
 
 
 def dashboard_popular_films(spark: SparkSession, tables: Tables) -> DataFrame:
     """The five most popular films of the 20th century beside those of the 21st, rank by rank."""
     films = read_table(spark, tables, "films")
-    titles = (
-        F.max(F.when(F.col("century") == century, F.col("title"))).alias(f"title_{century}")
-        for century in catalogue.CENTURIES
-    )
-    return catalogue.most_popular_by_century(films, LISTED_FILMS).groupBy("film_rank").agg(*titles)
+    return _popular_films(catalogue.most_popular_by_century(films, LISTED_FILMS))
 
 
 FIGURES = (
@@ -178,10 +112,40 @@ FIGURES = (
 )
 
 
-def run_dashboard(tables: Tables, target: Namespace, run_id: str | None = None) -> FlowRun:
-    """Store every figure as a table of its name, for a front end to read."""
+def run_dashboard(
+    tables: Tables, target: Namespace, run_id: str | None = None, transformed: bool = False
+) -> FlowRun:
+    """Store five counts of the films, and from them every figure as a table of its name.
+
+    If the film transform has just run into the target, pass `transformed` to build on its tables.
+    """
+    spark = target.spark
+    films, languages = read_table(spark, tables, "films"), read_table(spark, tables, "languages")
+    trends, spoken, popular = "release_trends", "films_by_language", "top_popular_films"
+    titles, total = "genre_title_counts", "film_total"
+    if transformed:
+        counts = [Component(titles, _count_genre_titles, ("map_genres",))]
+    else:
+        mapped = catalogue.read_mapped_films(spark, tables)
+        counts = [
+            Component(titles, lambda: _count_genre_titles(mapped)),
+            Component(trends, lambda: catalogue.count_releases(films)),
+            Component(spoken, lambda: catalogue.count_by_language(films, languages)),
+            Component(popular, lambda: catalogue.most_popular_by_century(films)),
+        ]
     components = [
-        Component(figure.__name__, partial(figure, target.spark, tables)) for figure in FIGURES
+        *counts,
+        Component(total, lambda: _count_films(films)),
+        Component("dashboard_headline_cards", _cards, (trends, spoken)),
+        Component("yearly_film_series", _series, (trends,)),
+        Component("decade_growth", _decade_growth, (trends,)),
+        Component("historical_phases", _phases, (trends,)),
+        Component("release_seasonality", _seasonality, (trends,)),
+        Component("genre_all_time_ranking", _genre_ranking, (titles,)),
+        Component("genre_decade_matrix", _genre_matrix, (titles,)),
+        Component("genre_growth", _genre_growth, (titles,)),
+        Component("language_shares", _language_shares, (spoken, total)),
+        Component("dashboard_popular_films", _popular_films, (popular,)),
     ]
     return run_flow(components, target, run_id=run_id)
 
@@ -191,26 +155,131 @@ def film_dashboard_flow(
 ) -> DataFrame:
     """Store all figures of the dashboard and report the rows of each."""
     run = run_dashboard(tables, target or Namespace.scratch(spark, "film_dashboard"))
-    return run.components().select("component", "row_count")
+    is_figure = F.col("component").isin([figure.__name__ for figure in FIGURES])
+    return run.components().where(is_figure).select("component", "row_count")
 
 
-def _releases_per(spark: SparkSession, tables: Tables, part: str) -> DataFrame:
+def _releases(spark: SparkSession, tables: Tables, part: str) -> DataFrame:
     films = with_release_date(read_table(spark, tables, "films"))
-    counts = period_counts(films, "release_date", [part])
-    return counts.select(F.col("period").alias(part), F.col("count").alias("film_count"))
+    return period_counts(films, "release_date", [part])
+
 
+def _count_films(films: DataFrame) -> DataFrame:
+    return films.agg(F.count_distinct("id").alias("film_count"))
 
-def _titles_per_decade_and_overall(spark: SparkSession, tables: Tables) -> DataFrame:
+
+def _count_genre_titles(mapped: DataFrame) -> DataFrame:
     """Distinct titles per genre and decade, and over all years under a null decade.
 
     A title that returns in another decade counts once overall, so that is no sum of decades.
     """
     return (
-        catalogue.genre_mentions(catalogue.read_mapped_films(spark, tables))
+        catalogue.genre_mentions(mapped)
         .groupingSets([["genre_name", "decade"], ["genre_name"]], "genre_name", "decade")
         .agg(F.count_distinct("original_title").alias("film_count"))
     )
 
 
+def _cards(releases: DataFrame, spoken: DataFrame) -> DataFrame:
+    def count_of(part: str) -> Column:
+        return F.when(F.col("type") == part, F.col("count"))
+
+    earlier, later = (
+        sum_or_zero(F.when(F.col("period") == decade, count_of("decade")))
+        for decade in GROWTH_DECADES
+    )
+    cards = releases.agg(
+        sum_or_zero(count_of("year")).alias("dated_films"),
+        peak("period", count_of("year")).alias("peak_year"),
+        F.max(count_of("year")).alias("peak_year_films"),
+        month_name(peak("period", count_of("month"))).alias("peak_month"),
+        F.max(count_of("month")).alias("peak_month_films"),
+        rounded_ratio(later, earlier).alias("growth"),
+    )
+    return cards.withColumn("language_count", grand_total(spoken, F.count_distinct("language")))
+
+
+def _series(releases: DataFrame) -> DataFrame:
+    return fill_periods(_per(releases, "year"), "year", "film_count", *SERIES_YEARS)
+
+
+def _decade_growth(releases: DataFrame) -> DataFrame:
+    before = previous_period_value("film_count", "decade", lambda decade: decade - 10)
+    return _per(releases, "decade").select(
+        "decade",
+        decade_label("decade").alias("label"),
+        "film_count",
+        F.format_number("film_count", 0).alias("count_label"),
+        rounded_ratio("film_count", before).alias("growth"),
+    )
+
+
+def _phases(releases: DataFrame) -> DataFrame:
+    schema = "phase string, first_year int, last_year int"
+    phases, years = constant_table(releases.sparkSession, PHASES, schema), _per(releases, "year")
+    return sum_in_ranges(years, "year", "film_count", phases, "first_year", "last_year")
+
+
+def _seasonality(releases: DataFrame) -> DataFrame:
+    months = fill_periods(_per(releases, "month"), "month", "film_count", 1, 12)
+    labelled = months.select("month", month_name("month", short=True).alias("label"), "film_count")
+    return top_overall(labelled, [F.desc("film_count"), "month"], 12, "month_rank")
+
+
+def _genre_ranking(titles: DataFrame) -> DataFrame:
+    in_decade = F.when(F.isnotnull("decade"), F.col("film_count"))
+    genres = titles.groupBy("genre_name").agg(
+        _titles_in(None).alias("film_count"),
+        peak("decade", in_decade).alias("peak_decade"),
+        F.max(in_decade).alias("peak_films"),
+    )
+    ranked = rank_within(genres, [], [F.desc("film_count"), "genre_name"], "genre_rank")
+    return ranked.select("genre_name", "film_count", "genre_rank", "peak_decade", "peak_films")
+
+
+def _genre_matrix(titles: DataFrame) -> DataFrame:
+    cells = (_titles_in(decade).alias(f"films_{decade}s") for decade in MATRIX_DECADES)
+    return (
+        titles.groupBy("genre_name")
+        .agg(_titles_in(None).alias("overall"), *cells)
+        .orderBy(F.desc("overall"), "genre_name")
+        .limit(MATRIX_GENRES)
+        .drop("overall")
+    )
+
+
+def _genre_growth(titles: DataFrame) -> DataFrame:
+    earlier, later = GROWTH_DECADES
+    return (
+        titles.where(F.col("decade").isin(earlier, later))
+        .groupBy("genre_name")
+        .agg(*(_titles_in(decade).alias(f"films_{decade}s") for decade in GROWTH_DECADES))
+        .withColumn("growth", rounded_ratio(f"films_{later}s", f"films_{earlier}s"))
+    )
+
+
+def _language_shares(spoken: DataFrame, total: DataFrame) -> DataFrame:
+    named, order = spoken.where(F.isnotnull("language")), [F.desc("film_count"), "language"]
+    return top_overall(named, order, CHARTED_LANGUAGES, "language_rank").withColumns(
+        {
+            "pct_of_all": percentage("film_count", total.scalar()),
+            "pct_of_top": percentage("film_count", F.sum("film_count").over(Window.partitionBy())),
+        }
+    )
+
+
+def _popular_films(ranked: DataFrame) -> DataFrame:
+    titles = (
+        F.max(F.when(F.col("century") == century, F.col("title"))).alias(f"title_{century}")
+        for century in catalogue.CENTURIES
+    )
+    return ranked.where(F.col("film_rank") <= LISTED_FILMS).groupBy("film_rank").agg(*titles)
+
+
+def _per(releases: DataFrame, part: str) -> DataFrame:
+    counts = releases.where(F.col("type") == part)
+    return counts.select(F.col("period").alias(part), F.col("count").alias("film_count"))
+
+
 def _titles_in(decade: int | None) -> Column:
     return sum_or_zero(F.when(F.col("decade").eqNullSafe(decade), F.col("film_count")))

@@ -94,7 +94,7 @@ def run_film_chain(
     flows = {
         LOAD_FLOW: lambda run: run_film_load(root, loaded, run, strict),
         FILM_FLOW: lambda run: run_film_transform(loaded, target, run, strict),
-        METRICS_FLOW: lambda run: run_dashboard(loaded_catalogue(loaded), target, run),
+        METRICS_FLOW: lambda run: run_dashboard(loaded_catalogue(loaded), target, run, True),
     }
     run_chain(flows, LOAD_FLOW, loaded, run_id)
 

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from tarnworks.functions.names import snake_case_column
 from tarnworks.functions.numbers import sum_or_zero
 from tarnworks.lake.feeds import FEEDS, LOOKUPS, SALES_SOURCES, UPLOADS
-from tarnworks.operators.joins import lookup_join
+from tarnworks.operators.constants import constant_table
 from tarnworks.operators.schema import stack, union_conformed
-from tarnworks.session import checkpoint
 from tarnworks.sources.csv_files import header_fields
 from tarnworks.sources.tables import Tables, read_table
 
@@ -19,26 +18,26 @@ def reconcile_repeats(feeds: Mapping[str, DataFrame], label: str) -> DataFrame:
     """One row per feed that splits its raw rows into clean ones, exact copies and resent copies.
 
     A resent copy differs from its original only in landed_at. conflicting_ids counts the ids
-    that several clean rows share. Most ids occur once, which makes their row clean, so only
-    the other rows are compared in full.
+    that several clean rows share. Each feed is read once, and copies fold before the shuffle.
     """
-    raw, key = stack(feeds, label), [label, "id"]
-    repeated = checkpoint(raw.groupBy(*key).count().where(F.col("count") > 1).select(*key))
-    suspects = lookup_join(raw, repeated, key, "left_semi").unionByName(raw.where(F.isnull("id")))
+    raw = stack(feeds, label)
+    # A row lands in a few hours at most, so the set of its landings stays small.
+    landings = F.size(F.collect_set("landed_at")).alias("landings")
     by_id = (
-        suspects.groupBy(*raw.drop("landed_at").columns)
-        .agg(F.count("*").alias("copies"), F.count_distinct("landed_at").alias("landings"))
-        .groupBy(*key)
+        raw.groupBy(*raw.drop("landed_at").columns)
+        .agg(F.count("*").alias("copies"), landings)
+        .groupBy(label, "id")
         .agg(
+            F.sum("copies").alias("raw_rows"),
             F.sum(F.col("copies") - F.col("landings")).alias("exact_copies"),
             F.sum(F.col("landings") - 1).alias("resent_copies"),
             (F.count("id") > 1).cast("bigint").alias("conflicting_ids"),
         )
     )
-    sizes = {name: rows.agg(F.count("*").alias("raw_rows")) for name, rows in feeds.items()}
+    every_feed = constant_table(raw.sparkSession, [(name,) for name in feeds], f"{label} string")
     findings = ("exact_copies", "resent_copies", "conflicting_ids")
     totals = (
-        union_conformed([stack(sizes, label), by_id])
+        union_conformed([every_feed, by_id])
         .groupBy(label)
         .agg(*(sum_or_zero(name).alias(name) for name in ("raw_rows", *findings)))
     )

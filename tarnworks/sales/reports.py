@@ -29,15 +29,17 @@ DAILY_REACH_TABLE = "daily_climber_sketches"
 def sales_period_totals(spark: SparkSession, tables: Tables) -> DataFrame:
     """Sales, amount and distinct climbers per channel and day, week and month, with growth."""
     sales = clean(read_raw_sales(spark, tables).where(F.isnotnull("timestamp")))
-    starts = {grain: period_start("timestamp", grain) for grain in REPORT_GRAINS}
+    daily = with_sale_day(sales).groupBy("channel", "sale_day", "climber_id").agg(*sale_totals())
+    starts = {grain: period_start("sale_day", grain) for grain in REPORT_GRAINS}
     periods = [
         F.struct(F.lit(grain).alias("grain"), start.alias("period_start"))
         for grain, start in starts.items()
     ]
+    sums = (F.sum(name).alias(name) for name in ("sale_count", "amount_cents"))
     totals = (
-        sales.select("channel", "climber_id", "amount_cents", F.inline(F.array(*periods)))
+        daily.select("*", F.inline(F.array(*periods)))
         .groupBy("channel", "grain", "period_start")
-        .agg(*sale_totals(), F.count_distinct("climber_id").alias("climbers"))
+        .agg(*sums, F.count_distinct("climber_id").alias("climbers"))
     )
 
     def step_back(start: Column) -> Column:

@@ -6,12 +6,14 @@ import pytest
 
 from tarnworks.films import catalogue, dashboard
 from tarnworks.films import reports as film_reports
+from tarnworks.lake import audits
 from tarnworks.lake import reports as lake_reports
 from tarnworks.operators.batches import split_by_time
 from tarnworks.operators.constants import constant_table
 from tarnworks.runs import status, triggers
 from tarnworks.sales import reports as sales_reports
 from tarnworks.sources.incremental import footprint_of
+from tarnworks.sources.namespace import Namespace
 from tarnworks.sources.tables import read_table
 from tarnworks.themes import summaries, words
 
@@ -82,6 +84,22 @@ def test_a_test_suite_takes_one_scan(spark, odd_dir, plan_of):
     assert plan_of(film_reports.film_test_suite(spark, odd_dir)).count("FileScan") == 1
 
 
+def test_the_repeat_audit_scans_each_table_once(spark, odd_dir, plan_of):
+    assert plan_of(audits.sales_repeat_audit(spark, odd_dir)).count("FileScan") == 3
+
+
+def test_the_dashboard_scans_the_films_five_times(spark, odd_dir, open_namespace):
+    class CountsScans(Namespace):
+        def stage(self, table, rows, slice_by=()):
+            plan = rows._jdf.queryExecution().optimizedPlan().toString()
+            scans.extend(re.findall(r"Relation \[id#\w+,title#", plan))
+            return super().stage(table, rows, slice_by)
+
+    scans = []
+    dashboard.run_dashboard(odd_dir, open_namespace(kind=CountsScans))
+    assert len(scans) == 5
+
+
 def test_events_are_filtered_in_the_scan_and_parsed_once(spark, odd_dir, plan_of):
     batch = split_by_time(read_table(spark, odd_dir, "run_events"), "received_at", 2)[0]
     plan = plan_of(triggers.requested_runs(batch))
