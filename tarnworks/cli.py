@@ -13,19 +13,23 @@ from tarnworks.films.dashboard import run_dashboard
 from tarnworks.films.flow import run_film_chain, run_film_transform
 from tarnworks.films.load import loaded_catalogue, run_film_load
 from tarnworks.lake.feeds import FEEDS, SINGLE_FEED, TESTED_SOCIAL_FEEDS, feed_source, lake_sources
+from tarnworks.lake.hourly import load_new_files
 from tarnworks.lake.load import load_lake
+from tarnworks.operators.constants import constant_table
 from tarnworks.operators.schema import stack
 from tarnworks.plans.chain import logged_events
 from tarnworks.plans.flow import DataTestFailure, new_run_id
 from tarnworks.sales.channels import CHANNELS
 from tarnworks.sales.flow import DEFAULT_EXPECTED_SALES, run_sales_chain, run_sales_transform
+from tarnworks.sales.hourly import Slicing, run_hourly_chain
 from tarnworks.session import build_session
+from tarnworks.sources.compaction import ROWS_PER_FILE, compact_slices
 from tarnworks.sources.files import Source, stream_source
 from tarnworks.sources.namespace import Namespace
 from tarnworks.sources.tables import table_schema
 from tarnworks.streaming.events import start_downstream_triggers, start_event_filter
 from tarnworks.streaming.feed_tests import start_feed_tests
-from tarnworks.streaming.ingest import start_lake_ingest, start_scheduled_load
+from tarnworks.streaming.ingest import follow_lake
 from tarnworks.streaming.run_status import start_run_status
 from tarnworks.streaming.sales import start_sales_stream
 
@@ -47,10 +51,16 @@ OPTIONS = {
     "--feed": {"default": SINGLE_FEED, "help": "the feed, if the source has several"},
     "--run-number": {"required": True, "type": int, "help": "the number to mark loaded rows with"},
     "--interval": {"help": "keep running, for example every '1 minute' (default: catch up)"},
+    "--pause": {"type": float, "help": "keep running, with so many seconds between passes"},
+    "--time-column": {"default": "timestamp", "help": "the column that sales are sliced by"},
+    "--granularity": {"default": "day", "help": "the period that one slice of sales holds"},
+    "--table": {"required": True, "help": "a raw table of the hourly load"},
+    "--rows-per-file": {"type": int, "default": ROWS_PER_FILE, "help": "the limit for one file"},
     "--tables": {"required": True, "help": "the folder that holds NAME.parquet for each input"},
     "job": {"help": "the job below the package, such as sales.reports.store_sales_ranking"},
 }
 FLOW = ("--run-id", "--strict")
+SLICING = ("--time-column", "--granularity")
 STREAM = ("--source-root", "--interval")
 
 
@@ -158,15 +168,38 @@ def sales_chain(call: Call, args: argparse.Namespace) -> DataFrame:
 
 
 @command("--source-root", "--source", "--feed", "--run-number")
-def hourly_load(call: Call, args: argparse.Namespace) -> StreamingQuery:
-    """Append the files of a feed that no earlier run loaded."""
-    return start_scheduled_load(call.chosen_feed(), call.namespace("hourly_load"), args.run_number)
-
-
-@command(*STREAM, "--source", "--feed")
-def stream_ingest(call: Call, args: argparse.Namespace) -> StreamingQuery:
+def hourly_load(call: Call, args: argparse.Namespace) -> DataFrame:
+    """Append the files of one feed that no earlier run loaded."""
+    loaded = load_new_files(call.chosen_feed(), call.namespace("hourly_load"), args.run_number)
+    return constant_table(call.spark, [(loaded["row_count"],)], "row_count bigint")
+
+
+@command("--source-root", "--lookup-root", "--run-number", "--expected-sales", *SLICING, "--strict")
+def hourly_chain(call: Call, args: argparse.Namespace) -> DataFrame:
+    """Load what is new in the whole lake, then bring the cleaned and united sales up to date."""
+    return run_hourly_chain(
+        lake_sources(args.source_root, args.lookup_root),
+        call.namespace("hourly_load"),
+        call.namespace("hourly_sales"),
+        args.run_number,
+        Slicing(args.time_column, args.granularity),
+        args.expected_sales,
+        args.strict,
+    )
+
+
+@command("--table", "--rows-per-file")
+def hourly_compact(call: Call, args: argparse.Namespace) -> DataFrame:
+    """Merge the small files that hourly loads have left in a raw table."""
+    return compact_slices(call.namespace("hourly_load"), args.table, args.rows_per_file)
+
+
+@command("--source-root", "--pause", "--source", "--feed")
+def stream_ingest(call: Call, args: argparse.Namespace) -> DataFrame:
     """Ingest a feed with lineage as its files appear."""
-    return start_lake_ingest(call.chosen_feed(), call.namespace("streams"), interval=args.interval)
+    feed, target = call.chosen_feed(), call.namespace("streams")
+    follow_lake(feed, target, args.pause)
+    return target.table(feed.table)
 
 
 @command(*STREAM)

@@ -1,6 +1,7 @@
 """The run history: one row per run, kept current from batches of start and end events.
 
-A row remembers which events its values came from, and a merge keeps the later or earlier of two.
+A batch appends one summary for each of its runs, and the history is a view that folds them. A
+summary remembers which events its values came from, and the fold keeps the later or earlier of two.
 So copies, late events, replayed batches and the order of the batches change nothing.
 """
 
@@ -9,34 +10,37 @@ from pyspark.sql import functions as F
 
 from tarnworks.operators.batches import split_by_time
 from tarnworks.runs.events import ENDS, START, TIME_ORDER, parse_events, succeeded
+from tarnworks.sources.incremental import append_and_fold
 from tarnworks.sources.namespace import Namespace
 from tarnworks.sources.tables import Tables, read_table
 
 HISTORY_TABLE = "run_history"
+SUMMARIES_TABLE = "run_summaries"
 RUN_KEY = ["workspace_id", "run"]
 REPLAY_BATCHES = 3
 
+_FOLDED = """
+SELECT workspace_id, run, min(started_at) AS started_at, max(last_event) AS last_event,
+    max(last_end) AS last_end
+FROM {table} GROUP BY workspace_id, run"""
+
+_HISTORY = f"""
+SELECT workspace_id, run, last_event.flow, started_at, last_end.timestamp AS ended_at,
+    coalesce(last_end.status, 'running') AS status
+FROM ({_FOLDED})"""
+
 
 def upsert_runs(events: DataFrame, target: Namespace) -> None:
-    """Insert the batch's new runs and update the known ones.
+    """Insert the batch's new runs and update the known ones, writing one row for each.
 
-    The merge goes to a new edition of the table, so a stop leaves the earlier one readable.
+    No stored file is changed, so a stop leaves the history readable.
     """
-    merged = _summarise_runs(events)
-    if target.has_table(HISTORY_TABLE):
-        both = target.table(HISTORY_TABLE).alias("old").join(merged.alias("new"), RUN_KEY, "full")
-        merged = both.select(
-            *RUN_KEY,
-            F.least("old.started_at", "new.started_at").alias("started_at"),
-            F.greatest("old.last_event", "new.last_event").alias("last_event"),
-            F.greatest("old.last_end", "new.last_end").alias("last_end"),
-        )
-    shown = {
-        "flow": F.col("last_event.flow"),
-        "ended_at": F.col("last_end.timestamp"),
-        "status": F.coalesce("last_end.status", F.lit("running")),
-    }
-    target.replace(HISTORY_TABLE, merged.withColumns(shown))
+
+    def fold(summaries: DataFrame) -> DataFrame:
+        return target.spark.sql(_FOLDED, table=summaries)
+
+    append_and_fold(target, SUMMARIES_TABLE, _summarise_runs(events), fold)
+    target.define_view(HISTORY_TABLE, SUMMARIES_TABLE, _HISTORY)
 
 
 def run_history_upsert(
@@ -49,7 +53,7 @@ def run_history_upsert(
     target = target or Namespace.scratch(spark, "run_history")
     for batch in split_by_time(read_table(spark, tables, "run_events"), "received_at", batches):
         upsert_runs(batch, target)
-    return target.table(HISTORY_TABLE).select(*RUN_KEY, "flow", "started_at", "ended_at", "status")
+    return target.table(HISTORY_TABLE)
 
 
 def _summarise_runs(events: DataFrame) -> DataFrame:

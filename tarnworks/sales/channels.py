@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnworks.functions.dates import period_start
 from tarnworks.functions.numbers import sum_or_zero
 from tarnworks.operators.schema import normalize_names, stack, union_conformed
 from tarnworks.sources.dated_folders import FOLDER_KEYS
@@ -33,9 +34,11 @@ def clean(raw: DataFrame) -> DataFrame:
     return sale_columns(raw).distinct()
 
 
-def with_sale_day(sales: DataFrame) -> DataFrame:
-    """Add the slice that holds a sale: the date of its timestamp, null without one."""
-    return sales.withColumn("sale_day", F.col("timestamp").cast("date"))
+def with_sale_day(
+    sales: DataFrame, time_column: str = "timestamp", granularity: str = "day"
+) -> DataFrame:
+    """Add the slice that holds a sale: the first day of its period, null without a time."""
+    return sales.withColumn("sale_day", period_start(time_column, granularity))
 
 
 def unite(stores: DataFrame, website: DataFrame, vendors: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ A row's slice is a function of the row, such as the day of its timestamp. So its
 only be in that slice, and no other slice is read.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -16,6 +17,9 @@ MAX_LISTED_SLICES = 10_000
 # Up to this many rows, one 8-byte digest for each is broadcast.
 SMALL_BATCH_ROWS = 1_000_000
 
+# A table of partial results is folded after this many appends.
+APPENDS_PER_FOLD = 200
+
 
 @dataclass(frozen=True)
 class Footprint:
@@ -79,6 +83,19 @@ def append_unseen(
     return written.get["rows"]
 
 
+def append_and_fold(
+    target: Namespace, table: str, partials: DataFrame, fold: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Append partial results that readers fold. Now and then the table is folded for them."""
+    target.ensure_table(table, partials.schema)
+    stored = target.table(table)
+    # The files of one write are named part-<task>-<the write's id>.
+    writes = {path.rsplit("/", 1)[1].split("-")[2] for path in stored.inputFiles()}
+    if len(writes) >= APPENDS_PER_FOLD:
+        target.replace(table, fold(stored))
+    target.append(table, partials)
+
+
 def rewrite_touched_slices(
     target: Namespace, table: str, batch: DataFrame, slice_column: str
 ) -> None:

@@ -1,9 +1,8 @@
 """Run the social feeds' tests on a stream, and keep their running results in a table."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,20 +38,21 @@ def start_feed_tests(
         target.replace(REPORT_TABLE, as_report(batch))
 
     target.ensure_table(REPORT_TABLE, as_report(totals).schema)
-    with _single_state_store(target.spark):
-        return for_each_batch(totals, store, target, REPORT_TABLE, interval, mode="complete")
+    stream = _with_single_state_store(totals)
+    return for_each_batch(stream, store, target, REPORT_TABLE, interval, mode="complete")
 
 
-@contextmanager
-def _single_state_store(spark: SparkSession) -> Iterator[None]:
-    """A stream keeps one state store per shuffle partition that is set when it starts.
+def _with_single_state_store(stream: DataFrame) -> DataFrame:
+    """The stream in a session of its own, whose one shuffle partition concerns no other job.
 
-    The state here is one row per tested feed, and tasks send only their partial counts to it.
+    A stream keeps one state store per shuffle partition. The state here is one row per tested
+    feed, and tasks send only their partial counts to it.
     """
-    setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "1")
+    spark, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    own.conf.set("spark.sql.shuffle.partitions", "1")
+    stream.createGlobalTempView(view)
     try:
-        yield
+        return own.table(f"global_temp.{view}")
     finally:
-        spark.conf.set(setting, before)
+        spark.catalog.dropGlobalTempView(view)

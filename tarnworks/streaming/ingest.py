@@ -1,47 +1,57 @@
-"""Load a lake feed file by file, each exactly once, on a schedule or continuously."""
+"""Ingest a lake feed as its files appear, each exactly once, into slices by landed_day.
 
+A file stream remembers every path it has seen. So each landed month has a stream and a checkpoint
+of its own, and what is listed and remembered at one time does not grow with the age of the lake.
+"""
+
+import time
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tarnworks.sources import storage
+from tarnworks.sources.appends import AppendLog
 from tarnworks.sources.dated_folders import with_landed_day
-from tarnworks.sources.files import WITH_LINEAGE, Source, stream_source
+from tarnworks.sources.files import WITH_LINEAGE, Source, read_listed, require_files, stream_source
 from tarnworks.sources.namespace import Namespace
-from tarnworks.streaming.sinks import append_to_table
+from tarnworks.streaming.sinks import for_each_batch
 
 # Bounds the work that a stop can undo.
 FILES_PER_BATCH = 10_000
 
+_ANY_MONTH = "year=*/month=*"
 
-def start_lake_ingest(
-    feed: Source, target: Namespace, max_files: int = FILES_PER_BATCH, interval: str | None = None
-) -> StreamingQuery:
-    """Append the rows of the feed's new files to its raw table, with their lineage."""
-    rows = stream_source(target.spark, replace(feed, columns=WITH_LINEAGE), max_files)
-    return append_to_table(with_landed_day(rows), target, feed.table, interval)
+
+def follow_lake(feed: Source, target: Namespace, pause: float | None = None) -> None:
+    """Catch up with every month of the feed. With a pause in seconds, do so again and again."""
+    require_files(target.spark, feed)
+    no_rows = with_landed_day(read_listed(target.spark, replace(feed, columns=WITH_LINEAGE), []))
+    target.ensure_table(feed.table, no_rows.schema, ["landed_day"])
+    while True:
+        for month in storage.find(target.spark, feed.root, _ANY_MONTH):
+            start_month_ingest(feed, target, month).awaitTermination()
+        if pause is None:
+            return
+        time.sleep(pause)
 
 
-def start_scheduled_load(
+def start_month_ingest(
     feed: Source,
     target: Namespace,
-    run_number: int,
+    month: str,
     max_files: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """One run of a scheduled load: append the files that no earlier run took, in any folder.
-
-    Rows are marked with the run's number. A stopped run is started again under the same one.
-    """
-    rows = with_landed_day(stream_source(target.spark, feed, max_files))
-    marked = rows.withColumn("run_number", F.lit(run_number))
-    return append_to_table(marked, target, feed.table, interval)
-
-
-def rows_per_run(raw: DataFrame) -> DataFrame:
-    """The rows that each run loaded per landed day, and how many happened on earlier days."""
-    is_late = F.col("timestamp").cast("date") < F.col("landed_day")
-    return raw.groupBy("run_number", "landed_day").agg(
-        F.count("*").alias("row_count"), F.count_if(is_late).alias("late_rows")
-    )
+    """Append the rows of the new files below a folder such as year=2026/month=1, with lineage."""
+    files = replace(feed, pattern=feed.pattern.replace(_ANY_MONTH, month), columns=WITH_LINEAGE)
+    rows = with_landed_day(stream_source(target.spark, files, max_files))
+    target.ensure_table(feed.table, rows.schema, ["landed_day"])
+    writer = month.replace("=", "").replace("/", "_")
+    appends = AppendLog(target, feed.table, writer)
+
+    def store(batch: DataFrame, number: int) -> None:
+        if not appends.finish(number):
+            appends.append(number, batch)
+
+    return for_each_batch(rows, store, target, f"{feed.table}_{writer}", interval)

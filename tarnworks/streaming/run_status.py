@@ -10,19 +10,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tarnworks.operators.joins import lookup_join
 from tarnworks.operators.ordered import with_max_before
 from tarnworks.operators.schema import stack
 from tarnworks.runs.events import ENDS, parse_events, succeeded, transition
-from tarnworks.sources.incremental import footprint_of, unseen_rows
-from tarnworks.sources.namespace import Namespace
+from tarnworks.sources.appends import AppendLog
+from tarnworks.sources.incremental import append_and_fold, footprint_of, unseen_rows
+from tarnworks.sources.namespace import Namespace, gather_slices
 from tarnworks.streaming.sinks import cached, for_each_batch
 
 TRANSITIONS_TABLE = "run_transitions"
-STATUS_TABLE = "flow_status"
+
+# Each batch appends the latest event of the flows it holds. A flow's status is the latest of those.
+STATUS_TABLE = "flow_status_changes"
 
 FLOW_KEY = ["workspace_id", "flow"]
 ARRIVAL_ORDER = ("received_at", "event_id")
-TRANSITION_SLICES = ["received_day", "batch_number"]
 
 
 def start_run_status(
@@ -34,22 +37,27 @@ def start_run_status(
         .where(F.isnotnull("flow"))
         .select(*FLOW_KEY, "timestamp", *ARRIVAL_ORDER, succeeded().alias("ok"))
     )
-    target.ensure_table(STATUS_TABLE, _as_status(ends, 0).schema, ["slot"])
-    no_transitions = _as_transitions(ends.withColumn("transition", F.lit("")), 0)
-    target.ensure_table(TRANSITIONS_TABLE, no_transitions.schema, TRANSITION_SLICES)
+    target.ensure_table(STATUS_TABLE, _as_status(ends, 0).schema)
+    no_transitions = _with_received_day(ends.withColumn("transition", F.lit("")))
+    target.ensure_table(TRANSITIONS_TABLE, no_transitions.schema, ["received_day"])
+    appends = AppendLog(target, TRANSITIONS_TABLE, "stream")
 
     def track(batch: DataFrame, number: int) -> None:
+        if appends.finish(number):
+            return
+
         # A batch reads only what earlier ones wrote, so a repeat after a stop writes the same.
-        # To that end the status alternates between two slots: one is read, the other filled.
-        status = target.table(STATUS_TABLE).where(F.col("slot") != number % 2).drop("slot")
-        classed_before = target.table(TRANSITIONS_TABLE).where(F.col("batch_number") < number)
+        def status_before(changes: DataFrame) -> DataFrame:
+            return _as_status(changes.where(F.col("batch_number") < number), number - 1)
+
         with cached(batch):
-            footprint = footprint_of(_as_transitions(batch, number), "received_day")
-            fresh = unseen_rows(batch, classed_before, footprint)
-            transitions = _as_transitions(_class_arrivals(fresh, status), number)
-            target.replace_slices(TRANSITIONS_TABLE, transitions, TRANSITION_SLICES)
-            next_status = _latest_per_flow(batch.unionByName(status))
-            target.replace_slices(STATUS_TABLE, _as_status(next_status, number), ["slot"])
+            append_and_fold(target, STATUS_TABLE, _as_status(batch, number), status_before)
+            changes, flows = target.table(STATUS_TABLE), batch.select(*FLOW_KEY).distinct()
+            status = status_before(lookup_join(changes, flows, FLOW_KEY, "left_semi"))
+            footprint = footprint_of(_with_received_day(batch), "received_day")
+            fresh = unseen_rows(batch, target.table(TRANSITIONS_TABLE), footprint)
+            classed = _with_received_day(_class_arrivals(fresh, status.drop("batch_number")))
+            appends.append(number, gather_slices(classed, ["received_day"]))
 
     return for_each_batch(ends, track, target, TRANSITIONS_TABLE, interval)
 
@@ -63,19 +71,14 @@ def _class_arrivals(fresh: DataFrame, status: DataFrame) -> DataFrame:
     return compared.where("is_new").select(*fresh.columns, label.alias("transition"))
 
 
-def _latest_per_flow(events: DataFrame) -> DataFrame:
+def _as_status(events: DataFrame, number: int) -> DataFrame:
     latest = events.groupBy(*FLOW_KEY).agg(F.max(_outcome()).alias("latest"))
-    return latest.select(*FLOW_KEY, "latest.*")
+    return latest.select(*FLOW_KEY, "latest.*", F.lit(number).cast("bigint").alias("batch_number"))
 
 
 def _outcome() -> Column:
     return F.struct("timestamp", *ARRIVAL_ORDER, "ok")
 
 
-def _as_transitions(events: DataFrame, number: int) -> DataFrame:
-    slices = (F.col("received_at").cast("date"), F.lit(number).cast("bigint"))
-    return events.withColumns(dict(zip(TRANSITION_SLICES, slices, strict=True)))
-
-
-def _as_status(events: DataFrame, number: int) -> DataFrame:
-    return events.withColumn("slot", F.lit(number % 2))
+def _with_received_day(events: DataFrame) -> DataFrame:
+    return events.withColumn("received_day", F.col("received_at").cast("date"))

@@ -1,19 +1,28 @@
 """Clean and unite the three sales streams, and keep daily totals per channel current."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarnworks.sales.channels import CHANNELS, sale_columns, sale_totals, unite, with_sale_day
-from tarnworks.sources.incremental import append_unseen, footprint_of
-from tarnworks.sources.namespace import Namespace
-from tarnworks.streaming.sinks import for_each_batch
+from tarnworks.session import checkpoint
+from tarnworks.sources.appends import AppendLog
+from tarnworks.sources.incremental import append_and_fold, footprint_of, unseen_rows
+from tarnworks.sources.namespace import Namespace, gather_slices
+from tarnworks.streaming.sinks import cached, for_each_batch
 
 SALES_TABLE = "streamed_sales"
+BATCH_TOTALS_TABLE = "batch_sales_totals"
 TOTALS_TABLE = "daily_sales_totals"
 
+# A batch that was stopped before its sales were stored has appended the same totals twice.
+_TOTALS = """
+SELECT channel, sale_day, sum(sale_count) AS sale_count, sum(amount_cents) AS amount_cents
+FROM (SELECT DISTINCT * FROM {table}) GROUP BY channel, sale_day"""
+
 
 def start_sales_stream(
     raw: Mapping[str, DataFrame], target: Namespace, interval: str | None = None
@@ -21,23 +30,34 @@ def start_sales_stream(
     """Store each sale of the streams 'stores', 'website' and 'vendors' once, and total them.
 
     There is no watermark: a copy is dropped however late it lands, and a late sale counts on
-    its own day. The totals of the days that a batch touches are recounted from the stored
-    sales rather than added to, so a repeated batch changes nothing.
+    its own day. A batch reads the days it touches once, to find its new sales. Their totals are
+    stored under its number, and the daily totals are a view that sums them.
     """
     channels = (sale_columns(raw[name]).withColumn("channel", F.lit(name)) for name in CHANNELS)
     sales = with_sale_day(unite(*channels))
     target.ensure_table(SALES_TABLE, sales.schema, ["sale_day"])
-    target.ensure_table(TOTALS_TABLE, _daily_totals(sales).schema)
-
-    def store(batch: DataFrame, _number: int) -> None:
-        footprint = footprint_of(batch, "sale_day")
-        append_unseen(target, SALES_TABLE, batch, "sale_day", footprint)
-        recounted = _daily_totals(target.table(SALES_TABLE).where(footprint.slices))
-        unchanged = target.table(TOTALS_TABLE).where(~footprint.slices)
-        target.replace(TOTALS_TABLE, recounted.unionByName(unchanged).hint("rebalance"))
+    target.ensure_table(BATCH_TOTALS_TABLE, _batch_totals(sales, 0).schema)
+    target.define_view(TOTALS_TABLE, BATCH_TOTALS_TABLE, _TOTALS)
+    appends = AppendLog(target, SALES_TABLE, "stream")
+
+    def store(batch: DataFrame, number: int) -> None:
+        if appends.finish(number):
+            return
+        with cached(batch):
+            unseen = unseen_rows(batch, target.table(SALES_TABLE), footprint_of(batch, "sale_day"))
+            fresh = checkpoint(gather_slices(unseen, ["sale_day"]))
+        fold = partial(_fold_before, number)
+        append_and_fold(target, BATCH_TOTALS_TABLE, _batch_totals(fresh, number), fold)
+        appends.append(number, fresh)
 
     return for_each_batch(sales, store, target, SALES_TABLE, interval)
 
 
-def _daily_totals(sales: DataFrame) -> DataFrame:
-    return sales.groupBy("channel", "sale_day").agg(*sale_totals())
+def _batch_totals(sales: DataFrame, number: int) -> DataFrame:
+    totals = sales.groupBy("channel", "sale_day").agg(*sale_totals())
+    return totals.withColumn("batch_number", F.lit(number).cast("bigint"))
+
+
+def _fold_before(number: int, totals: DataFrame) -> DataFrame:
+    folded = totals.sparkSession.sql(_TOTALS, table=totals.where(F.col("batch_number") < number))
+    return folded.withColumn("batch_number", F.lit(number - 1).cast("bigint"))

@@ -1,11 +1,12 @@
 """The command line, from CSV files to tables that SQL can read."""
 
 import uuid
+from datetime import date, datetime
 
 import pytest
 
 from tarnworks.cli import main
-from tests.files import write_rows, write_text
+from tests.files import make_empty_lake, write_rows, write_text
 
 # A made-up catalogue. The second film lacks the original title that a test asks for.
 CATALOGUE = {
@@ -60,3 +61,18 @@ def test_the_hourly_load_needs_a_feed_of_its_source(spark, run, tmp_path, prefix
         run(*load)
     run(*load, "--feed", "photos")
     assert spark.table(f"{prefix}_hourly_load.read_social_posts_photos").first().run_number == 7
+    write_rows(folder / "b.parquet", "social_posts", [{"id": 2}])
+    run(*load, "--feed", "photos")
+    run("hourly-compact", "--table", "read_social_posts_photos")
+    compacted = spark.table(f"{prefix}_hourly_load.read_social_posts_photos")
+    assert (compacted.count(), len(compacted.inputFiles())) == (2, 1)
+
+
+def test_one_command_runs_the_hourly_chain(spark, run, tmp_path, prefix):
+    make_empty_lake(tmp_path)
+    sale = {"id": 1, "timestamp": datetime(2026, 1, 5)}
+    folder = tmp_path / "sales_stores/year=2026/month=1/day=5"
+    write_rows(folder / "a.parquet", "sales_stores", [sale] * 2)
+    run("hourly-chain", "--source-root", tmp_path, "--run-number", 1, "--granularity", "month")
+    [united] = spark.table(f"{prefix}_hourly_sales.sales_all_channels").collect()
+    assert (united.id, united.sale_day) == (1, date(2026, 1, 1))

@@ -9,12 +9,14 @@ from pathlib import Path
 from shutil import copytree, ignore_patterns
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tarnworks.lake.feeds import TESTED_SOCIAL_FEEDS, feed_source
 from tarnworks.runs.duckdb_sql import DOWNSTREAM_TRIGGERS, EVENTS
 from tarnworks.runs.events import ENDS, SALES_FLOW, SUCCESS
 from tarnworks.sales.channels import CHANNELS
 from tarnworks.sales.duckdb_sql import SALES, SALES_ALL_CHANNELS, TOTALS
+from tarnworks.sources.appends import AppendLog
 from tarnworks.sources.files import Source, stream_source
 from tarnworks.sources.namespace import Namespace
 from tarnworks.sources.tables import table_schema
@@ -102,6 +104,17 @@ def test_run_status_equals_classing_events_one_by_one(replay, odd_events, many_p
     assert_same_rows(classed.collect(), expected.items())
 
 
+def test_a_batch_stores_the_status_of_its_own_flows_only(replay):
+    def end(number, workspace):
+        moment, body = datetime(2026, 1, 1), json.dumps({"data": {"flow": SALES_FLOW}})
+        values = (number, moment, workspace, SUCCESS, body, moment)
+        return dict(zip(table_schema("run_events").names, values))
+
+    arrivals = [end(number, number if number < 1000 else 0) for number in range(3000)]
+    target = replay({"run_events": arrivals}, run_status.start_run_status)
+    assert target.table(run_status.STATUS_TABLE).count() == 1000 + 1 + 1
+
+
 def test_streamed_sales_equal_the_cleaned_ones(replay, odd_dir):
     def start(stores, website, vendors, target):
         raw = {"stores": stores, "website": website, "vendors": vendors}
@@ -128,23 +141,47 @@ def test_running_test_results_count_every_row_once(replay, odd_dir):
     assert_same_rows(target.table(feed_tests.REPORT_TABLE).collect(), expected)
 
 
-def test_a_scheduled_load_takes_each_file_once_also_in_old_folders(tmp_path, open_namespace):
+@pytest.mark.parametrize("appends_per_fold", [2, 200])
+def test_a_batch_that_stops_between_totals_and_sales_counts_once(
+    spark, tmp_path, open_namespace, monkeypatch, appends_per_fold
+):
+    def stream(name, ids):
+        raw = {}
+        for channel in CHANNELS:
+            table = f"sales_{channel}"
+            write_rows(tmp_path / table / f"{name}.parquet", table, [{"id": one} for one in ids])
+            files = Source(table, str(tmp_path / table), "*.parquet", table_schema(table))
+            raw[channel] = stream_source(spark, files)
+        sales.start_sales_stream(raw, target := open_namespace()).awaitTermination()
+        return target
+
+    monkeypatch.setattr("tarnworks.sources.incremental.APPENDS_PER_FOLD", appends_per_fold)
+    first_files = set(stream("first", range(5000)).table(sales.SALES_TABLE).inputFiles())
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(AppendLog, "append", None)
+        stream("second", range(4995, 5005))
+    target = stream("third", [])
+    assert {row.sale_count for row in target.table(sales.TOTALS_TABLE).collect()} == {5005}
+    assert first_files < set(target.table(sales.SALES_TABLE).inputFiles())
+
+
+def test_each_month_is_ingested_by_a_stream_of_its_own(tmp_path, open_namespace):
     feed = feed_source(str(tmp_path), "sales_stores")
-    for run_number, day in enumerate([5, 6, 5, None], start=1):
-        if day:
-            path = Path(feed.root, f"year=2026/month=1/day={day}/{run_number}.parquet")
-            write_rows(path, "sales_stores", [{"timestamp": datetime(2026, 1, 5)}] * 2)
-        target = open_namespace(kind=AfterCrash if run_number > 2 else Namespace)
-        ingest.start_scheduled_load(feed, target, run_number).awaitTermination()
-    fifth, sixth = date(2026, 1, 5), date(2026, 1, 6)
-    expected = [(1, fifth, 2, 0), (2, sixth, 2, 2), (3, fifth, 2, 0)]
-    assert_same_rows(ingest.rows_per_run(target.table(feed.table)).collect(), expected)
+    for number, month in enumerate([1, 1, 2]):
+        path = Path(feed.root, f"year=2026/month={month}/day=5/{number}.parquet")
+        write_rows(path, "sales_stores", [{"id": number}])
+        ingest.follow_lake(feed, target := open_namespace())
+    assert len(list(tmp_path.glob("*/*.progress"))) == 2
+    crashed = open_namespace(kind=AfterCrash)
+    ingest.start_month_ingest(feed, crashed, "year=2026/month=1").awaitTermination()
+    expected = [(0, date(2026, 1, 5)), (1, date(2026, 1, 5)), (2, date(2026, 2, 5))]
+    assert_same_rows(target.table(feed.table).select("id", "landed_day").collect(), expected)
 
 
 def test_a_running_ingest_picks_up_files_however_old(tmp_path, target):
     feed = feed_source(str(tmp_path), "social_posts", "photos")
     Path(feed.root).mkdir(parents=True)
-    query = ingest.start_lake_ingest(feed, target, interval="100 milliseconds")
+    query = ingest.start_month_ingest(feed, target, "year=2026/month=1", interval="100 milliseconds")
     try:
         for day, tags, changed_at in ((1, None, time.time()), (2, [], 0)):
             draft = Path(feed.root, f"year=2026/month=1/day={day}/a.draft")

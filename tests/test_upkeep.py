@@ -66,11 +66,24 @@ def test_a_failed_or_repeated_merge_changes_nothing(spark, odd_dir, target):
     assert_matches_sql(merged, duckdb_sql.CLEAN_SALES_STORES, odd_dir)
 
 
-def test_the_run_history_survives_stops_replays_and_any_order(spark, odd_dir, open_namespace):
+def test_a_few_events_add_a_few_rows_to_a_large_history(spark, data_dirs, target):
+    events = read_table(spark, data_dirs["sf0.01"], "run_events")
+    history.upsert_runs(events, target)
+    before = target.table(history.SUMMARIES_TABLE)
+    files, rows = set(before.inputFiles()), before.count()
+    history.upsert_runs(events.where("type = 'FlowRunError'").limit(10), target)
+    after = target.table(history.SUMMARIES_TABLE)
+    assert files < set(after.inputFiles()) and 1000 < rows < after.count() <= rows + 10
+
+
+def test_the_run_history_survives_stops_replays_and_any_order(
+    spark, odd_dir, open_namespace, monkeypatch
+):
+    monkeypatch.setattr("tarnworks.sources.incremental.APPENDS_PER_FOLD", 1)
     early, late = split_by_time(read_table(spark, odd_dir, "run_events"), "received_at", 2)
     history.upsert_runs(late, open_namespace())
     before = open_namespace().table(history.HISTORY_TABLE).collect()
-    stopping = open_namespace(kind=stops_before_publishing(history.HISTORY_TABLE))
+    stopping = open_namespace(kind=stops_before_publishing(history.SUMMARIES_TABLE))
     with pytest.raises(Stopped):
         history.upsert_runs(early, stopping)
 
