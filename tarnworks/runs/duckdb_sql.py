@@ -90,3 +90,21 @@ descent AS (
 )
 SELECT workspace_id, run, flow, root_run, depth
 FROM runs LEFT JOIN descent USING (workspace_id, run)"""
+
+FLOW_RUN_HEALTH = f"""{EVENTS},
+last_ends AS (
+    SELECT * FROM ends WHERE flow IS NOT NULL AND run IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY workspace_id, flow, run ORDER BY timestamp DESC, event_id DESC) = 1
+),
+timed AS (
+    SELECT *,
+        CASE WHEN began <= timestamp THEN (epoch_us(timestamp) - epoch_us(began)) / 1e6 END AS took
+    FROM last_ends
+    LEFT JOIN (SELECT workspace_id, flow, run, min(timestamp) AS began FROM starts GROUP BY ALL)
+        USING (workspace_id, flow, run)
+)
+SELECT flow, timestamp::DATE AS run_day, count(*) AS runs, count(*) FILTER (NOT ok) AS failed_runs,
+    list(took ORDER BY took NULLS LAST)[(count(took) * 50 + 99) // 100] AS median_seconds,
+    list(took ORDER BY took NULLS LAST)[(count(took) * 95 + 99) // 100] AS p95_seconds
+FROM timed GROUP BY flow, run_day"""

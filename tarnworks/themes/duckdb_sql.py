@@ -106,3 +106,32 @@ SELECT * FROM scores10"""
 
 EXACT_TERM_COUNTS = f"""
 SELECT term, count(*) FROM (SELECT unnest({terms("overview")}) AS term FROM films) GROUP BY term"""
+
+_ENUMERATION = """
+CASE WHEN len({0}) > 2 THEN array_to_string({0}[:-2], ', ') || ', and ' || {0}[-1]
+    ELSE array_to_string({0}, ' and ') END"""
+
+DECADE_SUMMARIES_WITH_FILMS = f"""{DOCUMENTS},
+ranked AS (SELECT * FROM ({DECADE_TOP_TERMS}) WHERE term_rank <= 7),
+examples AS (
+    SELECT decade, term, arg_min(title, md5(term || title)) AS one,
+        arg_max(title, md5(term || title)) AS other,
+        CASE WHEN one = other THEN [one] ELSE [one, other] END AS titles
+    FROM ranked JOIN docs USING (decade)
+    WHERE term_rank <= 4 AND title <> '' AND list_contains(terms, term) GROUP BY decade, term
+),
+listed AS (
+    SELECT decade, list(term ORDER BY term_rank) AS themes,
+        list(term || coalesce(' ("' || array_to_string(titles, '" and "') || '")', '')
+            ORDER BY term_rank) FILTER (term_rank <= 4) AS cited,
+        list(term ORDER BY term_rank) FILTER (term_rank > 4) AS rest,
+        flatten(list(coalesce(titles, []) ORDER BY term_rank)) AS cited_titles
+    FROM ranked LEFT JOIN examples USING (decade, term) GROUP BY decade
+)
+SELECT decade, coalesce(themes, []) AS themes,
+    concat_ws(' ',
+        'The ' || decade || 's saw a range of movie themes, including '
+            || {_ENUMERATION.format("cited")} || '.',
+        'Other themes included ' || {_ENUMERATION.format("rest")} || '.') AS summary,
+    coalesce(cited_titles, []) AS cited_titles
+FROM (SELECT DISTINCT decade FROM docs) LEFT JOIN listed USING (decade)"""

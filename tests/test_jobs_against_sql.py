@@ -10,13 +10,13 @@ from tarnworks.lake import audits, lookups, publishing, uploads
 from tarnworks.lake import duckdb_sql as lake_sql
 from tarnworks.lake import reports as lake_reports
 from tarnworks.runs import duckdb_sql as run_sql
-from tarnworks.runs import history, status, triggers
+from tarnworks.runs import health, history, status, triggers
 from tarnworks.sales import duckdb_sql as sales_sql
 from tarnworks.sales import flow as sales_flow
 from tarnworks.sales import reports as sales_reports
 from tarnworks.sales import upkeep
 from tarnworks.themes import duckdb_sql as theme_sql
-from tarnworks.themes import summaries, words
+from tarnworks.themes import examples, summaries, words
 from tests.compare import assert_job_matches_sql
 
 JOBS = {
@@ -48,6 +48,7 @@ JOBS = {
     words.decade_theme_shifts: theme_sql.DECADE_THEME_SHIFTS,
     words.overview_key_sentences: theme_sql.OVERVIEW_KEY_SENTENCES,
     words.theme_keyword_rank: theme_sql.THEME_KEYWORD_RANK,
+    examples.decade_summaries_with_films: theme_sql.DECADE_SUMMARIES_WITH_FILMS,
     summaries.decade_theme_prompts: theme_sql.DECADE_THEME_PROMPTS,
     uploads.load_store_feedback: lake_sql.LOAD_STORE_FEEDBACK,
     uploads.store_feedback_file_audit: lake_sql.STORE_FEEDBACK_FILE_AUDIT,
@@ -79,6 +80,7 @@ JOBS = {
     triggers.missed_hourly_runs: run_sql.MISSED_HOURLY_RUNS,
     status.run_status_notifications: run_sql.RUN_STATUS_NOTIFICATIONS,
     status.flow_incidents: run_sql.FLOW_INCIDENTS,
+    health.flow_run_health: run_sql.FLOW_RUN_HEALTH,
     history.run_history_upsert: run_sql.RUN_HISTORY_UPSERT,
 }
 
