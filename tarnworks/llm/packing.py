@@ -28,7 +28,7 @@ from tarnworks.llm.tasks import (
     stored,
     texts_of,
 )
-from tarnworks.llm.tokens import ENCODER_SLICE_BYTES, TokenEncoder
+from tarnworks.llm.tokens import TokenEncoder
 
 ID_BYTES = 4
 
@@ -156,8 +156,7 @@ def pack_documents(
     encoder = TokenEncoder(docs.sparkSession, tokenizer_path, end_id)
 
     def first_pass(batches: Batches) -> Iterator[Columns]:
-        parts = slices(batches, slice_bytes=ENCODER_SLICE_BYTES)
-        return packer.pack((_encode(part, encoder) for part in parts), 0, is_last=False)
+        return packer.pack((_encode(part, encoder) for part in slices(batches)), 0, is_last=False)
 
     passes = [_store(map_partitions(texts_of(identified(docs)), first_pass, _PLACED_SCHEMA))]
     while tokens := passes[-1].where("leftover").agg(F.sum("length")).first()[0]:

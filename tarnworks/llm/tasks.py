@@ -1,9 +1,12 @@
 """How the corpus operators hand rows to Python tasks and keep what they computed."""
 
+import ctypes
 import io
+import platform
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import cache
 from importlib import resources
 
 import numpy as np
@@ -42,6 +45,7 @@ def map_partitions(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Batches) -> Batches:
+        _reuse_freed_memory()
         for columns in work(batches):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
 
@@ -53,12 +57,9 @@ def map_slices(
     work: Callable[[pa.RecordBatch], Columns],
     schema: StructType | str,
     sized_by: str = "text",
-    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Run `work` on slices of the rows that are bounded by the size of one column."""
-    return map_partitions(
-        rows, lambda batches: map(work, slices(batches, sized_by, slice_bytes)), schema
-    )
+    return map_partitions(rows, lambda batches: map(work, slices(batches, sized_by)), schema)
 
 
 def map_groups(
@@ -109,14 +110,14 @@ def map_cogroups(
     return left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(run, schema)
 
 
-def slices(batches: Batches, sized_by: str = "text", slice_bytes: int = SLICE_BYTES) -> Batches:
+def slices(batches: Batches, sized_by: str = "text") -> Batches:
     """Cut batches by the size of a column of strings or lists. A row is never cut."""
     for batch in batches:
         column = batch[sized_by]
         is_list = pa.types.is_list(column.type)
         lengths = (pc.list_value_length if is_list else pc.binary_length)(column).fill_null(0)
         sizes = as_numpy(lengths).astype(np.int64) * (4 if is_list else 1) + ROW_BYTES
-        for start, stop in portions(sizes, slice_bytes):
+        for start, stop in portions(sizes, SLICE_BYTES):
             yield batch.slice(start, stop - start)
 
 
@@ -194,6 +195,15 @@ def stored_at(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@cache
+def _reuse_freed_memory() -> None:
+    """Keep glibc from returning the work arrays of each slice, only to fault them in again."""
+    if platform.libc_ver()[0] == "glibc":
+        trim_threshold, mmap_threshold = -1, -3
+        ctypes.CDLL(None).mallopt(trim_threshold, 128 * 2**20)
+        ctypes.CDLL(None).mallopt(mmap_threshold, 16 * 2**20)
+
+
 def _supply_library(spark: SparkSession) -> None:
     """Send this library to the executors once, so that it need not be installed there."""
     if spark.sparkContext in _supplied_contexts:

@@ -34,7 +34,7 @@ from tarnworks.llm.tasks import (
     texts_of,
 )
 from tarnworks.llm.token_shards import Codec, ShardReader, write_shard
-from tarnworks.llm.tokens import ENCODER_SLICE_BYTES, TokenEncoder
+from tarnworks.llm.tokens import TokenEncoder
 from tarnworks.session import shuffle_partitions
 from tarnworks.sources import storage
 
@@ -141,7 +141,7 @@ def write_token_store(
         }
 
     schema = "shard int, doc_id bigint, n_tokens bigint, frame binary"
-    frames = map_slices(texts, compress, schema, slice_bytes=ENCODER_SLICE_BYTES)
+    frames = map_slices(texts, compress, schema)
     storage.make_folder(spark, f"{folder}/shards")
     shards = _write_shards(frames.repartitionById(n_shards, "shard"), folder, codec)
     # The window holds one row per shard.
@@ -171,7 +171,7 @@ def _train_codec(
 
     one_in = max(ceil(n_docs / sample_docs), 1)
     drawn = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0)
-    arrays = map_slices(drawn, serialize, "ids binary", slice_bytes=ENCODER_SLICE_BYTES)
+    arrays = map_slices(drawn, serialize, "ids binary")
     samples = [bytes(row.ids) for row in arrays.orderBy(F.xxhash64("ids")).take(sample_docs)]
     size = min(size, sum(map(len, samples)) // 10)
     try:

@@ -2,27 +2,32 @@
 
 import os
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tarnworks.llm.arrays import distinct_values, offsets_of, ranges, split_words
+from tarnworks.llm.arrays import as_binary, as_numpy, distinct_values, flat_bytes, split_words
 from tarnworks.sources.storage import join_path, read_bytes
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# Each slice looks its words up among the remembered ones, which pays off only for a large slice.
-ENCODER_SLICE_BYTES = 6 * 2**20
-REMEMBERED_WORDS = 600_000
-TEXTS_PER_CALL = 4096
+# A Python worker remembers the ids of so many words, of at most so many characters.
+REMEMBERED_WORDS = 1_000_000
+LONGEST_WORD = 32
 
-# A tokenizer that gives this text the ids of its words, one by one, ignores white space.
-_SPACING_PROBE = " It's  one\ttext,\nof 12 .\r\n\n(odd)\x0b\x0cwords 's é ́a "
+# New words are encoded together as one text, with this rare word after each of them.
+WORDS_PER_CALL = 256
+_SEPARATOR = "~"
+
+# A tokenizer that gives this text the ids of its plain words, one by one, can work by word.
+_PROBE = " It's  One\ttext,\nof 12 .\r\n\n(odd)\x0b\x0cwords.) 's The caf\xe9 a.b,'s end... "
+
+_ID = np.dtype("<u4")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -49,7 +54,7 @@ class TokenEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids and offsets of the texts, each closed by the end id. A null text is empty."""
-        ids, offsets = _worker_tokenizer(self._definition.value).encode(texts)
+        ids, offsets = _worker_tokenizer(self._definition.value).encode(texts.fill_null(""))
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
 
@@ -60,38 +65,63 @@ class _RememberingTokenizer:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        probe = pa.array([_SPACING_PROBE])
-        whole, by_word = self._encode_each(probe)[0], self._encode_each(split_words(probe)[0])[0]
-        self._ignores_spacing = np.array_equal(whole, by_word)
-        self._words = pa.array([], pa.string())
-        self._ids, self._lengths = self._encode_each(self._words)
+        self._separator_ids = self._encode(_SEPARATOR)
+        self._remembered: dict[str, bytes] = {}
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = _PROBE + " ".join(f"{token} {token.capitalize()}" for token in added)
+        by_word = [self._encode(word) for word in as_numpy(_plain_words(pa.array([probe]))[0])]
+        self._works_by_word = np.array_equal(self._encode(probe), np.concatenate(by_word))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if not self._ignores_spacing:
-            ids, lengths = self._encode_each(texts.fill_null(""))
-            return ids, offsets_of(lengths)
-        words, word_offsets = split_words(texts)
-        n_known = len(self._words)
-        vocabulary, places = distinct_values(pa.concat_arrays([self._words, words]))
-        new_ids, new_lengths = self._encode_each(vocabulary[n_known:])
-        ids, lengths = np.append(self._ids, new_ids), np.append(self._lengths, new_lengths)
-        starts, places = offsets_of(lengths), places[n_known:]
-
-        # Common words turn up early, so the first ones seen are the ones to remember.
-        self._words, self._lengths = vocabulary[:REMEMBERED_WORDS], lengths[:REMEMBERED_WORDS]
-        self._ids = ids[: starts[len(self._words)]]
-        word_lengths = lengths[places]
-        return ids[ranges(starts[places], word_lengths)], offsets_of(word_lengths)[word_offsets]
-
-    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [np.empty(0, "<u4")], []
-        for start in range(0, len(texts), TEXTS_PER_CALL):
-            some = texts[start : start + TEXTS_PER_CALL].to_numpy(False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            id_lists = [encoding.ids for encoding in encodings]
-            ids.append(np.fromiter(chain.from_iterable(id_lists), "<u4"))
-            lengths.extend(map(len, id_lists))
-        return np.concatenate(ids), np.array(lengths, np.int32)
+        if self._works_by_word:
+            words, offsets = _plain_words(texts)
+            distinct, places = distinct_values(words)
+            encoded = pa.array(self._look_up(as_numpy(distinct)), pa.binary()).take(places)
+        else:
+            each = (self._encode(text).tobytes() for text in as_numpy(texts))
+            encoded, offsets = pa.array(each, pa.binary()), np.arange(len(texts) + 1)
+        data, ends = flat_bytes(encoded)
+        return data.view(_ID), ends[offsets] // _ID.itemsize
+
+    def _look_up(self, words: np.ndarray) -> list[bytes]:
+        found = list(map(self._remembered.get, words))
+        missing = [place for place, ids in enumerate(found) if ids is None]
+        for start in range(0, len(missing), WORDS_PER_CALL):
+            places = missing[start : start + WORDS_PER_CALL]
+            encoded = self._encode_words(words[places])
+            for place, ids in zip(places, encoded):
+                found[place] = ids
+            # Common words turn up early, so the first ones seen are the ones to remember.
+            if len(self._remembered) < REMEMBERED_WORDS:
+                pairs = zip(words[places], encoded)
+                self._remembered.update(pair for pair in pairs if len(pair[0]) <= LONGEST_WORD)
+        return found
+
+    def _encode_words(self, words: np.ndarray) -> list[bytes]:
+        """The ids of each word, in one call unless a word could be taken for the separator."""
+        ids = self._encode(f" {_SEPARATOR} ".join([*words, ""]))
+        ends = np.flatnonzero((ids[:, None] == self._separator_ids).any(axis=1)) * _ID.itemsize
+        if len(ends) != len(words):
+            return [self._encode(word).tobytes() for word in words]
+        data, starts = ids.tobytes(), [0, *(ends + _ID.itemsize).tolist()]
+        return [data[start:end] for start, end in zip(starts, ends.tolist())]
+
+    def _encode(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, _ID)
+
+
+def _plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """As `split_words`, but 'Word,' becomes 'word' and ',', which leaves fewer distinct words."""
+    data, ends = flat_bytes(pc.binary_join_element_wise("", texts, "", " "))
+    is_small = (data >= ord("a")) & (data <= ord("z"))
+    capitals = np.flatnonzero((data >= ord("A")) & (data <= ord("Z")))
+    marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    marks = marks[is_small[marks - 1]]
+    plain = data.copy()
+    plain[capitals[(data[capitals - 1] == ord(" ")) & is_small[capitals + 1]]] |= 0x20
+    spaced = as_binary(np.insert(plain, marks, ord(" ")), ends + np.searchsorted(marks, ends))
+    return split_words(spaced.cast(pa.string(), safe=False))
 
 
 @lru_cache(maxsize=1)
