@@ -102,9 +102,12 @@ def _fit_markers(examples: DataFrame, max_markers: int) -> MarkerModel:
         return {"features": found, "log_length": log_lengths, "toxic": batch["toxic"]}
 
     schema = "features array<bigint>, log_length double, toxic boolean"
-    described = map_slices(examples, describe, schema).toArrow()
+    # A fixed order keeps the sums, and so the model, the same in any partitioning.
+    described = map_slices(examples, describe, schema).withColumn("order", F.xxhash64("*"))
+    described = described.toArrow().sort_by("order")
     features, offsets = flat_lists(described["features"].combine_chunks())
-    seen = Sightings(owners(np.diff(offsets)), as_numpy(features), as_numpy(described["log_length"]))
+    log_lengths = as_numpy(described["log_length"])
+    seen = Sightings(owners(np.diff(offsets)), as_numpy(features), log_lengths)
     return MarkerModel.fit(seen, as_numpy(described["toxic"]))
 
 
