@@ -17,7 +17,7 @@ BOUNDARY = 0
 
 TOKEN_END = ord("\n")
 
-# A history needs this many sightings to outweigh the shorter one, down to an even choice of letters.
+# A history needs this many sightings to outweigh the shorter one, down to an even chance.
 _BACKOFF_WEIGHT = 8.0
 _EVEN_CHANCE = 1 / 64
 
@@ -63,7 +63,8 @@ class CharacterModel:
         grams, in_word = symbols.astype(np.int64), np.ones(len(symbols), bool)
         for back in range(1, ORDER):
             in_word[back:] &= symbols[:-back] != BOUNDARY
-            grams[back:] |= (symbols[:-back] * in_word[back:]).astype(np.int64) << _SYMBOL_BITS * back
+            earlier = (symbols[:-back] * in_word[back:]).astype(np.int64)
+            grams[back:] |= earlier << _SYMBOL_BITS * back
         distinct, places = distinct_values(pa.array(grams))
         totals = np.bincount(places, weights * (grams != 0)).astype(np.int64)
         for order in range(1, ORDER + 1):

@@ -29,7 +29,7 @@ class _Level(NamedTuple):
 
 
 def similar_pairs(sets: Sequence[np.ndarray], threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of non-empty sets of token hashes whose Jaccard similarity reaches the threshold."""
+    """The pairs of non-empty sets of hashes whose Jaccard similarity reaches the threshold."""
     left, right = CountTree(sets).candidate_pairs(threshold)
     sizes = np.array([len(tokens) for tokens in sets])
     similar = _suffices(_overlaps(sets, left, right), sizes[left] + sizes[right], threshold)

@@ -5,7 +5,8 @@ _LOWER = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxy
 
 _WORDS = f"""
 worded AS (
-    SELECT doc_id, coalesce(text, '') AS text, regexp_extract_all(coalesce(text, ''), {_WORD}) AS words
+    SELECT doc_id, coalesce(text, '') AS text,
+        regexp_extract_all(coalesce(text, ''), {_WORD}) AS words
     FROM documents
 )"""
 
@@ -46,7 +47,9 @@ SELECT id AS doc_id, size AS n_shingles, component_id FROM ids JOIN components U
 
 LINE_DEDUP_DIGESTS = rf"""
 WITH split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents),
-numbered AS (SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM split),
+numbered AS (
+    SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM split
+),
 keyed AS (
     SELECT *, regexp_replace(
         {_LOWER.format("line")}, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'
@@ -82,7 +85,9 @@ windows AS (
 
 SUBSTRING_DEDUP_DIGESTS = f"""
 WITH {_PLACED_WORDS},{_WINDOWS.format(50)},
-lost AS (SELECT doc_id, place FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY content)),
+lost AS (
+    SELECT doc_id, place FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY content)
+),
 removed AS (SELECT DISTINCT doc_id, unnest(range(place, place + 50)) AS place FROM lost),
 kept AS (
     SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS content
@@ -95,13 +100,16 @@ FROM worded LEFT JOIN kept USING (doc_id)
 
 QUALITY_BASE_COUNTS = f"""
 WITH {_PLACED_WORDS},{_WINDOWS.format(8)},
-twice AS (SELECT doc_id, place FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, content) > 1),
+twice AS (
+    SELECT doc_id, place FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, content) > 1
+),
 repeats AS (
     SELECT doc_id, count(DISTINCT covered) AS size
     FROM (SELECT doc_id, unnest(range(place, place + 8)) AS covered FROM twice) GROUP BY doc_id
 ),
 lined AS (
-    SELECT *, list_filter(string_split(text, chr(10)), lambda x: regexp_matches(x, {_WORD})) AS lines
+    SELECT *,
+        list_filter(string_split(text, chr(10)), lambda x: regexp_matches(x, {_WORD})) AS lines
     FROM worded
 )
 SELECT doc_id, len(words) AS n_words, coalesce(length(array_to_string(words, '')), 0) AS word_chars,

@@ -84,7 +84,7 @@ def near_duplicate_vectors(
 
 
 def passes_needed(n_vectors: int, threshold: float, window: int, recall: float) -> int:
-    """A pair meets in a pass if it agrees on the leading bits that leave half a window of rivals."""
+    """A pair meets in a pass if it agrees on enough bits to leave half a window of rivals."""
     if n_vectors <= window + 1 or threshold == 1:
         return 1
     meets = (1 - acos(threshold) / pi) ** log2(2 * n_vectors / window)
@@ -104,7 +104,8 @@ def _keyed(vectors: DataFrame) -> DataFrame:
     )
     # An unusable vector gets a digest of its own, which matches nothing and spreads such rows.
     of_content = F.array(*(F.xxhash64(F.lit(half), "content") for half in range(2)))
-    return rows.withColumn("digest", F.when(F.col("usable"), of_content).otherwise(F.array("vec_id")))
+    digest = F.when(F.col("usable"), of_content).otherwise(F.array("vec_id"))
+    return rows.withColumn("digest", digest)
 
 
 def _signatures(nodes: DataFrame, n_passes: int, seed: int) -> DataFrame:
@@ -144,7 +145,7 @@ def _window_links(
 
     ranked = with_row_number(signatures, _ORDERING, ["signature", "node"], "rank")
     reach = (F.floor((F.col("rank") + by) / (WINDOWS_PER_STRETCH * window)) for by in (0, window))
-    places = ranked.select("node", *_ORDERING, "rank", F.explode(F.sequence(*reach)).alias("stretch"))
+    places = ranked.drop("signature").withColumn("stretch", F.explode(F.sequence(*reach)))
     rows = attach(nodes.select("node", "content"), places, ["node"], "inner")
     keys, schema = [*_ORDERING, "stretch"], "node bigint, target bigint"
     return map_groups(rows, keys, compare, schema, sized_by="content", order=["rank"])

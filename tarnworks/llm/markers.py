@@ -36,7 +36,7 @@ _USUAL_TOKENS = 200
 
 
 class Sightings(NamedTuple):
-    """One (row, feature) for each distinct token of a row that has the feature; each row's length."""
+    """One (row, feature) for each feature of each distinct token of a row; each row's length."""
 
     rows: np.ndarray
     features: np.ndarray

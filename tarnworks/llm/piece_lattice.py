@@ -67,7 +67,7 @@ class PieceModel:
         self.log_probabilities = _log_probabilities(scores, np.array(texts) != "")
 
     def sample(self, texts: pa.Array, seeds: np.ndarray, alpha: float) -> pa.ListArray:
-        """One segmentation of each text, with probability in proportion to its own to the `alpha`."""
+        """One segmentation of each text, weighted by its probability to the power `alpha`."""
         filled = texts.fill_null("")
         spaced = pc.if_else(pc.equal(filled, ""), "", pc.binary_join_element_wise(" ", filled, ""))
         data, ends = flat_bytes(spaced)
@@ -146,7 +146,8 @@ class PieceModel:
         depths = starts + lengths - offsets[unit_of[starts]]
         targets, n_nodes = starts + lengths + unit_of[starts], len(data) + len(units)
         order = np.argsort((depths * n_nodes + targets) * 256 - lengths)
-        depths, targets, lengths, pieces = (each[order] for each in (depths, targets, lengths, pieces))
+        depths, targets = depths[order], targets[order]
+        lengths, pieces = lengths[order], pieces[order]
 
         groups = run_offsets(targets)
         forward, shares = np.zeros(n_nodes), alpha * self.log_probabilities[pieces]

@@ -100,7 +100,7 @@ def sampled_pieces(
 
 
 def line_dedup_digests(spark: SparkSession, tables: Tables) -> DataFrame:
-    """What is left of each document without the lines of 40 characters that five documents share."""
+    """What is left of each document without the long lines that five documents share."""
     kept = dedup_lines(read_corpus_table(spark, tables, "documents").select("doc_id", "text"))
     digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
     return kept.select("doc_id", "n_lines", "n_dropped", digest)

@@ -90,7 +90,7 @@ def host_edges(pages: DataFrame) -> DataFrame:
 
 
 def seed_hosts(ruled: DataFrame, blocked_words: Sequence[str]) -> DataFrame:
-    """Hosts (host, verdict) whose name has a blocked word, or most of whose pages share a ruling."""
+    """The hosts with a blocked word in their name or one ruling on most pages, and the verdict."""
     words = "|".join(map(re.escape, blocked_words))
     named = F.col("host").rlike(f"(?<![a-z])(?:{words})(?![a-z])") if words else F.lit(False)
 

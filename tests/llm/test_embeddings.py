@@ -17,9 +17,11 @@ def test_links_and_components_equal_brute_force(spark):
     vectors = np.vstack([spread, near_threshold, crowd, spread[[5] * 40], 3 * spread[[6]]])
     labels = np.arange(len(vectors)) % 2
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    linked = (units @ units.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(units), dtype=bool)
+    linked = (units @ units.T >= 0.98) & (labels[:, None] == labels)
+    np.fill_diagonal(linked, False)
     components = components_of(range(len(units)), np.argwhere(linked).tolist())
-    expected = [(one, int(linked[one].sum()), root, one == root) for one, root in components.items()]
+    n_links = linked.sum(axis=1).tolist()
+    expected = [(one, n_links[one], root, one == root) for one, root in components.items()]
 
     rows = spark.createDataFrame(zip(components, vectors.tolist(), labels.tolist()), SCHEMA)
     found = near_duplicate_vectors(rows, window=16, recall=0.99999, stripe_vectors=40)

@@ -25,7 +25,8 @@ def deduplicated(texts):
 
 
 def fingerprints(index):
-    return sum(np.count_nonzero(np.frombuffer(row.content, "<u2")) for row in index.filters().collect())
+    slots = b"".join(row.content for row in index.filters().collect())
+    return np.count_nonzero(np.frombuffer(slots, "<u2"))
 
 
 def test_a_cuckoo_filter_holds_its_keys_until_they_are_deleted():
@@ -62,7 +63,7 @@ def test_insertions_and_deletions_equal_a_fresh_start(spark, tmp_path):
             texts.update(inserted)
             index.insert(documents(spark, list(inserted.items())))
         if deleted:
-            index.delete(documents(spark, [(doc_id, texts.pop(doc_id, None)) for doc_id in deleted]))
+            index.delete(documents(spark, [(one, texts.pop(one, None)) for one in deleted]))
         kept = index.dedup(documents(spark, list(texts.items())), **options)
         assert_same_rows(kept.select("doc_id", "text").collect(), deduplicated(texts))
         return fingerprints(index)

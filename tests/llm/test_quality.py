@@ -42,7 +42,7 @@ def test_verdicts_agree_with_the_labels(spark, data_dirs):
 
 def test_accuracies_are_recovered_without_labels(spark):
     draw, rows = np.random.default_rng(0), 20_000
-    truth = {"a": (0.95, 0.9), "b": (0.9, 0.6), "c": (0.7, 0.85), "d": (0.55, 0.55), "e": (0.8, 0.8)}
+    truth = dict(a=(0.95, 0.9), b=(0.9, 0.6), c=(0.7, 0.85), d=(0.55, 0.55), e=(0.8, 0.8))
     is_good, votes = draw.random(rows) < 0.6, {}
     for rule, accuracies in truth.items():
         is_right = draw.random(rows) < np.where(is_good, *accuracies)
@@ -57,7 +57,8 @@ def test_accuracies_are_recovered_without_labels(spark):
 def test_a_clean_corpus_is_kept_even_where_one_rule_objects(spark):
     objected = prose(100, 0) + "\nmenu" * 5
     texts = [objected, *(prose(40 + seed, seed) for seed in range(1, 80)), (None, prose(50, 1))]
-    rows = assess_quality(with_clashing_columns(documents(spark, [*texts, (0, objected)]))).collect()
+    docs = with_clashing_columns(documents(spark, [*texts, (0, objected)]))
+    rows = assess_quality(docs).collect()
     assert len(rows) == 82 and all(row.kept for row in rows)
     assert all(row.votes.few_repeated_lines == BAD for row in rows if row.doc_id == 0)
 

@@ -41,7 +41,7 @@ def test_removed_words_equal_brute_force(spark, width, bucket_runs):
     ]
     draw.shuffle(texts)
     rows = dedup_substrings(documents(spark, texts), width, bucket_runs).collect()
-    found = [(one.doc_id, one.n_words, one.n_removed, (one.text or "").encode().split()) for one in rows]
+    found = [(doc_id, *counts, (text or "").encode().split()) for doc_id, text, *counts in rows]
     assert_same_rows(found, kept_words(texts, width))
 
 

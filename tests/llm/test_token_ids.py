@@ -36,7 +36,8 @@ def sequence_lengths(pieces, expected_ids):
     """Check that the pieces tile both the documents and the sequences."""
     covered, filled = defaultdict(int), defaultdict(int)
     for piece in sorted(pieces, key=lambda piece: piece.start):
-        assert (piece.start, piece.doc_tokens) == (covered[piece.doc_id], len(expected_ids[piece.doc_id]))
+        assert piece.start == covered[piece.doc_id]
+        assert piece.doc_tokens == len(expected_ids[piece.doc_id])
         covered[piece.doc_id] += piece.length
     for piece in sorted(pieces, key=lambda piece: piece.offset):
         assert piece.offset == filled[piece.sequence_id] and piece.length > 0
@@ -101,7 +102,7 @@ def test_the_store_returns_every_document_in_order(spark, sample_docs, word_toke
     starts = accumulate(map(len, expected.values()), initial=0)
     assert_same_rows(
         stored_token_ids(spark, {"documents": sample_docs}, folder=folder).collect(),
-        [(one, start, len(ids), checksum(ids)) for (one, ids), start in zip(expected.items(), starts)],
+        zip(expected, starts, map(len, expected.values()), map(checksum, expected.values())),
     )
     store = TokenStore(spark, folder)
     assert all(store.document(doc_id) == expected[doc_id] for doc_id in (-100, 17, max(expected)))
@@ -115,7 +116,7 @@ def test_the_store_returns_every_document_in_order(spark, sample_docs, word_toke
 
 
 def test_the_dictionary_shrinks_short_documents(spark, word_tokenizer, tmp_path):
-    docs = documents(spark, [f"{prose(25, seed % 9)} {prose(5, 100 + seed)}" for seed in range(900)])
+    docs = documents(spark, [f"{prose(25, seed % 9)} {prose(5, seed)}" for seed in range(99, 999)])
 
     def stored_bytes(name, dictionary_bytes):
         folder = str(tmp_path / name)

@@ -38,7 +38,8 @@ def test_the_longest_fitting_rule_decides(spark):
     }
     pages = spark.createDataFrame([(None, url, None) for url in cases] * 2, SCHEMAS["pages"])
     judged = url_verdicts(spark, {"pages": with_clashing_columns(pages)})
-    assert_same_rows(judged.select("host", "path", "rule", "verdict").collect(), [*cases.values()] * 2)
+    found = judged.select("host", "path", "rule", "verdict").collect()
+    assert_same_rows(found, [*cases.values()] * 2)
     assert not python_nodes(judged) + python_nodes(host_edges(pages))
 
 
@@ -46,7 +47,8 @@ def test_edges_come_from_links_to_other_hosts(spark):
     html = """<A class=x HREF='HTTPS://B.example/p'><a href=//c.example><a href="/own">
         <a href="http://a.example/"><a data-href="http://d.example"><img src="http://e.example">
         <a href="mailto:x@f.example"><a href="http://b.example?again">""" + "<a " * 50_000
-    pages = spark.createDataFrame([(1, "http://a.example", html), (2, None, html)], SCHEMAS["pages"])
+    rows = [(1, "http://a.example", html), (2, None, html)]
+    pages = spark.createDataFrame(rows, SCHEMAS["pages"])
     assert_same_rows(host_edges(pages).collect(), [("a.example", f"{to}.example") for to in "bc"])
 
 
