@@ -1,9 +1,10 @@
 """Link documents whose sets of word shingles have a high Jaccard similarity. No link is missed.
 
 1. Documents with equal sets become one node.
-2. Nodes are routed to blocks. In any fixed order of shingles, two similar sets share one of their
-   first few. Each such shingle names a block after the first document that holds it, so a family
-   of near copies meets in a few blocks, and a document that resembles nothing goes nowhere.
+2. Nodes are routed to blocks. In any fixed order of shingles, two similar sets share several of
+   their leading ones. Each such shingle names a block after the first document that holds it, and
+   a node passes over the blocks that only a few of its shingles name. So a family of near copies
+   meets in a few blocks, and a document that shares shingles only by chance goes nowhere.
 3. In a block, an R-tree over count vectors finds the candidate pairs, which are then verified
    (`count_tree`).
 4. A block too heavy for one task is first connected through overlapping stripes. Only its members
@@ -14,8 +15,8 @@ Shingles are compared by their length and a 57-bit hash.
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 from itertools import pairwise
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -68,7 +69,7 @@ SHINGLES_PER_WEIGHT = 4000
 _HASH_BITS, _LONGEST = 57, 63
 _REPEATED = ("shingle", "n_docs", "holder")
 _PROFILE_SCHEMA = (
-    "doc_id bigint, n_shingles bigint, digest binary, "
+    "doc_id bigint, n_shingles bigint, digest binary, spare bigint, "
     "repeated array<struct<shingle: bigint, n_docs: bigint, holder: bigint>>"
 )
 
@@ -87,10 +88,22 @@ class Similarity:
         if self.shingle_words < 1 or not 0 < self.threshold <= 1:
             raise ValueError("shingle_words must be positive and threshold must lie in (0, 1]")
 
-    @property
+    @cached_property
     def exact_threshold(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(10**6)
 
+    def n_leading(self, size: int) -> int:
+        """How many of a set's shingles hold more than its `_margin` of any similar set's."""
+        return size - self._least_overlap(size) + 1 + self._margin(size)
+
+    def n_spare(self, size: int) -> int:
+        """How many leading shingles a set may pass over.
+
+        It is half the margin of its smallest possible partner. So whichever shingles the two pass
+        over, one that they share is left to both.
+        """
+        return self._margin(self._least_overlap(size)) // 2
+
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's sorted shingle codes. Long shingles, which tend to be rare, come first."""
         words, offsets = split_words(pc.ascii_lower(texts))
@@ -112,6 +125,12 @@ class Similarity:
 
         return prepare
 
+    def _least_overlap(self, size: int) -> int:
+        return -(-size * self.exact_threshold.numerator // self.exact_threshold.denominator)
+
+    def _margin(self, size: int) -> int:
+        return min(4 + size // 20, self._least_overlap(size) - 1)
+
 
 def jaccard_join(
     docs: DataFrame,
@@ -138,12 +157,13 @@ def jaccard_join(
             F.min("doc_id").alias("node"),
             F.count_distinct("doc_id").alias("copies"),
             (1 + F.max("n_shingles") / SHINGLES_PER_WEIGHT).alias("weight"),
+            F.min("spare").alias("spare"),
         )
     )
     routes = _routes(texts, _common_shingles(profiles), similarity)
-    members = checkpoint(routes.join(nodes.drop("digest"), "node"))
-    contents = _contents(texts, members)
-    components = _components(members, contents, similarity.link_finder(), stripe_weight)
+    stripes = checkpoint(overlapping_stripes(_members(routes, nodes), stripe_weight))
+    contents = _contents(texts, stripes)
+    components = _components(stripes, contents, similarity.link_finder(), stripe_weight)
 
     nodes = checkpoint(with_component(nodes, components))
     columns = ["doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")]
@@ -180,6 +200,7 @@ def _profile(batch: pa.RecordBatch, similarity: Similarity) -> Columns:
         "doc_id": batch["doc_id"],
         "n_shingles": sizes,
         "digest": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
+        "spare": list(map(similarity.n_spare, sizes)),
         "repeated": as_lists(repeated, np.append(0, np.full(len(sets), len(repeated)))),
     }
 
@@ -199,13 +220,12 @@ def _common_shingles(profiles: DataFrame) -> tuple[np.ndarray, ...]:
 
 
 def _routes(texts: DataFrame, common: tuple[np.ndarray, ...], similarity: Similarity) -> DataFrame:
-    """The distinct (block, node) of the leading shingles that documents share.
+    """The count, per block and node, of the leading shingles that documents share.
 
     Common shingles come last in the order. Their block is known in advance, so they are never
     gathered by shingle, and no hot one can crowd a task.
     """
     shared = texts.sparkSession.sparkContext.broadcast(common)
-    threshold = similarity.exact_threshold
 
     def lead(batch: pa.RecordBatch) -> Columns:
         common_shingles, counts, holders = shared.value
@@ -214,7 +234,7 @@ def _routes(texts: DataFrame, common: tuple[np.ndarray, ...], similarity: Simila
             found, places = find_sorted(common_shingles, shingles)
             commonness = np.zeros(len(shingles), np.int64)
             commonness[found] = counts[places]
-            needed = len(shingles) - ceil(threshold * len(shingles)) + 1
+            needed = similarity.n_leading(len(shingles))
             leading.append(shingles[np.argsort(commonness, kind="stable")[:needed]])
         shingles = np.concatenate(leading)
         found, places = find_sorted(common_shingles, shingles)
@@ -229,10 +249,18 @@ def _routes(texts: DataFrame, common: tuple[np.ndarray, ...], similarity: Simila
         map_slices(texts, lead, "shingle bigint, node bigint, block bigint")
         .select(F.coalesce("block", first_holder).alias("block"), "node")
         .dropna()
-        .distinct()
+        .groupBy("block", "node")
+        .count()
     )
 
 
+def _members(routes: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each node in its blocks, but for the weakest ones that its spare shingles cover."""
+    weakest_first = Window.partitionBy("node", "digest").orderBy("count", "block")
+    ranked = routes.join(nodes, "node").withColumn("passed", F.sum("count").over(weakest_first))
+    return checkpoint(ranked.where("passed > spare").select("block", "node", "copies", "weight"))
+
+
 def _contents(texts: DataFrame, members: DataFrame) -> DataFrame:
     """The texts of the nodes that go to a block, stored for all rounds of comparisons."""
     wanted = members.select("node", "copies").dropDuplicates(["node"])
@@ -241,9 +269,8 @@ def _contents(texts: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _components(
-    members: DataFrame, contents: DataFrame, find_links: LinkFinder, stripe_weight: float
+    stripes: DataFrame, contents: DataFrame, find_links: LinkFinder, stripe_weight: float
 ) -> DataFrame:
-    stripes = checkpoint(overlapping_stripes(members, stripe_weight))
     components = connected_components(compare_tiles(stripes, contents, find_links))
     split = stripes.where(F.col("is_split") & (F.col("cut") == 0)).select("block", "node", "weight")
     if split.isEmpty():
@@ -252,7 +279,8 @@ def _components(
     split = checkpoint(with_component(split, components))
     sizes = split.groupBy("block", "component").count()
     largest = F.max(F.struct("count", "component")).component.alias("largest")
-    split = checkpoint(spread_join(split, checkpoint(sizes.groupBy("block").agg(largest)), ["block"]))
+    per_block = checkpoint(sizes.groupBy("block").agg(largest))
+    split = checkpoint(spread_join(split, per_block, ["block"]))
     tiles = all_tiles(split, stripe_weight, settled=F.col("component") == F.col("largest"))
     late_links = compare_tiles(tiles, contents, find_links).select("node", "target")
     return connected_components(late_links.union(components))
