@@ -26,10 +26,14 @@ from tarnworks.llm.arrays import (
     mix,
     offsets_of,
     owners,
+    portions,
     ranges,
     run_offsets,
 )
 
+# A lattice is built over so many bytes at a time, however long a text is.
+LATTICE_BYTES = 3 * 2**19
+
 # Probabilities are held as integers up to this, so that a draw cannot depend on the other rows.
 _CERTAIN = 2**32
 
@@ -75,22 +79,16 @@ class PieceModel:
         is_cut[1:-1] = ~self._joinable[data[:-1], data[1:]]
         is_cut[ends] = True
         cuts = np.flatnonzero(is_cut)
-        units, places = distinct_values(as_binary(data, cuts))
-        lattice = self._filter_forward(units, alpha)
 
         # The random number for a step is a hash of the row's seed and the position in its text.
         streams = mix(seeds).view(np.int64) - ends[:-1]
         streams = np.repeat(streams, np.diff(np.searchsorted(cuts, ends)))
-        nodes, starts, positions = lattice.last_nodes[places], cuts[:-1], cuts[1:]
         chosen = np.full(len(data), -1, np.int32)
-        while len(nodes):
-            edges = _choose(lattice, nodes, mix(streams + positions).view(np.int64) % _CERTAIN)
-            lengths = lattice.lengths[edges]
-            nodes, positions = nodes - lengths, positions - lengths
-            chosen[positions] = lattice.pieces[edges]
-            go_on = np.flatnonzero(positions > starts)
-            nodes, positions = nodes[go_on], positions[go_on]
-            starts, streams = starts[go_on], streams[go_on]
+        for first, last in portions(np.diff(cuts), LATTICE_BYTES):
+            bounds = cuts[first : last + 1]
+            units, places = distinct_values(as_binary(data, bounds))
+            lattice = self._filter_forward(units, alpha)
+            _sample_backward(lattice, places, bounds, streams[first:last], chosen)
 
         piece_starts = np.flatnonzero(chosen >= 0)
         offsets = pa.array(np.searchsorted(piece_starts, ends), pa.int32())
@@ -169,6 +167,21 @@ class PieceModel:
         return _Lattice(offsets[1:] + np.arange(len(units)), first_edges, pieces, lengths, bounds)
 
 
+def _sample_backward(
+    lattice: _Lattice, units: np.ndarray, cuts: np.ndarray, streams: np.ndarray, chosen: np.ndarray
+) -> None:
+    """Walk back through each occurrence of a unit, noting in `chosen` where each piece starts."""
+    nodes, starts, positions = lattice.last_nodes[units], cuts[:-1], cuts[1:]
+    while len(nodes):
+        edges = _choose(lattice, nodes, mix(streams + positions).view(np.int64) & (_CERTAIN - 1))
+        lengths = lattice.lengths[edges]
+        nodes, positions = nodes - lengths, positions - lengths
+        chosen[positions] = lattice.pieces[edges]
+        go_on = np.flatnonzero(positions > starts)
+        nodes, positions = nodes[go_on], positions[go_on]
+        starts, streams = starts[go_on], streams[go_on]
+
+
 def _choose(lattice: _Lattice, nodes: np.ndarray, draws: np.ndarray) -> np.ndarray:
     """For each node, the first edge into it whose bound exceeds the draw."""
     edges = lattice.first_edges[nodes]
