@@ -116,7 +116,7 @@ class LineIndex:
 
     def counts(self) -> DataFrame:
         """The key, n_docs and keeper (largest doc_id) of each line that a document holds."""
-        return self._counts(self._versions()).where(F.col("n_docs") > 0)
+        return _latest(self._read("counts", self._versions())).where(F.col("n_docs") > 0)
 
     def filters(self) -> DataFrame:
         """The shard and content of each cuckoo filter."""
@@ -190,8 +190,8 @@ class LineIndex:
         largest = (F.max(move).alias(move) for move in ("came", "went"))
         moves = came.unionByName(went, allowMissingColumns=True)
         touched = checkpoint(moves.groupBy(*KEY).agg(F.sum("step").alias("step"), *largest))
-        before = self._counts(versions, touched.select(*KEY))
-        counted = checkpoint(touched.join(before, KEY, "left"))
+        before = lookup_join(self._read("counts", versions), touched.select(*KEY), KEY, "left_semi")
+        counted = checkpoint(touched.join(_latest(before), KEY, "left"))
 
         # Only where the keeper has left must the other holders be looked at.
         keeper_left = F.col("went") == F.col("keeper")
@@ -226,18 +226,12 @@ class LineIndex:
         held = lookup_join(self._read("holdings", versions), removed, ["doc_id"], "left")
         return held.where(F.col("version") >= F.zeroifnull("removed"))
 
-    def _counts(self, versions: list[str], keys: DataFrame | None = None) -> DataFrame:
-        """The latest count of each key, or of the given keys."""
-        counts = self._read("counts", versions)
-        if keys is not None:
-            counts = lookup_join(counts, keys, KEY, "left_semi")
-        if len(versions) < 2:
-            return counts.select(*KEY, "n_docs", "keeper")
-        latest = (F.max_by(name, "version").alias(name) for name in ("n_docs", "keeper"))
-        return counts.groupBy(*KEY).agg(*latest)
-
     def _frequent(self, versions: list[str]) -> DataFrame:
-        return self._counts(versions).where(F.col("n_docs") >= self.rule.min_docs)
+        """Counts that were rare both before and after their change need not be read."""
+        is_frequent = F.col("n_docs") >= self.rule.min_docs
+        was_frequent = F.col("n_before") >= self.rule.min_docs
+        counts = self._read("counts", versions).where(is_frequent | was_frequent)
+        return _latest(counts).where(is_frequent)
 
     def _read(self, table: str, versions: list[str]) -> DataFrame:
         paths = [storage.join_path(self.folder, version, table) for version in versions]
@@ -253,6 +247,11 @@ class LineIndex:
         return storage.join_path(self.folder, f"version-{number:09}")
 
 
+def _latest(counts: DataFrame) -> DataFrame:
+    values = (F.max_by(name, "version").alias(name) for name in ("n_docs", "keeper"))
+    return counts.groupBy(*KEY).agg(*values)
+
+
 def _first_counts(holdings: DataFrame) -> DataFrame:
     return holdings.groupBy(*KEY).agg(
         F.count("*").alias("n_docs"),
