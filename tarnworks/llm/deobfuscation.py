@@ -34,7 +34,7 @@ from tarnworks.llm.characters import (
     from_code_points,
     symbols_of,
 )
-from tarnworks.llm.tasks import Batches, Columns, map_partitions, slices
+from tarnworks.llm.tasks import Batches, Columns, map_partitions, slices, texts_of
 
 # Digits, signs and Cyrillic or Greek letters, with the Latin letters that they can stand for.
 LOOK_ALIKES = {
@@ -87,7 +87,7 @@ def fit_character_model(docs: DataFrame) -> CharacterModel:
         cells = np.flatnonzero(model.counts)
         yield {"cell": cells, "count": model.counts[cells]}
 
-    counted = map_partitions(docs.select("text"), count, "cell int, count bigint")
+    counted = map_partitions(texts_of(docs).select("text"), count, "cell int, count bigint")
     # The number of cells bounds what is collected.
     totals = counted.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     model = CharacterModel.empty()

@@ -132,11 +132,14 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 
 def bundled(docs: DataFrame) -> DataFrame:
-    """`doc_id`, `text`, and all other columns in the struct `others`, where no name can clash."""
+    """`doc_id`, `text`, and all other columns in the struct `others`, where no name can clash.
+
+    Bytes of a text that are no UTF-8 become U+FFFD.
+    """
     others = (quoted(name) for name in docs.drop("text").columns)
     return docs.select(
         F.col("doc_id").cast("bigint").alias("doc_id"),
-        F.col("text").cast("string").alias("text"),
+        F.make_valid_utf8(F.col("text").cast("string")).alias("text"),
         F.struct(*others).alias("others"),
     )
 

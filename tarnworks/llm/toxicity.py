@@ -16,7 +16,15 @@ from tarnworks.llm.arrays import as_lists, as_numpy, distinct_values, flat_lists
 from tarnworks.llm.characters import CharacterModel
 from tarnworks.llm.deobfuscation import fit_character_model, restore
 from tarnworks.llm.markers import MarkerModel, Sightings, find_features
-from tarnworks.llm.tasks import Columns, bundled, map_documents, map_slices, stored, unbundled
+from tarnworks.llm.tasks import (
+    Columns,
+    bundled,
+    map_documents,
+    map_slices,
+    stored,
+    texts_of,
+    unbundled,
+)
 
 TOXIC_FROM = 0.5
 
@@ -87,7 +95,7 @@ def fit_toxicity_model(
     def restore_examples(batch: pa.RecordBatch) -> Columns:
         return {"text": restore(batch["text"], characters.value), "toxic": batch["toxic"]}
 
-    examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    examples = texts_of(docs).join(F.broadcast(drawn), "doc_id")
     examples = map_slices(examples, restore_examples, "text string, toxic boolean")
     return ToxicityModel(characters, _fit_markers(stored(examples, "examples"), max_markers))
 

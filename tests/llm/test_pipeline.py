@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tarnworks.llm.tables import SCHEMAS
 from tarnworks.llm.tasks import stored
+from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns
+from tests.test_lost_executors import lose_executor
 
 FOOTER, PASSAGE, ORIGINAL = prose(12, 1001), prose(60, 1002), prose(300, 1003)
 CLEAN = dict(enumerate([*(prose(80, seed) for seed in range(60)), *ODD_TEXTS[:4]]))
@@ -44,6 +46,18 @@ def test_each_stage_acts_on_its_cases_and_leaves_the_rest(spark, folder):
     assert {piece.doc_id for piece in pieces.collect()} == set(texts)
 
 
+@pytest.mark.parametrize(
+    "stage", [corpus_pipeline.remove_repeated_passages, corpus_pipeline.pack_sequences]
+)
+def test_a_result_is_unchanged_after_an_executor_is_lost(spark, sample_docs, stage):
+    # The text of this row is deliberately no UTF-8.
+    corrupt = spark.sql("SELECT -1L, string(X'61FF62')")
+    result = stage(spark, sample_docs.union(corrupt), "")
+    before = result.collect()
+    lose_executor(spark)
+    assert_same_rows(result.collect(), before)
+
+
 def test_no_documents_give_no_pieces(spark, folder):
     spark.createDataFrame([], SCHEMAS["documents"]).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
