@@ -3,12 +3,12 @@
 A pass gives each vector a string of random-hyperplane bits, sorts the vectors of a label by it, and
 compares each with a window of its neighbours. The verified pairs of all passes are united into
 components. Links are then counted exactly inside each component, so a group far larger than the
-window loses none.
+window loses none. Its tight core is known to be fully linked, and needs no comparisons.
 """
 
 from collections.abc import Callable
 from itertools import pairwise
-from math import acos, ceil, log, log2, pi
+from math import acos, ceil, cos, log, log2, pi
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,7 @@ SIGNATURE_BITS = 64
 # A task compares a stretch of this many windows of the sorted order, and the window before it.
 WINDOWS_PER_STRETCH = 4
 
+_ROUNDING_MARGIN = 1e-9
 _ORDERING = ["pass_number", "scope"]
 
 
@@ -70,9 +71,11 @@ def near_duplicate_vectors(
     def find_links(contents: pa.Array) -> Callable[[slice], Pairs]:
         return lambda rows: np.nonzero(_similar(contents[rows], threshold))
 
-    members = with_component(nodes.drop("content").withColumn("weight", F.lit(1.0)), components)
     contents = nodes.select("node", "copies", "content")
-    counted = checkpoint(count_links(checkpoint(members), contents, find_links, stripe_vectors))
+    members = nodes.drop("content").withColumn("weight", F.lit(1.0))
+    members = checkpoint(with_component(members, _with_core(components, contents, threshold)))
+    in_core = F.coalesce("in_core", F.lit(True))
+    counted = checkpoint(count_links(members, contents, find_links, stripe_vectors, in_core))
     component = F.coalesce("component", "vec_id")
     slim = checkpoint(keyed.select("vec_id", "scope", "digest"))
     return spread_join(slim, counted, ["scope", "digest"], "left").select(
@@ -110,11 +113,9 @@ def _keyed(vectors: DataFrame) -> DataFrame:
 
 def _signatures(nodes: DataFrame, n_passes: int, seed: int) -> DataFrame:
     def sign(batch: pa.RecordBatch) -> Columns:
-        widths = as_numpy(pc.list_value_length(batch["content"]))
         bits = np.empty((len(batch), n_passes * SIGNATURE_BITS), bool)
-        for width in np.unique(widths):
+        for width, rows in _by_width(batch["content"]).items():
             planes = np.random.default_rng([seed, width]).standard_normal((width, bits.shape[1]))
-            rows = np.flatnonzero(widths == width)
             bits[rows] = _matrix(batch["content"].take(rows)) @ planes > 0
         return {
             "pass_number": np.tile(np.arange(n_passes), len(batch)),
@@ -151,6 +152,36 @@ def _window_links(
     return map_groups(rows, keys, compare, schema, sized_by="content", order=["rank"])
 
 
+def _with_core(components: DataFrame, contents: DataFrame, threshold: float) -> DataFrame:
+    """Add `in_core`: a node is within half the threshold's angle of its component's first node.
+
+    By the triangle inequality, any two such nodes are linked.
+    """
+    least_cosine = cos(acos(threshold) / 2) + _ROUNDING_MARGIN
+
+    def measure(batch: pa.RecordBatch) -> Columns:
+        cosines = np.empty(len(batch))
+        for rows in _by_width(batch["content"]).values():
+            own, first = (_matrix(batch[name].take(rows)) for name in ("content", "first"))
+            norms = np.linalg.norm(own, axis=1) * np.linalg.norm(first, axis=1)
+            cosines[rows] = (own * first).sum(axis=1) / norms
+        in_core = cosines >= least_cosine
+        return {"node": batch["node"], "component": batch["component"], "in_core": in_core}
+
+    vectors = contents.select("node", "content")
+    roots = components.select("component").distinct()
+    firsts = checkpoint(attach(vectors.toDF("component", "first"), roots, ["component"], "inner"))
+    linked = checkpoint(attach(vectors, components, ["node"], "inner"))
+    schema = "node bigint, component bigint, in_core boolean"
+    return map_slices(spread_join(linked, firsts, ["component"]), measure, schema, "content")
+
+
+def _by_width(vectors: pa.Array) -> dict[int, np.ndarray]:
+    """The rows of the vectors of each length."""
+    widths = as_numpy(pc.list_value_length(vectors))
+    return {width: np.flatnonzero(widths == width) for width in np.unique(widths).tolist()}
+
+
 def _matrix(vectors: pa.Array) -> np.ndarray:
     """Vectors of one length as rows, each scaled by a power of two so that no square overflows."""
     rows = as_numpy(vectors.flatten()).astype(np.float64).reshape(len(vectors), -1)

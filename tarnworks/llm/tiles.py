@@ -92,16 +92,26 @@ def compare_tiles(tiles: DataFrame, contents: DataFrame, find_links: LinkFinder)
 
 
 def count_links(
-    nodes: DataFrame, contents: DataFrame, find_links: LinkFinder, stripe_weight: float
+    nodes: DataFrame,
+    contents: DataFrame,
+    find_links: LinkFinder,
+    stripe_weight: float,
+    in_core: Column | None = None,
 ) -> DataFrame:
     """Add n_links to stored nodes (node, component, weight, copies), exact within each component.
 
-    A node's other copies count as links, as do all copies of each partner.
+    A node's other copies count as links, as do all copies of each partner. Nodes that are `in_core`
+    are known to link with one another, so they are counted and not compared.
     """
-    members = nodes.select(F.col("component").alias("block"), "node", "weight")
-    found = compare_tiles(all_tiles(members, stripe_weight), contents, find_links)
+    members = nodes.withColumnRenamed("component", "block")
+    found = compare_tiles(all_tiles(members, stripe_weight, in_core), contents, find_links)
+    certain = F.col("copies")
+    if in_core is not None:
+        cores = nodes.where(in_core).groupBy("component").agg(F.sum("copies").alias("core"))
+        nodes = spread_join(nodes, checkpoint(cores), ["component"], "left")
+        certain = F.when(in_core, F.col("core")).otherwise(certain)
     counted = nodes.join(found.groupBy("node").agg(F.sum("n_links").alias("found")), "node", "left")
-    return counted.withColumn("n_links", F.zeroifnull("found") + F.col("copies") - 1).drop("found")
+    return counted.withColumn("n_links", F.zeroifnull("found") + certain - 1).drop("found", "core")
 
 
 def _with_block_totals(members: DataFrame, *totals: Column) -> DataFrame:

@@ -14,7 +14,8 @@ def test_links_and_components_equal_brute_force(spark):
     spread = draw.standard_normal((900, 24))
     near_threshold = spread[:200] + 0.2 * draw.standard_normal((200, 24))
     crowd = spread[0] + 0.1 * draw.standard_normal((300, 24))
-    vectors = np.vstack([spread, near_threshold, crowd, spread[[5] * 40], 3 * spread[[6]]])
+    tight = spread[1] + draw.uniform(0, 0.15, (200, 1)) * draw.standard_normal((200, 24))
+    vectors = np.vstack([spread, near_threshold, crowd, tight, spread[[5] * 40], 3 * spread[[6]]])
     labels = np.arange(len(vectors)) % 2
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (units @ units.T >= 0.98) & (labels[:, None] == labels)
