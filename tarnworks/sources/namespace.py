@@ -4,7 +4,7 @@ import json
 import re
 import threading
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import count
 from urllib.parse import unquote
 
@@ -104,14 +104,13 @@ class Namespace:
         layout = {"columns": edition.columns, "slice_by": edition.slice_by}
         marker = storage.join_path(edition.folder, PUBLISHED_MARKER)
         with self._attaching:
-            self.attach(edition)
             storage.create_text(self.spark, marker, json.dumps(layout))
+            self.attach(edition)
         self._ensured.add(edition.table)
 
     def attach(self, edition: Edition) -> None:
         """Enter existing Parquet files in the catalog, without copying them."""
         name, catalog = self.qualified(edition.table), self.spark.catalog
-        earlier = self._attached.get(edition.table)
         kind = catalog.getTable(name).tableType if catalog.tableExists(name) else None
         if kind == "MANAGED":
             raise ValueError(f"{name} exists and was not stored by a flow; it is left alone")
@@ -122,8 +121,9 @@ class Namespace:
                 self.spark.sql(f"DROP TABLE {name}")
             verb = "ALTER" if kind == "VIEW" else "CREATE"
             self.spark.sql(f"{verb} VIEW {name} AS SELECT * FROM {self._catalog_name(edition)}")
-        elif kind and earlier and replace(earlier, folder=edition.folder) == edition:
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(edition.folder)}")
+        elif kind == "EXTERNAL" and self.spark.table(name).schema.toDDL() == edition.columns:
+            location = _literal(storage.full_address(self.spark, edition.folder))
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
         else:
             if kind:
                 self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
@@ -151,7 +151,7 @@ class Namespace:
         self._insert(table, rows, overwrite=False)
 
     def adopt_files(self, table: str, folder: str) -> None:
-        """Move the Parquet files of a folder, sliced like the table, into it. It may be repeated."""
+        """Move the Parquet files that are left in a folder, sliced like the table, into it."""
         edition = self.current_edition(table)
         pattern = "".join(f"{column}=*/" for column in edition.slice_by) + "*.parquet"
         paths = storage.find(self.spark, folder, pattern)
@@ -178,11 +178,12 @@ class Namespace:
         return self._published_folders(table)[:-1]
 
     def current_edition(self, table: str) -> Edition | None:
-        """The latest published edition. Folders are listed only if the known one may be outdated."""
+        """The latest published edition. Folders are listed only if the known one may be old."""
         known = self._attached.get(table)
         if known and known.folder.startswith(f"{self._folder(table)}/"):
             successor = self._edition_folder(table, known.number + 1)
-            if storage.exists(self.spark, known.folder) and not storage.exists(self.spark, successor):
+            is_newest = not storage.exists(self.spark, successor)
+            if is_newest and storage.exists(self.spark, known.folder):
                 return known
         folders = self._published_folders(table)
         if not folders:
