@@ -1,7 +1,7 @@
 """The cards, series and shares that the film dashboard shows.
 
 Figures are drawn from a few counts of the catalogue, which the dashboard flow makes once for all.
-They have one row per period, genre or language, so unpartitioned windows do not grow with the films.
+They have one row per period, genre or language, so the unpartitioned windows stay small.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window

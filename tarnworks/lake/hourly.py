@@ -73,7 +73,9 @@ def rows_per_run(raw: DataFrame) -> DataFrame:
     )
 
 
-def compact_raw_sales(target: Namespace, table: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+def compact_raw_sales(
+    target: Namespace, table: str, rows_per_file: int = ROWS_PER_FILE
+) -> DataFrame:
     """Compact a raw sales table, and return each day's control totals as they stand afterwards."""
     before = compact_slices(target, table, rows_per_file).drop("row_count")
     totals = (

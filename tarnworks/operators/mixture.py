@@ -72,7 +72,8 @@ def fit_mixture(texts: DataFrame, terms: str, clusters: int, passes: int, seed:
         blended, sizes = term_counts + BACKGROUND_SHARE * background, text_counts + 1
         totals = blended.sum(axis=0) + 1
         blended = blended + SMOOTHING * totals / totals.mean()
-        return say * np.log(blended / ((say * blended).sum(axis=0) + 1)), np.log(sizes / sizes.sum())
+        chances = blended / ((say * blended).sum(axis=0) + 1)
+        return say * np.log(chances), np.log(sizes / sizes.sum())
 
     noise = np.random.default_rng(seed).normal(0, START_SPREAD, (len(buckets), clusters))
     weights, priors = estimate(background * np.exp(noise), np.zeros(clusters))

@@ -13,7 +13,12 @@ from tarnworks.functions.paths import matches_pattern, path_tail, pattern_keys
 from tarnworks.operators.expectations import Expectation
 from tarnworks.operators.schema import ColumnSpec, project, union_conformed
 from tarnworks.sources import storage
-from tarnworks.sources.csv_files import header_schema, parse_by_header, parse_records, rejected_lines
+from tarnworks.sources.csv_files import (
+    header_schema,
+    parse_by_header,
+    parse_records,
+    rejected_lines,
+)
 
 FORMATS_BY_SUFFIX = {".csv": "csv", ".json": "json", ".jsonl": "json", ".parquet": "parquet"}
 

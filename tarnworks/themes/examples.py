@@ -61,7 +61,8 @@ def summarise_with_films(films: DataFrame) -> DataFrame:
     rest = F.slice("phrases", THEMES_WITH_EXAMPLES + 1, THEMES_PER_DECADE)
     opening = F.format_string(LEADING_THEMES, decade_label("decade"), _enumeration(first))
     closing = F.format_string(OTHER_THEMES, _enumeration(rest))
-    summary = F.concat_ws(" ", F.when(F.size(first) > 0, opening), F.when(F.size(rest) > 0, closing))
+    sentences = F.when(F.size(first) > 0, opening), F.when(F.size(rest) > 0, closing)
+    summary = F.concat_ws(" ", *sentences)
     return decades.select("decade", "themes", summary.alias("summary"), "cited_titles")
 
 

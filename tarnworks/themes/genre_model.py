@@ -76,7 +76,7 @@ def _genres(namespace: Namespace) -> list[Row]:
 
 
 def _predictions(films: DataFrame, namespace: Namespace) -> DataFrame:
-    """The most probable genre for each id and its terms; of equals, the last in code point order."""
+    """The most probable genre for each id and its terms; of equals, the last in sort order."""
     scores = (
         F.struct(
             (log(film_count) + F.zeroifnull(F.sum(F.col("evidence")[genre]))).alias("score"),

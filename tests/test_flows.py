@@ -112,7 +112,9 @@ def test_the_film_flow_resumes_and_stores_every_declared_verdict(spark, odd_dir,
     assert attempts.items() >= {("release_trends", 1), ("map_genres", 2), ("genres_by_decade", 3)}
     has_rows = "count_greater_than:*"
     declared = {
-        "map_genres": f"not_null:overview not_null:release_date not_empty:original_title {has_rows}",
+        "map_genres": (
+            f"not_null:overview not_null:release_date not_empty:original_title {has_rows}"
+        ),
         "genres_by_decade": f"not_null:decade not_null:genre_name {has_rows}",
         "top_genre_by_decade": (
             f"not_null:decade not_null:genre_rank less_than_or_equal:genre_rank {has_rows}"

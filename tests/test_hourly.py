@@ -40,7 +40,7 @@ def feed(spark, tmp_path):
 
 
 def test_each_file_is_loaded_once_also_in_old_folders_and_after_a_stop(feed, land, open_namespace):
-    for stray in ("a.parquet.tmp", "old/a.parquet", "_a.parquet", "../a.parquet", "../../a.parquet"):
+    for stray in ("a.tmp", "old/a.parquet", "_a.parquet", "../a.parquet", "../../a.parquet"):
         land("sales_stores", 5, stray, (0, 5))
     for run_number, days in enumerate([[5], [5, 6, 7], []], start=1):
         for day in days:
@@ -113,7 +113,7 @@ def test_compaction_survives_a_stop_and_leaves_compact_slices_alone(feed, land,
             with pytest.raises(Stopped):
                 compact_raw_sales(open_namespace(kind=LosesRowsWithinTheCommit), feed.table, 3)
         load_new_files(feed, target := open_namespace(), hour)
-    untouched = {path for path in target.table(feed.table).inputFiles() if "=2026-01-05" not in path}
+    untouched = {one for one in target.table(feed.table).inputFiles() if "=2026-01-05" not in one}
 
     report = compact_raw_sales(target, feed.table, rows_per_file=4).orderBy("landed_day")
     assert report.select("files_before", "files_after").collect() == [(3, 2), (1, 1), (2, 2)]

@@ -181,7 +181,8 @@ def test_each_month_is_ingested_by_a_stream_of_its_own(tmp_path, open_namespace)
 def test_a_running_ingest_picks_up_files_however_old(tmp_path, target):
     feed = feed_source(str(tmp_path), "social_posts", "photos")
     Path(feed.root).mkdir(parents=True)
-    query = ingest.start_month_ingest(feed, target, "year=2026/month=1", interval="100 milliseconds")
+    month = "year=2026/month=1"
+    query = ingest.start_month_ingest(feed, target, month, interval="100 milliseconds")
     try:
         for day, tags, changed_at in ((1, None, time.time()), (2, [], 0)):
             draft = Path(feed.root, f"year=2026/month=1/day={day}/a.draft")

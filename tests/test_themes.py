@@ -182,7 +182,8 @@ def test_another_model_is_asked_anew_and_a_dead_one_publishes_nothing(spark, odd
 def test_both_models_learn_from_a_large_catalogue_of_rare_words(spark, target):
     # Made-up overviews: eight genres with 8,000 words each, so a word is in about twelve films.
     words_of_film = """transform(sequence(1, 12), place -> translate(
-        format_string('w%d%04d', id % 8, pmod(xxhash64(id, place), 8000)), '0123456789', 'abcdefghij'
+        format_string('w%d%04d', id % 8, pmod(xxhash64(id, place), 8000)),
+        '0123456789', 'abcdefghij'
     ))"""
     films = spark.range(64_000).selectExpr(
         "id", f"array_join({words_of_film}, ' ') AS overview", "string(id % 8) AS genre_ids"
