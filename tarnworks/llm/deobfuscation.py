@@ -48,11 +48,11 @@ SPACERS = " .-_*"
 INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 
 # The channel, as log probabilities.
-SUBSTITUTION = -2.5
+SUBSTITUTION = -2.0
 EVIDENT_INSERTION = -0.5
-DOUBTFUL_INSERTION = -7.0
+DOUBTFUL_INSERTION = -6.0
 KEPT_SIGN = -1.5
-KEPT_LOOK_ALIKE = -5.0
+KEPT_LOOK_ALIKE = -3.5
 
 # A longer token is decoded in parts of this length, and so many characters are decoded at a time.
 LONGEST_LATTICE = 256
@@ -184,7 +184,7 @@ def _doubts(points: np.ndarray, offsets: np.ndarray) -> _Doubts:
     look_alike &= np.repeat(has_latin, np.diff(offsets))
     in_word = look_alike | (symbols_of(points) != BOUNDARY)
     is_exclamation = points == ord("!")
-    closing = is_exclamation & ~np.roll(in_word & ~is_exclamation, -1)
+    closing = is_exclamation & ~np.roll(in_word & ~is_exclamation | (points == ord(" ")), -1)
     look_alike, in_word = look_alike & ~closing, in_word & ~closing
 
     repeat = in_word & (points == np.roll(points, 1))
@@ -200,13 +200,12 @@ def _readings(
     points: np.ndarray, doubts: _Doubts, places: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Four readings of each place, with their costs: as it is, two letters, and nothing."""
-    here, following = points[places], points.take(places + 1, mode="clip")
+    here = points[places]
     look_alike, evident, doubtful = (flags[places] for flags in doubts)
     letters = _look_alike_table().take(here, axis=1, mode="clip") * look_alike
     is_sign = (symbols_of(here) == BOUNDARY) & (here != points[places - 1])
-    interrupts = look_alike & (symbols_of(following) != BOUNDARY)
     costs = (
-        np.select([interrupts, is_sign], [KEPT_LOOK_ALIKE, KEPT_SIGN], 0.0),
+        np.select([look_alike & ~evident, is_sign], [KEPT_LOOK_ALIKE, KEPT_SIGN], 0.0),
         *np.where(letters != 0, SUBSTITUTION, -np.inf),
         np.select([evident, doubtful], [EVIDENT_INSERTION, DOUBTFUL_INSERTION], -np.inf),
     )

@@ -29,8 +29,10 @@ def characters():
         ("You 1d10t!", "you idiot!"),
         ("a s t u p i d  l.o.s.e.r, too", "a stupid loser, too"),
         ("stuuuupid iddiot goooood", "stupid idiot good"),
+        ("w0r7h1355 1053r ! d ! o t", "worthless loser idiot"),
         ("w0rth1e$$ $ t u p 1 d", "worthless stupid"),
         ("idi\N{CYRILLIC SMALL LETTER O}t lo\N{ZERO WIDTH SPACE}ser", "idiot loser"),
+        ("a good mp3!!", "a good mp3!!"),
         ("too good, well-known 1337 2014 сорока", "too good, well-known 1337 2014 сорока"),
     ],
 )
