@@ -7,16 +7,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarnworks.lake.feeds import SOCIAL_TESTS, is_tested_social_feed
+from tarnworks.sources.incremental import append_and_fold
 from tarnworks.sources.namespace import Namespace
 from tarnworks.streaming.sinks import for_each_batch
 
+RESULTS_TABLE = "feed_test_results"
 REPORT_TABLE = "feed_test_report"
 
+_LATEST = """
+SELECT DISTINCT * FROM {table} WHERE batch_number = (SELECT max(batch_number) FROM {table})"""
+
 
 def start_feed_tests(
     posts: DataFrame, target: Namespace, interval: str | None = None
 ) -> StreamingQuery:
-    """After each batch, store one row per tested feed and column. Failures stop nothing."""
+    """After each batch, store one row per tested feed and column. Failures stop nothing.
+
+    The report is a view of the latest batch's rows.
+    """
     findings = [
         F.struct(
             F.lit(test.column).alias("column_name"),
@@ -31,13 +39,19 @@ def start_feed_tests(
     tested = posts.where(is_tested_social_feed())
     totals = tested.groupBy("feed").agg(F.array(*findings).alias("findings"))
 
-    def as_report(rows: DataFrame) -> DataFrame:
-        return rows.select("feed", F.inline("findings"))
+    def as_results(rows: DataFrame, number: int) -> DataFrame:
+        batch_number = F.lit(number).cast("bigint").alias("batch_number")
+        return rows.select("feed", F.inline("findings"), batch_number)
+
+    def latest(results: DataFrame) -> DataFrame:
+        return target.spark.sql(_LATEST, table=results)
 
-    def store(batch: DataFrame, _number: int) -> None:
-        target.replace(REPORT_TABLE, as_report(batch))
+    def store(batch: DataFrame, number: int) -> None:
+        append_and_fold(target, RESULTS_TABLE, as_results(batch, number), latest)
 
-    target.ensure_table(REPORT_TABLE, as_report(totals).schema)
+    target.ensure_table(RESULTS_TABLE, as_results(totals, 0).schema)
+    report = f"SELECT * EXCEPT (batch_number) FROM ({_LATEST})"
+    target.define_view(REPORT_TABLE, RESULTS_TABLE, report)
     stream = _with_single_state_store(totals)
     return for_each_batch(stream, store, target, REPORT_TABLE, interval, mode="complete")
 

@@ -38,8 +38,9 @@ class AfterCrash(Namespace):
 
 
 @pytest.fixture
-def replay(spark, tmp_path, open_namespace):
-    """Streams each table's rows in three parts, with a crash after the second."""
+def replay(spark, tmp_path, open_namespace, monkeypatch):
+    """Streams each table's rows in three parts, with a crash and a fold after the second."""
+    monkeypatch.setattr("tarnworks.sources.incremental.APPENDS_PER_FOLD", 2)
 
     def run(tables, start):
         for part in range(3):
@@ -104,12 +105,13 @@ def test_run_status_equals_classing_events_one_by_one(replay, odd_events, many_p
     assert_same_rows(classed.collect(), expected.items())
 
 
-def test_a_batch_stores_the_status_of_its_own_flows_only(replay):
+def test_a_batch_stores_the_status_of_its_own_flows_only(replay, monkeypatch):
     def end(number, workspace):
         moment, body = datetime(2026, 1, 1), json.dumps({"data": {"flow": SALES_FLOW}})
         values = (number, moment, workspace, SUCCESS, body, moment)
         return dict(zip(table_schema("run_events").names, values))
 
+    monkeypatch.setattr("tarnworks.sources.incremental.APPENDS_PER_FOLD", 200)
     arrivals = [end(number, number if number < 1000 else 0) for number in range(3000)]
     target = replay({"run_events": arrivals}, run_status.start_run_status)
     assert target.table(run_status.STATUS_TABLE).count() == 1000 + 1 + 1
