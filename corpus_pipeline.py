@@ -4,8 +4,12 @@ Each stage takes the session, the documents that the stage before it kept, and t
 tables. Its result is written as Parquet to the shared folder and read again, so a lost executor
 costs the work of one task. All stages but the last return the columns of the documents, with
 n_chars brought up to date where a text has changed. The operators say how they treat odd rows.
+
+    spark-submit corpus_pipeline.py TABLES_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +21,7 @@ from tarnworks.llm.substrings import dedup_substrings
 from tarnworks.llm.tables import read_corpus_table
 from tarnworks.llm.tasks import bundled, stored, unbundled
 from tarnworks.llm.tokens import tokenizer_file
+from tarnworks.session import build_session
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,6 +67,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rows
 
 
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed sequences.")
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.parquet(arguments.output)
+
+
 def _edited(docs: DataFrame, edited_bundle: DataFrame, n_edits: str) -> DataFrame:
     columns = dict(zip(docs.columns, unbundled(docs.columns)))
     if "n_chars" in columns:
@@ -69,3 +83,7 @@ def _edited(docs: DataFrame, edited_bundle: DataFrame, n_edits: str) -> DataFram
         current = F.when(F.col(n_edits) > 0, length).otherwise(F.col("others.n_chars"))
         columns["n_chars"] = current.alias("n_chars")
     return edited_bundle.select(*columns.values())
+
+
+if __name__ == "__main__":
+    main()
