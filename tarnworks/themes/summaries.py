@@ -163,7 +163,7 @@ def _sample_documents(documents: DataFrame, seed: int) -> DataFrame:
     """Digests are drawn in place of the documents, so that no overview outside the sample moves."""
     keyed = documents.withColumn("digest", F.xxhash64(*documents.columns))
     digests = keyed.select("decade", "digest")
-    drawn = checkpoint(sample_per_group(digests, ["decade"], FILMS_PER_DECADE, seed, "place"))
+    drawn = sample_per_group(digests, ["decade"], FILMS_PER_DECADE, seed, "place")
     # Years have four digits, so 90,000 rows at most are drawn.
     found = keyed.join(F.broadcast(drawn), ["decade", "digest"])
     return found.dropDuplicates(["decade", "place"]).drop("digest")
