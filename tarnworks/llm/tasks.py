@@ -1,12 +1,9 @@
 """How the corpus operators hand rows to Python tasks and keep what they computed."""
 
-import ctypes
 import io
-import platform
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import cache
 from importlib import resources
 
 import numpy as np
@@ -19,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tarnworks.functions.columns import quoted
+from tarnworks.llm import worker
 from tarnworks.llm.arrays import as_numpy, portions, run_offsets
 from tarnworks.operators.joins import find_hot_keys, salted_join
 from tarnworks.session import scratch_folder
@@ -45,7 +43,7 @@ def map_partitions(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Batches) -> Batches:
-        _reuse_freed_memory()
+        worker.begin_task()
         for columns in work(batches):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
 
@@ -198,15 +196,6 @@ def stored_at(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-@cache
-def _reuse_freed_memory() -> None:
-    """Keep glibc from returning the work arrays of each slice, only to fault them in again."""
-    if platform.libc_ver()[0] == "glibc":
-        trim_threshold, mmap_threshold = -1, -3
-        ctypes.CDLL(None).mallopt(trim_threshold, 128 * 2**20)
-        ctypes.CDLL(None).mallopt(mmap_threshold, 16 * 2**20)
-
-
 def _supply_library(spark: SparkSession) -> None:
     """Send this library to the executors once, so that it need not be installed there."""
     if spark.sparkContext in _supplied_contexts:

@@ -1,7 +1,6 @@
 """Token ids of whole texts, from a vocabulary file of the `tokenizers` library."""
 
 import os
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -11,6 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from tarnworks.llm import worker
 from tarnworks.llm.arrays import as_binary, as_numpy, distinct_values, flat_bytes, split_words
 from tarnworks.sources.storage import join_path, read_bytes
 
@@ -54,7 +54,8 @@ class TokenEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids and offsets of the texts, each closed by the end id. A null text is empty."""
-        ids, offsets = _worker_tokenizer(self._definition.value).encode(texts.fill_null(""))
+        tokenizer = worker.kept(_RememberingTokenizer, self._definition.value)
+        ids, offsets = tokenizer.encode(texts.fill_null(""))
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
 
@@ -62,6 +63,8 @@ class _RememberingTokenizer:
     """Gives the ids of the tokenizer, but encodes a word only once where spacing cannot matter."""
 
     def __init__(self, definition: bytes):
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
@@ -122,10 +125,3 @@ def _plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     plain[capitals[(data[capitals - 1] == ord(" ")) & is_small[capitals + 1]]] |= 0x20
     spaced = as_binary(np.insert(plain, marks, ord(" ")), ends + np.searchsorted(marks, ends))
     return split_words(spaced.cast(pa.string(), safe=False))
-
-
-@lru_cache(maxsize=1)
-def _worker_tokenizer(definition: bytes) -> _RememberingTokenizer:
-    # Spark already runs one task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return _RememberingTokenizer(definition)

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tarnworks.llm import packing
+from tarnworks.llm import packing, worker
 from tarnworks.llm.packing import assemble_sequences, pack_documents
 from tarnworks.llm.queries import packed_sequences, stored_token_ids
 from tarnworks.llm.token_shards import Codec, ShardReader
@@ -58,6 +58,15 @@ def test_remembered_words_give_the_ids_of_whole_texts(spark, name):
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
+def test_a_worker_keeps_an_object_until_it_lies_idle(monkeypatch):
+    first = worker.kept(list, "ab")
+    worker.begin_task()
+    assert worker.kept(list, "ab") is first
+    monkeypatch.setattr(worker, "IDLE_SECONDS", -1)
+    worker.begin_task()
+    assert worker.kept(list, "ab") is not first
+
+
 def test_every_id_is_packed_once_with_little_padding(spark, sample_docs, word_tokenizer):
     expected = ids_by_doc(sample_docs, word_tokenizer, end_id=2)
     pieces = packed_sequences(spark, {"documents": sample_docs}).collect()
