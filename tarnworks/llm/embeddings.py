@@ -1,35 +1,28 @@
 """Find near-duplicate vectors by sorted projection passes (Charikar, 2002).
 
-A pass gives each vector a string of random-hyperplane bits, sorts the vectors of a label by it, and
-compares each with a window of its neighbours. The verified pairs of all passes are united into
-components. Links are then counted exactly inside each component, so a group far larger than the
-window loses none. Its tight core is known to be fully linked, and needs no comparisons.
+Each pass sorts the vectors of a label by random-hyperplane bits and compares each with a window of
+its neighbours (`projections`). The verified pairs of all passes are united into components. Links
+are then counted exactly inside each component, so a group far larger than the window loses none.
+Its tight core is known to be fully linked, and needs no comparisons.
 """
 
 from collections.abc import Callable
 from itertools import pairwise
-from math import acos, ceil, cos, log, log2, pi
+from math import acos, cos
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnworks.llm.arrays import as_numpy
 from tarnworks.llm.components import connected_components, local_components, with_component
+from tarnworks.llm.projections import ProjectionPasses, as_matrix, rows_by_width
 from tarnworks.llm.tasks import Columns, attach, map_groups, map_slices, spread_join, stored
 from tarnworks.llm.tiles import STRIPE_WEIGHT, Pairs, count_links
-from tarnworks.operators.ordered import with_row_number
 from tarnworks.session import checkpoint
 
-SIGNATURE_BITS = 64
-
-# A task compares a stretch of this many windows of the sorted order, and the window before it.
-WINDOWS_PER_STRETCH = 4
-
 _ROUNDING_MARGIN = 1e-9
-_ORDERING = ["pass_number", "scope"]
 
 
 def near_duplicate_vectors(
@@ -52,8 +45,7 @@ def near_duplicate_vectors(
     length. Rows without a vec_id are left out, repeated rows count once but each give a row, and
     other columns are ignored. No vectors give no rows.
     """
-    if not (0 < threshold <= 1 and 0 < recall < 1 and window > 0):
-        raise ValueError("threshold must lie in (0, 1], recall in (0, 1), and window be positive")
+    passes = ProjectionPasses(threshold, window, recall, seed)
     keyed = _keyed(vectors)
     distinct = keyed.where("usable").groupBy("scope", "digest")
     nodes = stored(
@@ -64,14 +56,14 @@ def near_duplicate_vectors(
         ),
         "distinct_vectors",
     )
-    largest = nodes.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
-    signatures = _signatures(nodes, passes_needed(largest, threshold, window, recall), seed)
-    components = connected_components(_window_links(nodes, signatures, threshold, window))
+    huddles = passes.huddles(nodes)
+    huddled = attach(nodes.drop("scope", "digest"), huddles.select("node"), ["node"], "left_semi")
+    contents = stored(huddled, "huddled_vectors")
+    components = connected_components(_verified_links(huddles, contents, threshold))
 
-    def find_links(contents: pa.Array) -> Callable[[slice], Pairs]:
-        return lambda rows: np.nonzero(_similar(contents[rows], threshold))
+    def find_links(tiled: pa.Array) -> Callable[[slice], Pairs]:
+        return lambda rows: np.nonzero(_similar(tiled[rows], threshold))
 
-    contents = nodes.select("node", "copies", "content")
     members = nodes.drop("content").withColumn("weight", F.lit(1.0))
     members = checkpoint(with_component(members, _with_core(components, contents, threshold)))
     in_core = F.coalesce("in_core", F.lit(True))
@@ -86,14 +78,6 @@ def near_duplicate_vectors(
     )
 
 
-def passes_needed(n_vectors: int, threshold: float, window: int, recall: float) -> int:
-    """A pair meets in a pass if it agrees on enough bits to leave half a window of rivals."""
-    if n_vectors <= window + 1 or threshold == 1:
-        return 1
-    meets = (1 - acos(threshold) / pi) ** log2(2 * n_vectors / window)
-    return ceil(log(1 - recall) / log(1 - meets))
-
-
 def _keyed(vectors: DataFrame) -> DataFrame:
     """Only vectors of one `scope` are compared, and those that also share a `digest` are equal."""
     content, vec_id = F.col("embedding"), F.col("vec_id").cast("bigint")
@@ -111,45 +95,21 @@ def _keyed(vectors: DataFrame) -> DataFrame:
     return rows.withColumn("digest", digest)
 
 
-def _signatures(nodes: DataFrame, n_passes: int, seed: int) -> DataFrame:
-    def sign(batch: pa.RecordBatch) -> Columns:
-        bits = np.empty((len(batch), n_passes * SIGNATURE_BITS), bool)
-        for width, rows in _by_width(batch["content"]).items():
-            planes = np.random.default_rng([seed, width]).standard_normal((width, bits.shape[1]))
-            bits[rows] = _matrix(batch["content"].take(rows)) @ planes > 0
-        return {
-            "pass_number": np.tile(np.arange(n_passes), len(batch)),
-            "scope": np.repeat(as_numpy(batch["scope"]), n_passes),
-            "signature": np.packbits(bits).view(">i8").astype(np.int64),
-            "node": np.repeat(as_numpy(batch["node"]), n_passes),
-        }
-
-    schema = "pass_number int, scope bigint, signature bigint, node bigint"
-    return checkpoint(map_slices(nodes.select("node", "scope", "content"), sign, schema, "content"))
-
-
-def _window_links(
-    nodes: DataFrame, signatures: DataFrame, threshold: float, window: int
-) -> DataFrame:
-    """Links (node, target) that connect what the verified pairs of all windows connect."""
+def _verified_links(huddles: DataFrame, contents: DataFrame, threshold: float) -> DataFrame:
+    """Links (node, target) that connect what the similar pairs of all huddles connect."""
 
     def compare(batch: pa.RecordBatch, offsets: np.ndarray) -> Columns:
-        found = []
-        for start, stop in pairwise(offsets):
-            in_window = np.tril(_similar(batch["content"][start:stop], threshold), window)
-            found.append(np.add(np.nonzero(in_window), start))
+        found = [
+            np.add(np.nonzero(_similar(batch["content"][start:stop], threshold)), start)
+            for start, stop in pairwise(offsets)
+        ]
         ids = as_numpy(batch["node"])
-        roots, targets = local_components(len(batch), *np.hstack(found)), ids.copy()
-        np.minimum.at(targets, roots, ids)
-        linked = targets[roots] != ids
-        return {"node": ids[linked], "target": targets[roots][linked]}
+        targets = ids[local_components(len(batch), *np.hstack(found))]
+        return {"node": ids[targets != ids], "target": targets[targets != ids]}
 
-    ranked = with_row_number(signatures, _ORDERING, ["signature", "node"], "rank")
-    reach = (F.floor((F.col("rank") + by) / (WINDOWS_PER_STRETCH * window)) for by in (0, window))
-    places = ranked.drop("signature").withColumn("stretch", F.explode(F.sequence(*reach)))
-    rows = attach(nodes.select("node", "content"), places, ["node"], "inner")
-    keys, schema = [*_ORDERING, "stretch"], "node bigint, target bigint"
-    return map_groups(rows, keys, compare, schema, sized_by="content", order=["rank"])
+    rows = attach(contents.drop("copies"), huddles, ["node"], "inner")
+    keys, schema = ["scope", "huddle"], "node bigint, target bigint"
+    return map_groups(rows, keys, compare, schema, sized_by="content", order=["node"])
 
 
 def _with_core(components: DataFrame, contents: DataFrame, threshold: float) -> DataFrame:
@@ -161,8 +121,8 @@ def _with_core(components: DataFrame, contents: DataFrame, threshold: float) ->
 
     def measure(batch: pa.RecordBatch) -> Columns:
         cosines = np.empty(len(batch))
-        for rows in _by_width(batch["content"]).values():
-            own, first = (_matrix(batch[name].take(rows)) for name in ("content", "first"))
+        for rows in rows_by_width(batch["content"]).values():
+            own, first = (as_matrix(batch[name].take(rows)) for name in ("content", "first"))
             norms = np.linalg.norm(own, axis=1) * np.linalg.norm(first, axis=1)
             cosines[rows] = (own * first).sum(axis=1) / norms
         in_core = cosines >= least_cosine
@@ -176,21 +136,9 @@ def _with_core(components: DataFrame, contents: DataFrame, threshold: float) ->
     return map_slices(spread_join(linked, firsts, ["component"]), measure, schema, "content")
 
 
-def _by_width(vectors: pa.Array) -> dict[int, np.ndarray]:
-    """The rows of the vectors of each length."""
-    widths = as_numpy(pc.list_value_length(vectors))
-    return {width: np.flatnonzero(widths == width) for width in np.unique(widths).tolist()}
-
-
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    """Vectors of one length as rows, each scaled by a power of two so that no square overflows."""
-    rows = as_numpy(vectors.flatten()).astype(np.float64).reshape(len(vectors), -1)
-    return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
-
-
 def _similar(vectors: pa.Array, threshold: float) -> np.ndarray:
     """A matrix that marks, above its diagonal, the pairs whose cosine reaches the threshold."""
-    rows = _matrix(vectors)
+    rows = as_matrix(vectors)
     products = rows @ rows.T
     squares = products.diagonal()
     return np.triu(products / np.sqrt(np.outer(squares, squares)) >= threshold, 1)

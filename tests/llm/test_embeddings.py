@@ -1,14 +1,27 @@
 """Near-duplicate vectors against all pairs."""
 
+from collections import defaultdict
+
 import numpy as np
+import pytest
 
-from tarnworks.llm.embeddings import near_duplicate_vectors, passes_needed
+from tarnworks.llm.embeddings import near_duplicate_vectors
+from tarnworks.llm.projections import WINDOWS_PER_STRETCH, ProjectionPasses
 from tests.compare import assert_same_rows
 from tests.llm.corpus import components_of, with_clashing_columns
 
 SCHEMA = "vec_id bigint, embedding array<double>, label int"
 
 
+def huddles_of(spark, passes, vectors):
+    rows = [(node, 0, vector) for node, vector in enumerate(vectors.tolist())]
+    nodes = spark.createDataFrame(rows, "node bigint, scope bigint, content array<double>")
+    huddles = defaultdict(set)
+    for row in passes.huddles(nodes).collect():
+        huddles[row.huddle].add(row.node)
+    return list(huddles.values())
+
+
 def test_links_and_components_equal_brute_force(spark):
     draw = np.random.default_rng(0)
     spread = draw.standard_normal((900, 24))
@@ -45,5 +58,26 @@ def test_no_vectors_give_no_rows(spark):
 
 
 def test_more_vectors_get_more_passes():
-    passes = [passes_needed(size, 0.98, 64, 0.999) for size in (10, 10**4, 10**9)]
+    passes = [ProjectionPasses(0.98, 64, 0.999).passes_needed(size) for size in (10, 10**4, 10**9)]
     assert passes[0] == 1 < passes[1] < passes[2] < 50
+
+
+def test_pairs_at_the_threshold_meet_while_lone_vectors_stay_behind(spark):
+    draw, n_pairs = np.random.default_rng(0), 1000
+    firsts, across = np.linalg.qr(draw.standard_normal((n_pairs, 64, 2))).Q.transpose(2, 0, 1)
+    seconds = 0.98 * firsts + np.sqrt(1 - 0.98**2) * across
+    vectors = np.vstack([firsts, seconds, draw.standard_normal((8000, 64))])
+    huddles = huddles_of(spark, ProjectionPasses(0.98, 16, 0.999), vectors)
+    met = {node for huddle in huddles for node in huddle if node + n_pairs in huddle}
+    assert len(met & set(range(n_pairs))) >= 0.995 * n_pairs
+    assert sum(map(len, huddles)) < 2.5 * n_pairs
+
+
+@pytest.mark.parametrize("batch_rows", [3, 10_000])
+def test_a_crowd_stays_connected_across_tasks_in_bounded_huddles(spark, settings, batch_rows):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
+    window, parallel = 4, np.outer(np.arange(1.0, 601), [1.0, 2.0, 4.0])
+    huddles = huddles_of(spark, ProjectionPasses(1.0, window, 0.999), parallel)
+    links = [(node, min(huddle)) for huddle in huddles for node in huddle]
+    assert set(components_of(range(len(parallel)), links).values()) == {0}
+    assert max(map(len, huddles)) <= (WINDOWS_PER_STRETCH + 1) * window
