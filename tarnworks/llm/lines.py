@@ -1,6 +1,7 @@
 """Remove lines that many documents share, with an index that documents can join and leave.
 
-The index is a folder with one numbered version per change. A version adds these Parquet tables:
+The index is a folder with one version per change, and its latest marker file names the versions in
+use. A version adds these Parquet tables:
 
     holdings   (key, doc_id) of the documents it inserted
     removals   the doc ids it deleted or replaced
@@ -14,6 +15,7 @@ A key leaves its filter when deletions make it rare again, and its lines come ba
 import json
 import uuid
 from dataclasses import asdict, dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -114,6 +116,18 @@ class LineIndex:
         """Forget the documents with these ids, as if they had never been inserted."""
         self._change(docs.select("doc_id"), self._read("holdings", []))
 
+    def compact(self) -> None:
+        """Fold all versions into one, so that no call pays for the history any more.
+
+        No result changes. The folders of the earlier versions are left to the retention policy.
+        """
+        versions, folded = self._versions(), [uuid.uuid4().hex]
+        if len(versions) > 1:
+            self._write(folded, "holdings", self._holdings(versions).select(*KEY, "doc_id"))
+            self._write(folded, "counts", self.counts().withColumn("n_before", F.col("n_docs")))
+            self._write(folded, "filters", self.filters())
+            self._publish(folded)
+
     def counts(self) -> DataFrame:
         """The key, n_docs and keeper (largest doc_id) of each line that a document holds."""
         return _latest(self._read("counts", self._versions())).where(F.col("n_docs") > 0)
@@ -157,10 +171,7 @@ class LineIndex:
     def _change(self, leaving_ids: DataFrame, arriving: DataFrame) -> None:
         versions = self._versions()
         name = uuid.uuid4().hex
-
-        def write(table: str, rows: DataFrame) -> DataFrame:
-            rows = rows if table == "filters" else rows.withColumn("version", F.lit(len(versions)))
-            return stored_at(rows, storage.join_path(self.folder, name, table))
+        write = partial(self._write, [*versions, name])
 
         arriving = write("holdings", arriving)
         if versions:
@@ -179,7 +190,7 @@ class LineIndex:
             self._n_shards,
         )
         write("filters", filters)
-        storage.create_text(self.spark, self._marker(len(versions)), name)
+        self._publish([*versions, name])
 
     def _recount(
         self, arriving: DataFrame, leaving: DataFrame, versions: list[str], name: str
@@ -238,10 +249,22 @@ class LineIndex:
         rows = self.spark.read.schema(_SCHEMAS[table]).parquet(*paths)
         return rows if paths else rows.limit(0)
 
+    def _write(self, versions: list[str], table: str, rows: DataFrame) -> DataFrame:
+        """Store a table of the last of these versions."""
+        rows = rows if table == "filters" else rows.withColumn("version", F.lit(len(versions) - 1))
+        return stored_at(rows, storage.join_path(self.folder, versions[-1], table))
+
+    def _publish(self, versions: list[str]) -> None:
+        storage.create_text(self.spark, self._marker(self._last_change() + 1), "\n".join(versions))
+
     def _versions(self) -> list[str]:
-        """The folder names of the whole versions, oldest first."""
-        n_versions = len(storage.find(self.spark, self.folder, "version-*"))
-        return [storage.read_text(self.spark, self._marker(at)) for at in range(n_versions)]
+        """The folder names of the versions in use, oldest first."""
+        change = self._last_change()
+        return storage.read_text(self.spark, self._marker(change)).split() if change else []
+
+    def _last_change(self) -> int:
+        markers = storage.find(self.spark, self.folder, "version-*")
+        return max((int(marker.removeprefix("version-")) for marker in markers), default=0)
 
     def _marker(self, number: int) -> str:
         return storage.join_path(self.folder, f"version-{number:09}")

@@ -75,6 +75,21 @@ def test_insertions_and_deletions_equal_a_fresh_start(spark, tmp_path):
     assert change(deleted=[4, 99]) == 4
 
 
+def test_a_compacted_index_reads_one_version_and_stays_reversible(spark, tmp_path):
+    index = LineIndex(spark, str(tmp_path), SHORT_RULE, shards=2)
+    index.compact()
+    index.insert(documents(spark, ["footer"] * 3 + ["footer\nmenu"]))
+    index.delete(documents(spark, [(3, None)]))
+    index.compact()
+    assert len({path.rsplit("/", 1)[0] for path in index.counts().inputFiles()}) == 1
+    assert index.counts().select("n_docs", "keeper").collect() == [(3, 2)]
+    assert index.dedup(documents(spark, ["footer"])).first().n_dropped == 1
+
+    index.delete(documents(spark, [(2, None), (3, None)]))
+    assert index.counts().select("n_docs", "keeper").collect() == [(2, 1)]
+    assert fingerprints(index) == 0
+
+
 def test_a_stopped_change_leaves_the_index_as_it_was(spark, tmp_path, monkeypatch):
     index, docs = LineIndex(spark, str(tmp_path), SHORT_RULE), documents(spark, ["footer"] * 3)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
