@@ -26,6 +26,8 @@ BLOCKED_HOST_WORDS = (
 )
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+# The domains above a host, short of the top level. The limits are those of the domain name system.
+_PARENT_DOMAIN = r"\.(?=([^.]{1,63}\..{1,251})\z)"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?\s*(?:https?:)?//([^/?#\s"'<>]+)"""
 
 
@@ -79,8 +81,13 @@ def judge_urls(
 
 
 def host_edges(pages: DataFrame) -> DataFrame:
-    """The distinct (source, target) hosts of the pages' links. A host cannot vouch for itself."""
-    targets = F.array_distinct(F.regexp_extract_all("html", F.lit(_LINKED_HOST)))
+    """The distinct (source, target) hosts of the pages' links. A host cannot vouch for itself.
+
+    A host also counts as linking to the domains above it. So the distrust of a site reaches its
+    www and mobile hosts, while that of a hosting service thins out among its many tenants.
+    """
+    linked = F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(_LINKED_HOST))
+    targets = F.array_union(linked, F.regexp_extract_all(_host(), F.lit(_PARENT_DOMAIN)))
     links = pages.select(_host().alias("source"), F.explode(targets).alias("target"))
     return (
         links.withColumn("target", lower_ascii(F.col("target")))

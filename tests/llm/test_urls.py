@@ -66,6 +66,16 @@ def test_distrust_flows_back_along_links_unless_trust_outweighs_it(spark):
     assert blocked == {"site.bad", "farm.example", "feeder.example"}
 
 
+def test_distrust_of_a_domain_reaches_few_subdomains_but_not_many_tenants(spark):
+    own = ["www.shady.example", "m.shop.shady.example"]
+    others = ["unshady.example", "a." * 50_000, *(f"user{n}.hosting.example" for n in range(40))]
+    listed = [("shady.example", BLOCK), ("hosting.example", BLOCK), ("example", BLOCK)]
+    seeds = spark.createDataFrame(listed, "host string, verdict string")
+    rows = [(None, f"https://{host}/", None) for host in own + others]
+    judged = judge_urls(spark.createDataFrame(rows, SCHEMAS["pages"]), [], seeds)
+    assert {row.host for row in judged.collect() if row.verdict == BLOCK} == set(own)
+
+
 def test_reputation_is_personalised_pagerank(spark):
     draw, size = random.Random(0), 30
     edges = {(draw.randrange(size), draw.randrange(size)) for _ in range(90)}
