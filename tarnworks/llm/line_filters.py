@@ -3,7 +3,8 @@
 A key is a 128-bit hash in two columns. `high` chooses the shard and `low` goes into its filter.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tarnworks.llm.arrays import as_numpy, run_offsets
 from tarnworks.llm.cuckoo import CuckooFilter, FilterFullError
-from tarnworks.llm.tasks import Columns, map_cogroups
+from tarnworks.llm.tasks import Batches, Columns, map_cogroups, map_partitions
 from tarnworks.session import checkpoint
 
 KEY = ["high", "low"]
@@ -73,17 +74,30 @@ def broadcast_probe(filters: DataFrame, n_shards: int, max_bytes: int) -> Probe
 
 
 def probe_by_shard(filters: DataFrame, keys: DataFrame, n_shards: int) -> DataFrame:
-    """The distinct keys that pass their filter, tested by sending each to its shard."""
+    """The distinct keys that pass their filter, tested by sending each to its shard.
 
-    def probe(_: int, stored: pa.Table, asked: pa.Table) -> Columns:
-        highs, lows = (as_numpy(asked[name]) for name in KEY)
-        passed = np.zeros(len(asked), bool)
-        if len(stored):
-            passed = CuckooFilter.from_bytes(stored["content"][0].as_py()).may_hold(lows)
-        return {"high": highs[passed], "low": lows[passed]}
+    A shard's filter arrives first and its keys stream past it. So a task holds one filter and one
+    batch, however far the corpus has outgrown the number of shards.
+    """
+
+    def probe(batches: Batches) -> Iterator[Columns]:
+        held_shard = cuckoo = None
+        for batch in batches:
+            shards = as_numpy(batch["shard"])
+            for start, stop in pairwise(run_offsets(shards).tolist()):
+                asked = batch[start:stop]
+                if content := asked["content"][0].as_py():
+                    held_shard, cuckoo = shards[start], CuckooFilter.from_bytes(content)
+                    asked = asked[1:]
+                if shards[start] == held_shard:
+                    passed = cuckoo.may_hold(as_numpy(asked["low"]))
+                    yield {name: asked[name].filter(passed) for name in KEY}
 
     asked = keys.select(*KEY).distinct().withColumn("shard", _shard(n_shards))
-    return map_cogroups(filters, asked, "shard", probe, KEY_SCHEMA)
+    keyless = filters.withColumns(dict.fromkeys(KEY, F.lit(0)))
+    rows = asked.unionByName(keyless, allowMissingColumns=True).repartition("shard")
+    filters_first = rows.sortWithinPartitions("shard", F.isnull("content"))
+    return map_partitions(filters_first, probe, KEY_SCHEMA)
 
 
 def _shard(n_shards: int) -> Column:

@@ -2,9 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tarnworks.llm import duckdb_sql, lines
 from tarnworks.llm.cuckoo import CuckooFilter, FilterFullError
+from tarnworks.llm.line_filters import FILTER_SCHEMA, changed_filters, probe_by_shard
 from tarnworks.llm.lines import LineIndex, LineRule, dedup_lines
 from tarnworks.llm.queries import line_dedup_digests
 from tests.compare import assert_same_rows
@@ -44,6 +46,31 @@ def test_a_cuckoo_filter_holds_its_keys_until_they_are_deleted():
         cuckoo.delete(keys[:1])
 
 
+def test_keys_stream_past_their_filter_in_many_batches(spark, settings):
+    keys = spark.range(600).select(F.col("id").alias("high"), F.xxhash64("id").alias("low"))
+    # Shard 1 gets no filter, so its keys must not be tested against that of shard 0.
+    held = keys.where("high < 300 AND high % 3 != 1")
+    no_filters = spark.createDataFrame([], FILTER_SCHEMA)
+    filters = changed_filters(no_filters, held.withColumn("enters", F.lit(True)), lambda: held, 3)
+    strays = held.withColumn("high", F.lit(1))
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    passed = probe_by_shard(filters, keys.union(keys).union(strays), 3)
+    assert_same_rows(passed.collect(), held.collect())
+
+
+def test_a_withdrawal_gives_the_sql_rows_of_the_remaining_documents(spark, sample_docs, tmp_path):
+    index = LineIndex(spark, str(tmp_path))
+    index.insert(sample_docs)
+    keepers = index.counts().where("n_docs > 1").select(F.col("keeper").alias("doc_id"))
+    index.delete(keepers)
+    remaining = sample_docs.join(keepers, "doc_id", "left_anti")
+    assert remaining.count() < sample_docs.count()
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
+    kept = index.dedup(remaining, broadcast_max_bytes=0)
+    found = kept.select("doc_id", "n_lines", "n_dropped", digest)
+    assert_matches_document_sql(found, duckdb_sql.LINE_DEDUP_DIGESTS, remaining)
+
+
 def test_the_job_gives_the_rows_of_its_sql(spark, sample_docs):
     long, short, rare = "é" * 38 + "ab", "é" * 39, "r" * 40
     texts = [f"{long}\n{short}\n{rare}\n{rare}\n \t{long[:38]}AB\r\n"] * 4
