@@ -14,6 +14,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from urllib.parse import quote
 
 import numpy as np
@@ -21,7 +22,7 @@ import pyarrow as pa
 import zstandard
 from pyarrow.fs import FileSystem
 
-from tarnworks.llm.arrays import as_numpy, flat_bytes, portions
+from tarnworks.llm.arrays import as_numpy, flat_bytes, offsets_of, portions, run_offsets
 
 MAGIC = b"TARNTOK1"
 READ_BYTES = 2**20
@@ -109,9 +110,14 @@ class ShardReader:
         entry = self._entries(place, min(1, self._count - place))
         return self._documents(entry)[0] if doc_id in entry["doc_id"] else None
 
-    def scan(self) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-        """All documents in order, some at a time: their doc ids, and the token ids of each."""
+    def scan(self, only: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+        """The documents in order, some at a time: their doc ids, and the token ids of each.
+
+        With `only`, just the frames of those doc ids are read.
+        """
         index = self._entries(0, self._count)
+        if only is not None:
+            index = index[np.isin(index["doc_id"], only)]
         for start, stop in portions(index["size"].astype(np.int64), READ_BYTES):
             yield index["doc_id"][start:stop].copy(), self._documents(index[start:stop])
 
@@ -120,6 +126,12 @@ class ShardReader:
         return np.frombuffer(self._file.read_at(count * _ENTRY.itemsize, start), _ENTRY)
 
     def _documents(self, entries: np.ndarray) -> list[np.ndarray]:
+        """Frames that lie side by side take one read."""
+        offsets, sizes = (entries[field].astype(np.int64) for field in ("offset", "size"))
+        runs = pairwise(run_offsets(offsets - offsets_of(sizes)[:-1]))
+        return [ids for start, stop in runs for ids in self._read_run(entries[start:stop])]
+
+    def _read_run(self, entries: np.ndarray) -> list[np.ndarray]:
         first = int(entries["offset"][0])
         data = memoryview(self._file.read_at(int(entries["size"].sum()), first))
         frames = (data[offset - first :][:size] for _, offset, size in entries.tolist())

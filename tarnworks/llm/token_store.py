@@ -14,7 +14,7 @@ Tasks open shards through `pyarrow.fs`, so the folder lies on a shared mount, HD
 import hashlib
 import json
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, starmap
 from math import ceil
 
 import numpy as np
@@ -73,20 +73,39 @@ class TokenStore:
                 start = shard["start"]
                 with ShardReader(_shard_address(folder, shard["shard"]), codec) as reader:
                     for doc_ids, documents in reader.scan():
-                        offsets = offsets_of([len(ids) for ids in documents])
-                        ids = np.concatenate(documents, dtype="<u4")
-                        yield {
-                            "doc_id": doc_ids,
-                            "start": start + offsets[:-1],
-                            "n_tokens": np.diff(offsets),
-                            "ids": as_binary(ids, offsets * ids.itemsize),
-                        }
-                        start += len(ids)
+                        columns = _as_columns(doc_ids, documents)
+                        starts = start + offsets_of(columns["n_tokens"])
+                        yield {**columns, "start": starts[:-1]}
+                        start = starts[-1]
 
         shards = self.catalog().repartitionById(self._n_shards, "shard")
         schema = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
         return map_partitions(shards, scan, schema)
 
+    def fetch(self, wanted: DataFrame) -> DataFrame:
+        """The doc_id, n_tokens and ids of just the documents whose doc_id is in `wanted`.
+
+        Only their shards are opened, and the offset index leads to their frames, so a subset for
+        one training run costs what it holds. A wanted id that is null or not stored gives no row,
+        one that is repeated counts once, and other columns are ignored.
+        """
+        folder, codec = self.folder, self.codec
+        # Two numbers per shard go to the tasks.
+        bounds = self.catalog().select("shard", "last_doc_id").toArrow().sort_by("shard")
+        shards, last_ids = map(as_numpy, bounds.columns)
+
+        def pick(batches: Batches) -> Iterator[Columns]:
+            for batch in batches:
+                doc_ids = as_numpy(batch["doc_id"])
+                places = np.searchsorted(last_ids, doc_ids)
+                for place in np.unique(places[places < len(shards)]):
+                    with ShardReader(_shard_address(folder, shards[place]), codec) as reader:
+                        yield from starmap(_as_columns, reader.scan(doc_ids[places == place]))
+
+        doc_ids = identified(wanted).select(F.col("doc_id").cast("bigint").alias("doc_id"))
+        schema = "doc_id bigint, n_tokens bigint, ids binary"
+        return map_partitions(doc_ids.distinct().orderBy("doc_id"), pick, schema)
+
     def document(self, doc_id: int) -> list[int]:
         """The ids of one document, decompressing nothing else. Raises KeyError if it is absent."""
         holds_it = F.lit(doc_id).between(F.col("first_doc_id"), F.col("last_doc_id"))
@@ -206,5 +225,15 @@ def _write_shards(frames: DataFrame, folder: str, codec: Codec) -> DataFrame:
     return map_partitions(frames.sortWithinPartitions("doc_id", "frame"), write, _SHARD_SCHEMA)
 
 
+def _as_columns(doc_ids: np.ndarray, documents: list[np.ndarray]) -> Columns:
+    offsets = offsets_of([len(ids) for ids in documents])
+    ids = np.concatenate(documents, dtype="<u4")
+    return {
+        "doc_id": doc_ids,
+        "n_tokens": np.diff(offsets),
+        "ids": as_binary(ids, offsets * ids.itemsize),
+    }
+
+
 def _shard_address(folder: str, shard: int) -> str:
     return f"{folder}/shards/{shard:07}.tokens"

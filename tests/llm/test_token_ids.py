@@ -124,6 +124,18 @@ def test_the_store_returns_every_document_in_order(spark, sample_docs, word_toke
         ShardReader(f"file://{files_below(f'{folder}/shards')[0]}", Codec(2, b"another"))
 
 
+def test_a_fetch_returns_just_the_wanted_documents(spark, sample_docs, word_tokenizer, tmp_path):
+    store = write_token_store(sample_docs, str(tmp_path / "store"), word_tokenizer, end_id=1)
+    expected = ids_by_doc(sample_docs, word_tokenizer, end_id=1)
+    chosen = {*random.Random(0).sample(sorted(expected), 60), min(expected), max(expected)}
+    asked = [(doc_id, None) for doc_id in (*chosen, *chosen, None, -(10**9), -50, 10**9)]
+    fetched = store.fetch(with_clashing_columns(documents(spark, asked)))
+    assert_same_rows(
+        fetched.selectExpr("doc_id", "n_tokens", "crc32(ids)").collect(),
+        [(doc_id, len(expected[doc_id]), checksum(expected[doc_id])) for doc_id in chosen],
+    )
+
+
 def test_the_dictionary_shrinks_short_documents(spark, word_tokenizer, tmp_path):
     docs = documents(spark, [f"{prose(25, seed % 9)} {prose(5, seed)}" for seed in range(99, 999)])
 
@@ -140,9 +152,12 @@ def test_repeated_rows_are_all_stored_and_packed(spark, word_tokenizer, tmp_path
     store = write_token_store(docs, str(tmp_path / "store"), word_tokenizer, end_id=70_000)
     assert_same_rows(store.read().drop("ids").collect(), [(0, 0, 1), (1, 1, 3), (1, 4, 3)])
     assert store.document(0) == [70_000]
+    assert_same_rows(store.fetch(docs).drop("ids").collect(), [(0, 1), (1, 3), (1, 3)])
     pieces = pack_documents(docs, word_tokenizer, end_id=2)
     assert_same_rows(pieces.select("doc_id", "length").collect(), [(0, 1), (1, 3), (1, 3)])
 
 
-def test_no_documents_give_an_empty_store(spark):
-    assert stored_token_ids(spark, {"documents": documents(spark, [])}).collect() == []
+def test_no_documents_give_an_empty_store(spark, tmp_path):
+    folder, tables = str(tmp_path / "store"), {"documents": documents(spark, [])}
+    assert stored_token_ids(spark, tables, folder=folder).collect() == []
+    assert TokenStore(spark, folder).fetch(documents(spark, ["a"])).collect() == []
