@@ -46,6 +46,21 @@ def test_each_stage_acts_on_its_cases_and_leaves_the_rest(spark, folder):
     assert {piece.doc_id for piece in pieces.collect()} == set(texts)
 
 
+def test_odd_rows_leave_at_the_stated_stage(spark, folder):
+    odd = [(None, prose(30, 1)), *[(500, prose(30, 2))] * 2, (501, prose(30_000, 3)), (502, None)]
+    rows = spark.createDataFrame([(*row, None, None, None) for row in odd], SCHEMAS["documents"])
+    leaving = {"line_dedup": odd[0], "jaccard_join": odd[1]}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        rows = stored(stage(spark, rows, folder), name)
+        if name in leaving:
+            odd.remove(leaving[name])
+        assert_same_rows(rows.collect(), [(*row, None, None, None) for row in odd])
+    pieces = corpus_pipeline.pack_sequences(spark, rows, folder)
+    packed = pieces.groupBy("doc_id", "doc_tokens").sum("length").orderBy("doc_id").collect()
+    assert [doc_id for doc_id, tokens, placed in packed if placed == tokens] == [500, 501, 502]
+    assert packed[1].doc_tokens > 30_000 and packed[2].doc_tokens == 1
+
+
 @pytest.mark.parametrize(
     "stage", [corpus_pipeline.remove_repeated_passages, corpus_pipeline.pack_sequences]
 )
