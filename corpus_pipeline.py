@@ -3,7 +3,12 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of input
 tables. Its result is written as Parquet to the shared folder and read again, so a lost executor
 costs the work of one task. All stages but the last return the columns of the documents, with
-n_chars brought up to date where a text has changed. The operators say how they treat odd rows.
+n_chars brought up to date where a text has changed.
+
+A text that is null, empty or left empty by a stage stays, and is packed as its end id alone. A long
+text is judged whole and cut into as many pieces as it needs. Rows without a doc_id go at the line
+dedup, and rows that repeat an id become one at the Jaccard join. Ties between copies go by doc_id.
+Other columns pass through under any name, with their nulls, and no documents give no pieces.
 
     spark-submit corpus_pipeline.py TABLES_FOLDER OUTPUT_FOLDER
 """
