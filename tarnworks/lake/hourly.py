@@ -2,7 +2,7 @@
 
 A raw table has one slice per landed_day, and its rows carry the number of the run that loaded them.
 The executors list the feed and compare it with the stored ledger of loaded files, so a file is
-found in any folder, however old.
+found in any folder, however old. The malformed lines of untidy CSV go to a table of rejects.
 """
 
 from collections.abc import Mapping
@@ -10,12 +10,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnworks.functions.numbers import sum_or_zero
+from tarnworks.functions.numbers import strict_digits, sum_or_zero
+from tarnworks.functions.paths import folder_value
 from tarnworks.session import checkpoint
 from tarnworks.sources.appends import AppendLog
 from tarnworks.sources.compaction import ROWS_PER_FILE, compact_slices, finish_compaction
-from tarnworks.sources.dated_folders import with_landed_day
-from tarnworks.sources.files import Source, read_listed, require_files
+from tarnworks.sources.csv_files import rejects_table
+from tarnworks.sources.dated_folders import FOLDER_KEYS, with_landed_day
+from tarnworks.sources.files import Source, read_listed, read_rejected_lines, require_files
 from tarnworks.sources.listing import list_files
 from tarnworks.sources.namespace import Namespace, gather_slices
 
@@ -39,7 +41,8 @@ def load_new_files(
     require_files(spark, feed)
     finish_compaction(target, feed.table)
     number = len(batches)
-    batches.finish(number - 1)
+    if batches.finish(number - 1):
+        _keep_rejected_lines(feed, target, number - 1)
 
     listed = list_files(spark, feed.root, feed.pattern)
     new = checkpoint(listed.join(batches.source_paths(), "path", "left_anti"))
@@ -51,6 +54,7 @@ def load_new_files(
             rows = gather_slices(rows, ["landed_day"])
         target.ensure_table(feed.table, rows.schema, ["landed_day"])
         batches.append(number, rows, feed.tests, {"run_number": run_number}, paths)
+        _keep_rejected_lines(feed, target, number)
         paths = _paths_after(new, paths[-1], max_files) if len(paths) == max_files else []
         number += 1
     return batches.note(number - 1)["totals"]
@@ -90,6 +94,18 @@ def compact_raw_sales(
     )
 
 
+def _keep_rejected_lines(feed: Source, target: Namespace, number: int) -> None:
+    """Append the malformed lines of a loaded batch once. After a stop, the next run catches up."""
+    table = rejects_table(feed.table)
+    if not feed.is_read_by_line or ledger(target, table).finish(number):
+        return
+    lines = read_rejected_lines(target.spark, feed, ledger(target, feed.table).paths_of(number))
+    keys = {key: strict_digits(folder_value("file_path", key), "int") for key in FOLDER_KEYS}
+    rejects = with_landed_day(lines.withColumns(keys)).select(*lines.columns, "landed_day")
+    target.ensure_table(table, rejects.schema, ["landed_day"])
+    ledger(target, table).append(number, gather_slices(rejects, ["landed_day"]))
+
+
 def _paths_after(files: DataFrame, last_path: str, count: int) -> list[str]:
     """The next paths in sort order, which keeps the files of one folder in one batch."""
     return [row.path for row in files.where(F.col("path") > last_path).orderBy("path").take(count)]

@@ -17,11 +17,11 @@ from tarnworks.lake.feeds import (
 from tarnworks.operators.aggregates import with_share
 from tarnworks.operators.schema import union_conformed
 from tarnworks.plans.flow import Component, run_flow
-from tarnworks.sources.csv_files import parse_field, parse_records, rejected_lines
+from tarnworks.sources.csv_files import parse_field, parse_records, rejected_lines, rejects_table
 from tarnworks.sources.namespace import Namespace
 from tarnworks.sources.tables import Tables, read_table
 
-REJECTS_TABLE = f"{UPLOADS_TABLE}_rejected"
+REJECTS_TABLE = rejects_table(UPLOADS_TABLE)
 REVIEWS_TABLE = "reviews_all_channels"
 
 

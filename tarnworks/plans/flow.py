@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tarnworks.functions.paths import pattern_keys
 from tarnworks.operators.expectations import Expectation, measures, verdicts
+from tarnworks.sources.csv_files import rejects_table
 from tarnworks.sources.dated_folders import FOLDER_KEYS
 from tarnworks.sources.files import Source, read_rejected_lines, read_source
 from tarnworks.sources.namespace import Edition, Namespace, gather_slices
@@ -195,7 +196,7 @@ def load_components(spark: SparkSession, source: Source) -> list[Component]:
     slices = tuple(key for key in FOLDER_KEYS if key in pattern_keys(source.pattern))
     read, is_untidy = partial(read_source, spark, source), source.is_read_by_line
     table = Component(source.table, read, (), source.tests, slices, come_sliced=not is_untidy)
-    rejects = Component(f"{source.table}_rejects", partial(read_rejected_lines, spark, source))
+    rejects = Component(rejects_table(source.table), partial(read_rejected_lines, spark, source))
     return [table, rejects] if is_untidy else [table]
 
 

@@ -33,6 +33,10 @@ class AppendLog:
         """The path of every file that a batch was read from."""
         return self._journal.read_all().dropna()
 
+    def paths_of(self, number: int) -> list[str]:
+        """The `source_paths` that one batch was appended with."""
+        return [row.path for row in self._journal.read([f"{number:012}"]).dropna().collect()]
+
     def append(
         self,
         number: int,

@@ -75,6 +75,11 @@ def rejected_lines(files: DataFrame, pattern: str, schema: StructType) -> DataFr
     )
 
 
+def rejects_table(table: str) -> str:
+    """The table that keeps the `rejected_lines` of a loaded one."""
+    return f"{table}_rejected"
+
+
 def header_fields(files: DataFrame) -> DataFrame:
     """A row per field of each file's first line: file_path, header, position and raw_name.
 

@@ -123,17 +123,22 @@ def read_source(spark: SparkSession, source: Source, only: Sequence[str] = ()) -
 
 def read_listed(spark: SparkSession, source: Source, paths: Sequence[str]) -> DataFrame:
     """The rows of just these files of the source, given by their paths below its root."""
-    files = [storage.pattern_below(f"{source.root}/{path}", "").rstrip("/") for path in paths]
-    if not source.is_read_by_line:
-        return _select(_reader(spark, source).load(files), source)
-    path = path_tail("_metadata.file_path", source.pattern.count("/") + 1)
-    texts = spark.read.text(files, wholetext=True).select(path, "value")
-    return _parse_lines(texts.toDF("file_path", "body"), source)
+    if source.is_read_by_line:
+        return _parse_lines(_listed_texts(spark, source, paths), source)
+    return _select(_reader(spark, source).load(_addresses(source, paths)), source)
 
 
-def read_rejected_lines(spark: SparkSession, source: Source) -> DataFrame:
-    """The malformed lines that reading an untidy source skips, with their file and the reason."""
-    files = read_text_files(spark, source.root, source.pattern)
+def read_rejected_lines(
+    spark: SparkSession, source: Source, paths: Sequence[str] | None = None
+) -> DataFrame:
+    """The malformed lines that reading an untidy source skips, with their file and the reason.
+
+    With `paths`, just those files are read, as in `read_listed`.
+    """
+    if paths is None:
+        files = read_text_files(spark, source.root, source.pattern)
+    else:
+        files = _listed_texts(spark, source, paths)
     schema = source.schema or header_schema(files, source.pattern)
     return rejected_lines(files, source.pattern, schema)
 
@@ -197,6 +202,16 @@ def _reader(spark: SparkSession, source: Source) -> DataFrameReader:
     return reader.options(**READ_OPTIONS[source.file_format])
 
 
+def _addresses(source: Source, paths: Sequence[str]) -> list[str]:
+    return [storage.pattern_below(f"{source.root}/{path}", "").rstrip("/") for path in paths]
+
+
+def _listed_texts(spark: SparkSession, source: Source, paths: Sequence[str]) -> DataFrame:
+    path = path_tail("_metadata.file_path", source.pattern.count("/") + 1)
+    texts = spark.read.text(_addresses(source, paths), wholetext=True)
+    return texts.select(path, "value").toDF("file_path", "body")
+
+
 def _parse_lines(files: DataFrame, source: Source) -> DataFrame:
     if source.schema is None:
         return project(parse_by_header(files, source.pattern), source.columns)

@@ -6,14 +6,15 @@ from pathlib import Path
 
 import pytest
 
-from tarnworks.lake.feeds import SALES_SOURCES, feed_source, lake_sources
+from tarnworks.lake.feeds import SALES_SOURCES, SINGLE_FEED, UPLOADS, feed_source, lake_sources
 from tarnworks.lake.hourly import compact_raw_sales, load_new_files, rows_per_run
+from tarnworks.lake.uploads import REJECTS_TABLE
 from tarnworks.plans.flow import all_test_results
 from tarnworks.sales import flow
 from tarnworks.sales.hourly import Slicing, run_hourly_chain
 from tarnworks.sources.namespace import Namespace
 from tests.compare import assert_same_rows
-from tests.files import Stopped, make_empty_lake, write_rows
+from tests.files import Stopped, make_empty_lake, write_rows, write_text
 
 
 class StopsBeforeMovingFiles(Namespace):
@@ -57,6 +58,34 @@ def test_each_file_is_loaded_once_also_in_old_folders_and_after_a_stop(feed, lan
     assert totals == {"row_count": 8}
 
 
+def test_malformed_lines_are_kept_once_also_after_a_stop(tmp_path, open_namespace):
+    class StopsBeforeTheRejects(Namespace):
+        def ensure_table(self, table, *arguments):
+            if table == REJECTS_TABLE:
+                raise Stopped
+            super().ensure_table(table, *arguments)
+
+    def upload(day, bad_line):
+        folder = Path(feed.root, f"store_id=007/year=2026/month=01/day={day:02}")
+        write_text(folder / "a.csv", f"header\n{day},,,,\n{bad_line}\n")
+
+    make_empty_lake(tmp_path / "a lake")
+    feed = lake_sources(str(tmp_path / "a lake"))[UPLOADS, SINGLE_FEED]
+    load_new_files(feed, open_namespace(), 1)
+    # Both lines are deliberately malformed.
+    upload(5, "1,2")
+    with pytest.raises(Stopped):
+        load_new_files(feed, open_namespace(kind=StopsBeforeTheRejects), 2)
+    upload(6, '"open')
+    for run_number in (2, 3):
+        totals = load_new_files(feed, target := open_namespace(), run_number)
+    assert totals == {"row_count": 2}
+    assert_same_rows(
+        target.table(REJECTS_TABLE).selectExpr("day(landed_day)", "line", "reason").collect(),
+        [(5, "1,2", "wrong number of fields"), (6, '"open', "wrongly quoted")],
+    )
+
+
 def test_the_chain_touches_only_new_days_and_equals_a_rebuild(tmp_path, land, open_namespace):
     make_empty_lake(tmp_path / "a lake")
     sources = {

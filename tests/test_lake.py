@@ -54,7 +54,7 @@ def test_a_stopped_lake_load_goes_on_with_the_unfinished_sources(lake, open_name
         ("lookup_files", "route_closures.csv"): 1,
     }
     assert second.table("read_feedback_climbers").collect() == loaded_first
-    assert [row.line for row in second.table("read_feedback_stores_rejects").collect()] == ["1,2"]
+    assert [row.line for row in second.table("read_feedback_stores_rejected").collect()] == ["1,2"]
 
 
 def test_climber_feedback_carries_its_lineage(lake, target):
