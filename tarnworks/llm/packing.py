@@ -144,6 +144,7 @@ def pack_documents(
     Returns one row per piece: doc_id, start (the document's ids before it), length, doc_tokens,
     sequence_id (unique, not consecutive), offset (gapless from 0) and ids (little-endian unsigned
     32-bit integers). Each pass is stored, so a lost executor cannot move a piece afterwards.
+    Another call may place pieces differently if the rows come in another order or partitioning.
 
     Every document ends in `end_id`, and a null or empty text is that id alone. Rows without a
     doc_id are left out, a repeated row is packed again, and other columns are ignored. Of windows
