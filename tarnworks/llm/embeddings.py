@@ -1,9 +1,10 @@
 """Find near-duplicate vectors by sorted projection passes (Charikar, 2002).
 
 Each pass sorts the vectors of a label by random-hyperplane bits and compares each with a window of
-its neighbours (`projections`). The verified pairs of all passes are united into components. Links
-are then counted exactly inside each component, so a group far larger than the window loses none.
-Its tight core is known to be fully linked, and needs no comparisons.
+its neighbours (`projections`). The verified pairs of all passes are united into components. Crowds
+that overflow the window are compared in tiles, which unites what the windows left apart. Links are
+then counted exactly inside each component. Its tight core is known to be fully linked, and needs no
+comparisons.
 """
 
 from collections.abc import Callable
@@ -19,7 +20,7 @@ from tarnworks.llm.arrays import as_numpy
 from tarnworks.llm.components import connected_components, local_components, with_component
 from tarnworks.llm.projections import ProjectionPasses, as_matrix, rows_by_width
 from tarnworks.llm.tasks import Columns, attach, map_groups, map_slices, spread_join, stored
-from tarnworks.llm.tiles import STRIPE_WEIGHT, Pairs, count_links
+from tarnworks.llm.tiles import STRIPE_WEIGHT, Pairs, all_tiles, compare_tiles, count_links
 from tarnworks.session import checkpoint
 
 _ROUNDING_MARGIN = 1e-9
@@ -36,8 +37,9 @@ def near_duplicate_vectors(
     """Link vectors (vec_id, embedding, label) of equal label whose cosine reaches the threshold.
 
     Cosines are computed in double precision, and no pair below the threshold is linked. The number
-    of passes grows with the largest label, so that among evenly spread vectors a pair right at the
-    threshold is found with probability `recall`. Equal vectors are compared only once.
+    of passes grows with the largest label, so that a pair right at the threshold is found with
+    probability `recall`, however crowded its label is. Equal vectors are compared only once. A
+    large group whose cosines lie just below the threshold takes quadratic work, in bounded tiles.
 
     Returns vec_id, n_links (other vectors linked directly), component_id (the smallest vec_id it
     can reach) and kept (it is that smallest one). A vector links with nothing if its label is null
@@ -56,14 +58,20 @@ def near_duplicate_vectors(
         ),
         "distinct_vectors",
     )
-    huddles = passes.huddles(nodes)
-    huddled = attach(nodes.drop("scope", "digest"), huddles.select("node"), ["node"], "left_semi")
-    contents = stored(huddled, "huddled_vectors")
-    components = connected_components(_verified_links(huddles, contents, threshold))
+    huddles, crowds = passes.candidates(nodes)
+    wanted = huddles.select("node").union(crowds.select("node"))
+    candidates = attach(nodes.drop("scope", "digest"), wanted, ["node"], "left_semi")
+    contents = stored(candidates, "candidate_vectors")
+    components = _components(_verified_links(huddles, contents, threshold))
 
     def find_links(tiled: pa.Array) -> Callable[[slice], Pairs]:
         return lambda rows: np.nonzero(_similar(tiled[rows], threshold))
 
+    tiles = _crowd_tiles(crowds, components, stripe_vectors)
+    late_links = stored(compare_tiles(tiles, contents, find_links).drop("n_links"), "crowd_links")
+    if not late_links.isEmpty():
+        components = _components(late_links.union(components))
+
     members = nodes.drop("content").withColumn("weight", F.lit(1.0))
     members = checkpoint(with_component(members, _with_core(components, contents, threshold)))
     in_core = F.coalesce("in_core", F.lit(True))
@@ -112,6 +120,35 @@ def _verified_links(huddles: DataFrame, contents: DataFrame, threshold: float) -
     return map_groups(rows, keys, compare, schema, sized_by="content", order=["node"])
 
 
+def _components(links: DataFrame) -> DataFrame:
+    """The connected components as a table, whose size Spark knows.
+
+    A checkpoint keeps a size estimate that each join multiplies, until planning stalls on it.
+    """
+    return stored(connected_components(links), "vector_components")
+
+
+def _crowd_tiles(crowds: DataFrame, components: DataFrame, stripe_vectors: float) -> DataFrame:
+    """Tiles in which every two members of a crowd meet, unless they are connected already.
+
+    A loose group crowds every pass anew. So the crowds of a scope are pooled into one block where
+    that leaves fewer pairs to compare than a block for each.
+    """
+    apart = crowds.withColumnRenamed("crowd", "block").withColumn("pooled", F.lit(False))
+    pooled = apart.withColumns({"block": F.col("scope"), "pooled": F.lit(True)}).distinct()
+    members = checkpoint(with_component(apart.union(pooled), components))
+    keys = ["scope", "pooled", "block"]
+    sizes = members.groupBy(*keys, "component").count()
+    largest = F.max(F.struct("count", "component")).component.alias("largest")
+    cost = (F.pow(F.sum("count"), 2) - F.pow(F.max("count"), 2)).alias("cost")
+    blocks = checkpoint(sizes.groupBy(*keys).agg(largest, cost).where("cost > 0"))
+    saving = F.sum(F.when(F.col("pooled"), -F.col("cost")).otherwise(F.col("cost")))
+    cheaper = blocks.groupBy("scope").agg((saving > 0).alias("pooled"))
+    chosen = spread_join(blocks, cheaper, ["scope", "pooled"])
+    members = checkpoint(spread_join(members, chosen, keys).withColumn("weight", F.lit(1.0)))
+    return all_tiles(members, stripe_vectors, settled=F.col("component") == F.col("largest"))
+
+
 def _with_core(components: DataFrame, contents: DataFrame, threshold: float) -> DataFrame:
     """Add `in_core`: a node is within half the threshold's angle of its component's first node.
 

@@ -3,11 +3,15 @@
 A pass gives each vector a string of random-hyperplane bits and sorts the vectors of a scope by it.
 Neighbours in a window whose strings differ in few bits form a huddle, and only huddles need their
 vectors compared. A huddle is named after its members, so one that many passes find counts once.
+
+Vectors with the same leading bits form a run, and there are enough passes for a similar pair to
+share a run in one of them. Where vectors lie close together, a run outgrows the window. Its members
+then form a crowd, in which all pairs must be compared.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import accumulate
 from math import acos, ceil, comb, log, log2, pi
 
@@ -18,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnworks.llm.arrays import as_numpy, mix
+from tarnworks.llm.arrays import as_numpy, mix, run_offsets
 from tarnworks.llm.components import local_components
 from tarnworks.llm.tasks import Batches, Columns, map_partitions, map_slices
 from tarnworks.session import checkpoint, shuffle_partitions
@@ -31,13 +35,16 @@ WINDOWS_PER_STRETCH = 4
 # A task sorts about this many windows at least, so that no window spans three tasks.
 MIN_WINDOWS_PER_TASK = 16
 
+# A task compares all signatures of a run up to this length. A longer run is a crowd as a whole.
+MAX_SIEVED_ROWS = 2048
+
 _SIGNATURE = ("leading_bits", "trailing_bits")
 _ORDER = ("pass_number", "scope", *_SIGNATURE, "node")
 
 
 @dataclass(frozen=True)
 class ProjectionPasses:
-    """Among evenly spread vectors, a pair at the threshold meets with probability `recall`."""
+    """However the vectors are spread, a pair at the threshold meets with probability `recall`."""
 
     threshold: float
     window: int
@@ -49,7 +56,7 @@ class ProjectionPasses:
             raise ValueError("threshold must lie in (0, 1], recall in (0, 1), and window exceed 0")
 
     def passes_needed(self, n_vectors: int) -> int:
-        """A pair meets in a pass if it agrees on enough bits to leave half a window of rivals."""
+        """A pair meets if it agrees on the bits that cut an even spread down to half a window."""
         if n_vectors <= self.window + 1 or self.threshold == 1:
             return 1
         in_window = (1 - self._flip_chance) ** log2(2 * n_vectors / self.window)
@@ -63,8 +70,13 @@ class ProjectionPasses:
         return sum(at_most < 1 - self._sieve_loss for at_most in accumulate(chances))
 
     def huddles(self, nodes: DataFrame) -> DataFrame:
-        """The stored (scope, huddle, node) of vectors (node, scope, content) that may be similar.
+        """Only the huddles of `candidates`. Unlike crowds, they are bounded in size."""
+        return self.candidates(nodes)[0]
+
+    def candidates(self, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored groups of vectors (node, scope, content) that may be similar.
 
+        Returns the huddles (scope, huddle, node) and the crowds (scope, crowd, node).
         The order is cut into ranges of equal size, so a crowd of near copies spreads over tasks.
         The windows on both sides of a cut form a huddle too.
         """
@@ -77,8 +89,14 @@ class ProjectionPasses:
             .repartitionByRange(min(most_tasks, shuffle_partitions(nodes.sparkSession)), *_ORDER)
             .sortWithinPartitions(*_ORDER)
         )
-        found = map_partitions(ordered, self._scan, "scope bigint, huddle bigint, node bigint")
-        return checkpoint(found.distinct())
+        # Rounded down, so that a pair shares a run at least as often as `passes_needed` assumes.
+        scan = partial(self._scan, run_bits=(largest // self.window).bit_length())
+        schema = "scope bigint, name bigint, node bigint, is_crowd boolean"
+        found = checkpoint(map_partitions(ordered, scan, schema).distinct())
+        return (
+            found.where(~F.col("is_crowd")).select("scope", F.col("name").alias("huddle"), "node"),
+            found.where("is_crowd").select("scope", F.col("name").alias("crowd"), "node"),
+        )
 
     @property
     def _flip_chance(self) -> float:
@@ -109,11 +127,12 @@ class ProjectionPasses:
         schema = ", ".join(f"{name} bigint" for name in _ORDER)
         return map_slices(nodes.select("node", "scope", "content"), sign, schema, "content")
 
-    def _scan(self, batches: Batches) -> Iterator[Columns]:
+    def _scan(self, batches: Batches, run_bits: int) -> Iterator[Columns]:
         """Stream one range of the order, holding one stretch at a time."""
         task, length = TaskContext.get().partitionId(), WINDOWS_PER_STRETCH * self.window
         before: list[pa.RecordBatch] = []
         for batch in batches:
+            yield self._crowds_in(batch, run_bits)
             for start in range(0, len(batch), length):
                 stretch = pa.concat_batches([*before, batch.slice(start, length)])
                 if sum(map(len, before)) < self.window:
@@ -125,15 +144,39 @@ class ProjectionPasses:
 
     def _huddles_in(self, stretch: pa.RecordBatch) -> Columns:
         scopes, nodes = as_numpy(stretch["scope"]), as_numpy(stretch["node"])
-        halves = (as_numpy(stretch[name]).view(np.uint64) for name in _SIGNATURE)
-        distances = sum(np.bitwise_count(half[:, None] ^ half) for half in halves)
-        left, right = np.nonzero(distances <= self.max_differing_bits)
+        left, right = np.nonzero(self._close(stretch))
         near = (left < right) & (right - left <= self.window) & (scopes[left] == scopes[right])
         roots = local_components(len(stretch), left[near], right[near])
         names = np.zeros(len(stretch), np.int64)
         np.add.at(names, roots, mix(nodes).view(np.int64))
         huddled = np.bincount(roots)[roots] > 1
-        return {"scope": scopes[huddled], "huddle": names[roots[huddled]], "node": nodes[huddled]}
+        return _members(stretch.filter(huddled), names[roots[huddled]])
+
+    def _crowds_in(self, batch: pa.RecordBatch, run_bits: int) -> Columns:
+        """The rows that may have a partner in their run, but beyond their window.
+
+        The first and last run may go on in another batch or task, so all their rows are taken.
+        A crowd is named after its run, which brings such parts together again.
+        """
+        scopes, numbers = (mix(as_numpy(batch[name])) for name in ("scope", "pass_number"))
+        prefixes = as_numpy(batch["leading_bits"]).view(np.uint64) >> np.uint64(64 - run_bits)
+        names = mix(mix(mix(scopes) ^ numbers) ^ prefixes).view(np.int64)
+        offsets = run_offsets(names)
+        lengths = np.diff(offsets)
+        whole = lengths > MAX_SIEVED_ROWS
+        whole[:1] = whole[-1:] = True
+        crowded = np.repeat(whole, lengths)
+        for run in np.flatnonzero(~whole & (lengths > self.window + 1)):
+            rows = slice(offsets[run], offsets[run + 1])
+            far = np.triu(self._close(batch[rows]), self.window + 1)
+            crowded[rows] = far.any(axis=0) | far.any(axis=1)
+        return _members(batch.filter(crowded), names[crowded], is_crowd=True)
+
+    def _close(self, rows: pa.RecordBatch) -> np.ndarray:
+        """A matrix that marks the pairs whose signatures differ in few enough bits."""
+        halves = (as_numpy(rows[name]).view(np.uint64) for name in _SIGNATURE)
+        distances = sum(np.bitwise_count(half[:, None] ^ half) for half in halves)
+        return distances <= self.max_differing_bits
 
 
 def rows_by_width(vectors: pa.Array) -> dict[int, np.ndarray]:
@@ -149,4 +192,9 @@ def as_matrix(vectors: pa.Array) -> np.ndarray:
 
 
 def _at_cut(window: pa.RecordBatch, cut: int) -> Columns:
-    return {"scope": window["scope"], "huddle": np.full(len(window), cut), "node": window["node"]}
+    return _members(window, np.full(len(window), cut))
+
+
+def _members(rows: pa.RecordBatch, names: np.ndarray, is_crowd: bool = False) -> Columns:
+    kinds = np.full(len(rows), is_crowd)
+    return {"scope": rows["scope"], "name": names, "node": rows["node"], "is_crowd": kinds}

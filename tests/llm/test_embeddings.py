@@ -42,6 +42,28 @@ def test_links_and_components_equal_brute_force(spark):
     assert_same_rows(found.collect(), expected)
 
 
+@pytest.mark.parametrize("batch_rows", [50, 10_000])
+def test_a_loose_group_far_larger_than_the_window_loses_no_pair(spark, settings, batch_rows):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
+    # Made-up groups with a mutual cosine of 0.96. The second label has six, one of them in the
+    # same place as the only group of the first.
+    draw = np.random.default_rng(0)
+    centres = draw.choice([-1.0, 1.0], (6, 64))
+    groups = np.repeat([0, *range(6)], [1500, *[300] * 6])
+    labels = np.repeat([0, 1], [1500, 1800])
+    vectors = centres[groups] + 0.2 * draw.standard_normal((len(groups), 64))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (units @ units.T >= 0.98) & (labels[:, None] == labels)
+    np.fill_diagonal(linked, False)
+    components = components_of(range(len(units)), np.argwhere(linked).tolist())
+    n_links = linked.sum(axis=1).tolist()
+    expected = [(one, n_links[one], root, one == root) for one, root in components.items()]
+
+    rows = spark.createDataFrame(zip(components, vectors.tolist(), labels.tolist()), SCHEMA)
+    found = near_duplicate_vectors(rows, window=4, recall=0.99999)
+    assert_same_rows(found.collect(), expected)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [(place, vector, 0) for place, vector in enumerate(odd * 2)]
