@@ -5,7 +5,9 @@ The executors list the feed and compare it with the stored ledger of loaded file
 found in any folder, however old. The malformed lines of untidy CSV go to a table of rejects.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from itertools import islice
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,8 +48,8 @@ def load_new_files(
 
     listed = list_files(spark, feed.root, feed.pattern)
     new = checkpoint(listed.join(batches.source_paths(), "path", "left_anti"))
-    paths = _paths_after(new, "", max_files)
-    while paths or number == 0:
+    pending = _paths_in_batches(new, max_files)
+    while (paths := next(pending, [])) or number == 0:
         rows = with_landed_day(read_listed(spark, feed, paths))
         rows = rows.withColumn("run_number", F.lit(run_number))
         if feed.is_read_by_line:
@@ -55,7 +57,6 @@ def load_new_files(
         target.ensure_table(feed.table, rows.schema, ["landed_day"])
         batches.append(number, rows, feed.tests, {"run_number": run_number}, paths)
         _keep_rejected_lines(feed, target, number)
-        paths = _paths_after(new, paths[-1], max_files) if len(paths) == max_files else []
         number += 1
     return batches.note(number - 1)["totals"]
 
@@ -106,6 +107,16 @@ def _keep_rejected_lines(feed: Source, target: Namespace, number: int) -> None:
     ledger(target, table).append(number, gather_slices(rejects, ["landed_day"]))
 
 
-def _paths_after(files: DataFrame, last_path: str, count: int) -> list[str]:
-    """The next paths in sort order, which keeps the files of one folder in one batch."""
-    return [row.path for row in files.where(F.col("path") > last_path).orderBy("path").take(count)]
+def _paths_in_batches(files: DataFrame, max_files: int) -> Iterator[list[str]]:
+    """The paths day by day, so that a batch writes to few slices, whichever stores it spans.
+
+    A backlog of several batches is sorted once, and fetched about one batch at a time.
+    """
+    order = [*(folder_value("path", key) for key in FOLDER_KEYS), F.col("path")]
+    rows = files.orderBy(*order).take(max_files + 1)
+    if len(rows) > max_files:
+        ranges = files.repartitionByRange(ceil(files.count() / max_files), *order)
+        rows = ranges.sortWithinPartitions(*order).toLocalIterator()
+    paths = (row.path for row in rows)
+    while batch := list(islice(paths, max_files)):
+        yield batch

@@ -19,9 +19,13 @@ from tarnworks.sources.csv_files import (
     parse_records,
     rejected_lines,
 )
+from tarnworks.sources.listing import read_whole_files
 
 FORMATS_BY_SUFFIX = {".csv": "csv", ".json": "json", ".jsonl": "json", ".parquet": "parquet"}
 
+# Compressed files that Spark's reader unpacks and `read_whole_files` does not.
+SPARK_ONLY_SUFFIXES = (".deflate", ".gzip", ".lz4", ".snappy", ".zstd")
+
 # RFC 4180 with a header. Spark reads text equal to nullValue as null. A value that no file
 # holds leaves only unquoted empty fields null, so that "" stays empty text.
 CSV_OPTIONS = {
@@ -207,6 +211,8 @@ def _addresses(source: Source, paths: Sequence[str]) -> list[str]:
 
 
 def _listed_texts(spark: SparkSession, source: Source, paths: Sequence[str]) -> DataFrame:
+    if not any(path.lower().endswith(SPARK_ONLY_SUFFIXES) for path in paths):
+        return read_whole_files(spark, source.root, paths)
     path = path_tail("_metadata.file_path", source.pattern.count("/") + 1)
     texts = spark.read.text(_addresses(source, paths), wholetext=True)
     return texts.select(path, "value").toDF("file_path", "body")

@@ -1,7 +1,7 @@
-"""List the files of a lake as a table, without holding their paths in one place."""
+"""List the files of a lake and read its many small ones, both on the executors."""
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from urllib.parse import quote
 
@@ -20,6 +20,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The folders this deep, such as a year's months, are shared out among the tasks.
 SHARED_OUT_DEPTH = 2
 
+# A task hands on the files that it has read once they reach this size together.
+BYTES_PER_HANDOVER = 8 * 2**20
+
 
 def list_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
     """The `path` below the root of each file that matches a pattern with folders.
@@ -33,6 +36,37 @@ def list_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
     return listed.where(matches_pattern("path", pattern) & ~F.col("path").rlike("/[._]"))
 
 
+def read_whole_files(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
+    """One row per path below the root: its file_path, and the file's whole text as body.
+
+    Spark's readers would look each path up again, first one by one and then in a task of its own,
+    which takes far longer than reading a small file. Here each task reads a share of the files.
+    """
+    tasks = max(min(len(paths), spark.sparkContext.defaultParallelism), 1)
+    read = partial(_read, storage.full_address(spark, root), paths)
+    places = spark.range(len(paths), numPartitions=tasks)
+    files = places.mapInArrow(read, "file_path string, body binary")
+    # Arrow's text must be valid UTF-8, while Spark's may hold any bytes.
+    return files.withColumn("body", F.col("body").cast("string"))
+
+
+def _read(
+    root: str, paths: Sequence[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    system, base = fs.FileSystem.from_uri(quote(root, safe=":/@"))
+    files, size = [], 0
+    for path in (paths[place] for batch in batches for place in batch["id"].to_pylist()):
+        with system.open_input_stream(f"{base}/{path}") as stream:
+            body = stream.read()
+        files.append({"file_path": path, "body": body})
+        size += len(body)
+        if size >= BYTES_PER_HANDOVER:
+            yield pa.RecordBatch.from_pylist(files)
+            files, size = [], 0
+    if files:
+        yield pa.RecordBatch.from_pylist(files)
+
+
 def _walk(
     root: str, folders: list[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

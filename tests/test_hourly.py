@@ -1,17 +1,23 @@
 """The hourly load, the chain that follows it and the compaction of its files."""
 
+import bz2
+import gzip
+import zlib
 from collections import Counter
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
 from tarnworks.lake.feeds import SALES_SOURCES, SINGLE_FEED, UPLOADS, feed_source, lake_sources
-from tarnworks.lake.hourly import compact_raw_sales, load_new_files, rows_per_run
+from tarnworks.lake.hourly import compact_raw_sales, ledger, load_new_files, rows_per_run
 from tarnworks.lake.uploads import REJECTS_TABLE
 from tarnworks.plans.flow import all_test_results
 from tarnworks.sales import flow
 from tarnworks.sales.hourly import Slicing, run_hourly_chain
+from tarnworks.sources import listing
+from tarnworks.sources.files import read_listed, read_source
 from tarnworks.sources.namespace import Namespace
 from tests.compare import assert_same_rows
 from tests.files import Stopped, make_empty_lake, write_rows, write_text
@@ -40,6 +46,11 @@ def feed(spark, tmp_path):
     return feed_source(str(tmp_path / "a lake"), "sales_stores")
 
 
+@pytest.fixture
+def uploads(tmp_path):
+    return lake_sources(str(tmp_path / "a lake"))[UPLOADS, SINGLE_FEED]
+
+
 def test_each_file_is_loaded_once_also_in_old_folders_and_after_a_stop(feed, land, open_namespace):
     for stray in ("a.tmp", "old/a.parquet", "_a.parquet", "../a.parquet", "../../a.parquet"):
         land("sales_stores", 5, stray, (0, 5))
@@ -86,6 +97,67 @@ def test_malformed_lines_are_kept_once_also_after_a_stop(tmp_path, open_namespac
     )
 
 
+def test_many_small_uploads_do_not_take_a_task_each(spark, uploads, target):
+    context = spark.sparkContext
+    stores = 50 * context.defaultParallelism
+    for store in range(stores):
+        path = Path(uploads.root, f"store_id={store}/year=2026/month=01/day=05/a.csv")
+        # The last line is made up to be malformed.
+        write_text(path, f"header\n{store},,,,\n1,2\n")
+
+    context.setLocalProperty("spark.jobGroup.id", target.name)
+    try:
+        assert load_new_files(uploads, target, 1) == {"row_count": stores}
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert target.table(REJECTS_TABLE).count() == stores
+
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(target.name))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert 0 < sum(stage.numCompletedTasks for stage in stages if stage) < stores
+
+
+def test_a_backlog_of_uploads_is_loaded_day_by_day(uploads, target):
+    for store in (1, 2):
+        for day in (5, 6):
+            folder = Path(uploads.root, f"store_id={store}/year=2026/month=01/day={day:02}")
+            write_text(folder / "a.csv", f"header\n{store}{day},,,,\n")
+    load_new_files(uploads, target, 1, max_files=2)
+
+    batches = ledger(target, uploads.table)
+    slices = [batches.note(number)["slices"] for number in range(len(batches))]
+    assert slices == [["2026-01-05"], ["2026-01-06"]]
+    assert sorted(row.id for row in target.table(uploads.table).collect()) == [15, 16, 25, 26]
+
+
+@pytest.mark.parametrize(
+    ("suffix", "pack"),
+    [("", bytes), (".gz", gzip.compress), (".bz2", bz2.compress), (".deflate", zlib.compress)],
+)
+def test_listed_uploads_give_the_rows_of_a_full_load(spark, uploads, monkeypatch, suffix, pack):
+    monkeypatch.setattr(listing, "BYTES_PER_HANDOVER", 16)
+    source = replace(uploads, pattern=uploads.pattern + suffix, format="csv")
+    # Made-up files: odd names, no content, a byte-order mark, and bytes that are not UTF-8.
+    bodies = {
+        "a [1] +%20": b"h\n1,,,,",
+        "empty": b"",
+        "marked": b"\xef\xbb\xbfh\r\n2,,,,caf\xc3\xa9\r\n",
+        "latin": b"header\n3,,,,caf\xe9\n",
+    }
+    paths = [f"store_id=0 7/year=2026/month=01/day=05/{name}.csv{suffix}" for name in bodies]
+    Path(source.root, paths[0]).parent.mkdir(parents=True)
+    for path, body in zip(paths, bodies.values(), strict=True):
+        Path(source.root, path).write_bytes(pack(body))
+
+    listed, full = (
+        rows.selectExpr("id", "store_id", "day", "hex(remark)").collect()
+        for rows in (read_listed(spark, source, paths), read_source(spark, source))
+    )
+    assert len(listed) == 3
+    assert_same_rows(listed, full)
+
+
 def test_the_chain_touches_only_new_days_and_equals_a_rebuild(tmp_path, land, open_namespace):
     make_empty_lake(tmp_path / "a lake")
     sources = {
