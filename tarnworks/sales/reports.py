@@ -1,11 +1,14 @@
 """Reports on the cleaned sales: periods, stores, routes, closures and customers."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from math import ceil
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarnworks.functions.dates import period_start
 from tarnworks.functions.lists import ordered_list
+from tarnworks.functions.numbers import sum_or_zero
 from tarnworks.lake.lookups import parse_route_closures
 from tarnworks.operators.aggregates import previous_period_value, with_share
 from tarnworks.operators.id_lists import gather_ids_and_names
@@ -13,7 +16,14 @@ from tarnworks.operators.ordered import with_row_number
 from tarnworks.operators.ranking import rank_within
 from tarnworks.operators.schema import union_conformed
 from tarnworks.operators.sketches import distinct_sketch, estimate_by_period
-from tarnworks.sales.channels import NO_STORE, clean, read_raw_sales, sale_totals, with_sale_day
+from tarnworks.sales.channels import (
+    NO_STORE,
+    clean,
+    read_raw_sales,
+    sale_columns,
+    sale_totals,
+    with_sale_day,
+)
 from tarnworks.sources.csv_files import parse_records
 from tarnworks.sources.namespace import Namespace
 from tarnworks.sources.tables import Tables, read_table
@@ -22,24 +32,29 @@ REPORT_GRAINS = ("day", "week", "month")
 ROUTES_PER_STORE = 3
 LATEST_ROUTES = 10
 
+# Nearly every sale is a group of its own, so this bounds the memory of a task that groups them.
+SALES_PER_TASK = 500_000
+
 STORE_LIST_SCHEMA = "store_id string, store_name string, sales_area string, opened_on string"
 DAILY_REACH_TABLE = "daily_climber_sketches"
 
 
 def sales_period_totals(spark: SparkSession, tables: Tables) -> DataFrame:
     """Sales, amount and distinct climbers per channel and day, week and month, with growth."""
-    sales = clean(read_raw_sales(spark, tables).where(F.isnotnull("timestamp")))
-    daily = with_sale_day(sales).groupBy("channel", "sale_day", "climber_id").agg(*sale_totals())
-    starts = {grain: period_start("sale_day", grain) for grain in REPORT_GRAINS}
+    daily = _daily_totals(read_raw_sales(spark, tables).where(F.isnotnull("timestamp")))
     periods = [
-        F.struct(F.lit(grain).alias("grain"), start.alias("period_start"))
-        for grain, start in starts.items()
+        F.struct(
+            F.lit(grain).alias("grain"),
+            period_start("sale_day", grain).alias("period_start"),
+            F.col(f"new_in_{grain}").alias("new_climbers"),
+        )
+        for grain in REPORT_GRAINS
     ]
     sums = (F.sum(name).alias(name) for name in ("sale_count", "amount_cents"))
     totals = (
         daily.select("*", F.inline(F.array(*periods)))
         .groupBy("channel", "grain", "period_start")
-        .agg(*sums, F.count_distinct("climber_id").alias("climbers"))
+        .agg(*sums, sum_or_zero("new_climbers").alias("climbers"))
     )
 
     def step_back(start: Column) -> Column:
@@ -52,6 +67,37 @@ def sales_period_totals(spark: SparkSession, tables: Tables) -> DataFrame:
     return totals.withColumn("growth", F.col("sale_count") / before)
 
 
+def _daily_totals(raw: DataFrame) -> DataFrame:
+    """Cleaned totals per channel and sale_day, with the climbers who are `new_in_<grain>` that day.
+
+    A climber is new only on their first day in a period, so unlike distinct counts these add up.
+    The tasks grow in number with the rows. Each cleans and totals an even part of them, which
+    leaves the shared 'guest' account with one row per part and day.
+    """
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    parts = max(ceil(raw.count() / SALES_PER_TASK), cores)
+    rows = sale_columns(raw)
+    rows = rows.withColumn("part", F.pmod(F.xxhash64(*rows.columns), F.lit(parts)).cast("int"))
+    visits = (
+        with_sale_day(clean(rows.repartitionById(parts, "part")))
+        .groupBy("part", "channel", "climber_id", "sale_day")
+        .agg(*sale_totals())
+        .repartition(parts, "channel", "climber_id")
+    )
+
+    def new_in(grain: str) -> Column:
+        is_first = F.isnull("last_day") | (F.col("last_day") < period_start("sale_day", grain))
+        return F.count_if(F.isnotnull("climber_id") & is_first).alias(f"new_in_{grain}")
+
+    by_day = Window.partitionBy("channel", "climber_id").orderBy("sale_day")
+    sums = (F.sum(name).alias(name) for name in ("sale_count", "amount_cents"))
+    return (
+        visits.withColumn("last_day", F.lag("sale_day").over(by_day))
+        .groupBy("channel", "sale_day")
+        .agg(*sums, *map(new_in, REPORT_GRAINS))
+    )
+
+
 def store_sales_ranking(spark: SparkSession, tables: Tables) -> DataFrame:
     """Stores ranked by amount sold, with their listed name and their share of the total."""
     sales = clean(read_table(spark, tables, "sales_stores").where(F.isnotnull("store_id")))
